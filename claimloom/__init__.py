@@ -1,0 +1 @@
+"""Health-insurance claims analytics on Spark: risk scores, cost by condition and coding gaps."""

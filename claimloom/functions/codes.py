@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.text import or_empty
+
 # The shapes of well-formed diagnosis codes.
 ICD9_PATTERN = "[0-9VE][0-9A-Z]{2,4}"
 ICD10_PATTERN = "[A-Z0-9.]{3,8}"
@@ -18,8 +20,8 @@ def clean_code(code: Column | str) -> Column:
 
 
 def bare_code(code: Column | str) -> Column:
-    """A cleaned code reduced to letters and digits, as the translation table spells it."""
-    return F.regexp_replace(code, "[^A-Z0-9]", "")
+    """The code's capital letters and digits, as the translation table spells it; never null."""
+    return F.regexp_replace(F.upper(or_empty(code)), "[^A-Z0-9]", "")
 
 
 def clinical_category() -> Column:

@@ -10,12 +10,10 @@ from claimloom.functions.text import matches
 SECONDS_PER_DAY = 86_400
 
 
-def read_date(text: Column | str) -> Column:
-    """The date that a ``YYYYMMDD`` text names, or null if it names none."""
-    dashed = F.concat_ws(
-        "-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
-    )
-    return F.when(matches(text, "(?!0000)[0-9]{8}"), dashed.try_cast("date"))
+def read_date(name: str) -> Column:
+    """The date that a ``YYYYMMDD`` text column names, or null if it names none."""
+    dashed = f"concat(left({name}, 4), '-', substr({name}, 5, 2), '-', substr({name}, 7))"
+    return F.when(matches(name, "(?!0000)[0-9]{8}"), F.expr(f"try_cast({dashed} AS date)"))
 
 
 def service_month() -> Column:

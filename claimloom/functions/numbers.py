@@ -21,13 +21,13 @@ def read_number(name: str, as_type: str = WHOLE) -> Column:
 
     A sign, a fraction, an exponent and outer spaces are allowed.
     """
-    text = F.col(name)
     # A decimal cast would expand an exponent such as e-999999999 digit by digit.
-    vanishes = F.abs(text.try_cast("double")) < _NEGLIGIBLE
-    readable = F.when(matches(text, f" *{_MANTISSA} *"), text).when(
-        matches(text, f" *{_MANTISSA}[eE][+-]?[0-9]+ *"), F.when(vanishes, "0").otherwise(text)
-    )
-    return readable.try_cast(as_type)
+    vanishes = f"abs(try_cast({name} AS double)) < {_NEGLIGIBLE}"
+    readable = rf"""CASE
+        WHEN {name} RLIKE r'\A *{_MANTISSA} *\z' THEN {name}
+        WHEN {name} RLIKE r'\A *{_MANTISSA}[eE][+-]?[0-9]+ *\z' THEN if({vanishes}, '0', {name})
+    END"""
+    return F.expr(f"try_cast({readable} AS {as_type})")
 
 
 def exact(number: float) -> Column:

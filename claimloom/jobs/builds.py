@@ -64,7 +64,7 @@ def build_marts_from_files(
     """
     store = TableStore(spark, output_dir)
     store_all_files(store, data_dir)
-    warehouse = Warehouse(store, ClaimsModel(lambda table: store.read(f"raw/{table}"), parameters))
+    warehouse = Warehouse(store, ClaimsModel(spark, store.raw, parameters))
     record_tests(store, "raw", warehouse.model, TESTED_LAYERS["raw"])
     for layer in LAYERS:
         warehouse.build_layer(layer)

@@ -157,7 +157,7 @@ def _load_code_file(
     store = TableStore(spark, output_dir)
     store_code_file(store, read_table(spark, data_dir, "code_file_lines"), table)
     if tested:
-        record_tests(store, "raw", ClaimsModel(lambda name: store.read(f"raw/{name}")), [table])
+        record_tests(store, "raw", ClaimsModel(spark, store.raw), [table])
     store.commit()
     report_load(store, [table])
     return store.read(f"raw/{table}").select(*RAW_COLUMNS[table])

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import MONEY, total
@@ -17,8 +16,8 @@ from claimloom.session import side_by_side
 from claimloom.sources.store import TableStore
 
 # What each layer stores, in waves that need only earlier ones. The layer's other datasets are views
-# that need no shuffle: the three staged claim types over ``staged_claims``, and the datasets with
-# one row per diagnosis over that table or over ``diagnosis_facts``.
+# over ``staged_claims``: the three claim types, and the datasets with one row per diagnosis, which
+# are cheaper to derive again than to write and read.
 STORED = {
     "staging": (
         (
@@ -31,8 +30,7 @@ STORED = {
         ),
     ),
     "intermediate": (
-        ("icd9_to_icd10_map",),
-        ("diagnosis_facts",),
+        ("icd9_to_icd10_map", "code_lookup"),
         ("beneficiary_conditions", "mapping_coverage_by_claim_type"),
     ),
     "marts": (
@@ -71,22 +69,6 @@ class Warehouse:
         self.store = store
         self.model = model
 
-    @classmethod
-    def open(cls, spark: SparkSession, output_dir: str) -> Warehouse:
-        """The warehouse that was published in a folder, for reading its datasets."""
-        store = TableStore(spark, output_dir)
-        warehouse = cls(store, ClaimsModel(lambda table: store.read(f"raw/{table}")))
-        for dataset, table in TABLES.items():
-            if table in store:
-                warehouse.reuse(dataset)
-        return warehouse
-
-    def register_views(self, layers: Sequence[str] = tuple(LAYERS)) -> None:
-        """Make the layers' datasets available to ``spark.sql`` under their names."""
-        for layer in layers:
-            for dataset in LAYERS[layer]:
-                getattr(self.model, dataset).createOrReplaceTempView(dataset)
-
     def build(self, dataset: str, built_from: dict[str, Any] | None = None) -> DataFrame:
         """Compute a dataset and store it in place of the earlier one."""
         self.store.replace(TABLES[dataset], getattr(self.model, dataset), built_from=built_from)
@@ -94,9 +76,7 @@ class Warehouse:
 
     def reuse(self, dataset: str) -> DataFrame:
         """Take a dataset from the store as it is there now."""
-        stored = self.store.read(TABLES[dataset])
-        setattr(self.model, dataset, stored)
-        return stored
+        return self.model.use(dataset, self.store.read(TABLES[dataset]))
 
     def ensure(self, *datasets: str) -> None:
         """Take independent datasets from the store, first building those that it lacks."""

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import clinical_category
+from claimloom.functions.codes import UNMAPPED, clinical_category
 from claimloom.functions.numbers import ratio
 from claimloom.functions.text import is_filled
-from claimloom.learning.linear import INTERCEPT, fit_ridge, numbers, positions, sum_at
+from claimloom.learning.linear import fit_ridge, names, numbers, sum_at
 from claimloom.operators.item_sets import item_counts
 from claimloom.operators.ordering import value_ladder, with_standing
+from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.parameters import DEFAULTS, Parameters
+from claimloom.plans.diagnoses import look_up_diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import FEMALE_CODE, age_in
-from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
+from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, provider
 from claimloom.sources.schemas import FACILITY_TYPES
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -41,7 +45,7 @@ def fit_hcc_coefficients(
     The categories' part is stored in ``models/hcc_coefficients``, in the form that
     ``patient_risk_scores`` takes as ``coefficients``.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     category_term = F.when(is_filled(CURRENT_MODEL), F.concat(F.lit(_CATEGORY_TERM), CURRENT_MODEL))
     usage = (
         model.diagnosis_facts.groupBy("beneficiary_id", CURRENT_MODEL)
@@ -54,19 +58,18 @@ def fit_hcc_coefficients(
         F.when(age >= 85, "age_85_plus").when(age >= 75, "age_75_84"),
         F.when(F.col("sex_code") == FEMALE_CODE, f"sex_{FEMALE_CODE}"),
     )
+    all_terms = F.array_compact(F.concat(demographics, F.coalesce("categories", F.array())))
     observations = materialize(
         model.staged_beneficiaries.where("beneficiary_id IS NOT NULL")
         .join(usage, "beneficiary_id", "left")
-        .select(
-            F.array_compact(F.concat(demographics, F.coalesce("categories", F.array()))).alias("terms"),
-            F.greatest("cost", F.lit(0)).alias("cost"),
-        )
+        .select(all_terms.alias("terms"), F.greatest("cost", F.lit(0)).alias("cost"))
     )
     # The solution is linear in the target, so it can be scaled to the mean cost afterwards.
     scale = observations.agg(ratio(F.count("*"), F.sum("cost"))).first()[0] or 0.0
+    fitted = fit_ridge(observations, "terms", "cost", penalty)
     terms = literal_rows(
         spark,
-        [(name, count, value * scale) for name, count, value in fit_ridge(observations, "terms", "cost", penalty)],
+        [(name, count, value * scale) for name, count, value in fitted.terms],
         "term string, beneficiaries bigint, coefficient double",
     )
     store = TableStore(spark, output_dir)
@@ -95,33 +98,28 @@ def reweighted_cost_allocation(
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    model = ClaimsModel.read(spark, data_dir, claim_types=FACILITY_TYPES)
-    group = F.concat_ws("|", "claim_type", clinical_category())
-    baskets = materialize(
-        model.diagnoses_with_ccsr.where("claim_payment_amount > 0")
-        .groupBy(*reversed(CLAIM_KEY), "claim_payment_amount")
-        .agg(F.sort_array(F.collect_list(group)).alias("groups"))
-        .groupBy("groups")
-        .agg(F.sum("claim_payment_amount").cast("double").alias("paid"))
-    )
-    counts = item_counts(baskets, "groups")
-    rows = np.array(list(counts.values()))
-    indexed = materialize(baskets.select(positions("groups", list(counts)).alias("indices"), "paid"))
+    model = ClaimsModel.open(spark, data_dir, claim_types=FACILITY_TYPES)
+    groups, baskets = _paid_baskets(model)
+
+    def per_group(amount: Column) -> np.ndarray:
+        """An amount of each basket, summed over the diagnoses of each group."""
+        members = baskets.withColumn("amount", amount).withColumn("index", F.explode("indices"))
+        sums = dict(members.groupBy("index").sum("amount").collect())
+        return np.array([sums.get(index, 0) for index in range(len(groups))])
 
     def share_out(weights: np.ndarray) -> np.ndarray:
-        per_weight = F.col("paid") / sum_at(numbers(weights), "indices")
-        members = indexed.withColumn("per_weight", per_weight).withColumn("index", F.explode("indices"))
-        sums = sorted(members.groupBy("index").agg(F.sum("per_weight")).collect())
-        return weights * [value for _, value in sums]
+        return weights * per_group(F.col("paid") / sum_at(numbers(weights), "indices"))
 
-    equal_split = latest = share_out(np.ones(len(rows)))
+    rows = per_group(F.col("claims"))
+    equal_split = latest = share_out(np.ones(len(groups)))
     for _ in range(iterations - 1):
-        latest = share_out(latest / rows)
+        latest = share_out(latest / np.maximum(rows, 1))
     return literal_rows(
         spark,
         [
-            (*name.split("|", 1), count, first, last, last / count)
-            for (name, count), first, last in zip(counts.items(), equal_split, latest)
+            (*group, count, first, last, last / count)
+            for group, count, first, last in zip(groups, rows, equal_split, latest)
+            if count
         ],
         "claim_type string, ccsr_category string, diagnosis_rows bigint,"
         " equal_split_cost double, reweighted_cost double, weight double",
@@ -144,21 +142,18 @@ def unusual_claim_payments(
     type's errors, positive if it was paid more. Zero and negative payments are ranked as well.
     Claims without a readable payment or without any diagnosis are left to the quarantine.
     """
-    claims = materialize(_payment_terms(ClaimsModel.read(spark, data_dir, claim_types=FACILITY_TYPES)))
+    model = ClaimsModel.open(spark, data_dir, claim_types=FACILITY_TYPES)
+    claims = materialize(_payment_terms(model))
     is_paid = F.col("claim_payment_amount") > 0
     fitted = fit_ridge(claims.where(is_paid), "terms", "log_payment", penalty)
     store = TableStore(spark, output_dir)
-    store.replace(PAYMENT_MODEL, literal_rows(spark, fitted, "term string, claims bigint, coefficient double"))
+    schema = "term string, claims bigint, coefficient double"
+    store.replace(PAYMENT_MODEL, literal_rows(spark, fitted.terms, schema))
     store.commit()
 
-    indices = positions(F.array_prepend("terms", INTERCEPT), [term.name for term in fitted])
-    known = F.filter(indices, lambda index: index >= 0)
-    predicted = sum_at(numbers([term.coefficient for term in fitted]), known)
-    errors = materialize(
-        claims.withColumn("predicted", predicted)
-        .withColumn("error", (F.col("log_payment") - F.col("predicted")).cast("decimal(12,6)"))
-        .drop("terms")
-    )
+    error = F.expr("cast(log_payment - predicted AS decimal(12,6))")
+    predicted = fitted.predict(claims, "terms", "predicted")
+    errors = materialize(predicted.withColumn("error", error).drop("terms"))
     spreads = (
         errors.where(is_paid)
         .groupBy("claim_type")
@@ -181,34 +176,47 @@ def unusual_claim_payments(
     )
 
 
+def _paid_baskets(model: ClaimsModel) -> tuple[list[tuple[str, str]], DataFrame]:
+    """All pairs of claim type and category, and the positive payments by the pairs that they cover.
+
+    A basket has the sorted ``indices`` of one pair per diagnosis, its ``claims`` and their ``paid``.
+    """
+    lookup = materialize(model.clinical_lookup.select("icd9_code", clinical_category().alias("name")))
+    listed = item_counts(lookup.select(F.array("name").alias("names")), "names")
+    categories = list(dict.fromkeys((UNMAPPED, *listed)))
+    numbered = lookup.select("icd9_code", F.array_position(names(categories), F.col("name")) - 1)
+    paid = model.staged_claims.where("claim_payment_amount > 0")
+    claims = look_up_diagnoses(paid, numbered, ["claim_payment_amount"])
+
+    offset = (F.array_position(F.lit(list(FACILITY_TYPES)), F.col("claim_type")) - 1) * len(categories)
+    with_unmapped = F.expr("concat(found, array_repeat(0L, int(diagnosis_rows) - size(found)))")
+    indices = F.sort_array(F.transform(with_unmapped, lambda number: (number + offset).cast("int")))
+    baskets = claims.groupBy(indices.alias("indices")).agg(
+        F.expr("count(*) AS claims"), F.expr("double(sum(claim_payment_amount)) AS paid")
+    )
+    return list(product(FACILITY_TYPES, categories)), unshuffled_if_tiny(materialize(baskets))
+
+
 def _payment_terms(model: ClaimsModel) -> DataFrame:
     """Per diagnosed claim with a payment: what describes it, as terms of its own claim type."""
+    categories = F.array(
+        F.concat(F.lit("ccsr "), clinical_category()),
+        F.concat(F.lit("hcc "), F.nullif(CURRENT_MODEL, F.lit(""))),
+    )
+    lookup = model.code_lookup.select("icd9_code", F.array_compact(categories).alias("terms"))
     days = F.datediff("claim_thru_date", "claim_from_date")
-    claims = (
-        model.diagnosis_facts.where("claim_payment_amount IS NOT NULL")
-        .groupBy(
-            *reversed(CLAIM_KEY),
-            "provider_id",
-            "claim_payment_amount",
-            F.when(days >= 0, days).alias("length_of_stay"),
-        )
-        .agg(
-            F.count("*").alias("diagnoses"),
-            F.collect_set(F.concat(F.lit("ccsr "), clinical_category())).alias("clinical"),
-            F.collect_set(F.concat(F.lit("hcc "), F.nullif(CURRENT_MODEL, F.lit("")))).alias("risk"),
-        )
+    carry = ["provider_id", "length_of_stay", "claim_payment_amount"]
+    paid = model.staged_claims.where("claim_payment_amount IS NOT NULL").withColumns(
+        {"provider_id": provider(), "length_of_stay": F.when(days >= 0, days)}
     )
     # Stays are banded by doubling: 0, 1-2, 3-6, 7-14 days and so on.
-    stay_band = F.floor(F.log2(F.col("length_of_stay") + 1)).cast("string")
-    general = F.array(
-        F.lit("base"),
-        F.concat(F.lit("stay band "), F.coalesce(stay_band, F.lit("unknown"))),
-        F.concat(F.lit("diagnoses "), F.col("diagnoses").cast("string")),
-    )
-    terms = F.transform(
-        F.concat(general, "clinical", "risk"), lambda term: F.concat_ws(" ", "claim_type", term)
+    general = """array(
+        'base',
+        'stay band ' || coalesce(string(floor(log2(length_of_stay + 1))), 'unknown'),
+        'diagnoses ' || string(diagnosis_rows)
+    )"""
+    terms = f"transform(array_union({general}, flatten(found)), term -> claim_type || ' ' || term)"
+    log_payment = "signum(claim_payment_amount) * log1p(abs(claim_payment_amount))"
+    return look_up_diagnoses(paid, materialize(lookup), carry).selectExpr(
+        *CLAIM_KEY, *carry, f"{terms} AS terms", f"{log_payment} AS log_payment"
     )
-    payment = F.col("claim_payment_amount")
-    log_payment = (F.signum(payment) * F.log1p(F.abs(payment))).cast("decimal(12,6)")
-    described = claims.withColumns({"terms": terms, "log_payment": log_payment})
-    return described.drop("diagnoses", "clinical", "risk")

@@ -50,7 +50,7 @@ def predict_high_cost_beneficiaries(
     area under the ROC curve, beside that of ranking by last year's cost, in
     ``models/high_cost_quality``.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     known_enrolment = _enrolment_known_before(model.raw_enrolment, year)
     usage = materialize(_yearly_usage(model))
 
@@ -101,7 +101,7 @@ def _yearly_usage(model: ClaimsModel) -> DataFrame:
     ``own_cost`` splits a payment within its own claim, so a later claim with the same key can't
     reach back into it as it can into the allocated ``cost``.
     """
-    claims = diagnoses.with_billing(model.staged_claims).withColumn(
+    claims = diagnoses.with_shares(model.staged_claims).withColumn(
         "own_cost", equal_share("claim_payment_amount", diagnoses.diagnosis_count())
     )
     rows = diagnoses.diagnosis_rows(claims, ["allocated_claim_cost", "own_cost"])

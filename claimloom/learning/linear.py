@@ -7,10 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import ArrayLike
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.item_sets import co_occurrence_matrix, item_counts
+from claimloom.operators.item_sets import item_counts, with_indicators
+from claimloom.session import side_by_side
 
 INTERCEPT = "intercept"
 
@@ -23,29 +25,51 @@ class Term(NamedTuple):
     coefficient: float
 
 
-def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float) -> list[Term]:
+class RidgeModel(NamedTuple):
+    """A linear model over 0/1 terms. The first term is the intercept, unless there are none."""
+
+    terms: list[Term]
+
+    def predict(self, rows: DataFrame, terms: str, output: str) -> DataFrame:
+        """Add the model's value for the terms in an array column; unknown terms add nothing."""
+        intercept, *others = self.terms or [Term(INTERCEPT, 0, 0.0)]
+        encoded = with_indicators(rows, terms, [term.name for term in others], "_terms")
+        weights = numbers([term.coefficient for term in others])
+        value = intercept.coefficient + sum_at(weights, F.unwrap_udt("_terms")["indices"])
+        return encoded.withColumn(output, value).drop("_terms")
+
+
+def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float) -> RidgeModel:
     """Minimise the squared errors plus ``penalty`` times the squared coefficients.
 
-    The normal equations are summed in Spark and solved exactly. An intercept is added and isn't
+    The normal equations are summed in one pass and solved exactly. An intercept is added and isn't
     penalised.
 
     Args:
         observations: a stored table.
         terms: its array column that names the distinct terms which are 1.
-        target: its column to predict; a decimal one makes reruns agree to the last digit.
+        target: its column to predict.
         penalty: the weight of the penalty.
     """
-    rows = observations.select(F.array_prepend(terms, INTERCEPT).alias("terms"), target)
-    counts = item_counts(rows, "terms")
-    order = list(counts)
-    by_term = rows.select(F.explode("terms").alias("term"), target).groupBy("term")
-    target_sums = dict(by_term.agg(F.sum(target).cast("double")).collect())
-    penalties = np.diag([0.0 if name == INTERCEPT else penalty for name in order])
-    coefficients, *_ = np.linalg.lstsq(
-        co_occurrence_matrix(rows, "terms", order) + penalties,
-        np.array([target_sums[name] for name in order]),
+    rows = observations.select(terms, F.col(target).cast("double").alias("label"))
+    counts, (size, mean, spread) = side_by_side(
+        rows.sparkSession,
+        [
+            lambda: item_counts(rows, terms),
+            rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first,
+        ],
     )
-    return [Term(name, counts[name], float(value)) for name, value in zip(order, coefficients)]
+    if not size:
+        return RidgeModel([])
+    intercept, weights = mean, [0.0] * len(counts)
+    if counts and spread:
+        # MLlib weighs the penalty against the mean squared error of a standardised target.
+        solver = LinearRegression(
+            solver="normal", standardization=False, regParam=penalty * spread / size
+        )
+        fitted = solver.fit(with_indicators(rows, terms, list(counts), "features"))
+        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+    return RidgeModel([Term(INTERCEPT, size, intercept), *map(Term, counts, counts.values(), weights)])
 
 
 def numbers(values: ArrayLike) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from claimloom.functions.numbers import total
 from claimloom.learning.linear import numbers, positions, sum_rows
 from claimloom.operators.item_sets import item_counts
-from claimloom.plans.diagnoses import risk_category_sets
 from claimloom.plans.model import ClaimsModel
+from claimloom.plans.risk import category_sets
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -48,7 +48,7 @@ def segment_beneficiaries(
     A beneficiary is a 0/1 point over the categories, and ``squared_distance`` is measured to their
     segment's mean. Each segment's size and mean are stored in ``models/segments``.
     """
-    sets = materialize(risk_category_sets(ClaimsModel.read(spark, data_dir).diagnosis_facts))
+    sets = materialize(category_sets(ClaimsModel.open(spark, data_dir).risk_diagnoses))
     items = list(item_counts(sets, "categories"))
     indices = positions("categories", items).alias("indices")
     points = materialize(sets.groupBy("categories").count().select(indices, "count"))

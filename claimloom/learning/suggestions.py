@@ -12,7 +12,6 @@ from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import total
 from claimloom.learning.linear import names, numbers, positions, sum_rows
 from claimloom.operators.item_sets import co_occurrence_matrix, item_counts
-from claimloom.plans.diagnoses import risk_diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -40,13 +39,15 @@ def suggest_uncoded_hccs(
     coded in the year after is stored in ``models/suggestion_quality``, beside the hits of simply
     suggesting the most common categories.
     """
-    year = service_year()
+    diagnoses = ClaimsModel.open(spark, data_dir).risk_diagnoses
+    year = F.col("year")
 
     def categories(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("hcc_category"))))
 
     sets = materialize(
-        risk_diagnoses(ClaimsModel.read(spark, data_dir).diagnosis_facts)
+        diagnoses.select("beneficiary_id", "hcc_category", service_year().alias("year"))
+        .distinct()
         .groupBy("beneficiary_id")
         .agg(
             categories(year <= known_until).alias("known"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     repeats. Sorting is fastest with the most varied key first.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, (*order, *others)))
-    return rows.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank")
+    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in (*order, *others))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {best_first})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def least_per_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +28,6 @@ def least_per_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataF
     the result when none of its columns is used. That suits lookup tables.
     """
     values = [name for name in rows.columns if name != key]
-    ranking = [part for name in dict.fromkeys((*order, *values)) for part in (F.isnull(name), name)]
-    least = rows.groupBy(key).agg(F.min(F.struct(*ranking)).alias("_least"))
-    return least.select(key, *(f"_least.{name}" for name in values))
+    ranking = ", ".join(f"{name} IS NULL, {name}" for name in dict.fromkeys((*order, *values)))
+    least = rows.groupBy(key).agg(F.expr(f"min(struct({ranking})) AS _least"))
+    return least.selectExpr(key, *(f"_least.{name}" for name in values))

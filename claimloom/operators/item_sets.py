@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Models keep a number per item or per pair of items in memory, so the vocabulary is checked.
-MAX_ITEMS = 5_000
+MAX_ITEMS = 4096
 
 
 def item_counts(sets: DataFrame, column: str) -> dict[str, int]:

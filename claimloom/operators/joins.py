@@ -5,12 +5,11 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.sources.filesystem import file_size
+from claimloom.operators.sizing import fits_in
 
 # A lookup is broadcast only if the Parquet files behind it are no larger than this together.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -59,13 +58,42 @@ def lookup_join(
     an aggregate of a large table, so that its true size is known. ``max_bytes`` lowers the limit on
     the size of those files. See :func:`salted_join` for the other arguments.
     """
-    if _files_fit(lookup, min(max_bytes or MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES)):
+    if fits_in(lookup, min(max_bytes or MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES)):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
         return facts.join(lookup, list(keys), how)
     return salted_join(facts, lookup, keys, spread_by=spread_by, how=how)
 
 
+def lookup_each(
+    rows: DataFrame, array: str, lookup: DataFrame, *, max_length: int, row_key: Sequence[str]
+) -> DataFrame:
+    """Replace an array of keys by the values that a lookup has for them, in no particular order.
+
+    A small lookup is broadcast once and probed for each position, so the rows stay whole and in
+    place. A large one is joined to the exploded arrays, which are then put together again.
+
+    Args:
+        rows: rows that are unique in ``row_key``.
+        array: their array column, which has at most ``max_length`` elements.
+        lookup: a stored table of two columns: a unique key and its non-null value.
+    """
+    others = [name for name in rows.columns if name != array]
+    if not fits_in(lookup, MAX_BROADCAST_BYTES):
+        elements = rows.withColumn("_key", F.explode_outer(array))
+        found = salted_join(
+            elements, lookup.toDF("_key", "_value"), ["_key"], spread_by=row_key, how="left"
+        )
+        return found.groupBy(*others).agg(F.collect_list("_value").alias(array))
+
+    lookup = F.broadcast(lookup)
+    for place in range(max_length):
+        is_element = F.expr(f"_key_{place} = get({array}, {place})")
+        rows = rows.join(lookup.toDF(f"_key_{place}", f"_value_{place}"), is_element, "left")
+    values = ", ".join(f"_value_{place}" for place in range(max_length))
+    return rows.selectExpr(*others, f"array_compact(array({values})) AS {array}")
+
+
 def salted_join(
     facts: DataFrame,
     others: DataFrame,
@@ -113,9 +141,3 @@ def salted_join(
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*keys).distinct().alias("wanted")
     return rows.alias("row").join(wanted, same_keys("row", "wanted", keys), how)
-
-
-def _files_fit(rows: DataFrame, max_bytes: int) -> bool:
-    files = rows.inputFiles()
-    sizes = (file_size(rows.sparkSession.sparkContext, file) for file in files)
-    return bool(files) and all(so_far <= max_bytes for so_far in accumulate(sizes))

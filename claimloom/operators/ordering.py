@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact
 from claimloom.operators.joins import lookup_join
+from claimloom.operators.sizing import unshuffled_if_tiny
+from claimloom.session import shuffle_partitions
+
+# A ladder's blocks span a thousandth of their values each. Decimals fill under 200,000 of them.
+_BLOCK_WIDTH = 0.001
 
 
 def top_list(
@@ -36,17 +39,13 @@ def first_per_group(
         return frame.withColumn(position, number).where(F.col(position) <= limit)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(_shuffle_partitions(rows))))
+        slices = shuffle_partitions(rows.sparkSession)
+        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(slices)))
     return cut(rows)
 
 
 def running_totals(
-    rows: DataFrame,
-    measures: Mapping[str, Column],
-    *,
-    order: str,
-    block: Column,
-    by: Sequence[str] = (),
+    rows: DataFrame, measures: Sequence[str], *, order: str, block: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<name>``, which includes the row itself, and ``overall_<name>`` per measure.
 
@@ -54,67 +53,59 @@ def running_totals(
 
     Args:
         rows: rows that are unique in ``by`` and ``order``.
-        measures: what to add up, by name; never null.
+        measures: the columns to add up; never null.
         order: the column that orders the rows, ascending.
         block: a number that cuts the rows into blocks and never falls as ``order`` rises.
         by: columns, never null, within which the totals restart.
     """
+    keys = [*by, "_block"]
     blocked = rows.withColumn("_block", block)
-    all_blocks = Window.partitionBy(*by)
+    group = f"PARTITION BY {', '.join(by) or 'true'}"
     blocks = (
-        blocked.groupBy(*by, "_block")
-        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
-        .select(
-            *by,
-            "_block",
-            *(F.sum(name).over(all_blocks).alias(f"overall_{name}") for name in measures),
-            *(
-                (F.sum(name).over(all_blocks.orderBy("_block")) - F.col(name)).alias(f"_to_{name}")
-                for name in measures
-            ),
+        blocked.groupBy(*keys)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .selectExpr(
+            *keys,
+            *(f"sum({name}) OVER ({group}) AS overall_{name}" for name in measures),
+            *(f"sum({name}) OVER ({group} ORDER BY _block) - {name} AS _{name}" for name in measures),
         )
     )
-    in_block = Window.partitionBy(*by, "_block").orderBy(order)
-    running = {
-        f"running_{name}": F.col(f"_to_{name}") + F.sum(measure).over(in_block)
-        for name, measure in measures.items()
-    }
-    joined = blocked.join(blocks, [*by, "_block"])
-    return joined.withColumns(running).drop("_block", *(f"_to_{name}" for name in measures))
+    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    return blocked.join(blocks, keys).selectExpr(
+        *rows.columns,
+        *(f"overall_{name}" for name in measures),
+        *(f"_{name} + sum({name}) OVER ({in_block}) AS running_{name}" for name in measures),
+    )
 
 
 def value_ladder(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Where each distinct value of a numeric, non-null column stands within its group.
 
-    Equal values are merged first and the rest is cut into blocks of equal size, so the work is
-    even for any distribution. The rows are read several times; pass a stored table.
+    Equal values are merged first, so a common one does no harm. The rest is cut into narrow blocks
+    on a logarithmic scale. The rows are read several times; pass a stored table.
 
     Returns:
         One row per group and value, with ``dense_rank`` (1 for the greatest value),
         ``first_position`` and ``last_position`` (of its rows in ascending order, from 0),
         ``group_rows``, ``sum_at_or_above`` and ``group_sum``.
     """
-    levels = rows.groupBy(*by, value).count().withColumn("_point", F.col(value).cast("double"))
-    blocks = _shuffle_partitions(rows)
-    cuts = levels.approxQuantile("_point", [n / blocks for n in range(blocks)], 0.25 / blocks)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    level_sum = F.col(value) * F.col("count")
+    levels = unshuffled_if_tiny(rows).groupBy(*by, value).count()
     running = running_totals(
-        Bucketizer(splits=splits, inputCol="_point", outputCol="_range").transform(levels),
-        {"values": F.lit(1), "rows": F.col("count"), "sum": level_sum},
+        levels.selectExpr("*", "1 AS steps", f"{value} * count AS amount"),
+        ["steps", "count", "amount"],
         order=value,
-        block=F.col("_range").cast("int"),
+        block=F.expr(f"floor(signum({value}) * log1p(abs({value})) / {_BLOCK_WIDTH})"),
         by=by,
     )
-    return running.select(
+    return running.selectExpr(
         *by,
         value,
-        (F.col("overall_values") - F.col("running_values") + 1).alias("dense_rank"),
-        (F.col("running_rows") - F.col("count")).alias("first_position"),
-        (F.col("running_rows") - 1).alias("last_position"),
-        F.col("overall_rows").alias("group_rows"),
-        (F.col("overall_sum") - F.col("running_sum") + level_sum).alias("sum_at_or_above"),
-        F.col("overall_sum").alias("group_sum"),
+        "overall_steps - running_steps + 1 AS dense_rank",
+        "running_count - count AS first_position",
+        "running_count - 1 AS last_position",
+        "overall_count AS group_rows",
+        "overall_amount - running_amount + amount AS sum_at_or_above",
+        "overall_amount AS group_sum",
     )
 
 
@@ -146,12 +137,9 @@ def reaches_percentile(fraction: float) -> Column:
 
 def percentile_entry(rows: DataFrame, value: str, fraction: float) -> Any:
     """The least value of a stored table that is at or above the percentile; None without rows."""
-    return value_ladder(rows, value).where(reaches_percentile(fraction)).agg(F.min(value)).first()[0]
+    reaching = value_ladder(rows, value).where(reaches_percentile(fraction))
+    return reaching.agg(F.min(value)).first()[0]
 
 
 def _percentile_position(fraction: float) -> Column:
-    return exact(fraction) * (F.col("group_rows") - 1)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return exact(fraction) * F.expr("group_rows - 1")

@@ -19,14 +19,13 @@ from claimloom.sources.scratch import materialize
 _COST = "total_allocated_cost"
 
 
-def rank_conditions(facts: DataFrame, percentile: float) -> DataFrame:
-    """Rank diagnoses by cost and flag those at or above a percentile of it.
+def rank_conditions(claims: DataFrame, lookup: DataFrame, percentile: float) -> DataFrame:
+    """Rank the staged claims' diagnoses by cost and flag those at or above a percentile of it.
 
     Untranslated diagnoses keep the text that was billed, so no code list bounds their number and
     the ranking is distributed.
     """
-    named = facts.withColumn("diagnosis_code", condition_code())
-    conditions = materialize(summarise(named, ["diagnosis_code"]))
+    conditions = materialize(summarise(claims, lookup, {"diagnosis_code": condition_code()}))
     ladder = value_ladder(conditions, _COST)
     return with_standing(conditions, ladder, _COST, ["diagnosis_code"]).select(
         *conditions.columns,
@@ -37,11 +36,12 @@ def rank_conditions(facts: DataFrame, percentile: float) -> DataFrame:
     )
 
 
-def summarise_categories(facts: DataFrame) -> DataFrame:
+def summarise_categories(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     """Diagnoses, patients, claims, cost and match counts per first clinical category."""
     categories = summarise(
-        facts.withColumn("ccsr_category", clinical_category()),
-        ["ccsr_category"],
+        claims,
+        lookup,
+        {"ccsr_category": clinical_category()},
         ccsr_mapped_rows="has_ccsr_match",
         hcc_mapped_rows="has_hcc_match",
     )

@@ -13,7 +13,7 @@ def staged_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids compare exactly; null and empty are ids of their own. Of several records, the one with the
     greatest death text wins, so a reported death is never lost. Unreadable dates become null.
     """
-    return ClaimsModel.read(spark, data_dir).staged_beneficiaries
+    return ClaimsModel.open(spark, data_dir).staged_beneficiaries
 
 
 def staged_inpatient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,37 +22,37 @@ def staged_inpatient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the rows with one beneficiary and claim number, the one that ends last wins; other segments
     are dropped. The payment is rounded to whole units, and null if unreadable.
     """
-    return ClaimsModel.read(spark, data_dir, claim_types=["inpatient"]).staged_inpatient_claims
+    return ClaimsModel.open(spark, data_dir, claim_types=["inpatient"]).staged_inpatient_claims
 
 
 def staged_outpatient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each facility visit, chosen and typed like a hospital stay."""
-    return ClaimsModel.read(spark, data_dir, claim_types=["outpatient"]).staged_outpatient_claims
+    return ClaimsModel.open(spark, data_dir, claim_types=["outpatient"]).staged_outpatient_claims
 
 
 def staged_carrier_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each physician claim. These have neither segments nor payments."""
-    return ClaimsModel.read(spark, data_dir, claim_types=["carrier"]).staged_carrier_claims
+    return ClaimsModel.open(spark, data_dir, claim_types=["carrier"]).staged_carrier_claims
 
 
 def staged_icd10_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One description per ICD-10 code. Malformed codes stay, for the data tests to count."""
-    return ClaimsModel.read(spark, data_dir).staged_icd10_codes
+    return ClaimsModel.open(spark, data_dir).staged_icd10_codes
 
 
 def staged_ccsr_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of clinical categories per ICD-10 code, so that a lookup never multiplies rows."""
-    return ClaimsModel.read(spark, data_dir).staged_ccsr_mappings
+    return ClaimsModel.open(spark, data_dir).staged_ccsr_mappings
 
 
 def staged_hcc_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of risk categories, under seven payment models, per well-formed ICD-10 code."""
-    return ClaimsModel.read(spark, data_dir).staged_hcc_mappings
+    return ClaimsModel.open(spark, data_dir).staged_hcc_mappings
 
 
 def staged_hcc_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's risk categories with unset coefficients, which scoring reads as 1.0."""
-    return ClaimsModel.read(spark, data_dir).staged_hcc_coefficients
+    return ClaimsModel.open(spark, data_dir).staged_hcc_coefficients
 
 
 def claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +61,17 @@ def claim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     ``diagnosis_code`` is the cell trimmed and upper-cased; ``icd9_code`` keeps only its letters and
     digits. A code billed twice gives two rows, and a claim without codes gives none.
     """
-    return ClaimsModel.read(spark, data_dir).claim_diagnoses
+    return ClaimsModel.open(spark, data_dir).claim_diagnoses
 
 
 def icd9_to_icd10_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one ICD-10 code chosen for each ICD-9 code: exact before approximate, simple first."""
-    return ClaimsModel.read(spark, data_dir).icd9_to_icd10_map
+    return ClaimsModel.open(spark, data_dir).icd9_to_icd10_map
 
 
 def diagnoses_with_ccsr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim diagnosis with its ICD-10 translation and clinical categories, if it has any."""
-    return ClaimsModel.read(spark, data_dir).diagnoses_with_ccsr
+    return ClaimsModel.open(spark, data_dir).diagnoses_with_ccsr
 
 
 def diagnoses_with_hcc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +79,12 @@ def diagnoses_with_hcc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``has_hcc_match`` says that the crosswalk lists the code, even if a model doesn't score it.
     """
-    return ClaimsModel.read(spark, data_dir).diagnoses_with_hcc
+    return ClaimsModel.open(spark, data_dir).diagnoses_with_hcc
 
 
 def beneficiary_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every id on claims: volumes, match rates and sorted lists of categories."""
-    return ClaimsModel.read(spark, data_dir).beneficiary_conditions
+    return ClaimsModel.open(spark, data_dir).beneficiary_conditions
 
 
 def claim_cost_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def claim_cost_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The share is null where the payment is, as on all physician claims.
     """
-    return ClaimsModel.read(spark, data_dir).claim_cost_by_diagnosis
+    return ClaimsModel.open(spark, data_dir).claim_cost_by_diagnosis
 
 
 def mapping_coverage_by_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim type: how many diagnoses the code tables translate and categorise."""
-    return ClaimsModel.read(spark, data_dir).mapping_coverage_by_claim_type.orderBy("claim_type")
+    return ClaimsModel.open(spark, data_dir).mapping_coverage_by_claim_type.orderBy("claim_type")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import bare_code, clean_code
-from claimloom.functions.numbers import equal_share, rate, total
-from claimloom.functions.text import is_blank, or_empty, sorted_list
-from claimloom.operators.joins import lookup_join
-from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
+from claimloom.functions.numbers import MONEY, equal_share, rate, total
+from claimloom.functions.text import sorted_list
+from claimloom.operators.joins import lookup_each, lookup_join, union_all
+from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, split_by_sharing
 from claimloom.sources.schemas import DIAGNOSIS_COLUMNS
 
 _FROM_CLAIM = (
@@ -24,8 +24,8 @@ _FROM_CLAIM = (
     "claim_payment_amount",
 )
 
-# What :func:`with_billing` adds to a claim.
-BILLING_COLUMNS = ("provider_id", "diagnosis_count_in_claim", "allocated_claim_cost")
+# What :func:`with_shares` adds to a claim.
+SHARE_COLUMNS = ("diagnosis_count_in_claim", "allocated_claim_cost")
 
 # The facts' columns that cost analysis publishes.
 COST_COLUMNS = (
@@ -43,34 +43,50 @@ COST_COLUMNS = (
     "ccsr_category_1",
     CURRENT_MODEL,
     "claim_payment_amount",
-    "diagnosis_count_in_claim",
-    "allocated_claim_cost",
+    *SHARE_COLUMNS,
 )
 
-_MATCH_FLAGS = ("has_icd9_to_icd10_map", "has_ccsr_match", "has_hcc_match")
+MATCH_FLAGS = ("has_icd9_to_icd10_map", "has_ccsr_match", "has_hcc_match")
 
 
 def diagnosis_count() -> Column:
     """How many diagnosis columns of a combined claim are filled."""
-    return F.expr(" + ".join(f"if(trim({name}) != '', 1, 0)" for name in DIAGNOSIS_COLUMNS))
+    return F.expr(" + ".join(f"if(trim({name}) != '', 1L, 0L)" for name in DIAGNOSIS_COLUMNS))
 
 
-def with_billing(claims: DataFrame) -> DataFrame:
-    """Add the provider, and the share of the payment that each of the claim's diagnoses gets.
+def first_position() -> Column:
+    """The ``diagnosis_position`` of a combined claim's first diagnosis; null if it has none."""
+    cases = (f"WHEN trim({name}) != '' THEN '{name.upper()}'" for name in DIAGNOSIS_COLUMNS)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
-    Claims with the same ``claim_pk`` count their diagnoses together. Counting before the columns
-    become rows shuffles claims instead of diagnoses, and queries that use no cost skip the shuffle.
+
+def look_up_diagnoses(claims: DataFrame, lookup: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Look up all of a claim's diagnoses without turning them into rows.
+
+    Args:
+        claims: staged claims. Those without a diagnosis are left out.
+        lookup: a stored table of two columns: an ICD-9 code and its value.
+        carry: the claim's columns to keep besides its ids.
+
+    Returns:
+        Each claim with its number of ``diagnosis_rows`` and the array of the values ``found``.
     """
-    counted = claims.withColumns(
-        {
-            "provider_id": F.coalesce("prvdr_num", "prf_physn_npi_1"),
-            "diagnosis_count_in_claim": F.sum(diagnosis_count()).over(
-                Window.partitionBy("claim_pk")
-            ),
-        }
+    filled = f"filter(array({', '.join(DIAGNOSIS_COLUMNS)}), cell -> trim(cell) != '')"
+    billed = (
+        claims.where(F.isnotnull(first_position()))
+        .withColumn("found", F.transform(F.expr(filled), bare_code))
+        .selectExpr(*CLAIM_KEY, *carry, "bigint(size(found)) AS diagnosis_rows", "found")
     )
-    share = equal_share("claim_payment_amount", "diagnosis_count_in_claim")
-    return counted.withColumn("allocated_claim_cost", share)
+    return lookup_each(billed, "found", lookup, max_length=len(DIAGNOSIS_COLUMNS), row_key=CLAIM_KEY)
+
+
+def with_shares(claims: DataFrame) -> DataFrame:
+    """Add the share of the payment that each of a staged claim's diagnoses gets.
+
+    Claims with the same ``claim_pk`` count their diagnoses together. Counting before the columns
+    become rows shuffles claims instead of diagnoses, and only those that may share a key.
+    """
+    return union_all(part for part, _ in _shared_out(claims))
 
 
 def diagnosis_rows(claims: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -79,31 +95,25 @@ def diagnosis_rows(claims: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     A generator keeps the claims' partitioning, which ``unpivot`` would forget, so grouping the
     rows by claim again needs no shuffle.
     """
-    positions = F.lit([name.upper() for name in DIAGNOSIS_COLUMNS])
-    cells = claims.select(
-        *_FROM_CLAIM, *carry, F.posexplode(F.array(*DIAGNOSIS_COLUMNS)).alias("index", "cell")
-    )
-    return cells.where(~is_blank("cell")).select(
-        *_FROM_CLAIM,
-        *carry,
-        positions[F.col("index")].alias("diagnosis_position"),
-        clean_code("cell").alias("diagnosis_code"),
-        icd9_code("cell").alias("icd9_code"),
-    )
-
-
-def icd9_code(cell: str) -> Column:
-    """The code under which a diagnosis cell is looked up; never null."""
-    return bare_code(clean_code(or_empty(cell)))
+    cells = f"posexplode(array({', '.join(DIAGNOSIS_COLUMNS)})) AS (place, cell)"
+    positions = ", ".join(f"'{name.upper()}'" for name in DIAGNOSIS_COLUMNS)
+    codes = {
+        "diagnosis_position": F.expr(f"array({positions})[place]"),
+        "diagnosis_code": clean_code("cell"),
+        "icd9_code": bare_code("cell"),
+    }
+    # Most cells are empty, and the first test is the cheaper one.
+    filled = claims.selectExpr(*_FROM_CLAIM, *carry, cells).where("cell != '' AND trim(cell) != ''")
+    return filled.withColumns(codes).drop("place", "cell")
 
 
 def classify(diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the lookup's columns by ``icd9_code``. Unmatched rows stay, with false match flags."""
     joined = lookup_join(diagnoses, lookup, ["icd9_code"], spread_by=CLAIM_KEY)
-    return joined.select(
+    return joined.selectExpr(
         *diagnoses.columns,
         *(
-            F.isnotnull(name).alias(name) if name in _MATCH_FLAGS else name
+            f"{name} IS NOT NULL AS {name}" if name in MATCH_FLAGS else name
             for name in lookup.columns
             if name != "icd9_code"
         ),
@@ -112,54 +122,65 @@ def classify(diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def diagnosis_facts(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     """Everything known about each diagnosis of the staged claims: codes, categories and cost."""
-    return classify(diagnosis_rows(with_billing(claims), BILLING_COLUMNS), lookup)
+    return classify(diagnosis_rows(with_shares(claims), SHARE_COLUMNS), lookup)
 
 
-def risk_diagnoses(facts: DataFrame) -> DataFrame:
-    """The facts that give a known beneficiary a current risk category, named ``hcc_category``."""
-    scored = facts.where(f"beneficiary_id IS NOT NULL AND {CURRENT_MODEL} != ''")
-    return scored.withColumnRenamed(CURRENT_MODEL, "hcc_category")
+def claim_by_claim(
+    claims: DataFrame, lookup: DataFrame, step: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Apply a step that compares the diagnosis facts within each ``claim_pk``.
 
-
-def risk_category_sets(facts: DataFrame) -> DataFrame:
-    """Per beneficiary with a risk category: all of them, as the sorted array ``categories``.
-
-    The crosswalk bounds the size of a set, however many claims the beneficiary has.
+    The step gets facts, and columns that stand for their key. The facts already lie partitioned by
+    those columns, so a window over them needs no further shuffle.
     """
-    categories = F.sort_array(F.collect_set("hcc_category"))
-    return risk_diagnoses(facts).groupBy("beneficiary_id").agg(categories.alias("categories"))
+    return union_all(
+        step(classify(diagnosis_rows(part, SHARE_COLUMNS), lookup), key)
+        for part, key in _shared_out(claims)
+    )
 
 
-def summarise(facts: DataFrame, keys: Sequence[str], **conditions: Column | str) -> DataFrame:
-    """Per group: rows, exact distinct beneficiaries and claims, cost, and rows per condition.
+def summarise(
+    claims: DataFrame, lookup: DataFrame, groups: Mapping[str, Column], **flags: str
+) -> DataFrame:
+    """Per group of diagnosis facts: rows, distinct beneficiaries and claims, cost, rows per flag.
 
     Two ``count_distinct`` in one aggregate would triple the rows and shuffle nearly all of them.
-    Facts with a cost already lie partitioned by claim, so each claim's first row in a group is
-    marked in place, and only one row per group and beneficiary is shuffled.
+    Here each claim's first row in a group is marked in place, and only one row per group and
+    beneficiary is shuffled. All counts are exact.
     """
-    in_claim = Window.partitionBy("claim_pk", *keys).orderBy("beneficiary_id")
-    counted = {"claims": "opens_claim", **conditions}
+
+    def mark(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+        in_group = Window.partitionBy(*key, *groups).orderBy("beneficiary_id")
+        return facts.withColumns(groups).select(
+            *groups,
+            "beneficiary_id",
+            "allocated_claim_cost",
+            *flags.values(),
+            F.row_number().over(in_group).alias("row_in_claim"),
+        )
+
+    counted = {"claims": "row_in_claim = 1", **flags}
     per_beneficiary = (
-        facts.withColumn("opens_claim", F.row_number().over(in_claim) == 1)
-        .groupBy(*keys, "beneficiary_id")
+        claim_by_claim(claims, lookup, mark)
+        .groupBy(*groups, "beneficiary_id")
         .agg(
-            F.count("*").alias("rows"),
-            F.sum("allocated_claim_cost").alias("cost"),
-            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            F.expr("count(*) AS rows"),
+            F.expr("sum(allocated_claim_cost) AS cost"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
         )
     )
-    return per_beneficiary.groupBy(*keys).agg(
-        F.sum("rows").alias("diagnosis_rows"),
-        F.count("beneficiary_id").alias("beneficiaries"),
-        F.sum("claims").alias("claims"),
+    return per_beneficiary.groupBy(*groups).agg(
+        F.expr("sum(rows) AS diagnosis_rows"),
+        F.expr("count(beneficiary_id) AS beneficiaries"),
+        F.expr("sum(claims) AS claims"),
         total("cost").alias("total_allocated_cost"),
-        *(F.sum(name).alias(name) for name in conditions),
+        *(F.expr(f"sum({name}) AS {name}") for name in flags),
     )
 
 
-def match_counts(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per group: how many diagnoses reach an ICD-10 code and each kind of category."""
-    counts = facts.groupBy(*keys).agg(
+def match_counts(diagnoses: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Per group: how many classified diagnoses reach an ICD-10 code and each kind of category."""
+    counts = diagnoses.groupBy(*keys).agg(
         F.count("*").alias("diagnosis_rows"),
         F.count_if("has_icd9_to_icd10_map").alias("mapped_to_icd10_rows"),
         F.count_if("has_ccsr_match").alias("ccsr_matched_rows"),
@@ -169,9 +190,9 @@ def match_counts(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return counts.withColumn("icd9_to_icd10_map_rate", map_rate)
 
 
-def mapping_coverage(facts: DataFrame) -> DataFrame:
+def mapping_coverage(diagnoses: DataFrame) -> DataFrame:
     """Match counts and rates per claim type."""
-    return match_counts(facts, ["claim_type"]).withColumns(
+    return match_counts(diagnoses, ["claim_type"]).withColumns(
         {
             "ccsr_match_rate": rate("ccsr_matched_rows", "diagnosis_rows", 6),
             "hcc_match_rate": rate("hcc_matched_rows", "diagnosis_rows", 6),
@@ -179,20 +200,24 @@ def mapping_coverage(facts: DataFrame) -> DataFrame:
     )
 
 
-def condition_profiles(facts: DataFrame) -> DataFrame:
-    """Per beneficiary: claims, diagnoses, match rates, and the categories found.
+def condition_profiles(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per beneficiary on the staged claims: claims, diagnoses, match rates, and categories found.
 
-    The last step gets one row per beneficiary and pair of categories, however many claims they have.
+    A claim is counted at its first diagnosis, unless another one was counted for its key. The last
+    step gets one row per beneficiary and pair of categories, however many claims they have.
     """
-    in_claim = Window.partitionBy("claim_pk", "beneficiary_id").orderBy("ccsr_category_1")
+    alone, sharing = split_by_sharing(claims.withColumn("counted_at", first_position()))
+    same_key = "PARTITION BY claim_pk, beneficiary_id ORDER BY counted_at NULLS LAST"
+    once = F.expr(f"if(row_number() OVER ({same_key}) = 1, counted_at, NULL)")
+    marked = alone.unionByName(sharing.withColumn("counted_at", once))
     per_category = (
-        facts.withColumn("opens_claim", F.row_number().over(in_claim) == 1)
+        classify(diagnosis_rows(marked, ["counted_at"]), lookup)
         .groupBy("beneficiary_id", "ccsr_category_1", CURRENT_MODEL)
         .agg(
-            F.count_if("opens_claim").alias("claims"),
-            F.count("*").alias("rows"),
-            F.count_if("has_ccsr_match").alias("ccsr_rows"),
-            F.count_if("has_hcc_match").alias("hcc_rows"),
+            F.expr("count_if(diagnosis_position = counted_at) AS claims"),
+            F.expr("count(*) AS rows"),
+            F.expr("count_if(has_ccsr_match) AS ccsr_rows"),
+            F.expr("count_if(has_hcc_match) AS hcc_rows"),
         )
     )
     return per_category.groupBy("beneficiary_id").agg(
@@ -205,3 +230,15 @@ def condition_profiles(facts: DataFrame) -> DataFrame:
         sorted_list(F.collect_set("ccsr_category_1")).alias("ccsr_categories"),
         sorted_list(F.collect_set(CURRENT_MODEL)).alias("hcc_categories"),
     )
+
+
+def _shared_out(claims: DataFrame) -> list[tuple[DataFrame, Sequence[str]]]:
+    """The claims with ``SHARE_COLUMNS`` in two parts, each with the columns that are its key."""
+    count, share = SHARE_COLUMNS
+    alone, sharing = split_by_sharing(claims.withColumn(count, diagnosis_count()))
+    pooled = sharing.withColumn(count, F.expr(f"sum({count}) OVER (PARTITION BY claim_pk)"))
+    return [
+        # Physician claims have no payment.
+        (alone.withColumn(share, F.expr(f"cast(NULL AS {MONEY})")), CLAIM_KEY[::-1]),
+        (pooled.withColumn(share, equal_share("claim_payment_amount", count)), ["claim_pk"]),
+    ]

@@ -1,100 +1,108 @@
-"""Revenue leakage: claims without a risk category, of beneficiaries who are known to have one."""
+"""Revenue leakage: claims without a risk category, of beneficiaries who are known to have one.
+
+A claim stays one row throughout. Its own categories and its beneficiary's history are arrays, which
+the crosswalk bounds, so a long history never multiplies rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import LIST_SEPARATOR
 from claimloom.operators.joins import lookup_join
-from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
+from claimloom.plans.diagnoses import look_up_diagnoses
+from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, split_by_sharing
 from claimloom.sources.scratch import materialize
 
 LEAKAGE_REASONS = ("no_icd10_mapping", "hcc_captured", "missing_hcc_vs_history", "review_needed")
 
-FLAG_COLUMNS = (
-    "claim_pk",
-    "claim_id",
-    "beneficiary_id",
-    "claim_type",
-    "claim_from_date",
-    "claim_thru_date",
-    "diagnosis_rows",
-    "mapped_rows",
-    "hcc_matched_rows",
-    "missing_hcc_count",
-    "missing_hcc_categories",
-    "is_potential_revenue_leakage",
-    "leakage_reason",
-)
-
-
-def claim_coding(facts: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Per claim: its match counts, its risk ``categories``, and the claim columns in ``carry``."""
-    return facts.groupBy(*reversed(CLAIM_KEY)).agg(
-        *(F.first(name).alias(name) for name in carry),
-        F.count("*").alias("diagnosis_rows"),
-        F.count_if("has_icd9_to_icd10_map").alias("mapped_rows"),
-        F.count_if("has_hcc_match").alias("hcc_matched_rows"),
-        F.collect_set(F.nullif(CURRENT_MODEL, F.lit(""))).alias("categories"),
+CLAIM_DATES = ("claim_from_date", "claim_thru_date")
+
+# What :func:`with_missing_categories` adds to a claim.
+MISSING_COLUMNS = ("missing_hcc_count", "missing_hcc_categories", "is_potential_revenue_leakage")
+
+
+def risk_outcomes(lookup: DataFrame) -> DataFrame:
+    """A stored table of each translated code's risk category, for :func:`claim_coding`.
+
+    The category is null if the crosswalk lacks the code, and empty if the model doesn't score it.
+    """
+    category = f"if(has_hcc_match, coalesce({CURRENT_MODEL}, ''), NULL)"
+    return materialize(lookup.selectExpr("icd9_code", f"struct({category} AS category) AS outcome"))
+
+
+def claim_coding(claims: DataFrame, outcomes: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Per diagnosed staged claim: its match counts, its risk ``categories``, and ``carry``."""
+    coded = look_up_diagnoses(claims, outcomes, carry)
+    return coded.withColumn("listed", F.array_compact("found.category")).selectExpr(
+        *CLAIM_KEY,
+        *carry,
+        "diagnosis_rows",
+        "bigint(size(found)) AS mapped_rows",
+        "bigint(size(listed)) AS hcc_matched_rows",
+        "array_remove(listed, '') AS categories",
     )
 
 
 def pool_categories(claims: DataFrame) -> DataFrame:
-    """Credit each claim with the categories of the few others that share its ``claim_pk``."""
-    pooled = F.collect_list("categories").over(Window.partitionBy("claim_pk"))
-    return claims.withColumn("categories", F.flatten(pooled))
+    """Credit each stored, coded claim with the categories of others that share its key."""
+    alone, sharing = split_by_sharing(claims)
+    pooled = F.expr("flatten(collect_list(categories) OVER (PARTITION BY claim_pk))")
+    return alone.unionByName(sharing.withColumn("categories", pooled))
 
 
 def could_leak() -> Column:
     """Whether a claim has translated diagnoses, but none that the risk crosswalk lists."""
-    return (F.col("mapped_rows") > 0) & (F.col("hcc_matched_rows") == 0)
+    return F.expr("mapped_rows > 0 AND hcc_matched_rows = 0")
 
 
-def with_missing_categories(claims: DataFrame, history: Column) -> DataFrame:
-    """Add what each claim lacks of a sorted array of categories, and whether that is leakage."""
-    known = F.coalesce(history, F.array())
-    missing = F.when(F.size("categories") > 0, F.array_except(known, "categories")).otherwise(known)
+def with_missing_categories(claims: DataFrame) -> DataFrame:
+    """Replace the sorted array ``history`` by what the claim lacks of it: ``MISSING_COLUMNS``."""
+    missing = "if(size(categories) > 0, array_except(history, categories), history)"
     return (
-        claims.withColumn("missing", missing)
+        claims.withColumn("missing", F.expr(f"coalesce({missing}, array())"))
         .withColumns(
             {
-                "missing_hcc_count": F.size("missing").cast("long"),
+                "missing_hcc_count": F.expr("bigint(size(missing))"),
                 "missing_hcc_categories": F.array_join("missing", LIST_SEPARATOR),
-                "is_potential_revenue_leakage": could_leak() & (F.size("missing") > 0),
+                "is_potential_revenue_leakage": could_leak() & F.expr("size(missing) > 0"),
             }
         )
-        .drop("missing")
+        .drop("history", "missing")
     )
 
 
 def compare_with_history(claims: DataFrame, known: DataFrame) -> DataFrame:
-    """Add what each claim lacks of the ``known`` pairs of ``beneficiary_id`` and ``hcc_category``.
-
-    A history travels as one array, so a claim stays one row however long the history is.
-    """
-    history = F.sort_array(F.collect_set("hcc_category")).alias("history")
+    """Add what each claim lacks of the ``known`` pairs of ``beneficiary_id``, ``hcc_category``."""
+    history = F.expr("sort_array(collect_set(hcc_category)) AS history")
     histories = materialize(known.groupBy("beneficiary_id").agg(history))
     joined = lookup_join(claims, histories, ["beneficiary_id"], spread_by=CLAIM_KEY)
-    return with_missing_categories(joined, F.col("history")).drop("history")
+    return with_missing_categories(joined)
 
 
-def flag_claims(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Compare every claim with all claims of its beneficiary, earlier or later.
+def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Compare every diagnosed staged claim with all claims of its beneficiary, earlier or later.
 
-    Returns ``FLAG_COLUMNS`` and the claim columns in ``carry``.
+    ``carry`` names the claim's columns to keep besides its keys.
     """
-    dates = ("claim_from_date", "claim_thru_date")
-    claims = materialize(claim_coding(facts, ["claim_pk", *dates, *carry]))
-    known = claims.select("beneficiary_id", F.explode("categories").alias("hcc_category"))
+    coded = materialize(claim_coding(claims, risk_outcomes(lookup), ["claim_pk", *carry]))
+    known = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category")
     untranslated, captured, leaking, unclear = LEAKAGE_REASONS
-    reason = (
-        F.when(F.col("mapped_rows") == 0, untranslated)
-        .when(F.col("hcc_matched_rows") > 0, captured)
-        .when(F.col("is_potential_revenue_leakage"), leaking)
-        .otherwise(unclear)
+    return compare_with_history(pool_categories(coded), known).selectExpr(
+        "claim_pk",
+        *reversed(CLAIM_KEY),
+        *carry,
+        "diagnosis_rows",
+        "mapped_rows",
+        "hcc_matched_rows",
+        *MISSING_COLUMNS,
+        f"""CASE
+            WHEN is_potential_revenue_leakage THEN '{leaking}'
+            WHEN hcc_matched_rows > 0 THEN '{captured}'
+            WHEN mapped_rows > 0 THEN '{unclear}'
+            ELSE '{untranslated}'
+        END AS leakage_reason""",
     )
-    flagged = compare_with_history(pool_categories(claims), known)
-    return flagged.withColumn("leakage_reason", reason).select(*FLAG_COLUMNS, *carry)

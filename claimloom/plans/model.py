@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans import cost, diagnoses, leakage, risk, staging, translation
+from claimloom.session import side_by_side
 from claimloom.sources.schemas import CLAIM_TABLES, CLAIM_TYPES, ENROLMENT_TABLE, RAW_COLUMNS
-from claimloom.sources.tables import read_table
+from claimloom.sources.scratch import materialize
+from claimloom.sources.store import TableStore
 
 # The published datasets by layer. Each is an attribute of ClaimsModel.
 LAYERS = {
@@ -46,27 +48,31 @@ LAYERS = {
 class ClaimsModel:
     """The datasets over one set of raw tables, each planned when it is first asked for.
 
-    Assign a stored copy to a dataset's attribute, and whatever is asked for afterwards builds on
-    that copy. :mod:`claimloom.plans.datasets` and :mod:`claimloom.jobs.marts` describe each one.
+    Give the model a stored copy of a dataset, and whatever is asked for afterwards builds on that
+    copy. :mod:`claimloom.plans.datasets` and :mod:`claimloom.jobs.marts` describe each one.
 
     Args:
+        spark: the session.
         raw: gives the raw table of a name, for example ``spark.table``.
         parameters: the run's parameters.
-        claim_types: the claim tables to take in.
-        coefficients: weights for risk scoring, see :func:`~claimloom.plans.risk.score_beneficiaries`.
+        claim_types: the raw claim tables to take in.
+        coefficients: the weights for :func:`~claimloom.plans.risk.score_beneficiaries`.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         raw: Callable[[str], DataFrame],
         parameters: Parameters = DEFAULTS,
         claim_types: Sequence[str] = CLAIM_TYPES,
         coefficients: DataFrame | None = None,
     ) -> None:
+        self.spark = spark
         self.raw = raw
         self.parameters = parameters
         self.claim_types = claim_types
         self.coefficients = coefficients
+        self._stored: set[str] = set()
 
     @classmethod
     def read(
@@ -77,8 +83,52 @@ class ClaimsModel:
         claim_types: Sequence[str] = CLAIM_TYPES,
         coefficients: DataFrame | None = None,
     ) -> ClaimsModel:
-        """The model over the Parquet tables in a folder."""
-        return cls(partial(read_table, spark, data_dir), parameters, claim_types, coefficients)
+        """The model that computes everything from the raw tables in a folder."""
+        return cls(spark, TableStore(spark, data_dir).raw, parameters, claim_types, coefficients)
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        parameters: Parameters = DEFAULTS,
+        claim_types: Sequence[str] = CLAIM_TYPES,
+    ) -> ClaimsModel:
+        """The model that takes the datasets published in a folder, and computes only the others."""
+        store = TableStore(spark, data_dir)
+        model = cls(spark, store.raw, parameters, claim_types)
+        for table in store.names():
+            layer, dataset = table.split("/")
+            if layer in LAYERS and hasattr(cls, dataset):
+                model.use(dataset, store.read(table))
+        return model
+
+    def use(self, dataset: str, stored: DataFrame) -> DataFrame:
+        """Build on a stored copy of a dataset from now on, and return that copy."""
+        setattr(self, dataset, stored)
+        self._stored.add(dataset)
+        return stored
+
+    def keep(self, *datasets: str) -> ClaimsModel:
+        """Compute independent datasets once, into scratch tables, unless they are stored."""
+
+        def store(dataset: str) -> None:
+            self.use(dataset, materialize(getattr(self, dataset)))
+
+        pending = (name for name in datasets if name not in self._stored)
+        side_by_side(self.spark, [partial(store, name) for name in pending])
+        return self
+
+    def datasets(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Datasets by name. Those that need scratch tables compute them side by side."""
+        steps = {name: partial(getattr, self, name) for name in names}
+        return dict(zip(steps, side_by_side(self.spark, steps.values())))
+
+    def register_views(self, layers: Sequence[str] = tuple(LAYERS)) -> None:
+        """Make the layers' datasets available to ``spark.sql`` under their names."""
+        for layer in layers:
+            for name, rows in self.datasets(LAYERS[layer]).items():
+                rows.createOrReplaceTempView(name)
 
     # Raw
 
@@ -156,41 +206,46 @@ class ClaimsModel:
         return diagnoses.classify(self.claim_diagnoses, self.clinical_lookup)
 
     @cached_property
-    def diagnosis_facts(self) -> DataFrame:
-        return diagnoses.diagnosis_facts(self.staged_claims, self.code_lookup)
+    def diagnoses_with_hcc(self) -> DataFrame:
+        return diagnoses.classify(self.claim_diagnoses, self.code_lookup)
 
     @cached_property
-    def diagnoses_with_hcc(self) -> DataFrame:
-        return self.diagnosis_facts.drop(*diagnoses.BILLING_COLUMNS)
+    def risk_diagnoses(self) -> DataFrame:
+        return risk.risk_diagnoses(self.staged_claims, self.code_lookup)
+
+    @cached_property
+    def diagnosis_facts(self) -> DataFrame:
+        return diagnoses.diagnosis_facts(self.staged_claims, self.code_lookup)
 
     @cached_property
     def claim_cost_by_diagnosis(self) -> DataFrame:
-        return self.diagnosis_facts.select(*diagnoses.COST_COLUMNS)
+        return self.diagnosis_facts.selectExpr(*diagnoses.COST_COLUMNS)
 
     @cached_property
     def beneficiary_conditions(self) -> DataFrame:
-        return diagnoses.condition_profiles(self.diagnosis_facts)
+        return diagnoses.condition_profiles(self.staged_claims, self.code_lookup)
 
     @cached_property
     def mapping_coverage_by_claim_type(self) -> DataFrame:
-        return diagnoses.mapping_coverage(self.diagnosis_facts)
+        return diagnoses.mapping_coverage(self.diagnoses_with_hcc)
 
     # Marts
 
     @cached_property
     def patient_risk_scores(self) -> DataFrame:
-        counts = risk.category_counts(self.diagnosis_facts)
+        counts = risk.category_counts(self.risk_diagnoses)
         return risk.score_beneficiaries(
             self.staged_beneficiaries, counts, self.parameters, self.coefficients
         )
 
     @cached_property
     def high_cost_conditions(self) -> DataFrame:
-        return cost.rank_conditions(self.diagnosis_facts, self.parameters.high_cost_percentile)
+        percentile = self.parameters.high_cost_percentile
+        return cost.rank_conditions(self.staged_claims, self.code_lookup, percentile)
 
     @cached_property
     def diagnosis_category_summary(self) -> DataFrame:
-        return cost.summarise_categories(self.diagnosis_facts)
+        return cost.summarise_categories(self.staged_claims, self.code_lookup)
 
     @cached_property
     def risk_tier_cohorts(self) -> DataFrame:
@@ -198,4 +253,4 @@ class ClaimsModel:
 
     @cached_property
     def revenue_leakage_flags(self) -> DataFrame:
-        return leakage.flag_claims(self.diagnosis_facts)
+        return leakage.flag_claims(self.staged_claims, self.code_lookup, leakage.CLAIM_DATES)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact
-from claimloom.functions.text import LIST_SEPARATOR, hashed_key, or_empty
+from claimloom.functions.text import LIST_SEPARATOR, hashed_key
 from claimloom.operators.joins import lookup_join
 from claimloom.parameters import Parameters, TierThresholds
-from claimloom.plans.diagnoses import risk_diagnoses
+from claimloom.plans.diagnoses import classify, diagnosis_rows
+from claimloom.plans.staging import CURRENT_MODEL
 
 RISK_TIERS = ("low", "medium", "high", "very_high")
 
@@ -64,10 +65,27 @@ def unweighted_score(category_count: Column | str, parameters: Parameters) -> Co
     return component + demographic_adjustment(parameters.as_of_date.year)
 
 
-def category_counts(facts: DataFrame) -> DataFrame:
-    """Per ``beneficiary_id`` and ``hcc_category``: the number of ``diagnosis_rows``."""
-    groups = risk_diagnoses(facts).groupBy("beneficiary_id", "hcc_category")
-    return groups.agg(F.count("*").alias("diagnosis_rows"))
+def risk_diagnoses(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The diagnoses that give a known beneficiary a current risk category: ``hcc_category``."""
+    diagnoses = classify(diagnosis_rows(claims), lookup.select("icd9_code", CURRENT_MODEL))
+    scored = diagnoses.where(f"beneficiary_id IS NOT NULL AND {CURRENT_MODEL} != ''")
+    return scored.withColumnRenamed(CURRENT_MODEL, "hcc_category")
+
+
+def category_sets(diagnoses: DataFrame) -> DataFrame:
+    """Per beneficiary with :func:`risk_diagnoses`: the sorted array of their ``categories``.
+
+    The crosswalk bounds the size of a set, however many claims the beneficiary has.
+    """
+    pairs = diagnoses.select("beneficiary_id", "hcc_category").distinct()
+    categories = F.expr("sort_array(collect_list(hcc_category)) AS categories")
+    return pairs.groupBy("beneficiary_id").agg(categories)
+
+
+def category_counts(diagnoses: DataFrame) -> DataFrame:
+    """Per ``beneficiary_id`` and ``hcc_category``: the number of risk ``diagnosis_rows``."""
+    groups = diagnoses.groupBy("beneficiary_id", "hcc_category")
+    return groups.agg(F.expr("count(*) AS diagnosis_rows"))
 
 
 def score_beneficiaries(
@@ -85,31 +103,37 @@ def score_beneficiaries(
         coefficients: one ``hcc_coefficient`` per ``hcc_category``. Categories that have none
             weigh ``DEFAULT_COEFFICIENT``, as all do if this is left out.
     """
-    component = F.count("*") * DEFAULT_COEFFICIENT
+    weight = str(DEFAULT_COEFFICIENT)
     if coefficients is not None:
         weights = coefficients.select("hcc_category", F.col("hcc_coefficient").cast(_SCORE))
         counts = lookup_join(counts, weights, ["hcc_category"], spread_by=["beneficiary_id"])
-        component = F.sum(F.coalesce("hcc_coefficient", F.lit(DEFAULT_COEFFICIENT)))
-    most_coded = F.sort_array(F.collect_list(F.struct(-F.col("diagnosis_rows"), "hcc_category")))
-    top_hccs = F.array_join(F.slice(most_coded["hcc_category"], 1, TOP_CATEGORIES), LIST_SEPARATOR)
+        weight = f"coalesce(hcc_coefficient, {weight})"
+    most_coded = "sort_array(collect_list(struct(-diagnosis_rows, hcc_category))).hcc_category"
     coded = counts.groupBy("beneficiary_id").agg(
-        F.count("*").alias("categories"), component.alias("component"), top_hccs.alias("top_hccs")
+        F.expr("count(*) AS categories"),
+        F.expr(f"sum({weight}) AS component"),
+        F.expr(f"slice({most_coded}, 1, {TOP_CATEGORIES}) AS most_coded"),
     )
 
     year = parameters.as_of_date.year
-    component, adjustment = F.coalesce("component", F.lit(0)), demographic_adjustment(year)
-    return beneficiaries.join(coded, "beneficiary_id", "left").select(
-        "beneficiary_id",
-        "sex_code",
-        "race_code",
-        "birth_date",
-        age_in(year).alias("age_years"),
-        F.coalesce("categories", F.lit(0)).alias("unique_hcc_count"),
-        component.cast("double").alias("hcc_component_score"),
-        adjustment.cast("double").alias("demographic_adjustment"),
-        (component + adjustment).cast("double").alias("total_hcc_score"),
-        risk_tier(component + adjustment, parameters.tier_thresholds).alias("risk_tier"),
-        or_empty("top_hccs").alias("top_hccs"),
+    score = "coalesce(component, 0) + adjustment"
+    return (
+        beneficiaries.withColumns({"age": age_in(year), "adjustment": demographic_adjustment(year)})
+        .join(coded, "beneficiary_id", "left")
+        .withColumn("risk_tier", risk_tier(F.expr(score), parameters.tier_thresholds))
+        .selectExpr(
+            "beneficiary_id",
+            "sex_code",
+            "race_code",
+            "birth_date",
+            "age AS age_years",
+            "coalesce(categories, 0) AS unique_hcc_count",
+            "double(coalesce(component, 0)) AS hcc_component_score",
+            "double(adjustment) AS demographic_adjustment",
+            f"double({score}) AS total_hcc_score",
+            "risk_tier",
+            f"concat_ws('{LIST_SEPARATOR}', most_coded) AS top_hccs",
+        )
     )
 
 

@@ -46,16 +46,17 @@ _CCSR_NAMES = {
 
 def stage_beneficiaries(enrolment: DataFrame) -> DataFrame:
     """One record per id, preferring one that reports a death: typed columns, then the raw ones."""
-    return greatest_per_key(enrolment, ["desynpuf_id"], ["bene_death_dt", "bene_birth_dt"]).select(
-        hashed_key("desynpuf_id").alias("beneficiary_pk"),
-        F.col("desynpuf_id").alias("beneficiary_id"),
-        read_date("bene_birth_dt").alias("birth_date"),
-        read_date("bene_death_dt").alias("death_date"),
-        F.col("bene_sex_ident_cd").alias("sex_code"),
-        F.col("bene_race_cd").alias("race_code"),
-        F.col("bene_esrd_ind").alias("esrd_indicator"),
-        "*",
-    )
+    typed = {
+        "beneficiary_pk": hashed_key("desynpuf_id"),
+        "beneficiary_id": F.col("desynpuf_id"),
+        "birth_date": read_date("bene_birth_dt"),
+        "death_date": read_date("bene_death_dt"),
+        "sex_code": F.col("bene_sex_ident_cd"),
+        "race_code": F.col("bene_race_cd"),
+        "esrd_indicator": F.col("bene_esrd_ind"),
+    }
+    kept = greatest_per_key(enrolment, ["desynpuf_id"], ["bene_death_dt", "bene_birth_dt"])
+    return kept.withColumns(typed).selectExpr(*typed, *enrolment.columns)
 
 
 def alive_in(year: Column | int) -> Column:
@@ -68,13 +69,13 @@ def combine_claims(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A column that a type lacks is null. One table needs one shuffle where three would need three.
     """
-    return union_all(
-        table.selectExpr(
-            f"'{claim_type}' AS claim_type",
-            *(name if name in table.columns else f"string(NULL) AS {name}" for name in CLAIM_COLUMNS),
-        )
-        for claim_type, table in tables.items()
-    )
+
+    def widened(claim_type: str, table: DataFrame) -> DataFrame:
+        own = set(table.columns)
+        columns = (name if name in own else f"string(NULL) AS {name}" for name in CLAIM_COLUMNS)
+        return table.selectExpr(f"'{claim_type}' AS claim_type", *columns)
+
+    return union_all(widened(claim_type, table) for claim_type, table in tables.items())
 
 
 def stage_claims(claims: DataFrame) -> DataFrame:
@@ -90,26 +91,43 @@ def claim_version() -> Column:
 
 
 def type_claims(claims: DataFrame) -> DataFrame:
-    """Put the hashed key, the ids, the dates and the payment in front of combined claims."""
-    claim_pk = F.when(
-        F.col("claim_type") == "carrier", hashed_key("desynpuf_id", "clm_id")
-    ).otherwise(hashed_key("desynpuf_id", "clm_id", "segment"))
-    return claims.select(
-        claim_pk.alias("claim_pk"),
-        F.col("desynpuf_id").alias("beneficiary_id"),
-        F.col("clm_id").alias("claim_id"),
-        read_date("clm_from_dt").alias("claim_from_date"),
-        read_date("clm_thru_dt").alias("claim_thru_date"),
-        read_number("clm_pmt_amt").alias("claim_payment_amount"),
-        "*",
+    """Add the hashed key, the ids, the dates and the payment to combined claims."""
+    carrier_key = hashed_key("desynpuf_id", "clm_id")
+    facility_key = hashed_key("desynpuf_id", "clm_id", "segment")
+    is_carrier = F.expr("claim_type = 'carrier'")
+    return claims.withColumns(
+        {
+            "claim_pk": F.when(is_carrier, carrier_key).otherwise(facility_key),
+            "beneficiary_id": F.col("desynpuf_id"),
+            "claim_id": F.col("clm_id"),
+            "claim_from_date": read_date("clm_from_dt"),
+            "claim_thru_date": read_date("clm_thru_dt"),
+            "claim_payment_amount": read_number("clm_pmt_amt"),
+        }
     )
 
 
+def split_by_sharing(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged claims that have their ``claim_pk`` to themselves, and those that may share it.
+
+    The key ignores the claim type and reads null as empty, so a few claims share one, and then
+    share their cost and categories. A physician claim with two plain ids never does. That is most
+    claims, and they need no shuffle by key. Spark pushes the split down into the scans.
+    """
+    plain = [f"{name} != '' AND NOT contains({name}, '|')" for name in ("beneficiary_id", "claim_id")]
+    is_alone = f"claim_type = 'carrier' AND {' AND '.join(plain)}"
+    return claims.where(is_alone), claims.where(f"({is_alone}) IS NOT TRUE")
+
+
+def provider() -> Column:
+    """Who billed a combined claim: the facility or, on a physician claim, the physician."""
+    return F.coalesce("prvdr_num", "prf_physn_npi_1")
+
+
 def claim_family(beneficiary_id: str = "beneficiary_id", claim_id: str = "claim_id") -> Column:
     """A key that all versions of a claim have in common with all claims that may share its hash.
 
-    ``claim_pk`` ignores the claim type and reads null as empty, so a few claims share one, and
-    then share their cost and categories. A change to a claim reaches no further than its family.
+    A change to a claim reaches no further than its family.
     """
     return F.substring_index(key_text(beneficiary_id, claim_id), "|", 2)
 
@@ -117,37 +135,38 @@ def claim_family(beneficiary_id: str = "beneficiary_id", claim_id: str = "claim_
 def claims_of_type(staged_claims: DataFrame, claim_type: str) -> DataFrame:
     """The staged claims of one type, with only the columns that this type has."""
     dates = ["claim_from_date", "claim_thru_date"]
-    facility = [F.col("segment").alias("claim_segment"), *dates, "claim_payment_amount"]
-    admitting = F.col("admtng_icd9_dgns_cd").alias("admitting_icd9_diagnosis_code")
-    primary = F.col("icd9_dgns_cd_1").alias("primary_icd9_diagnosis_code")
+    facility = ["segment AS claim_segment", *dates, "claim_payment_amount"]
+    primary = "icd9_dgns_cd_1 AS primary_icd9_diagnosis_code"
     typed = {
-        "inpatient": [*facility, admitting],
+        "inpatient": [*facility, "admtng_icd9_dgns_cd AS admitting_icd9_diagnosis_code"],
         "outpatient": [*facility, primary],
         "carrier": [*dates, primary],
     }[claim_type]
-    return staged_claims.where(F.col("claim_type") == claim_type).select(
+    return staged_claims.where(f"claim_type = '{claim_type}'").selectExpr(
         "claim_pk", "beneficiary_id", "claim_id", *typed, *RAW_COLUMNS[CLAIM_TABLES[claim_type]]
     )
 
 
 def stage_icd10_codes(codes: DataFrame) -> DataFrame:
     """One description per ICD-10 code: the first in code-point order."""
-    named = codes.select("icd10_code", F.col("description").alias("icd10_description"))
+    named = codes.selectExpr("icd10_code", "description AS icd10_description")
     return least_per_key(named.where("icd10_code != ''"), "icd10_code")
 
 
 def stage_ccsr_mappings(mappings: DataFrame) -> DataFrame:
     """One row of clinical categories per ICD-10 code: the one with the first description."""
-    named = mappings.select(*RAW_COLUMNS["ccs_mappings"]).withColumnsRenamed(_CCSR_NAMES)
+    named = mappings.selectExpr(
+        *(f"{name} AS {_CCSR_NAMES.get(name, name)}" for name in RAW_COLUMNS["ccs_mappings"])
+    )
     return least_per_key(named.where("icd10_code != ''"), "icd10_code")
 
 
 def stage_hcc_mappings(crosswalk: DataFrame) -> DataFrame:
     """One row of risk categories per well-formed ICD-10 code, which leaves out the footnotes."""
-    named = crosswalk.where(matches("diagnosis_code", ICD10_PATTERN)).select(
-        F.col("diagnosis_code").alias("icd10_code"),
-        F.col("description").alias("icd10_description"),
-        *(F.col(raw).alias(model) for model, raw in RISK_MODELS.items()),
+    named = crosswalk.where(matches("diagnosis_code", ICD10_PATTERN)).selectExpr(
+        "diagnosis_code AS icd10_code",
+        "description AS icd10_description",
+        *(f"{raw} AS {model}" for model, raw in RISK_MODELS.items()),
     )
     return least_per_key(named, "icd10_code")
 

@@ -20,11 +20,9 @@ _FLAGS = ("approximate", "no_map", "combination", "scenario", "choice_list")
 
 def usable_translations(gem: DataFrame) -> DataFrame:
     """The candidate translations that have both codes and are marked as mapped, cleaned."""
-    cleaned = gem.select(
-        clean_code("icd9_code").alias("icd9_code"),
-        clean_code("icd10_code").alias("icd10_code"),
-        *(read_number(flag).alias(flag) for flag in _FLAGS),
-    )
+    codes = {name: clean_code(name) for name in ("icd9_code", "icd10_code")}
+    flags = {name: read_number(name) for name in _FLAGS}
+    cleaned = gem.selectExpr(*codes, *flags).withColumns(codes | flags)
     # A test of icd9_code alone would be copied across later joins and run on every diagnosis.
     return cleaned.where("'' NOT IN (icd9_code, icd10_code) AND no_map = 0")
 
@@ -32,16 +30,16 @@ def usable_translations(gem: DataFrame) -> DataFrame:
 def best_translations(gem: DataFrame) -> DataFrame:
     """The most exact and simplest usable translation of each ICD-9 code."""
     best = least_per_key(usable_translations(gem), "icd9_code", [*PREFERENCE, "icd10_code"])
-    return best.withColumns({"mapping_rank": F.lit(1), "is_preferred_mapping": F.lit(True)})
+    return best.selectExpr("*", "1 AS mapping_rank", "true AS is_preferred_mapping")
 
 
 def clinical_lookup(translations: DataFrame, ccsr_mappings: DataFrame) -> DataFrame:
     """Per translated ``icd9_code``: its ICD-10 code, and that code's clinical categories."""
-    translated = translations.select(
+    translated = translations.selectExpr(
         "icd9_code",
-        F.col("icd10_code").alias("mapped_icd10_code"),
-        *(F.col(flag).alias(f"icd9_to_icd10_{flag}") for flag in PREFERENCE),
-        F.lit(True).alias("has_icd9_to_icd10_map"),
+        "icd10_code AS mapped_icd10_code",
+        *(f"{flag} AS icd9_to_icd10_{flag}" for flag in PREFERENCE),
+        "true AS has_icd9_to_icd10_map",
     )
     return _extend(translated, ccsr_mappings.drop("default_assignment_rationale"), "has_ccsr_match")
 
@@ -53,7 +51,5 @@ def with_risk_categories(lookup: DataFrame, hcc_mappings: DataFrame) -> DataFram
 
 def _extend(lookup: DataFrame, mappings: DataFrame, flag: str) -> DataFrame:
     columns = [name for name in mappings.columns if not name.startswith("icd10_")]
-    keyed = mappings.select(
-        F.col("icd10_code").alias("mapped_icd10_code"), *columns, F.lit(True).alias(flag)
-    )
+    keyed = mappings.selectExpr("icd10_code AS mapped_icd10_code", *columns, f"true AS {flag}")
     return lookup.join(keyed, "mapped_icd10_code", "left")

@@ -1,18 +1,16 @@
-"""The data tests, run on datasets computed from the raw tables in a folder."""
+"""The data tests, run on a folder's published datasets or computed from its raw tables."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import union_all
 from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.model import LAYERS, ClaimsModel
+from claimloom.plans.model import ClaimsModel
 from claimloom.quality import reconciliation
-from claimloom.quality.expectations import EXPECTATIONS, measure
+from claimloom.quality.expectations import EXPECTATIONS, Expectation, measure
 from claimloom.quality.suite import TESTED_LAYERS, all_passed, datasets_in, run_tests
 from claimloom.session import side_by_side
 from claimloom.sources.scratch import materialize
@@ -33,14 +31,17 @@ def run_data_tests(
     :func:`~claimloom.quality.suite.all_passed` reads it off the report.
     """
     datasets = datasets_in(layers)
-    report = materialize(run_tests(_shared_model(spark, data_dir, datasets, parameters), datasets))
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    if {"intermediate", "marts"} & set(layers):
+        model = _staged_once(model)
+    report = materialize(run_tests(model, datasets))
     logger.info("data tests %s", "passed" if all_passed(report) else "failed")
     return report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each column that must be filled. Empty text counts as filled."""
-    return _check(_shared_model(spark, data_dir, _tested_by("not_null")), "not_null")
+    return _check(_staged_once(ClaimsModel.open(spark, data_dir)), "not_null")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +49,26 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hashed keys can fail on dirty input, because null and empty ids hash alike.
     """
-    return _check(_shared_model(spark, data_dir, _tested_by("unique")), "unique")
+    return _check(_staged_once(ClaimsModel.open(spark, data_dir)), "unique")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count unknown risk tiers and leakage reasons in the marts, and list the values found."""
-    model = _shared_model(spark, data_dir, _tested_by("accepted_values"))
+    model = ClaimsModel.open(spark, data_dir)
+    side_by_side(
+        spark, [lambda: model.keep("patient_risk_scores"), lambda: model.revenue_leakage_flags]
+    )
     return _check(model, "accepted_values", "values_found")
 
 
 def check_code_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the malformed ICD-9 and ICD-10 codes that staging and translation let through."""
-    return _check(ClaimsModel.read(spark, data_dir), "pattern")
+    return _check(ClaimsModel.open(spark, data_dir), "pattern")
 
 
 def check_lower_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count implausibly negative costs and negative risk scores, and show the lowest of each."""
-    return _check(ClaimsModel.read(spark, data_dir), "lower_bound", "lowest_value")
+    return _check(ClaimsModel.open(spark, data_dir), "lower_bound", "lowest_value")
 
 
 def check_cost_reconciliation(
@@ -74,41 +78,34 @@ def check_cost_reconciliation(
 
     Money is lost where a paid claim has no diagnosis; ``payment_bridge`` breaks the gap down.
     """
-    return reconciliation.reconcile_cost(ClaimsModel.read(spark, data_dir, parameters))
+    return reconciliation.reconcile_cost(ClaimsModel.open(spark, data_dir, parameters))
 
 
 def check_orphan_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids with diagnoses but no enrolment, which no risk score covers. None is a pass."""
-    return reconciliation.orphan_beneficiaries(ClaimsModel.read(spark, data_dir))
+    return reconciliation.orphan_beneficiaries(ClaimsModel.open(spark, data_dir))
 
 
 def check_claim_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that there are no more claims among the diagnosis rows than in staging."""
-    return reconciliation.compare_claim_counts(ClaimsModel.read(spark, data_dir))
+    return reconciliation.compare_claim_counts(ClaimsModel.open(spark, data_dir))
 
 
-def _tested_by(test: str) -> list[str]:
-    return [name for name, tests in EXPECTATIONS.items() if any(each.test == test for each in tests)]
+def _expectations(test: str) -> dict[str, list[Expectation]]:
+    """The expectations of one kind, by the datasets that have any."""
+    chosen = {
+        dataset: [each for each in expectations if each.test == test]
+        for dataset, expectations in EXPECTATIONS.items()
+    }
+    return {dataset: expectations for dataset, expectations in chosen.items() if expectations}
 
 
 def _check(model: ClaimsModel, test: str, *details: str) -> DataFrame:
-    results = (
-        measure(name, getattr(model, name), [each for each in EXPECTATIONS[name] if each.test == test])
-        for name in _tested_by(test)
-    )
-    return union_all(results).select("dataset", "column_name", "rows_checked", "failures", *details)
-
-
-def _shared_model(
-    spark: SparkSession, data_dir: str, datasets: Sequence[str], parameters: Parameters = DEFAULTS
-) -> ClaimsModel:
-    """A model for testing many datasets, in which the claims are staged only once."""
-    model = ClaimsModel.read(spark, data_dir, parameters)
-    if set(datasets) - set(TESTED_LAYERS["raw"]):
-        model.staged_claims, model.code_lookup = side_by_side(
-            spark,
-            [lambda: materialize(model.staged_claims), lambda: materialize(model.code_lookup)],
-        )
-    marts = [name for name in LAYERS["marts"] if name in datasets]
-    side_by_side(spark, [partial(getattr, model, name) for name in marts])
-    return model
+    expectations = _expectations(test)
+    report = measure(model.datasets(expectations), expectations)
+    return report.select("dataset", "column_name", "rows_checked", "failures", *details)
+
+
+def _staged_once(model: ClaimsModel) -> ClaimsModel:
+    """The model, prepared for testing the many datasets that build on the staged claims."""
+    return model.keep("staged_claims", "code_lookup")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import ICD9_PATTERN, ICD10_PATTERN
-from claimloom.functions.numbers import total
-from claimloom.functions.text import matches, sorted_list
+from claimloom.functions.text import sorted_list
+from claimloom.operators.joins import union_all
 from claimloom.plans.leakage import LEAKAGE_REASONS
 from claimloom.plans.risk import RISK_TIERS
+from claimloom.sources.tables import literal_rows
+
+_GROUPING_TESTS = ("unique", "accepted_values")
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,21 @@ class Expectation:
     column: str
     argument: Any = None
 
+    def failure(self) -> str:
+        """The SQL condition under which a row fails on its own."""
+        match self.test:
+            case "not_null":
+                return f"{self.column} IS NULL"
+            case "unique":
+                return "false"
+            case "accepted_values":
+                return f"{self.column} NOT IN ({', '.join(map(repr, self.argument))})"
+            case "pattern":
+                return rf"{self.column} NOT RLIKE r'\A(?:{self.argument})\z'"
+            case "lower_bound":
+                return f"{self.column} < {self.argument}"
+        raise ValueError(f"unknown test {self.test}")
+
 
 def _filled(*columns: str) -> list[Expectation]:
     return [Expectation("not_null", column) for column in columns]
@@ -86,53 +105,83 @@ EXPECTATIONS: dict[str, list[Expectation]] = {
 }
 
 
-def measure(dataset: str, rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """Run tests in one pass over a dataset, which may have one column tested for uniqueness.
+def measure(
+    datasets: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]]
+) -> DataFrame:
+    """Run the tests of any number of datasets in one aggregation.
+
+    A dataset is read once per 'unique' or 'accepted_values' test, or once if it has none. Its rows
+    are cut down to the value that this test groups by and a flag for each other test, so that all
+    datasets have the same shape.
 
     Returns:
         One row per test: ``dataset``, ``column_name``, ``test``, ``rows_checked``, ``failures``,
         ``values_found`` (for 'accepted_values') and ``lowest_value`` (for 'lower_bound').
         Failures are distinct values for 'unique' and 'accepted_values', otherwise rows.
     """
-    unique = {each.column for each in expectations if each.test == "unique"}
-    if len(unique) > 1:
-        raise ValueError(f"{dataset} can have one unique column per pass, not {sorted(unique)}")
-    listed = {each.column for each in expectations if each.test == "accepted_values"}
-    measures = [_measures(each, f"_test_{number}") for number, each in enumerate(expectations)]
-    groups = rows.groupBy(*sorted(unique | listed)).agg(
-        F.count("*").alias("_rows"), *(column for per_group, _ in measures for column in per_group)
+    scans = [(name, tests) for name in datasets for tests in _scans(expectations[name])]
+    slots = range(max(len(tests) for _, tests in scans))
+    findings = union_all(
+        _findings(datasets[name], number, tests, len(slots))
+        for number, (name, tests) in enumerate(scans)
+    )
+    values = findings.groupBy("value", "scan_no", "is_listed").agg(
+        F.expr("count(*) AS copies"),
+        F.expr("min(bounded) AS lowest"),
+        *(F.expr(f"count_if(fails_{slot}) AS fails_{slot}") for slot in slots),
+    )
+    totals = values.groupBy("scan_no").agg(
+        F.expr("sum(copies) AS rows"),
+        F.expr("min(lowest) AS lowest"),
+        F.expr("count_if(value IS NOT NULL AND copies > 1) AS repeated_values"),
+        F.expr("count_if(fails_0 > 0) AS failing_values"),
+        F.expr(f"array({', '.join(f'sum(fails_{slot})' for slot in slots)}) AS failing_rows"),
+        sorted_list(F.expr("collect_list(value) FILTER (WHERE is_listed)")).alias("listed"),
+    )
+    report = literal_rows(
+        findings.sparkSession,
+        [
+            (number, slot, name, each.column, each.test)
+            for number, (name, tests) in enumerate(scans)
+            for slot, each in enumerate(tests)
+        ],
+        "scan_no int, slot int, dataset string, column_name string, test string",
     )
-    results = groups.agg(F.array(*(result for _, result in measures)).alias("results"))
-    return results.select(F.lit(dataset).alias("dataset"), F.inline("results"))
-
-
-def _measures(expectation: Expectation, name: str) -> tuple[Iterable[Column], Column]:
-    """A test's aggregates per group of equal key and listed values, and its result over those."""
-    value = F.col(expectation.column)
-    per_group, failures = [], total(name)
-    values_found, lowest_value = F.lit(None), F.lit(None)
-    match expectation.test:
-        case "not_null":
-            per_group = [F.count_if(value.isNull()).alias(name)]
-        case "pattern":
-            per_group = [F.count_if(~matches(value, expectation.argument)).alias(name)]
-        case "lower_bound":
-            below = F.count_if(value < expectation.argument)
-            per_group = [below.alias(name), F.min(value).alias(f"{name}_lowest")]
-            lowest_value = F.min(f"{name}_lowest")
-        case "unique":
-            failures = F.count_if(value.isNotNull() & (F.col("_rows") > 1))
-        case "accepted_values":
-            found = F.collect_set(value)
-            failures = F.size(F.array_except(found, F.lit(list(expectation.argument))))
-            values_found = sorted_list(found)
-        case _:
-            raise ValueError(f"unknown test {expectation.test}")
-    return per_group, F.struct(
-        F.lit(expectation.column).alias("column_name"),
-        F.lit(expectation.test).alias("test"),
-        total("_rows").alias("rows_checked"),
-        failures.cast("long").alias("failures"),
-        values_found.cast("string").alias("values_found"),
-        lowest_value.cast("double").alias("lowest_value"),
+    failures = """CASE test
+        WHEN 'unique' THEN repeated_values
+        WHEN 'accepted_values' THEN failing_values
+        ELSE failing_rows[slot]
+    END"""
+    # There is one row of totals per scan.
+    return report.join(F.broadcast(totals), "scan_no", "left").selectExpr(
+        "dataset",
+        "column_name",
+        "test",
+        "coalesce(rows, 0) AS rows_checked",
+        f"coalesce({failures}, 0) AS failures",
+        "if(test = 'accepted_values', coalesce(listed, ''), NULL) AS values_found",
+        "if(test = 'lower_bound', lowest, NULL) AS lowest_value",
+    )
+
+
+def _scans(tests: Sequence[Expectation]) -> list[list[Expectation]]:
+    """A dataset's tests in as few lists as can be, with one grouping test first and one bound."""
+    grouping = [each for each in tests if each.test in _GROUPING_TESTS]
+    bounds = [each for each in tests if each.test == "lower_bound"]
+    scans = [list(filter(None, pair)) for pair in zip_longest(grouping, bounds)] or [[]]
+    scans[0] += [each for each in tests if each not in (*grouping, *bounds)]
+    return scans
+
+
+def _findings(rows: DataFrame, number: int, tests: Sequence[Expectation], slots: int) -> DataFrame:
+    def column_of(*kinds: str) -> str:
+        return next((each.column for each in tests if each.test in kinds), "NULL")
+
+    conditions = [each.failure() for each in tests] + ["false"] * (slots - len(tests))
+    return rows.selectExpr(
+        f"{number} AS scan_no",
+        f"{tests[0].test == 'accepted_values'} AS is_listed",
+        f"string({column_of(*_GROUPING_TESTS)}) AS value",
+        f"double({column_of('lower_bound')}) AS bounded",
+        *(f"{condition} AS fails_{slot}" for slot, condition in enumerate(conditions)),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.numbers import read_number, total
 from claimloom.functions.text import is_blank
 from claimloom.operators.joins import union_all
-from claimloom.plans.diagnoses import diagnosis_count, with_billing
+from claimloom.plans.diagnoses import diagnosis_count, with_shares
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.deliveries import FILE_KEY, expected_names, file_headers
 from claimloom.sources.schemas import DELIVERED_TABLES, FACILITY_TYPES, RAW_COLUMNS
@@ -90,7 +90,7 @@ def payment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = model.raw_claims.select(
         "claim_type", F.lit(True).alias("is_raw"), read_number("clm_pmt_amt").alias("raw_payment")
     )
-    staged = with_billing(model.staged_claims).select(
+    staged = with_shares(model.staged_claims).select(
         "claim_type", payment, diagnoses.alias("diagnoses"), "allocated_claim_cost"
     )
     every_type = literal_rows(spark, [(name,) for name in FACILITY_TYPES], "claim_type string")

@@ -41,15 +41,12 @@ def run_tests(model: ClaimsModel, datasets: Sequence[str]) -> DataFrame:
     Tests that span datasets have an empty ``column_name``.
     """
     columns = ("dataset", "column_name", "test", "failures")
-    results = []
-    for dataset in datasets:
-        results.append(measure(dataset, getattr(model, dataset), EXPECTATIONS[dataset]))
-        if dataset in _COMPARISONS:
-            test, compare, is_failure = _COMPARISONS[dataset]
-            values = (F.lit(dataset), F.lit(""), F.lit(test), F.count_if(F.expr(is_failure)))
-            results.append(compare(model).agg(*values).toDF(*columns))
-    report = union_all(result.select(*columns) for result in results)
-    return report.withColumn("passed", F.col("failures") == 0)
+    results = [measure(model.datasets(datasets), EXPECTATIONS).select(*columns)]
+    for dataset, (test, compare, is_failure) in _COMPARISONS.items():
+        if dataset in datasets:
+            values = (f"'{dataset}'", "''", f"'{test}'", f"count_if({is_failure})")
+            results.append(compare(model).selectExpr(*values).toDF(*columns))
+    return union_all(results).selectExpr("*", "failures = 0 AS passed")
 
 
 def record_tests(

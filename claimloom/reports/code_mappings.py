@@ -13,7 +13,6 @@ from claimloom.functions.text import matches, or_empty, sorted_list
 from claimloom.operators.components import component_roots
 from claimloom.operators.joins import lookup_join, union_all
 from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.diagnoses import risk_diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import risk_tier, unweighted_score
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
@@ -31,7 +30,7 @@ def unmapped_code_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A code is 'malformed', is listed with 'no_usable_target', or is 'not_listed' at all.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     codes = (
         model.diagnosis_facts.where("mapped_icd10_code IS NULL")
         .groupBy("icd9_code")
@@ -61,7 +60,7 @@ def translation_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     The choice is made by flags and spelling, not on clinical grounds, so these codes deserve a
     coder's look. A translation without a category has the outcome 'NONE'.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     chosen = model.icd9_to_icd10_map.select("icd9_code", "icd10_code", "is_preferred_mapping")
     candidates = (
         usable_translations(model.icd9_to_icd10_gem)
@@ -92,7 +91,7 @@ def translation_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("icd10_code").alias("chosen_icd10_code"),
             F.col("icd10_description").alias("chosen_description"),
             "chosen_outcome",
-            sorted_list(F.array_remove("outcomes", F.col("chosen_outcome"))).alias("other_outcomes"),
+            sorted_list(F.expr("array_remove(outcomes, chosen_outcome)")).alias("other_outcomes"),
             "diagnosis_rows",
             "beneficiaries",
         )
@@ -106,7 +105,7 @@ def code_translation_families(spark: SparkSession, data_dir: str) -> DataFrame:
     the same in both code sets, so spending can be compared across the changeover. Its id is its
     lowest ICD-9 code.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     links = usable_translations(model.icd9_to_icd10_gem).select("icd9_code", "icd10_code")
     # An ICD-10 code only ties its sources together, so the lowest of them can stand in for it.
     targets = links.groupBy("icd10_code").agg(F.min("icd9_code").alias("stand_in"))
@@ -146,7 +145,7 @@ def crosswalk_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the current model's category is compared; null and empty both mean that there is none.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
 
     def categories(release: ClaimsModel, name: str) -> DataFrame:
         return release.staged_hcc_mappings.select("icd10_code", or_empty(CURRENT_MODEL).alias(name))
@@ -157,9 +156,10 @@ def crosswalk_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(categories(_next_release(spark, data_dir), "new_hcc_category"), "icd10_code", "full")
         .where(~old.eqNullSafe(new))
     )
-    diagnoses = model.diagnosis_facts.withColumnRenamed("mapped_icd10_code", "icd10_code")
+    diagnoses = model.diagnoses_with_ccsr.withColumnRenamed("mapped_icd10_code", "icd10_code")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("recategorised")
-    return changes.join(_usage(diagnoses, changes.select("icd10_code")), "icd10_code", "left").select(
+    usage = _usage(diagnoses, changes.select("icd10_code"))
+    return changes.join(usage, "icd10_code", "left").select(
         "icd10_code",
         change.alias("change"),
         old,
@@ -176,7 +176,7 @@ def crosswalk_release_impact(
 
     Both releases are looked up in one pass over the claims.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
 
     def categories(release: ClaimsModel, name: str) -> DataFrame:
         scored = release.staged_hcc_mappings.where(F.col(CURRENT_MODEL) != "")
@@ -206,7 +206,8 @@ def crosswalk_release_impact(
 
 def _next_release(spark: SparkSession, data_dir: str) -> ClaimsModel:
     """A model whose code tables come from the files that are waiting to be loaded."""
-    return ClaimsModel(partial(released_table, read_table(spark, data_dir, "code_file_lines")))
+    lines = read_table(spark, data_dir, "code_file_lines")
+    return ClaimsModel(spark, partial(released_table, lines))
 
 
 def _usage(diagnoses: DataFrame, codes: DataFrame) -> DataFrame:

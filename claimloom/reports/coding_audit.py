@@ -9,9 +9,16 @@ from claimloom.functions.numbers import rate, ratio, total
 from claimloom.functions.text import hashed_key, is_filled
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.ordering import first_per_group
-from claimloom.plans.leakage import claim_coding, flag_claims, with_missing_categories
+from claimloom.plans.leakage import (
+    CLAIM_DATES,
+    MISSING_COLUMNS,
+    claim_coding,
+    flag_claims,
+    risk_outcomes,
+    with_missing_categories,
+)
 from claimloom.plans.model import ClaimsModel
-from claimloom.plans.staging import CLAIM_KEY
+from claimloom.plans.staging import CLAIM_KEY, provider
 from claimloom.sources.scratch import materialize
 
 
@@ -27,8 +34,9 @@ def leakage_against_prior_history(
     lookback covers the end of one period and the start of the next. A category falls into it if
     its last day in the former is late enough or its first day in the latter is early enough.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
-    claims = materialize(claim_coding(facts, ["claim_from_date", "claim_thru_date"]))
+    model = ClaimsModel.open(spark, data_dir)
+    outcomes = risk_outcomes(model.code_lookup)
+    claims = materialize(claim_coding(model.staged_claims, outcomes, CLAIM_DATES))
     start = F.unix_date("claim_from_date")
     joined = lookup_join(
         claims.withColumn("period", _period(start, lookback_days)),
@@ -36,29 +44,25 @@ def leakage_against_prior_history(
         ["beneficiary_id", "period"],
         spread_by=CLAIM_KEY,
     )
-    in_lookback = F.filter(
-        "sightings",
-        lambda seen: (seen["last_before"] >= start - lookback_days) | (seen["first_within"] < start),
-    )
-    with_history = joined.withColumn("history", in_lookback["hcc_category"])
-    return with_missing_categories(with_history, F.col("history")).select(
-        *CLAIM_KEY,
-        "claim_from_date",
-        "missing_hcc_count",
-        "missing_hcc_categories",
-        "is_potential_revenue_leakage",
-    )
+
+    def in_lookback(seen: Column) -> Column:
+        return (seen["last_before"] >= start - lookback_days) | (seen["first_within"] < start)
+
+    with_history = joined.withColumn("history", F.filter("sightings", in_lookback)["hcc_category"])
+    flagged = with_missing_categories(with_history)
+    return flagged.select(*CLAIM_KEY, "claim_from_date", *MISSING_COLUMNS)
 
 
 def provider_leakage_ranking(
     spark: SparkSession, data_dir: str, *, min_claims: int = 20
 ) -> DataFrame:
-    """Rank each claim type's facilities or physicians by the share of their claims that is flagged.
+    """Rank each claim type's facilities or physicians by the flagged share of their claims.
 
     Providers with fewer than ``min_claims`` claims are listed without a rank.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
-    flags = flag_claims(facts, carry=["provider_id", "claim_payment_amount"])
+    model = ClaimsModel.open(spark, data_dir)
+    claims = model.staged_claims.withColumn("provider_id", provider())
+    flags = flag_claims(claims, model.code_lookup, ["provider_id", "claim_payment_amount"])
     is_flagged = F.col("is_potential_revenue_leakage")
     providers = materialize(
         flags.where(is_filled("provider_id"))
@@ -94,7 +98,7 @@ def leakage_audit_sample(
     """
     stratum = ["claim_type", "leakage_reason"]
     claim = ["beneficiary_id", "claim_id", "claim_pk"]
-    flags = ClaimsModel.read(spark, data_dir).revenue_leakage_flags
+    flags = ClaimsModel.open(spark, data_dir).revenue_leakage_flags
     claims = materialize(flags.select(*stratum, *claim))
     order = [hashed_key(F.lit(salt), "claim_pk"), *map(F.asc_nulls_last, claim)]
     sample = first_per_group(claims, stratum, order, per_stratum, "sample_position")
@@ -110,7 +114,7 @@ def _period(day: Column, days: int) -> Column:
 
 
 def _sightings(claims: DataFrame, days: int) -> DataFrame:
-    """Per beneficiary and period: each category's first day in it and last day in the one before."""
+    """Per beneficiary and period: each category's first day in it and last in the one before."""
     day = F.unix_date("claim_thru_date")
     own_period = _period(day, days)
     is_own = F.col("period") == own_period

@@ -1,4 +1,4 @@
-"""What beneficiaries have in common: risk categories that occur together, and look-alike records."""
+"""What beneficiaries have in common: risk categories that go together, and look-alike records."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from claimloom.functions.numbers import ratio
 from claimloom.functions.text import sorted_list
 from claimloom.operators.item_sets import co_occurrence, item_counts
 from claimloom.operators.similarity import similar_sets
-from claimloom.plans.diagnoses import risk_category_sets
 from claimloom.plans.model import ClaimsModel
+from claimloom.plans.risk import category_sets
 from claimloom.sources.scratch import materialize
 
 
@@ -78,7 +78,7 @@ def similar_beneficiaries(
     ``min_codes`` codes match by chance and are left out. Identical sets are always found; see
     :func:`~claimloom.operators.similarity.similar_sets` for the small chance of missing others.
     """
-    diagnoses = ClaimsModel.read(spark, data_dir).claim_diagnoses
+    diagnoses = ClaimsModel.open(spark, data_dir).claim_diagnoses
     codes = diagnoses.select("beneficiary_id", "icd9_code").where(
         "beneficiary_id IS NOT NULL AND icd9_code != ''"
     )
@@ -87,5 +87,5 @@ def similar_beneficiaries(
 
 
 def _category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
-    return materialize(risk_category_sets(facts).select("categories"))
+    sets = category_sets(ClaimsModel.open(spark, data_dir).risk_diagnoses)
+    return materialize(sets.select("categories"))

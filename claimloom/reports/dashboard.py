@@ -14,7 +14,7 @@ from claimloom.plans.staging import CLAIM_KEY
 def top_risk_beneficiaries(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
     """The beneficiaries with the highest risk scores; ties go by id."""
     return top_list(
-        ClaimsModel.read(spark, data_dir).patient_risk_scores,
+        ClaimsModel.open(spark, data_dir).patient_risk_scores,
         [F.round("total_hcc_score", 2).desc(), F.asc_nulls_last("beneficiary_id")],
         limit,
         ["beneficiary_id", "total_hcc_score", "risk_tier", "top_hccs"],
@@ -23,14 +23,14 @@ def top_risk_beneficiaries(spark: SparkSession, data_dir: str, *, limit: int = 2
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of beneficiaries in each risk tier that has any, largest first."""
-    tiers = ClaimsModel.read(spark, data_dir).patient_risk_scores.groupBy("risk_tier")
+    tiers = ClaimsModel.open(spark, data_dir).patient_risk_scores.groupBy("risk_tier")
     return tiers.agg(F.count("*").alias("beneficiaries")).orderBy(F.desc("beneficiaries"))
 
 
 def top_high_cost_diagnoses(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
     """The most expensive of the diagnoses that are flagged as high-cost; ties go by code."""
     return top_list(
-        ClaimsModel.read(spark, data_dir).high_cost_conditions.where("is_high_cost"),
+        ClaimsModel.open(spark, data_dir).high_cost_conditions.where("is_high_cost"),
         [F.desc("total_allocated_cost"), "diagnosis_code"],
         limit,
         ["diagnosis_code", "total_allocated_cost", "beneficiaries", "cost_rank"],
@@ -40,7 +40,7 @@ def top_high_cost_diagnoses(spark: SparkSession, data_dir: str, *, limit: int =
 def top_spend_categories(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
     """The clinical categories with the most allocated cost, 'UNMAPPED' among them."""
     return top_list(
-        ClaimsModel.read(spark, data_dir).diagnosis_category_summary,
+        ClaimsModel.open(spark, data_dir).diagnosis_category_summary,
         [F.desc("total_allocated_cost"), "ccsr_category"],
         limit,
         ["ccsr_category", "total_allocated_cost", "beneficiaries", "claims"],
@@ -49,7 +49,7 @@ def top_spend_categories(spark: SparkSession, data_dir: str, *, limit: int = 25)
 
 def leakage_candidates(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
     """Flagged claims for coders to look at. They come in order of their key, to be repeatable."""
-    flags = ClaimsModel.read(spark, data_dir).revenue_leakage_flags
+    flags = ClaimsModel.open(spark, data_dir).revenue_leakage_flags
     return top_list(
         flags.where("is_potential_revenue_leakage"),
         [F.asc_nulls_last(name) for name in ("claim_pk", *CLAIM_KEY)],
@@ -68,7 +68,7 @@ def top_risk_cohorts(spark: SparkSession, data_dir: str, *, limit: int = 50) ->
     """The demographic cohorts with the highest average risk score, however small they are."""
     cohort = ["risk_tier", "age_band", "sex_code", "race_code"]
     return top_list(
-        ClaimsModel.read(spark, data_dir).risk_tier_cohorts,
+        ClaimsModel.open(spark, data_dir).risk_tier_cohorts,
         [F.round("avg_total_hcc_score", 9).desc(), *map(F.asc_nulls_last, cohort)],
         limit,
         [*cohort, "beneficiary_count", "avg_total_hcc_score"],
@@ -77,7 +77,7 @@ def top_risk_cohorts(spark: SparkSession, data_dir: str, *, limit: int = 50) ->
 
 def leakage_rate_by_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each type's diagnosed claims that is flagged for leakage, highest first."""
-    flags = ClaimsModel.read(spark, data_dir).revenue_leakage_flags
+    flags = ClaimsModel.open(spark, data_dir).revenue_leakage_flags
     counts = flags.groupBy("claim_type").agg(
         F.count("*").alias("claim_count"),
         F.count_if("is_potential_revenue_leakage").alias("leakage_claims"),

@@ -30,8 +30,8 @@ _QUANTILES = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
 
 def approx_condition_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct patients and claims of each diagnosis, without shuffling either."""
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
-    return facts.groupBy(condition_code().alias("diagnosis_code")).agg(
+    diagnoses = ClaimsModel.open(spark, data_dir).diagnoses_with_ccsr
+    return diagnoses.groupBy(condition_code().alias("diagnosis_code")).agg(
         F.count("*").alias("diagnosis_rows"),
         F.theta_sketch_estimate(_sketch("beneficiary_id")).alias("approx_beneficiaries"),
         F.theta_sketch_estimate(_sketch("claim_pk")).alias("approx_claims"),
@@ -51,7 +51,7 @@ def approx_category_reach_rollup(
     Give ``months`` to add or redo just those: ``data_dir`` then needs to hold only their claims.
     """
     months = [month.replace(day=1) for month in months]
-    diagnoses = ClaimsModel.read(spark, data_dir).diagnoses_with_ccsr
+    diagnoses = ClaimsModel.open(spark, data_dir).diagnoses_with_ccsr
     summaries = (
         diagnoses.where("claim_thru_date IS NOT NULL AND beneficiary_id IS NOT NULL")
         .groupBy(clinical_category().alias("ccsr_category"), service_month().alias("month"))
@@ -86,7 +86,7 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each estimate is one of the group's own costs, kept to the 15 digits of a double.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
+    facts = ClaimsModel.open(spark, data_dir).diagnosis_facts
     quantiles = F.percentile_approx(
         "allocated_claim_cost", list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )

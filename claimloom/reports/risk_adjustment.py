@@ -12,7 +12,6 @@ from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import MONEY, ratio, read_number, total
 from claimloom.operators.joins import lookup_join
 from claimloom.parameters import DEFAULTS, Parameters, TierThresholds
-from claimloom.plans.diagnoses import risk_diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import (
     DEFAULT_COEFFICIENT,
@@ -46,11 +45,11 @@ def annual_risk_scores(
     Only that year's diagnoses count. A category without a readable coefficient for the year weighs
     1.0, and ``defaulted_hcc_count`` shows how much of a score rests on that default.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     year = F.col("payment_year")
     coded = (
-        risk_diagnoses(model.diagnosis_facts)
-        .select("beneficiary_id", service_year().alias("payment_year"), "hcc_category")
+        model.risk_diagnoses.withColumn("payment_year", service_year())
+        .select("beneficiary_id", "payment_year", "hcc_category")
         .distinct()
     )
     weighted = lookup_join(
@@ -124,7 +123,7 @@ def risk_threshold_scenarios(
         F.struct(F.lit(name).alias("scenario"), risk_tier(score, thresholds).alias("risk_tier"))
         for name, thresholds in scenarios.items()
     )
-    scores = ClaimsModel.read(spark, data_dir).patient_risk_scores
+    scores = ClaimsModel.open(spark, data_dir).patient_risk_scores
     placed = scores.select(usual_tier.alias("usual_tier"), F.inline(F.array(*placements)))
     every_tier = literal_rows(
         spark,
@@ -145,22 +144,22 @@ def hcc_model_comparison(
     spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
 ) -> DataFrame:
     """How tiers and scores would shift under each of the crosswalk's other six risk models."""
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     distinct_categories = (
         F.size(F.collect_set(F.nullif(name, F.lit("")))).alias(name) for name in RISK_MODELS
     )
     counts = (
-        model.diagnosis_facts.where("has_hcc_match")
+        model.diagnoses_with_hcc.where("has_hcc_match")
+        .select("beneficiary_id", *RISK_MODELS)
+        .distinct()
         .groupBy("beneficiary_id")
         .agg(*distinct_categories)
     )
-    alternatives = (
-        model.staged_beneficiaries.join(counts, "beneficiary_id", "left").unpivot(
-            ["birth_date", "sex_code", CURRENT_MODEL],
-            [name for name in RISK_MODELS if name != CURRENT_MODEL],
-            "model",
-            "categories",
-        )
+    alternatives = model.staged_beneficiaries.join(counts, "beneficiary_id", "left").unpivot(
+        ["birth_date", "sex_code", CURRENT_MODEL],
+        [name for name in RISK_MODELS if name != CURRENT_MODEL],
+        "model",
+        "categories",
     )
     usual = unweighted_score(CURRENT_MODEL, parameters)
     other = unweighted_score("categories", parameters)
@@ -181,11 +180,11 @@ def hcc_recapture_gaps(
 
     Payment rests on one year's diagnoses, so a lasting condition that isn't coded again is lost.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     gap_year = F.col("gap_year")
     coded_years = (
-        risk_diagnoses(model.diagnosis_facts)
-        .groupBy("beneficiary_id", (service_year() + 1).alias("gap_year"), "hcc_category")
+        model.risk_diagnoses.withColumn("gap_year", service_year() + 1)
+        .groupBy("beneficiary_id", "gap_year", "hcc_category")
         .agg(
             F.count_distinct("claim_pk").alias("prior_year_claims"),
             F.max("claim_thru_date").alias("last_coded_date"),

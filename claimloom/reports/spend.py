@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import UNMAPPED, clinical_category
+from claimloom.functions.codes import UNMAPPED, bare_code, clinical_category
 from claimloom.functions.dates import service_month, service_year
 from claimloom.functions.numbers import equal_share, ratio, total
 from claimloom.functions.text import is_blank, is_filled
@@ -16,7 +18,7 @@ from claimloom.operators.ordering import (
     with_standing,
 )
 from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.diagnoses import classify, diagnosis_facts, icd9_code, summarise
+from claimloom.plans.diagnoses import claim_by_claim, classify, diagnosis_facts, summarise
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import risk_tier, unweighted_score
 from claimloom.plans.staging import CURRENT_MODEL
@@ -33,7 +35,7 @@ def high_cost_beneficiaries(
 
     ``cumulative_cost`` covers all who cost at least as much, so equal totals share it and a rank.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
+    facts = ClaimsModel.open(spark, data_dir).diagnosis_facts
     totals = materialize(
         facts.where("beneficiary_id IS NOT NULL")
         .groupBy("beneficiary_id")
@@ -56,7 +58,7 @@ def cost_by_risk_tier(
 
     The median and the 90th percentile are exact, and count beneficiaries without claims as 0.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     usage = (
         model.diagnosis_facts.groupBy("beneficiary_id", CURRENT_MODEL)
         .agg(F.sum("allocated_claim_cost").alias("cost"))
@@ -89,14 +91,13 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Periods are calendar months, so a month without claims counts as 0 instead of being skipped.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
-    dated = facts.where("claim_thru_date IS NOT NULL").withColumns(
-        {"ccsr_category": clinical_category(), "service_month": service_month()}
-    )
+    model = ClaimsModel.open(spark, data_dir)
+    groups = {"ccsr_category": clinical_category(), "service_month": service_month()}
+    months = summarise(model.staged_claims, model.clinical_lookup, groups)
     month_number = F.year("service_month") * 12 + F.month("service_month")
     by_month = Window.partitionBy("ccsr_category").orderBy(month_number)
     previous = F.sum(_COST).over(by_month.rangeBetween(-1, -1))
-    return summarise(dated, ["ccsr_category", "service_month"]).select(
+    return months.where("service_month IS NOT NULL").select(
         "ccsr_category",
         "service_month",
         "claims",
@@ -115,21 +116,24 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     levels = ["service_year", "claim_type", "ccsr_category"]
     depths = range(len(levels) + 1)
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts.withColumns(
-        {"service_year": service_year(), "ccsr_category": clinical_category()}
-    )
+    model = ClaimsModel.open(spark, data_dir)
+
     # Sorted within its claim, a row is the claim's first in a group from the depth at which it
     # parts from the row before. That turns distinct claims into sums, which roll up.
-    in_claim = Window.partitionBy("claim_pk").orderBy(*levels)
-    parts_at = F.coalesce(
-        F.when(F.lag("claim_type").over(in_claim).isNull(), 0),
-        *(
-            F.when(~F.lag(name).over(in_claim).eqNullSafe(F.col(name)), depth)
+    def mark(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+        in_claim = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(levels)})"
+        differs = " ".join(
+            f"WHEN lag({name}) {in_claim} IS DISTINCT FROM {name} THEN {depth}"
             for depth, name in enumerate(levels, start=1)
-        ),
-    )
+        )
+        parts_at = f"CASE WHEN row_number() {in_claim} = 1 THEN 0 {differs} END AS parts_at"
+        grouped = facts.withColumns(
+            {"service_year": service_year(), "ccsr_category": clinical_category()}
+        )
+        return grouped.selectExpr("beneficiary_id", *levels, "allocated_claim_cost", parts_at)
+
     finest = (
-        facts.withColumn("parts_at", parts_at)
+        claim_by_claim(model.staged_claims, model.clinical_lookup, mark)
         .groupBy("beneficiary_id", *levels)
         .agg(
             F.count("*").alias("rows"),
@@ -160,9 +164,9 @@ def spend_by_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ``touched_cost`` gives each category the diagnosis's whole cost, so categories overlap.
     ``split_cost`` divides it among them, so they add up to the total.
     """
-    model = ClaimsModel.read(spark, data_dir)
-    named = F.filter(F.array_distinct(F.array(*CCSR_CATEGORY_COLUMNS)), lambda name: ~is_blank(name))
-    lookup = model.clinical_lookup.select("icd9_code", named.alias("categories"))
+    model = ClaimsModel.open(spark, data_dir)
+    named = F.filter(F.array(*CCSR_CATEGORY_COLUMNS), lambda name: ~is_blank(name))
+    lookup = model.clinical_lookup.select("icd9_code", F.array_distinct(named).alias("categories"))
     categories = F.when(F.size("categories") > 0, F.col("categories")).otherwise(F.lit([UNMAPPED]))
     shares = diagnosis_facts(model.staged_claims, lookup).select(
         "beneficiary_id",
@@ -184,10 +188,10 @@ def principal_diagnosis_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     Stays use the inpatient default and all other claims the outpatient one. A claim whose first
     diagnosis is blank is 'NO_DIAGNOSIS'; one without a default is 'UNMAPPED'.
     """
-    model = ClaimsModel.read(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir)
     principal = "icd9_dgns_cd_1"
     claims = classify(
-        model.staged_claims.withColumn("icd9_code", icd9_code(principal)), model.clinical_lookup
+        model.staged_claims.withColumn("icd9_code", bare_code(principal)), model.clinical_lookup
     )
     default = F.when(
         F.col("claim_type") == "inpatient", F.col("default_ccsr_category_ip")
@@ -213,21 +217,25 @@ def condition_episodes(spark: SparkSession, data_dir: str, *, max_gap_days: int
     diagnoses are first summed per day, so the calendar bounds what one chain has to sort, even for
     a catch-all id.
     """
-    facts = ClaimsModel.read(spark, data_dir).diagnosis_facts
+    model = ClaimsModel.open(spark, data_dir)
     chain = ["beneficiary_id", "ccsr_category"]
-    visits = facts.select(
-        "claim_pk",
-        "beneficiary_id",
-        F.col("ccsr_category_1").alias("ccsr_category"),
-        F.col("claim_from_date").alias("start"),
-        F.greatest("claim_from_date", "claim_thru_date").alias("end"),
-        "allocated_claim_cost",
-    ).where(F.isnotnull("beneficiary_id") & F.isnotnull("start") & ~is_blank("ccsr_category"))
 
     # A key counts as a new claim unless it was already seen within the episode.
-    seen_on = F.lag("start").over(Window.partitionBy("claim_pk", *chain).orderBy("start"))
+    def visits(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+        same_claim = ", ".join(dict.fromkeys((*key, "beneficiary_id", "ccsr_category_1")))
+        return facts.where("beneficiary_id IS NOT NULL AND trim(ccsr_category_1) != ''").selectExpr(
+            "beneficiary_id",
+            "ccsr_category_1 AS ccsr_category",
+            "claim_from_date AS start",
+            "greatest(claim_from_date, claim_thru_date) AS end",
+            "allocated_claim_cost",
+            f"lag(claim_from_date) OVER (PARTITION BY {same_claim} ORDER BY claim_from_date)"
+            " AS seen_on",
+        )
+
     days = (
-        visits.withColumn("seen_on", seen_on)
+        claim_by_claim(model.staged_claims, model.clinical_lookup, visits)
+        .where("start IS NOT NULL")
         .groupBy(*chain, "start", "seen_on")
         .agg(
             F.max("end").alias("end"),

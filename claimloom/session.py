@@ -4,28 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Claim files compress so well that even a small one is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share most of their generated code, and one build alone outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def session_builder(app_name: str = "claimloom") -> SparkSession.Builder:
     """A session builder with settings that suit the jobs. Any session gives the same results."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once, so that a small one doesn't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [future.result() for future in futures]

@@ -132,12 +132,12 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     if lines.where(toggles).isEmpty():
         return lines
     counted = running_totals(
-        lines,
-        {"toggles": toggles.cast("int")},
+        lines.withColumn("toggles", toggles.cast("int")),
+        ["toggles"],
         order="line_no",
         block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
     )
-    earlier = F.col("running_toggles") - toggles.cast("int")
+    earlier = F.expr("running_toggles - toggles")
     stands_alone = ~toggles & (earlier % 2 == 0)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (

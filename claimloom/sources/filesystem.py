@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -60,6 +62,18 @@ def make_temporary_folder(context: SparkContext, parent: str, prefix: str) -> st
     return path
 
 
+@contextmanager
+def temporary_folder(context: SparkContext, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that is removed again when the block ends."""
+    path = make_temporary_folder(context, parent, prefix)
+    file_system, location = _locate(context, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _locate(context: SparkContext, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.filesystem import make_temporary_folder
+from claimloom.sources.filesystem import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -41,11 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     columnar and has a known size, so later steps can prune it and decide whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _short_lived.get() or _scratch_folder(spark.sparkContext, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables made in a block end with it, so that a stream doesn't pile them up."""
+    with temporary_folder(spark.sparkContext, shared_folder(spark), "claimloom-batch") as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
 @cache
 def _scratch_folder(context: SparkContext, parent: str) -> str:
     return make_temporary_folder(context, parent, "claimloom-scratch")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from claimloom.operators.joins import same_keys, union_all
 from claimloom.sources.filesystem import list_names, publish_text, read_text
 from claimloom.sources.scratch import new_output_folder
-from claimloom.sources.tables import literal_rows
+from claimloom.sources.tables import literal_rows, read_table
 
 # A table is rewritten as one folder once it has gathered this many upserts and deletes.
 COMPACT_AFTER = 32
@@ -120,6 +120,11 @@ class TableStore:
         rows = union_all(added).alias("row")
         return rows.join(union_all(cancelled).alias("change"), outdated, "left_anti").drop("_added")
 
+    def raw(self, table: str) -> DataFrame:
+        """A raw table: the one that was loaded into this folder, or else the one supplied in it."""
+        loaded = f"raw/{table}"
+        return self.read(loaded) if loaded in self else read_table(self.spark, self.root, table)
+
     def replace(
         self,
         name: str,

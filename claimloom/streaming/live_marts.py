@@ -7,22 +7,26 @@ takes back what it had added, and nobody's history is added up again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import clinical_category
 from claimloom.functions.dates import service_month
 from claimloom.functions.numbers import MONEY, total
-from claimloom.jobs.upserts import Revision, upsert_claims
+from claimloom.jobs.upserts import upsert_claims
 from claimloom.operators.joins import lookup_join
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans.diagnoses import diagnosis_facts
-from claimloom.plans.leakage import claim_coding, compare_with_history, could_leak, pool_categories
+from claimloom.plans.leakage import (
+    claim_coding,
+    compare_with_history,
+    could_leak,
+    pool_categories,
+    risk_outcomes,
+)
 from claimloom.plans.model import ClaimsModel
-from claimloom.plans.risk import category_counts, score_beneficiaries
-from claimloom.plans.staging import CLAIM_KEY
+from claimloom.plans.risk import risk_diagnoses, score_beneficiaries
+from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
 from claimloom.session import side_by_side
 from claimloom.sources.schemas import FACILITY_TYPES
 from claimloom.sources.scratch import materialize
@@ -64,7 +68,8 @@ def stream_monthly_category_cost(
     def update(batch: DataFrame) -> None:
         revision = upsert_claims(store, batch, "monthly_category_cost/claims")
         summary = (
-            _difference(revision, entries)
+            entries(revision.after, 1)
+            .unionByName(entries(revision.before, -1))
             .unionByName(store.read(COST_SUMMARY))
             .groupBy(*group)
             .agg(*(total(name).alias(name) for name in ("diagnosis_rows", "total_allocated_cost")))
@@ -102,11 +107,14 @@ def stream_risk_scores(
             )
         return staged
 
-    beneficiaries, lookup = side_by_side(spark, [enrol, lambda: _risk_lookup(model)])
+    beneficiaries, lookup = side_by_side(
+        spark, [enrol, lambda: materialize(model.code_lookup.select("icd9_code", CURRENT_MODEL))]
+    )
 
     def update(batch: DataFrame) -> None:
         revision = upsert_claims(store, batch, "risk_scores/claims")
-        changed = _update_counts(store, counts_table, revision, lookup)
+        added, withdrawn = (risk_diagnoses(rows, lookup) for rows in (revision.after, revision.before))
+        changed = _update_counts(store, counts_table, added, withdrawn)
         counts = _of_beneficiaries(store.read(counts_table), changed).where("diagnosis_rows > 0")
         scores = score_beneficiaries(_of_beneficiaries(beneficiaries, changed), counts, parameters)
         store.upsert(RISK_SCORES, scores, ["beneficiary_id"])
@@ -126,12 +134,14 @@ def stream_leakage_flags(
     corrected, or when its beneficiary gains or loses a category; it then enters the list, changes
     or leaves it.
     """
-    lookup = _risk_lookup(ClaimsModel.read(spark, data_dir))
+    outcomes = risk_outcomes(ClaimsModel.read(spark, data_dir).code_lookup)
+    lookup = outcomes.selectExpr("icd9_code", f"outcome.category AS {CURRENT_MODEL}")
     store = TableStore(spark, output_dir)
     counts_table = "leakage_flags/category_counts"
     store.create(counts_table, _COUNTS_SCHEMA)
     claim = "claim_type string, beneficiary_id string, claim_id string, claim_pk string"
-    store.create(_CANDIDATES, f"{claim}, mapped_rows bigint, hcc_matched_rows bigint, categories array<string>")
+    coding = "mapped_rows bigint, hcc_matched_rows bigint, categories array<string>"
+    store.create(_CANDIDATES, f"{claim}, {coding}")
     store.create(WORKLIST, f"{claim}, missing_hcc_count bigint, missing_hcc_categories string")
 
     def update(batch: DataFrame) -> None:
@@ -139,12 +149,14 @@ def stream_leakage_flags(
         revised = revision.before.select(*CLAIM_KEY)
         store.delete(_CANDIDATES, revised)
         waiting = store.read(_CANDIDATES)
-        coding = claim_coding(diagnosis_facts(revision.after, lookup), ["claim_pk"])
+        coded = materialize(claim_coding(revision.after, outcomes, ["claim_pk"]))
+        added = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category").dropna()
+        withdrawn = risk_diagnoses(revision.before, lookup)
         fresh, changed = side_by_side(
             spark,
             [
-                lambda: store.append(_CANDIDATES, pool_categories(coding).where(could_leak())),
-                lambda: _update_counts(store, counts_table, revision, lookup),
+                lambda: store.append(_CANDIDATES, pool_categories(coded).where(could_leak())),
+                lambda: _update_counts(store, counts_table, added, withdrawn),
             ],
         )
         gained_or_lost = changed.where("diagnosis_rows = 0 OR previous_rows = 0")
@@ -159,25 +171,13 @@ def stream_leakage_flags(
     return store.read(WORKLIST)
 
 
-def _risk_lookup(model: ClaimsModel) -> DataFrame:
-    columns = ("icd9_code", "has_icd9_to_icd10_map", "has_hcc_match", "cms_hcc_v28")
-    return materialize(model.code_lookup.select(*columns))
-
-
-def _difference(revision: Revision, entries: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """What the claims add now, together with what they added before, negated."""
-    return entries(revision.after, 1).unionByName(entries(revision.before, -1))
-
-
-def _update_counts(store: TableStore, table: str, revision: Revision, lookup: DataFrame) -> DataFrame:
-    """Apply a revision to the diagnosis counts per beneficiary and category; return those changed."""
+def _update_counts(
+    store: TableStore, table: str, added: DataFrame, withdrawn: DataFrame
+) -> DataFrame:
+    """Count diagnoses in and out per beneficiary and category; return the counts that changed."""
     keys = ["beneficiary_id", "hcc_category"]
-
-    def entries(claims: DataFrame, sign: int) -> DataFrame:
-        counts = category_counts(diagnosis_facts(claims, lookup))
-        return counts.select(*keys, (F.col("diagnosis_rows") * sign).alias("change"))
-
-    changes = _difference(revision, entries).groupBy(*keys).agg(F.sum("change").alias("change"))
+    entries = added.selectExpr(*keys, "1 AS change").union(withdrawn.selectExpr(*keys, "-1"))
+    changes = entries.groupBy(*keys).agg(F.sum("change").alias("change"))
     previous = F.coalesce("diagnosis_rows", F.lit(0))
     updated = changes.where("change != 0").join(store.read(table), keys, "left")
     counts = updated.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.staging import combine_claims
 from claimloom.sources.schemas import CLAIM_TABLES, CLAIM_TYPES
+from claimloom.sources.scratch import short_lived_scratch
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import stream_table
 
@@ -38,12 +39,11 @@ def stream_claims(
     spark: SparkSession, data_dir: str, pace: Pace, claim_types: Sequence[str] = CLAIM_TYPES
 ) -> DataFrame:
     """The raw claim tables as one stream of combined claims."""
-    return combine_claims(
-        {
-            claim_type: stream_table(spark, data_dir, CLAIM_TABLES[claim_type], pace.files_per_batch)
-            for claim_type in claim_types
-        }
-    )
+    streams = {
+        claim_type: stream_table(spark, data_dir, CLAIM_TABLES[claim_type], pace.files_per_batch)
+        for claim_type in claim_types
+    }
+    return combine_claims(streams)
 
 
 def run_stream(
@@ -65,7 +65,8 @@ def run_stream(
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
             return
-        apply(batch)
+        with short_lived_scratch(store.spark):
+            apply(batch)
         store.progress[name] = number
         store.commit()
 
