@@ -27,6 +27,7 @@ from claimloom.reports import (
     comorbidity,
     dashboard,
     estimates,
+    population,
     risk_adjustment,
     spend,
 )
@@ -39,7 +40,8 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(loads, builds, marts, refreshes, datasets),
     *(checks, quarantine, raw_input),
-    *(dashboard, risk_adjustment, coding_audit, spend, code_mappings, comorbidity, estimates),
+    *(dashboard, risk_adjustment, coding_audit, spend, population),
+    *(code_mappings, comorbidity, estimates),
     *(intake, live_marts),
     *(cost_models, high_cost, segments, suggestions),
 )

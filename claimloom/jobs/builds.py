@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.jobs.raw_tables import count_rows, store_all_files
+from claimloom.jobs.raw_tables import store_all_files
 from claimloom.jobs.warehouse import TABLES, Warehouse
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans.model import LAYERS, ClaimsModel
@@ -43,7 +43,7 @@ def build_warehouse(
             continue
         tests = warehouse.build_layer(layer).collect()
         warehouse.store.commit()
-        row_counts = count_rows({dataset: getattr(model, dataset) for dataset in datasets})
+        row_counts = {test.dataset: test.rows_checked for test in tests if test.column_name}
         for dataset in datasets:
             passed = [test.passed for test in tests if test.dataset == dataset]
             report.append((dataset, layer, row_counts[dataset], len(passed), passed.count(False)))

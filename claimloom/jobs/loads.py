@@ -73,7 +73,9 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report_load(store, LOADED_TABLES)
 
 
-def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_claim_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered claim files into one raw table per claim type, and return all records.
 
     Each file is read by its own header. A record with broken quoting or too many fields is
@@ -131,7 +133,8 @@ def load_csv_table(
 ) -> DataFrame:
     """Bulk-load a folder of CSV files with one common header as ``raw/<table>``, and return it.
 
-    This is the fast way in for a large extract; see :func:`~claimloom.sources.csv_files.read_csv_files`.
+    This is the fast way in for a large extract. The options are those of
+    :func:`~claimloom.sources.csv_files.read_csv_files`.
     """
     rows = read_csv_files(spark, data_dir, multi_line=multi_line, line_ending=line_ending)
     store = TableStore(spark, output_dir)

@@ -71,7 +71,8 @@ def risk_tier_cohorts(
     The cohorts are read off the stored risk score mart, which is rebuilt first so the two agree.
     """
     model = ClaimsModel.read(spark, data_dir, parameters)
-    return _publish(TableStore(spark, output_dir), model, "patient_risk_scores", "risk_tier_cohorts")
+    store = TableStore(spark, output_dir)
+    return _publish(store, model, "patient_risk_scores", "risk_tier_cohorts")
 
 
 def revenue_leakage_flags(

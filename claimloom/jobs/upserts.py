@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.functions.text import or_empty
 from claimloom.jobs.warehouse import TABLES
@@ -49,8 +48,10 @@ def upsert_beneficiaries(store: TableStore, arrivals: DataFrame) -> Revision:
     return _upsert(store, STAGED_BENEFICIARIES, arrivals, stage_beneficiaries, keys, scope)
 
 
-def within_scope(rows: DataFrame, scope: Column, scopes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, identified by ``keys``, whose ``scope`` is in a stored table with that one column."""
+def within_scope(
+    rows: DataFrame, scope: Column, scopes: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The rows, identified by ``keys``, whose ``scope`` is in a stored table of scopes."""
     labelled = rows.withColumn("scope", scope)
     found = lookup_join(labelled, scopes, ["scope"], spread_by=keys, how="left_semi")
     return found.select(*rows.columns)
@@ -72,9 +73,7 @@ def _upsert(
     scopes = materialize(arrivals.select(scope.alias("scope")).distinct())
     before = materialize(within_scope(store.read(table), scope, scopes, keys))
     # The extra column breaks the last tie, so a resent copy loses against the stored row.
-    contenders = (
-        before.select(*arrivals.columns, F.lit(True).alias("is_stored"))
-        .unionByName(arrivals.withColumn("is_stored", F.lit(False)))
-    )
+    stored = before.selectExpr(*arrivals.columns, "true AS is_stored")
+    contenders = stored.unionByName(arrivals.selectExpr("*", "false AS is_stored"))
     written = store.upsert(table, stage(contenders).where("NOT is_stored").drop("is_stored"), keys)
     return Revision(before, lacking_keys(before, written, keys).unionByName(written), written)

@@ -1 +1 @@
-"""Models learned from the claims. Spark does the passes over the data; only parameters are local."""
+"""Models learned from the claims. Spark makes the passes over the data; parameters are local."""

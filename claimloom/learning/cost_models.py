@@ -179,16 +179,18 @@ def unusual_claim_payments(
 def _paid_baskets(model: ClaimsModel) -> tuple[list[tuple[str, str]], DataFrame]:
     """All pairs of claim type and category, and the positive payments by the pairs that they cover.
 
-    A basket has the sorted ``indices`` of one pair per diagnosis, its ``claims`` and their ``paid``.
+    A basket has the sorted ``indices`` of one pair per diagnosis, its ``claims``, and ``paid``.
     """
-    lookup = materialize(model.clinical_lookup.select("icd9_code", clinical_category().alias("name")))
+    name = clinical_category().alias("name")
+    lookup = materialize(model.clinical_lookup.select("icd9_code", name))
     listed = item_counts(lookup.select(F.array("name").alias("names")), "names")
     categories = list(dict.fromkeys((UNMAPPED, *listed)))
     numbered = lookup.select("icd9_code", F.array_position(names(categories), F.col("name")) - 1)
     paid = model.staged_claims.where("claim_payment_amount > 0")
     claims = look_up_diagnoses(paid, numbered, ["claim_payment_amount"])
 
-    offset = (F.array_position(F.lit(list(FACILITY_TYPES)), F.col("claim_type")) - 1) * len(categories)
+    type_no = F.array_position(F.lit(list(FACILITY_TYPES)), F.col("claim_type")) - 1
+    offset = type_no * len(categories)
     with_unmapped = F.expr("concat(found, array_repeat(0L, int(diagnosis_rows) - size(found)))")
     indices = F.sort_array(F.transform(with_unmapped, lambda number: (number + offset).cast("int")))
     baskets = claims.groupBy(indices.alias("indices")).agg(

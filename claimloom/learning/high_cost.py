@@ -112,7 +112,7 @@ def _yearly_usage(model: ClaimsModel) -> DataFrame:
             F.count("*").alias("rows"),
             F.sum("allocated_claim_cost").alias("cost"),
             F.sum("own_cost").alias("own_cost"),
-            F.sum(F.when(F.col("claim_type") == "outpatient", F.col("own_cost"))).alias("visit_cost"),
+            F.expr("sum(own_cost) FILTER (WHERE claim_type = 'outpatient') AS visit_cost"),
         )
     )
 
@@ -130,6 +130,7 @@ def _examples(members: DataFrame, usage: DataFrame, year: int) -> DataFrame:
         amount = F.greatest(total(F.when(condition, F.col(name))), F.lit(0))
         return F.log1p(ratio(amount, years_seen * unit))
 
+    categories = F.collect_set(F.when(is_risk, F.col(CURRENT_MODEL)))
     age = F.greatest(F.least(F.coalesce(age_in(year), F.lit(_TYPICAL_AGE)), F.lit(110)), F.lit(0))
     return (
         members.where("beneficiary_id IS NOT NULL")
@@ -140,7 +141,7 @@ def _examples(members: DataFrame, usage: DataFrame, year: int) -> DataFrame:
             log_per_year("visit_cost", is_past, 1000).alias("visit_cost"),
             log_per_year("rows", is_past).alias("diagnoses"),
             log_per_year("rows", is_risk).alias("risk_diagnoses"),
-            F.log1p(F.size(F.collect_set(F.when(is_risk, F.col(CURRENT_MODEL))))).alias("risk_categories"),
+            F.log1p(F.size(categories)).alias("risk_categories"),
             total(F.when(F.col("year") == year - 1, F.col("cost"))).alias("last_cost"),
             total(F.when(F.col("year") == year, F.col("cost"))).alias("outcome"),
         )
@@ -148,7 +149,7 @@ def _examples(members: DataFrame, usage: DataFrame, year: int) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> DataFrame:
-    """The model's ``term`` and ``weight`` rows. With only one outcome, it predicts the base rate."""
+    """The model's ``term`` and ``weight`` rows. Given one outcome, it predicts the base rate."""
     rows, positives = examples.agg(F.count("*"), F.count_if("is_high_cost")).first()
     weights = [math.log((positives + 1) / (rows - positives + 1))] + [0.0] * len(FEATURES)
     if 0 < positives < rows:

@@ -69,7 +69,8 @@ def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float)
         )
         fitted = solver.fit(with_indicators(rows, terms, list(counts), "features"))
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    return RidgeModel([Term(INTERCEPT, size, intercept), *map(Term, counts, counts.values(), weights)])
+    others = map(Term, counts, counts.values(), weights)
+    return RidgeModel([Term(INTERCEPT, size, intercept), *others])
 
 
 def numbers(values: ArrayLike) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.numbers import total
 from claimloom.learning.linear import numbers, positions, sum_rows
 from claimloom.operators.item_sets import item_counts
+from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import category_sets
 from claimloom.sources.scratch import materialize
@@ -51,7 +52,8 @@ def segment_beneficiaries(
     sets = materialize(category_sets(ClaimsModel.open(spark, data_dir).risk_diagnoses))
     items = list(item_counts(sets, "categories"))
     indices = positions("categories", items).alias("indices")
-    points = materialize(sets.groupBy("categories").count().select(indices, "count"))
+    distinct_sets = sets.groupBy("categories").count().select(indices, "count")
+    points = unshuffled_if_tiny(materialize(distinct_sets))
     partition = _settle(points, _seeds(points, segments, len(items)))
 
     store = TableStore(spark, output_dir)

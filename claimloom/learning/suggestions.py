@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import total
-from claimloom.learning.linear import names, numbers, positions, sum_rows
+from claimloom.learning.linear import names
 from claimloom.operators.item_sets import co_occurrence_matrix, item_counts
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.scratch import materialize
@@ -58,16 +61,10 @@ def suggest_uncoded_hccs(
     counts = item_counts(sets, "known")
     items, holders = list(counts), np.array(list(counts.values()), dtype=float)
     prior = _SMOOTHING * holders / max(sets.count(), 1)
-    companions = (co_occurrence_matrix(sets, "known", items) + prior) / (holders[:, None] + _SMOOTHING)
-
-    sums = sum_rows(numbers(companions), positions("known", items), numbers(0 * holders))
-    candidates = F.zip_with(
-        sums,
-        names(items),
-        lambda summed, name: F.struct((-summed / F.size("known")).alias("loss"), name.alias("name")),
-    )
-    lacking = F.filter(candidates, lambda candidate: ~F.array_contains("known", candidate["name"]))
-    suggested = sets.withColumn("best", F.slice(F.sort_array(lacking), 1, per_beneficiary))
+    together = co_occurrence_matrix(sets, "known", items)
+    companions = (together + prior) / (holders[:, None] + _SMOOTHING)
+    best = _best_lacking(items, companions, per_beneficiary)
+    suggested = materialize(sets.withColumn("best", best("known")))
 
     most_common = F.array_except(names(sorted(items, key=counts.get, reverse=True)), "known")
     store = TableStore(spark, output_dir)
@@ -85,9 +82,29 @@ def suggest_uncoded_hccs(
         "beneficiary_id",
         (F.col("index") + 1).alias("suggestion_rank"),
         F.col("pick.name").alias("hcc_category"),
-        (-F.col("pick.loss")).alias("score"),
+        "pick.score",
     )
 
 
+def _best_lacking(items: list[str], companions: np.ndarray, count: int) -> Callable[[str], Column]:
+    """A function from non-empty sets of known items to the best others, a batch at a time."""
+
+    def best(known: pa.Array) -> pa.Array:
+        vocabulary = pa.array(items, pa.string())
+        held = pc.index_in(known.flatten(), vocabulary).to_numpy()
+        sizes = known.value_lengths().to_numpy()
+        scores = np.add.reduceat(companions[held], sizes.cumsum() - sizes) / sizes[:, None]
+        scores[np.arange(len(sizes)).repeat(sizes), held] = -np.inf
+        picks = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        scores = np.take_along_axis(scores, picks, axis=1)
+        lacking = np.isfinite(scores)
+        found = pa.StructArray.from_arrays(
+            [vocabulary.take(picks[lacking]), scores[lacking]], ["name", "score"]
+        )
+        return pa.ListArray.from_arrays(np.r_[0, lacking.sum(axis=1).cumsum()], found)
+
+    return F.arrow_udf(best, "array<struct<name: string, score: double>>")
+
+
 def _hits(suggestions: Column) -> Column:
     return total(F.size(F.array_intersect(suggestions, "later")))

@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup_join
+from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Every ``node`` that is linked to a lower one, with the lowest of its component as ``root``."""
+    """Every ``node`` that is connected to a lower one, with the lowest of those as ``root``."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
-    links = materialize(links.where("node != other").distinct())
+    links = _stored(links.where("node != other").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = _stored(_small_star(_stored(_large_star(links))))
     return links.select("node", F.col("other").alias("root"))
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    return unshuffled_if_tiny(materialize(links))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end down to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "other")
@@ -43,5 +48,5 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("other", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links"))
-    return degrees.where("is_upper = 1 AND links > 1").isEmpty()
+    nodes = ends.groupBy("end").agg(F.expr("max(is_upper) = 1 AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()

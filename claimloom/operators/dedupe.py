@@ -1,4 +1,8 @@
-"""Choosing one row per key. Each task drops its own losers before the shuffle."""
+"""Choosing one row per key, whatever the order of the rows.
+
+Both choices are aggregates. So a key sends one row per task through the shuffle, however often it
+repeats, and the optimizer drops a left join to the result when none of its columns is used.
+"""
 
 from __future__ import annotations
 
@@ -9,25 +13,21 @@ from pyspark.sql import functions as F
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``order``, then in the other columns; null is least.
+    """Each key's row that is greatest in ``order``, then in the other columns; null is least.
 
-    All columns take part, so the choice doesn't depend on the order of the rows. Spark plans this
-    as a group limit on both sides of the shuffle: a key sends one row per task, however often it
-    repeats. Sorting is fastest with the most varied key first.
+    Grouping sorts by the keys, which is fastest with the most varied one first.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in (*order, *others))
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {best_first})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    ranking = dict.fromkeys((*order, *(name for name in rows.columns if name not in keys)))
+    return _choose(rows, keys, f"max(struct({', '.join(ranking)}))")
 
 
 def least_per_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """The row of each key that is least in ``order``, then in the other columns; null is greatest.
+    """Each key's row that is least in ``order``, then in the other columns; null is greatest."""
+    ranking = dict.fromkeys((*order, *(name for name in rows.columns if name != key)))
+    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in ranking)
+    return _choose(rows, [key], f"min(struct({nulls_last}))")
 
-    This is an aggregate, so the optimizer knows that the key is unique and drops a left join to
-    the result when none of its columns is used. That suits lookup tables.
-    """
-    values = [name for name in rows.columns if name != key]
-    ranking = ", ".join(f"{name} IS NULL, {name}" for name in dict.fromkeys((*order, *values)))
-    least = rows.groupBy(key).agg(F.expr(f"min(struct({ranking})) AS _least"))
-    return least.selectExpr(key, *(f"_least.{name}" for name in values))
+
+def _choose(rows: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{choice} AS _row"))
+    return chosen.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))

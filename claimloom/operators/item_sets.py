@@ -35,7 +35,7 @@ def with_indicators(sets: DataFrame, column: str, items: Sequence[str], output:
 
 
 def co_occurrence(sets: DataFrame, column: str, items: Sequence[str]) -> DataFrame:
-    """Per ``item`` and ``other`` that some set holds both of, itself included: how many ``sets`` do.
+    """Per ``item`` and ``other``, itself included: how many ``sets`` hold both, if any do.
 
     An item's row of counts is the sum of the vectors of the sets that hold it, so the pairs within
     a set are never listed and each task sends on one vector per item.

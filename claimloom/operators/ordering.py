@@ -61,13 +61,14 @@ def running_totals(
     keys = [*by, "_block"]
     blocked = rows.withColumn("_block", block)
     group = f"PARTITION BY {', '.join(by) or 'true'}"
+    so_far = f"{group} ORDER BY _block"
     blocks = (
         blocked.groupBy(*keys)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
         .selectExpr(
             *keys,
             *(f"sum({name}) OVER ({group}) AS overall_{name}" for name in measures),
-            *(f"sum({name}) OVER ({group} ORDER BY _block) - {name} AS _{name}" for name in measures),
+            *(f"sum({name}) OVER ({so_far}) - {name} AS _{name}" for name in measures),
         )
     )
     in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"

@@ -52,7 +52,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def band_shape(threshold: float, set_count: int) -> tuple[int, int]:
-    """The hashes per band and the number of bands that keep chance candidates linear in the sets."""
+    """The hashes per band and the number of bands that keep chance candidates few per set."""
 
     def bands(width: int) -> int:
         agrees = threshold**width
@@ -79,7 +79,7 @@ def _band_buckets(members: DataFrame, contents: DataFrame, width: int, bands: in
         .groupBy("id")
         .agg(F.expr(f"array({', '.join(keys)})").alias("buckets"))
     )
-    return contents.join(signatures, "id").select("id", "size", F.explode("buckets").alias("bucket"))
+    return contents.join(signatures, "id").selectExpr("id", "size", "explode(buckets) AS bucket")
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:

@@ -77,7 +77,8 @@ def look_up_diagnoses(claims: DataFrame, lookup: DataFrame, carry: Sequence[str]
         .withColumn("found", F.transform(F.expr(filled), bare_code))
         .selectExpr(*CLAIM_KEY, *carry, "bigint(size(found)) AS diagnosis_rows", "found")
     )
-    return lookup_each(billed, "found", lookup, max_length=len(DIAGNOSIS_COLUMNS), row_key=CLAIM_KEY)
+    width = len(DIAGNOSIS_COLUMNS)
+    return lookup_each(billed, "found", lookup, max_length=width, row_key=CLAIM_KEY)
 
 
 def with_shares(claims: DataFrame) -> DataFrame:

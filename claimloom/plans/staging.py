@@ -114,8 +114,9 @@ def split_by_sharing(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     share their cost and categories. A physician claim with two plain ids never does. That is most
     claims, and they need no shuffle by key. Spark pushes the split down into the scans.
     """
-    plain = [f"{name} != '' AND NOT contains({name}, '|')" for name in ("beneficiary_id", "claim_id")]
-    is_alone = f"claim_type = 'carrier' AND {' AND '.join(plain)}"
+    is_alone = """claim_type = 'carrier'
+        AND beneficiary_id != '' AND NOT contains(beneficiary_id, '|')
+        AND claim_id != '' AND NOT contains(claim_id, '|')"""
     return claims.where(is_alone), claims.where(f"({is_alone}) IS NOT TRUE")
 
 

@@ -11,7 +11,7 @@ from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans.model import ClaimsModel
 from claimloom.quality import reconciliation
 from claimloom.quality.expectations import EXPECTATIONS, Expectation, measure
-from claimloom.quality.suite import TESTED_LAYERS, all_passed, datasets_in, run_tests
+from claimloom.quality.suite import TESTED_LAYERS, all_passed, datasets_in, run_tests, tested_rows
 from claimloom.session import side_by_side
 from claimloom.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def run_data_tests(
     model = ClaimsModel.open(spark, data_dir, parameters)
     if {"intermediate", "marts"} & set(layers):
         model = _staged_once(model)
-    report = materialize(run_tests(model, datasets))
+    report = materialize(run_tests(model, datasets).drop("rows_checked"))
     logger.info("data tests %s", "passed" if all_passed(report) else "failed")
     return report
 
@@ -102,7 +102,7 @@ def _expectations(test: str) -> dict[str, list[Expectation]]:
 
 def _check(model: ClaimsModel, test: str, *details: str) -> DataFrame:
     expectations = _expectations(test)
-    report = measure(model.datasets(expectations), expectations)
+    report = measure(tested_rows(model, expectations), expectations)
     return report.select("dataset", "column_name", "rows_checked", "failures", *details)
 
 

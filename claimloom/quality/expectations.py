@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import Any
@@ -110,20 +110,22 @@ def measure(
 ) -> DataFrame:
     """Run the tests of any number of datasets in one aggregation.
 
-    A dataset is read once per 'unique' or 'accepted_values' test, or once if it has none. Its rows
-    are cut down to the value that this test groups by and a flag for each other test, so that all
-    datasets have the same shape.
+    A frame is read once per 'unique' or 'accepted_values' test, or once if it has none, however
+    many datasets it stands for. Its rows are cut down to the value that this test groups by and a
+    flag for each other test, so that all frames have the same shape.
 
     Returns:
         One row per test: ``dataset``, ``column_name``, ``test``, ``rows_checked``, ``failures``,
         ``values_found`` (for 'accepted_values') and ``lowest_value`` (for 'lower_bound').
         Failures are distinct values for 'unique' and 'accepted_values', otherwise rows.
     """
-    scans = [(name, tests) for name in datasets for tests in _scans(expectations[name])]
+    tests_of: dict[DataFrame, dict[Expectation, None]] = {}
+    for name, rows in datasets.items():
+        tests_of.setdefault(rows, {}).update(dict.fromkeys(expectations[name]))
+    scans = [(rows, scan) for rows, tests in tests_of.items() for scan in _scans(tests)]
     slots = range(max(len(tests) for _, tests in scans))
     findings = union_all(
-        _findings(datasets[name], number, tests, len(slots))
-        for number, (name, tests) in enumerate(scans)
+        _findings(rows, number, tests, len(slots)) for number, (rows, tests) in enumerate(scans)
     )
     values = findings.groupBy("value", "scan_no", "is_listed").agg(
         F.expr("count(*) AS copies"),
@@ -142,8 +144,10 @@ def measure(
         findings.sparkSession,
         [
             (number, slot, name, each.column, each.test)
-            for number, (name, tests) in enumerate(scans)
+            for number, (rows, tests) in enumerate(scans)
             for slot, each in enumerate(tests)
+            for name in datasets
+            if datasets[name] is rows and each in expectations[name]
         ],
         "scan_no int, slot int, dataset string, column_name string, test string",
     )
@@ -164,7 +168,7 @@ def measure(
     )
 
 
-def _scans(tests: Sequence[Expectation]) -> list[list[Expectation]]:
+def _scans(tests: Collection[Expectation]) -> list[list[Expectation]]:
     """A dataset's tests in as few lists as can be, with one grouping test first and one bound."""
     grouping = [each for each in tests if each.test in _GROUPING_TESTS]
     bounds = [each for each in tests if each.test == "lower_bound"]

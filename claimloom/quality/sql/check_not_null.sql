@@ -1,3 +1,5 @@
-SELECT dataset, column_name, count(*) AS rows_checked, count(*) - count(value) AS failures
+SELECT
+    dataset, column_name,
+    len(entries) AS rows_checked,
+    len([value FOR value IN entries IF value IS NULL]) AS failures
 FROM tested_values
-GROUP BY ALL

@@ -1,11 +1,7 @@
 SELECT
     dataset, column_name,
-    sum(copies)::BIGINT AS rows_checked,
-    count(value) FILTER (copies > 1) AS failures
-FROM (
-    SELECT dataset, column_name, value, count(*) AS copies
-    FROM tested_values
-    WHERE column_name = key_column
-    GROUP BY ALL
-)
-GROUP BY ALL
+    len(entries) AS rows_checked,
+    coalesce(len([copies FOR copies IN map_values(list_histogram(entries)) IF copies > 1]), 0)
+        AS failures
+FROM tested_values
+WHERE column_name = key_column

@@ -13,12 +13,16 @@ WITH cells AS (
 )
 SELECT
     table_name, column_name,
-    sum(copies)::BIGINT AS total_rows,
-    sum(if(value IS NULL, copies, 0))::BIGINT AS null_rows,
+    coalesce(sum(copies), 0)::BIGINT AS total_rows,
+    coalesce(sum(copies) FILTER (value IS NULL), 0)::BIGINT AS null_rows,
     sum(if(trim(value, ' ') = '', copies, 0))::BIGINT AS blank_rows,
     count(value) AS distinct_values,
     max(length(value))::INTEGER AS max_length,
     first(value ORDER BY copies DESC, value) FILTER (trim(value, ' ') <> '') AS top_value,
     max(if(trim(value, ' ') <> '', copies, 0)) AS top_value_rows
-FROM (SELECT *, count(*) AS copies FROM cells GROUP BY ALL)
+FROM (SELECT DISTINCT table_name, column_name FROM information_schema.columns)
+LEFT JOIN (SELECT *, count(*) AS copies FROM cells GROUP BY ALL) USING (table_name, column_name)
+WHERE table_name IN (
+    'beneficiary_summary', 'claims_inpatient', 'claims_outpatient', 'claims_carrier'
+)
 GROUP BY ALL

@@ -9,7 +9,9 @@ FROM (
     SELECT 'claim_cost_by_diagnosis', '', 'cost_reconciliation', if(passed, 0, 1)
     FROM check_cost_reconciliation
     UNION ALL
-    SELECT 'diagnoses_with_hcc', '', 'orphan_beneficiaries', count(*) FROM check_orphan_beneficiaries
+    SELECT 'diagnoses_with_hcc', '', 'orphan_beneficiaries', count(*)
+    FROM check_orphan_beneficiaries
     UNION ALL
-    SELECT 'claim_diagnoses', '', 'claim_count_growth', if(passed, 0, 1) FROM check_claim_count_growth
+    SELECT 'claim_diagnoses', '', 'claim_count_growth', if(passed, 0, 1)
+    FROM check_claim_count_growth
 )

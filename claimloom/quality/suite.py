@@ -24,6 +24,14 @@ _COMPARISONS = {
     "claim_diagnoses": ("claim_count_growth", reconciliation.compare_claim_counts, "NOT passed"),
 }
 
+# These are the same rows with more or fewer columns, so one scan of the facts tests them all.
+_FACT_VIEWS = (
+    "claim_diagnoses",
+    "diagnoses_with_ccsr",
+    "diagnoses_with_hcc",
+    "claim_cost_by_diagnosis",
+)
+
 # The tested datasets by layer. The translation table is tested as it was loaded.
 TESTED_LAYERS = {"raw": ("icd9_to_icd10_gem",), **LAYERS}
 
@@ -35,16 +43,25 @@ def datasets_in(layers: Iterable[str]) -> list[str]:
     return [dataset for layer in layers for dataset in TESTED_LAYERS[layer]]
 
 
+def tested_rows(model: ClaimsModel, datasets: Iterable[str]) -> dict[str, DataFrame]:
+    """The frame to test for each dataset."""
+    sources = {name: "diagnosis_facts" if name in _FACT_VIEWS else name for name in datasets}
+    frames = model.datasets(sources.values())
+    return {name: frames[source] for name, source in sources.items()}
+
+
 def run_tests(model: ClaimsModel, datasets: Sequence[str]) -> DataFrame:
-    """Every test of the datasets: ``dataset``, ``column_name``, ``test``, ``failures``, ``passed``.
+    """Run every test of the datasets.
 
-    Tests that span datasets have an empty ``column_name``.
+    Returns:
+        ``dataset``, ``column_name``, ``test``, ``rows_checked``, ``failures`` and ``passed``.
+        Tests that span datasets have an empty ``column_name`` and no ``rows_checked``.
     """
-    columns = ("dataset", "column_name", "test", "failures")
-    results = [measure(model.datasets(datasets), EXPECTATIONS).select(*columns)]
+    columns = ("dataset", "column_name", "test", "rows_checked", "failures")
+    results = [measure(tested_rows(model, datasets), EXPECTATIONS).select(*columns)]
     for dataset, (test, compare, is_failure) in _COMPARISONS.items():
         if dataset in datasets:
-            values = (f"'{dataset}'", "''", f"'{test}'", f"count_if({is_failure})")
+            values = (f"'{dataset}'", "''", f"'{test}'", "NULL", f"count_if({is_failure})")
             results.append(compare(model).selectExpr(*values).toDF(*columns))
     return union_all(results).selectExpr("*", "failures = 0 AS passed")
 

@@ -141,7 +141,7 @@ def code_translation_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that the next risk crosswalk adds, removes or recategorises, and their use in claims.
+    """The codes that the next risk crosswalk adds, removes or recategorises, and their use.
 
     Only the current model's category is compared; null and empty both mean that there is none.
     """
@@ -186,8 +186,9 @@ def crosswalk_release_impact(
     releases = categories(model, "old").join(
         categories(_next_release(spark, data_dir), "new"), "icd9_code", "full"
     )
+    diagnoses = model.claim_diagnoses
     changed = (
-        lookup_join(model.claim_diagnoses, releases, ["icd9_code"], spread_by=CLAIM_KEY, how="inner")
+        lookup_join(diagnoses, releases, ["icd9_code"], spread_by=CLAIM_KEY, how="inner")
         .groupBy("beneficiary_id")
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("old", "new")))
         .where("old != new")

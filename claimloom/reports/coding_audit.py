@@ -1,10 +1,11 @@
-"""Where to look for under-coding: by date, by provider, and by sample."""
+"""Where to look for coding errors: by date, by provider, by sample, and by thin evidence."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import rate, ratio, total
 from claimloom.functions.text import hashed_key, is_filled
 from claimloom.operators.joins import lookup_join
@@ -109,6 +110,23 @@ def leakage_audit_sample(
     )
 
 
+def single_claim_hccs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk categories that rest on one claim in a beneficiary's year, with that claim.
+
+    This is the other side of leakage: if an audit rejects the claim, the category and its payment
+    are lost, so these are the claims whose records must be in order.
+    """
+    claim = F.struct("claim_type", "claim_id", "claim_thru_date")
+    return (
+        ClaimsModel.open(spark, data_dir)
+        .risk_diagnoses.withColumn("payment_year", service_year())
+        .groupBy("beneficiary_id", "payment_year", "hcc_category")
+        .agg(F.min(claim).alias("least"), F.max(claim).alias("greatest"))
+        .where("least = greatest AND least.claim_thru_date IS NOT NULL")
+        .select("beneficiary_id", "payment_year", "hcc_category", "least.*")
+    )
+
+
 def _period(day: Column, days: int) -> Column:
     return F.floor(day / days)
 

@@ -15,6 +15,7 @@ from claimloom.operators.item_sets import co_occurrence, item_counts
 from claimloom.operators.similarity import similar_sets
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import category_sets
+from claimloom.session import shuffle_partitions
 from claimloom.sources.scratch import materialize
 
 
@@ -31,18 +32,18 @@ def hcc_comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         diagonal = together.where("hcc_a = hcc_b")
         return diagonal.select(f"hcc_{side}", F.col("both").alias(f"beneficiaries_{side}"))
 
-    by_chance = F.col("beneficiaries_a") * ratio("beneficiaries_b", F.lit(sets.count()))
+    lift = f"double(both) * {sets.count()} / (double(beneficiaries_a) * beneficiaries_b)"
     return (
         together.where("hcc_a < hcc_b")
         .join(alone("a"), "hcc_a")
         .join(alone("b"), "hcc_b")
-        .select(
+        .selectExpr(
             "hcc_a",
             "hcc_b",
-            F.col("both").alias("beneficiaries_both"),
+            "both AS beneficiaries_both",
             "beneficiaries_a",
             "beneficiaries_b",
-            ratio("both", by_chance).alias("lift"),
+            f"{lift} AS lift",
         )
     )
 
@@ -59,7 +60,7 @@ def frequent_hcc_sets(
     needed = max(math.ceil(Fraction(str(min_support)) * population), min_beneficiaries, 1)
     # Half a beneficiary below the count keeps floating point from moving the threshold.
     support = min((needed - 0.5) / max(population, 1), 1.0)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     mined = FPGrowth(itemsCol="categories", minSupport=support, numPartitions=tasks).fit(sets)
     return mined.freqItemsets.where(F.col("freq") >= needed).select(
         sorted_list("items").alias("hcc_set"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import service_year
-from claimloom.functions.numbers import MONEY, ratio, read_number, total
+from claimloom.functions.numbers import MONEY, rate, ratio, read_number, total
 from claimloom.operators.joins import lookup_join
 from claimloom.parameters import DEFAULTS, Parameters, TierThresholds
 from claimloom.plans.model import ClaimsModel
@@ -52,12 +52,7 @@ def annual_risk_scores(
         .select("beneficiary_id", "payment_year", "hcc_category")
         .distinct()
     )
-    weighted = lookup_join(
-        coded.withColumn("year_text", year.cast("string")),
-        _published_coefficients(model.raw("hcc_coefficients")),
-        ["year_text", "hcc_category"],
-        spread_by=["beneficiary_id"],
-    )
+    weighted = _with_coefficient(coded, model, "payment_year")
     components = weighted.groupBy("beneficiary_id", "payment_year").agg(
         F.count("*").alias("categories"),
         F.count_if(F.isnull("coefficient")).alias("defaulted"),
@@ -180,7 +175,35 @@ def hcc_recapture_gaps(
 
     Payment rests on one year's diagnoses, so a lasting condition that isn't coded again is lost.
     """
+    followed = _follow_ups(ClaimsModel.open(spark, data_dir), first_gap_year, last_gap_year)
+    return followed.where("NOT recaptured").drop("recaptured")
+
+
+def hcc_recapture_value(
+    spark: SparkSession, data_dir: str, *, first_gap_year: int = 2009, last_gap_year: int = 2010
+) -> DataFrame:
+    """How often each risk category is coded again a year later, and what the gaps are worth.
+
+    ``score_at_stake`` is the number of gaps times the category's published coefficient for the
+    year of the gap, or 1.0 without one. It shows which categories to follow up first.
+    """
     model = ClaimsModel.open(spark, data_dir)
+    categories = (
+        _follow_ups(model, first_gap_year, last_gap_year)
+        .groupBy("gap_year", "hcc_category")
+        .agg(F.count("*").alias("beneficiaries"), F.count_if("recaptured").alias("recaptured"))
+    )
+    coefficient = F.coalesce("coefficient", F.lit(DEFAULT_COEFFICIENT))
+    return _with_coefficient(categories, model, "gap_year").select(
+        *categories.columns,
+        rate("recaptured", "beneficiaries", 4).alias("recapture_rate"),
+        coefficient.alias("hcc_coefficient"),
+        (coefficient * F.expr("beneficiaries - recaptured")).alias("score_at_stake"),
+    )
+
+
+def _follow_ups(model: ClaimsModel, first_gap_year: int, last_gap_year: int) -> DataFrame:
+    """Each living member's categories of the year before, and whether each was ``recaptured``."""
     gap_year = F.col("gap_year")
     coded_years = (
         model.risk_diagnoses.withColumn("gap_year", service_year() + 1)
@@ -191,14 +214,21 @@ def hcc_recapture_gaps(
         )
     )
     by_year = Window.partitionBy("beneficiary_id", "hcc_category").orderBy("gap_year")
-    gaps = coded_years.withColumn(
-        "recaptured", F.lead("gap_year").over(by_year).eqNullSafe(gap_year + 1)
-    ).where(gap_year.between(first_gap_year, last_gap_year) & ~F.col("recaptured"))
-    of_members = gaps.join(model.staged_beneficiaries, "beneficiary_id")
-    return of_members.where(alive_in(gap_year)).select(*coded_years.columns)
+    # After the join the rows lie by beneficiary, which serves the window as well.
+    return (
+        coded_years.join(model.staged_beneficiaries, "beneficiary_id")
+        .withColumn("recaptured", F.lead("gap_year").over(by_year).eqNullSafe(gap_year + 1))
+        .where(gap_year.between(first_gap_year, last_gap_year) & alive_in(gap_year))
+        .select(*coded_years.columns, "recaptured")
+    )
 
 
-def _published_coefficients(raw: DataFrame) -> DataFrame:
-    """The greatest readable coefficient of each payment year and category."""
-    keys = (F.col("payment_year").alias("year_text"), "hcc_category")
-    return raw.groupBy(*keys).agg(F.max(read_number("hcc_coefficient", MONEY)).alias("coefficient"))
+def _with_coefficient(rows: DataFrame, model: ClaimsModel, year: str) -> DataFrame:
+    """Add the greatest readable ``coefficient`` published for each row's category and year."""
+    published = (
+        model.raw("hcc_coefficients")
+        .groupBy(F.col("payment_year").alias("year_text"), "hcc_category")
+        .agg(F.max(read_number("hcc_coefficient", MONEY)).alias("coefficient"))
+    )
+    dated = rows.withColumn("year_text", F.col(year).cast("string"))
+    return lookup_join(dated, published, ["year_text", "hcc_category"], spread_by=rows.columns)

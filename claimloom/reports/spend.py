@@ -115,46 +115,61 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     are counted exactly at every level.
     """
     levels = ["service_year", "claim_type", "ccsr_category"]
-    depths = range(len(levels) + 1)
     model = ClaimsModel.open(spark, data_dir)
 
-    # Sorted within its claim, a row is the claim's first in a group from the depth at which it
-    # parts from the row before. That turns distinct claims into sums, which roll up.
-    def mark(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-        in_claim = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(levels)})"
+    # Sorted within its claim or patient, a row is their first in a group from the depth at which
+    # it parts from the row before. That turns distinct counts into sums, which roll up.
+    def parts_at(owner: Sequence[str]) -> str:
+        within = f"OVER (PARTITION BY {', '.join(owner)} ORDER BY {', '.join(levels)})"
         differs = " ".join(
-            f"WHEN lag({name}) {in_claim} IS DISTINCT FROM {name} THEN {depth}"
+            f"WHEN lag({name}) {within} IS DISTINCT FROM {name} THEN {depth}"
             for depth, name in enumerate(levels, start=1)
         )
-        parts_at = f"CASE WHEN row_number() {in_claim} = 1 THEN 0 {differs} END AS parts_at"
+        return f"CASE WHEN row_number() {within} = 1 THEN 0 {differs} END AS parts_at"
+
+    def mark(facts: DataFrame, key: Sequence[str]) -> DataFrame:
         grouped = facts.withColumns(
             {"service_year": service_year(), "ccsr_category": clinical_category()}
         )
-        return grouped.selectExpr("beneficiary_id", *levels, "allocated_claim_cost", parts_at)
+        return grouped.selectExpr("beneficiary_id", *levels, "allocated_claim_cost", parts_at(key))
 
-    finest = (
+    depths = range(len(levels) + 1)
+    per_beneficiary = (
         claim_by_claim(model.staged_claims, model.clinical_lookup, mark)
         .groupBy("beneficiary_id", *levels)
         .agg(
-            F.count("*").alias("rows"),
-            F.sum("allocated_claim_cost").alias("cost"),
-            F.array(*(F.count_if(F.col("parts_at") <= depth) for depth in depths)).alias("claims"),
+            F.expr("count(*) AS rows"),
+            F.expr("sum(allocated_claim_cost) AS cost"),
+            *(F.expr(f"count_if(parts_at <= {depth}) AS claims_{depth}") for depth in depths),
+        )
+    )
+    firsts = (
+        f"struct(sum(claims_{depth}) AS claims,"
+        f" count_if(parts_at <= {depth} AND beneficiary_id IS NOT NULL) AS patients)"
+        for depth in depths
+    )
+    finest = (
+        per_beneficiary.selectExpr("*", parts_at(["beneficiary_id"]))
+        .groupBy(*levels)
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr("sum(cost) AS cost"),
+            F.expr(f"array({', '.join(firsts)}) AS firsts"),
         )
     )
     groups = (
-        F.when(F.col("detail_level") >= depth, F.col(name)).alias(name)
+        F.expr(f"if(detail_level >= {depth}, {name}, NULL) AS {name}")
         for depth, name in enumerate(levels, start=1)
     )
-    per_beneficiary = (
-        finest.select("*", F.posexplode("claims").alias("detail_level", "level_claims"))
-        .groupBy("beneficiary_id", "detail_level", *groups)
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "level_claims", "cost")))
-    )
-    return per_beneficiary.groupBy("detail_level", *levels).agg(
-        F.sum("rows").alias("diagnosis_rows"),
-        F.sum("level_claims").alias("claims"),
-        F.count("beneficiary_id").alias("beneficiaries"),
-        total("cost").alias(_COST),
+    return (
+        finest.selectExpr("*", "posexplode(firsts) AS (detail_level, counted)")
+        .groupBy("detail_level", *groups)
+        .agg(
+            F.expr("sum(rows) AS diagnosis_rows"),
+            F.expr("sum(counted.claims) AS claims"),
+            F.expr("sum(counted.patients) AS beneficiaries"),
+            total("cost").alias(_COST),
+        )
     )
 
 

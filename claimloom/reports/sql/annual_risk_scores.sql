@@ -23,7 +23,8 @@ SELECT
     )::DECIMAL(38, 6) AS demographic_adjustment,
     hcc_component_score + demographic_adjustment AS total_hcc_score,
     if(total_hcc_score < 0.5, 'low',
-        if(total_hcc_score < 1.5, 'medium', if(total_hcc_score < 3, 'high', 'very_high'))) AS risk_tier
+        if(total_hcc_score < 1.5, 'medium',
+            if(total_hcc_score < 3, 'high', 'very_high'))) AS risk_tier
 FROM (SELECT *, unnest(range(2008, 2011)) AS year FROM staged_beneficiaries)
 LEFT JOIN weighted USING (beneficiary_id, year)
 WHERE beneficiary_id IS NOT NULL AND coalesce(year(death_date) >= year, true)

@@ -6,7 +6,8 @@ SELECT
     avg(coalesce(categories, 0) - unique_hcc_count) AS avg_score_change
 FROM (
     SELECT *, unnest([
-        'cms_hcc_esrd_v21', 'cms_hcc_esrd_v24', 'cms_hcc_v22', 'cms_hcc_v24', 'rxhcc_v05', 'rxhcc_v08'
+        'cms_hcc_esrd_v21', 'cms_hcc_esrd_v24', 'cms_hcc_v22', 'cms_hcc_v24',
+        'rxhcc_v05', 'rxhcc_v08'
     ]) AS model
     FROM patient_risk_scores
 )

@@ -20,6 +20,7 @@ FROM (
     SELECT claims.*, CASE WHEN NOT list_contains(billed, category) THEN category END AS missing
     FROM claims
     LEFT JOIN sightings
-        ON seen_for = beneficiary_id AND seen_on >= claim_from_date - 365 AND seen_on < claim_from_date
+        ON seen_for = beneficiary_id
+        AND seen_on >= claim_from_date - 365 AND seen_on < claim_from_date
 )
 GROUP BY claim_type, beneficiary_id, claim_id, claim_from_date, could_leak

@@ -11,7 +11,8 @@ SELECT
     avg(claim.claim_payment_amount) AS avg_payment
 FROM staged_claims AS claim
 LEFT JOIN (
-    SELECT *, if(claim_type = 'inpatient', default_ccsr_category_ip, default_ccsr_category_op) AS category
+    SELECT *, if(claim_type = 'inpatient', default_ccsr_category_ip, default_ccsr_category_op)
+        AS category
     FROM diagnoses_with_ccsr
     WHERE diagnosis_position = 'ICD9_DGNS_CD_1'
 ) AS principal

@@ -10,7 +10,8 @@ FROM (
         count(*) AS claim_count,
         count(*) FILTER (is_potential_revenue_leakage) AS leakage_claims,
         floor(leakage_claims * 1e4 / claim_count + 0.5) / 1e4 AS leakage_rate,
-        coalesce(sum(claim_payment_amount) FILTER (is_potential_revenue_leakage), 0) AS flagged_payment
+        coalesce(sum(claim_payment_amount) FILTER (is_potential_revenue_leakage), 0)
+            AS flagged_payment
     FROM revenue_leakage_flags AS flag
     JOIN staged_claims AS claim
         ON claim.claim_type = flag.claim_type

@@ -10,7 +10,8 @@ FROM (
         unnest([-1] || thresholds) AS lowest,
         unnest(thresholds || [1000000]) AS below
     FROM (
-        VALUES ('default', [0.5, 1.5, 3.0]), ('strict', [0.25, 1.1, 2.0]), ('lenient', [1.1, 2.5, 5.0])
+        VALUES ('default', [0.5, 1.5, 3.0]), ('strict', [0.25, 1.1, 2.0]),
+            ('lenient', [1.1, 2.5, 5.0])
     ) AS scenarios (scenario, thresholds)
 )
 LEFT JOIN patient_risk_scores AS scores

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their generated code, and one build alone outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

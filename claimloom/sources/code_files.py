@@ -53,7 +53,7 @@ def parse_ccsr_mappings(lines: DataFrame) -> DataFrame:
 
 
 def parse_hcc_crosswalk(lines: DataFrame) -> DataFrame:
-    """The risk-category CSV, which has a preamble. Its footnotes load as rows; staging drops them."""
+    """The risk-category CSV, which has a preamble. Footnotes load as rows; staging drops them."""
     return parse_csv(lines, RAW_COLUMNS["hcc_crosswalk"], preamble=CROSSWALK_PREAMBLE_RECORDS)
 
 

@@ -163,7 +163,7 @@ class TableStore:
             for values in partitions
         }
         levels = (
-            F.concat(F.lit(f"{column}="), F.nvl(rows[column].cast("string"), F.lit(_NULL_PARTITION)))
+            F.expr(f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')")
             for column in table.partition_by
         )
         wanted = rows.where(F.concat_ws("/", *levels).isin(replaced))

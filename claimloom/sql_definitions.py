@@ -17,7 +17,7 @@ def defined_names() -> list[str]:
 
 
 def standalone_sql(name: str) -> str:
-    """A definition as one statement over the input tables, with what it needs as named subqueries."""
+    """A definition as one statement over the input tables, with what it needs in front."""
     return with_definitions(f"SELECT * FROM {name}")
 
 

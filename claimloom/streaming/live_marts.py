@@ -113,7 +113,8 @@ def stream_risk_scores(
 
     def update(batch: DataFrame) -> None:
         revision = upsert_claims(store, batch, "risk_scores/claims")
-        added, withdrawn = (risk_diagnoses(rows, lookup) for rows in (revision.after, revision.before))
+        added = risk_diagnoses(revision.after, lookup)
+        withdrawn = risk_diagnoses(revision.before, lookup)
         changed = _update_counts(store, counts_table, added, withdrawn)
         counts = _of_beneficiaries(store.read(counts_table), changed).where("diagnosis_rows > 0")
         scores = score_beneficiaries(_of_beneficiaries(beneficiaries, changed), counts, parameters)

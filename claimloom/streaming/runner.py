@@ -14,8 +14,13 @@ from claimloom.sources.scratch import short_lived_scratch
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import stream_table
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the keys costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -88,9 +93,14 @@ def run_stream(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have the streams that start meanwhile keep their state in RocksDB instead of on the heap."""
-    before = spark.conf.get(_STATE_PROVIDER)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _ROCKSDB_STATE}
+    for key, value in _ROCKSDB_STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_STATE_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
