@@ -6,7 +6,7 @@ repeats, and the optimizer drops a left join to the result when none of its colu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     Grouping sorts by the keys, which is fastest with the most varied one first.
     """
     ranking = dict.fromkeys((*order, *(name for name in rows.columns if name not in keys)))
-    return _choose(rows, keys, f"max(struct({', '.join(ranking)}))")
+    return _choose(rows, keys, "max", ranking)
 
 
 def least_per_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """Each key's row that is least in ``order``, then in the other columns; null is greatest."""
     ranking = dict.fromkeys((*order, *(name for name in rows.columns if name != key)))
-    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in ranking)
-    return _choose(rows, [key], f"min(struct({nulls_last}))")
+    return _choose(rows, [key], "min", (f"{name} IS NULL, {name}" for name in ranking))
 
 
-def _choose(rows: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(F.expr(f"{choice} AS _row"))
+def _choose(rows: DataFrame, keys: Sequence[str], choice: str, fields: Iterable[str]) -> DataFrame:
+    # Packed before the sort, a row is copied as one block instead of field by field.
+    packed = rows.selectExpr(*keys, f"struct({', '.join(fields)}) AS _row")
+    chosen = packed.groupBy(*keys).agg(F.expr(f"{choice}(_row) AS _row"))
     return chosen.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -210,7 +210,7 @@ def condition_profiles(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     alone, sharing = split_by_sharing(claims.withColumn("counted_at", first_position()))
     same_key = "PARTITION BY claim_pk, beneficiary_id ORDER BY counted_at NULLS LAST"
     once = F.expr(f"if(row_number() OVER ({same_key}) = 1, counted_at, NULL)")
-    marked = alone.unionByName(sharing.withColumn("counted_at", once))
+    marked = sharing.withColumn("counted_at", once).unionByName(alone)
     per_category = (
         classify(diagnosis_rows(marked, ["counted_at"]), lookup)
         .groupBy("beneficiary_id", "ccsr_category_1", CURRENT_MODEL)
@@ -238,8 +238,8 @@ def _shared_out(claims: DataFrame) -> list[tuple[DataFrame, Sequence[str]]]:
     count, share = SHARE_COLUMNS
     alone, sharing = split_by_sharing(claims.withColumn(count, diagnosis_count()))
     pooled = sharing.withColumn(count, F.expr(f"sum({count}) OVER (PARTITION BY claim_pk)"))
+    # The paid claims make the longer tasks, so they come first. Physician claims have no payment.
     return [
-        # Physician claims have no payment.
-        (alone.withColumn(share, F.expr(f"cast(NULL AS {MONEY})")), CLAIM_KEY[::-1]),
         (pooled.withColumn(share, equal_share("claim_payment_amount", count)), ["claim_pk"]),
+        (alone.withColumn(share, F.expr(f"cast(NULL AS {MONEY})")), CLAIM_KEY[::-1]),
     ]

@@ -51,7 +51,7 @@ def pool_categories(claims: DataFrame) -> DataFrame:
     """Credit each stored, coded claim with the categories of others that share its key."""
     alone, sharing = split_by_sharing(claims)
     pooled = F.expr("flatten(collect_list(categories) OVER (PARTITION BY claim_pk))")
-    return alone.unionByName(sharing.withColumn("categories", pooled))
+    return sharing.withColumn("categories", pooled).unionByName(alone)
 
 
 def could_leak() -> Column:

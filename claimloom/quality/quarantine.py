@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import is_filled
 from claimloom.operators.joins import lookup_join
-from claimloom.plans.diagnoses import diagnosis_count
+from claimloom.plans.diagnoses import first_position
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.staging import type_claims
 from claimloom.sources.schemas import CLAIM_COLUMNS, CLAIM_TABLES, RAW_COLUMNS
@@ -63,7 +63,7 @@ def with_fault_reasons(claims: DataFrame, enrolment: DataFrame) -> DataFrame:
         "bad_date": start.isNull() | end.isNull(),
         "dates_reversed": start > end,
         "bad_amount": (F.col("claim_type") != "carrier") & F.isnull("claim_payment_amount"),
-        "no_diagnosis": diagnosis_count() == 0,
+        "no_diagnosis": first_position().isNull(),
     }
     named = F.array(*(F.when(fault, reason).otherwise("") for reason, fault in faults.items()))
     return typed.select(*claims.columns, F.array_remove(named, "").alias("reasons"))

@@ -16,15 +16,18 @@ FROM (
     FROM staged_beneficiaries
     UNION ALL
     SELECT 'staged_inpatient_claims', 'claim_pk',
-        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id), 'claim_id': list(claim_id)}
+        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id),
+            'claim_id': list(claim_id)}
     FROM staged_inpatient_claims
     UNION ALL
     SELECT 'staged_outpatient_claims', 'claim_pk',
-        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id), 'claim_id': list(claim_id)}
+        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id),
+            'claim_id': list(claim_id)}
     FROM staged_outpatient_claims
     UNION ALL
     SELECT 'staged_carrier_claims', 'claim_pk',
-        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id), 'claim_id': list(claim_id)}
+        MAP {'claim_pk': list(claim_pk), 'beneficiary_id': list(beneficiary_id),
+            'claim_id': list(claim_id)}
     FROM staged_carrier_claims
     UNION ALL
     SELECT 'staged_icd10_codes', 'icd10_code',
@@ -44,7 +47,8 @@ FROM (
     FROM staged_hcc_coefficients
     UNION ALL
     SELECT 'claim_diagnoses', NULL,
-        MAP {'claim_pk': list(claim_pk), 'diagnosis_code': list(diagnosis_code), 'icd9_code': list(icd9_code)}
+        MAP {'claim_pk': list(claim_pk), 'diagnosis_code': list(diagnosis_code),
+            'icd9_code': list(icd9_code)}
     FROM claim_diagnoses
     UNION ALL
     SELECT 'diagnoses_with_ccsr', NULL,

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Claim files compress so well that even a small one is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A load fills up to nine tables in one pass; with a writer for each it needn't sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # The jobs share most of their generated code, and one build alone outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
