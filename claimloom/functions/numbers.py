@@ -7,8 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import matches
-
 WHOLE = "decimal(38,0)"
 MONEY = "decimal(38,6)"
 

@@ -96,15 +96,17 @@ def finish_marts(warehouse: Warehouse, data_dir: str) -> list[str]:
     """Build the marts that aren't up to date, and return the names of the datasets built.
 
     Every dataset is published on its own, together with what it was made from, so a stop loses one
-    at most. The staged claims, which all marts need, are kept in the same way.
+    at most. The code lookup and the staged claims, which all marts need, are kept in the same way.
     """
     store = warehouse.store
+    inputs = TableStore(store.spark, data_dir)
+    paths = [path for table in _MART_INPUTS for path in inputs.raw_paths(table)]
     origin = {
-        "inputs": fingerprint(store.spark, data_dir, _MART_INPUTS),
+        "inputs": fingerprint(store.spark, paths),
         "parameters": repr(warehouse.model.parameters),
     }
     built = []
-    for dataset in ("staged_claims", *LAYERS["marts"]):
+    for dataset in ("code_lookup", "staged_claims", *LAYERS["marts"]):
         if store.built_from(TABLES[dataset]) == origin:
             warehouse.reuse(dataset)
         else:

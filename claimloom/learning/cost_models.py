@@ -139,7 +139,8 @@ def unusual_claim_payments(
     A ridge regression on the positive payments learns the logarithm of the usual payment from the
     claim's type, length of stay, number of diagnoses and clinical and risk categories; it is stored
     in ``models/claim_payment``. ``deviation`` is a claim's error in standard deviations of its
-    type's errors, positive if it was paid more. Zero and negative payments are ranked as well.
+    type's errors, positive if it was paid more. A reversal is judged by the amount that it takes
+    back. A payment of zero is a denial, not a price: it is listed without a deviation or a rank.
     Claims without a readable payment or without any diagnosis are left to the quarantine.
     """
     model = ClaimsModel.open(spark, data_dir, claim_types=FACILITY_TYPES)
@@ -164,15 +165,16 @@ def unusual_claim_payments(
     scored = errors.join(F.broadcast(spreads), "claim_type", "left").withColumns(
         {"deviation": deviation, "distance": F.abs(deviation)}
     )
-    return with_standing(scored, value_ladder(scored, "distance"), "distance", CLAIM_KEY).select(
+    ladder = value_ladder(scored.where("distance IS NOT NULL"), "distance")
+    return with_standing(scored, materialize(ladder), "distance", CLAIM_KEY).select(
         *CLAIM_KEY,
         "provider_id",
         "length_of_stay",
         "claim_payment_amount",
-        F.round(F.expm1("predicted"), 2).alias("expected_payment"),
+        F.round(F.exp("predicted"), 2).alias("expected_payment"),
         "deviation",
         F.col("dense_rank").alias("deviation_rank"),
-        (F.col("distance") > max_deviation).alias("is_unusual"),
+        F.coalesce(F.col("distance") > max_deviation, F.lit(False)).alias("is_unusual"),
     )
 
 
@@ -218,7 +220,7 @@ def _payment_terms(model: ClaimsModel) -> DataFrame:
         'diagnoses ' || string(diagnosis_rows)
     )"""
     terms = f"transform(array_union({general}, flatten(found)), term -> claim_type || ' ' || term)"
-    log_payment = "signum(claim_payment_amount) * log1p(abs(claim_payment_amount))"
+    log_payment = "ln(nullif(abs(claim_payment_amount), 0))"
     return look_up_diagnoses(paid, materialize(lookup), carry).selectExpr(
         *CLAIM_KEY, *carry, f"{terms} AS terms", f"{log_payment} AS log_payment"
     )

@@ -112,7 +112,7 @@ def value_ladder(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
 
 def with_standing(rows: DataFrame, ladder: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Give each row, identified by ``keys``, the columns of its step on an ungrouped ladder."""
-    return lookup_join(rows, ladder, [value], spread_by=keys, how="inner")
+    return lookup_join(rows, ladder, [value], spread_by=keys)
 
 
 def ladder_percentile(value: str, fraction: float) -> Column:

@@ -1,4 +1,4 @@
-"""The staging and intermediate datasets, each computed from the raw tables in a folder."""
+"""The staging and intermediate datasets, as published in a folder or from its raw tables."""
 
 from __future__ import annotations
 

@@ -6,7 +6,6 @@ The code tables are joined to each other first, so a diagnosis needs a single lo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.functions.codes import clean_code
 from claimloom.functions.numbers import read_number

@@ -86,12 +86,12 @@ def payment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     diagnosis. The residual is what rounding and claims with a shared key leave over.
     """
     model = ClaimsModel.read(spark, data_dir)
-    payment, diagnoses = F.col("claim_payment_amount"), diagnosis_count()
+    payment = F.col("claim_payment_amount")
     raw = model.raw_claims.select(
         "claim_type", F.lit(True).alias("is_raw"), read_number("clm_pmt_amt").alias("raw_payment")
     )
-    staged = with_shares(model.staged_claims).select(
-        "claim_type", payment, diagnoses.alias("diagnoses"), "allocated_claim_cost"
+    staged = with_shares(model.staged_claims.withColumn("diagnoses", diagnosis_count())).select(
+        "claim_type", payment, "diagnoses", "allocated_claim_cost"
     )
     every_type = literal_rows(spark, [(name,) for name in FACILITY_TYPES], "claim_type string")
     entries = union_all([raw, staged, every_type], fill=True)

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.operators.joins import union_all
 from claimloom.plans.model import LAYERS, ClaimsModel

@@ -18,7 +18,14 @@ from claimloom.operators.ordering import (
     with_standing,
 )
 from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.diagnoses import claim_by_claim, classify, diagnosis_facts, summarise
+from claimloom.plans.diagnoses import (
+    claim_by_claim,
+    classify,
+    diagnosis_count,
+    diagnosis_facts,
+    summarise,
+    with_shares,
+)
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import risk_tier, unweighted_score
 from claimloom.plans.staging import CURRENT_MODEL
@@ -35,11 +42,12 @@ def high_cost_beneficiaries(
 
     ``cumulative_cost`` covers all who cost at least as much, so equal totals share it and a rank.
     """
-    facts = ClaimsModel.open(spark, data_dir).diagnosis_facts
+    claims = ClaimsModel.open(spark, data_dir).staged_claims
     totals = materialize(
-        facts.where("beneficiary_id IS NOT NULL")
+        with_shares(claims.withColumn("diagnoses", diagnosis_count()))
+        .where("beneficiary_id IS NOT NULL AND diagnoses > 0")
         .groupBy("beneficiary_id")
-        .agg(total("allocated_claim_cost").alias(_COST))
+        .agg(total(F.expr("allocated_claim_cost * diagnoses")).alias(_COST))
     )
     return with_standing(totals, value_ladder(totals, _COST), _COST, ["beneficiary_id"]).select(
         "beneficiary_id",

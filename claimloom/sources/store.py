@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from claimloom.operators.joins import same_keys, union_all
 from claimloom.sources.filesystem import list_names, publish_text, read_text
 from claimloom.sources.scratch import new_output_folder
-from claimloom.sources.tables import literal_rows, read_table
+from claimloom.sources.tables import literal_rows, read_table, table_path
 
 # A table is rewritten as one folder once it has gathered this many upserts and deletes.
 COMPACT_AFTER = 32
@@ -125,6 +125,11 @@ class TableStore:
         loaded = f"raw/{table}"
         return self.read(loaded) if loaded in self else read_table(self.spark, self.root, table)
 
+    def raw_paths(self, table: str) -> list[str]:
+        """Where the files of :meth:`raw` lie."""
+        loaded = f"raw/{table}"
+        return self.folders(loaded) if loaded in self else [table_path(self.root, table)]
+
     def replace(
         self,
         name: str,

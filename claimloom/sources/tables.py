@@ -35,13 +35,13 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
-    """A text that changes when any file of the tables is added, removed or rewritten.
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A text that changes when any file under the paths is added, removed or rewritten.
 
     It comes from the files' paths, sizes and times, so no content is read.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load([table_path(data_dir, table) for table in tables])
+    listing = files.load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     count, size, digest = listing.agg(F.count("*"), F.sum("length"), F.hex(digest)).first()
     return f"{count} files, {size} bytes, digest {digest}"

@@ -98,8 +98,8 @@ def test_a_restart_keeps_only_marts_of_the_same_run(spark, dirty_dir, tmp_path,
 
 
 def test_the_fingerprint_of_the_input_changes_with_its_files(spark, tmp_path):
-    folder = write_tables(tmp_path, {})
-    before = fingerprint(spark, folder, ["claims_carrier"])
-    assert fingerprint(spark, folder, ["claims_carrier"]) == before
+    paths = TableStore(spark, write_tables(tmp_path, {})).raw_paths("claims_carrier")
+    before = fingerprint(spark, paths)
+    assert fingerprint(spark, paths) == before
     write_tables(tmp_path, {})
-    assert fingerprint(spark, folder, ["claims_carrier"]) != before
+    assert fingerprint(spark, paths) != before

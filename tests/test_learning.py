@@ -199,12 +199,16 @@ def test_planted_payments_rank_as_the_most_unusual(spark, tmp_path):
     claims.append(claim("P", "overpaid", "20090101", "300", clm_pmt_amt="21000"))
     claims.append(claim(None, "underpaid", "20090101", "100", clm_pmt_amt="230"))
     claims.append(claim("P", "unreadable", "20090101", "100", clm_pmt_amt="N/A"))
+    claims.append(claim("P", "denied", "20090101", "100", clm_pmt_amt="0"))
+    claims.append(claim("P", "reversed", "20090101", "100", clm_pmt_amt="-21000"))
     tables = code_tables({"100": "7", "300": None}) | {"claims_inpatient": claims}
 
     ranked = cost_models.unusual_claim_payments(spark, write_tables(tmp_path, tables))
     found = by_key(ranked, "claim_id")
     unusual = {name: row for name, row in found.items() if row["is_unusual"]}
-    assert len(found) == 602
+    assert len(found) == 604
+    assert unusual.keys() == {"overpaid", "underpaid"}
+    assert found["denied"]["deviation_rank"] is None
     assert {row["deviation_rank"] for row in unusual.values()} == {1, 2}
     assert unusual["overpaid"]["deviation"] > 0 > unusual["underpaid"]["deviation"]
     assert unusual["overpaid"]["expected_payment"] == pytest.approx(220, rel=0.15)

@@ -1,7 +1,5 @@
 """The data tests are seen to fail, and the quarantine loses no row."""
 
-import pytest
-
 from claimloom.quality import quarantine
 from claimloom.quality.checks import run_data_tests
 from claimloom.quality.expectations import Expectation, measure

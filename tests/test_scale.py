@@ -53,6 +53,12 @@ def test_counting_distinct_claims_shuffles_no_diagnosis_rows(spark, dirty_dir, p
     assert not shuffles_by(plan, "claim_id")
 
 
+def test_only_claims_of_unenrolled_ids_are_staged_to_find_orphans(spark, dirty_dir, plan_of):
+    plan = plan_of(find_jobs()["check_orphan_beneficiaries"](spark, dirty_dir))
+    (shuffle,) = shuffles_by(plan, "clm_id")
+    assert any("LeftSemi" in line for line in plan[shuffle:])
+
+
 def test_code_tables_that_a_result_does_not_use_are_not_read(spark, dirty_dir):
     files = " ".join(ClaimsModel.read(spark, dirty_dir).patient_risk_scores.inputFiles())
     assert "hcc_crosswalk" in files
