@@ -71,7 +71,7 @@ class Warehouse:
 
     def build(self, dataset: str, built_from: dict[str, Any] | None = None) -> DataFrame:
         """Compute a dataset and store it in place of the earlier one."""
-        self.store.replace(TABLES[dataset], getattr(self.model, dataset), built_from=built_from)
+        self.store.replace(TABLES[dataset], self.model.to_store(dataset), built_from=built_from)
         return self.reuse(dataset)
 
     def reuse(self, dataset: str) -> DataFrame:

@@ -48,7 +48,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     max_bytes: int | None = None,
 ) -> DataFrame:
@@ -99,7 +99,7 @@ def salted_join(
     others: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
     rows_per_shard: int | None = None,
 ) -> DataFrame:
@@ -138,6 +138,11 @@ def salted_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def content_and_partition(rows: DataFrame) -> list[Column | str]:
+    """What to spread rows by that have no key, so that exact copies don't all land in one shard."""
+    return [*rows.columns, F.spark_partition_id()]
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*keys).distinct().alias("wanted")
     return rows.alias("row").join(wanted, same_keys("row", "wanted", keys), how)

@@ -207,7 +207,7 @@ def condition_profiles(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     A claim is counted at its first diagnosis, unless another one was counted for its key. The last
     step gets one row per beneficiary and pair of categories, however many claims they have.
     """
-    alone, sharing = split_by_sharing(claims.withColumn("counted_at", first_position()))
+    sharing, alone = split_by_sharing(claims.withColumn("counted_at", first_position()))
     same_key = "PARTITION BY claim_pk, beneficiary_id ORDER BY counted_at NULLS LAST"
     once = F.expr(f"if(row_number() OVER ({same_key}) = 1, counted_at, NULL)")
     marked = sharing.withColumn("counted_at", once).unionByName(alone)
@@ -236,7 +236,7 @@ def condition_profiles(claims: DataFrame, lookup: DataFrame) -> DataFrame:
 def _shared_out(claims: DataFrame) -> list[tuple[DataFrame, Sequence[str]]]:
     """The claims with ``SHARE_COLUMNS`` in two parts, each with the columns that are its key."""
     count, share = SHARE_COLUMNS
-    alone, sharing = split_by_sharing(claims.withColumn(count, diagnosis_count()))
+    sharing, alone = split_by_sharing(claims.withColumn(count, diagnosis_count()))
     pooled = sharing.withColumn(count, F.expr(f"sum({count}) OVER (PARTITION BY claim_pk)"))
     # The paid claims make the longer tasks, so they come first. Physician claims have no payment.
     return [

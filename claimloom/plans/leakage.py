@@ -21,6 +21,9 @@ LEAKAGE_REASONS = ("no_icd10_mapping", "hcc_captured", "missing_hcc_vs_history",
 
 CLAIM_DATES = ("claim_from_date", "claim_thru_date")
 
+# What :func:`pool_categories` needs of a claim.
+POOLING_COLUMNS = ("claim_pk", "has_own_key")
+
 # What :func:`with_missing_categories` adds to a claim.
 MISSING_COLUMNS = ("missing_hcc_count", "missing_hcc_categories", "is_potential_revenue_leakage")
 
@@ -49,7 +52,7 @@ def claim_coding(claims: DataFrame, outcomes: DataFrame, carry: Sequence[str]) -
 
 def pool_categories(claims: DataFrame) -> DataFrame:
     """Credit each stored, coded claim with the categories of others that share its key."""
-    alone, sharing = split_by_sharing(claims)
+    sharing, alone = split_by_sharing(claims)
     pooled = F.expr("flatten(collect_list(categories) OVER (PARTITION BY claim_pk))")
     return sharing.withColumn("categories", pooled).unionByName(alone)
 
@@ -88,7 +91,7 @@ def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ())
 
     ``carry`` names the claim's columns to keep besides its keys.
     """
-    coded = materialize(claim_coding(claims, risk_outcomes(lookup), ["claim_pk", *carry]))
+    coded = materialize(claim_coding(claims, risk_outcomes(lookup), [*POOLING_COLUMNS, *carry]))
     known = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category")
     untranslated, captured, leaking, unclear = LEAKAGE_REASONS
     return compare_with_history(pool_categories(coded), known).selectExpr(

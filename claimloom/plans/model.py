@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import union_all
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans import cost, diagnoses, leakage, risk, staging, translation
 from claimloom.session import side_by_side
@@ -103,6 +104,15 @@ class ClaimsModel:
                 model.use(dataset, store.read(table))
         return model
 
+    def to_store(self, dataset: str) -> DataFrame:
+        """A dataset laid out for writing.
+
+        Claims that may share a key get files of their own, so that a scan for one kind skips the
+        other by the files' statistics.
+        """
+        rows = getattr(self, dataset)
+        return union_all(staging.split_by_sharing(rows)) if dataset == "staged_claims" else rows
+
     def use(self, dataset: str, stored: DataFrame) -> DataFrame:
         """Build on a stored copy of a dataset from now on, and return that copy."""
         setattr(self, dataset, stored)
@@ -113,7 +123,7 @@ class ClaimsModel:
         """Compute independent datasets once, into scratch tables, unless they are stored."""
 
         def store(dataset: str) -> None:
-            self.use(dataset, materialize(getattr(self, dataset)))
+            self.use(dataset, materialize(self.to_store(dataset)))
 
         pending = (name for name in datasets if name not in self._stored)
         side_by_side(self.spark, [partial(store, name) for name in pending])

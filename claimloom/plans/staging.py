@@ -91,13 +91,19 @@ def claim_version() -> Column:
 
 
 def type_claims(claims: DataFrame) -> DataFrame:
-    """Add the hashed key, the ids, the dates and the payment to combined claims."""
+    """Add the hashed key, the ids, the dates, the payment and ``has_own_key`` to combined claims.
+
+    The key ignores the claim type and reads null as empty, so a few claims share one, and then
+    share their cost and categories. A physician claim with two plain ids never does.
+    """
     carrier_key = hashed_key("desynpuf_id", "clm_id")
     facility_key = hashed_key("desynpuf_id", "clm_id", "segment")
-    is_carrier = F.expr("claim_type = 'carrier'")
+    is_carrier = "claim_type = 'carrier'"
+    plain_ids = "desynpuf_id != '' AND clm_id != '' AND NOT contains(desynpuf_id || clm_id, '|')"
     return claims.withColumns(
         {
-            "claim_pk": F.when(is_carrier, carrier_key).otherwise(facility_key),
+            "claim_pk": F.when(F.expr(is_carrier), carrier_key).otherwise(facility_key),
+            "has_own_key": F.expr(f"({is_carrier} AND {plain_ids}) IS TRUE"),
             "beneficiary_id": F.col("desynpuf_id"),
             "claim_id": F.col("clm_id"),
             "claim_from_date": read_date("clm_from_dt"),
@@ -108,16 +114,11 @@ def type_claims(claims: DataFrame) -> DataFrame:
 
 
 def split_by_sharing(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The staged claims that have their ``claim_pk`` to themselves, and those that may share it.
+    """The typed claims that may share their ``claim_pk``, and those that have it to themselves.
 
-    The key ignores the claim type and reads null as empty, so a few claims share one, and then
-    share their cost and categories. A physician claim with two plain ids never does. That is most
-    claims, and they need no shuffle by key. Spark pushes the split down into the scans.
+    The latter are most claims, and need no shuffle by key. Spark pushes the split into the scans.
     """
-    is_alone = """claim_type = 'carrier'
-        AND beneficiary_id != '' AND NOT contains(beneficiary_id, '|')
-        AND claim_id != '' AND NOT contains(claim_id, '|')"""
-    return claims.where(is_alone), claims.where(f"({is_alone}) IS NOT TRUE")
+    return claims.where("NOT has_own_key"), claims.where("has_own_key")
 
 
 def provider() -> Column:

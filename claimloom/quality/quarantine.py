@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import is_filled
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import content_and_partition, lookup_join
 from claimloom.plans.diagnoses import first_position
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.staging import type_claims
-from claimloom.sources.schemas import CLAIM_COLUMNS, CLAIM_TABLES, RAW_COLUMNS
+from claimloom.sources.schemas import CLAIM_TABLES, RAW_COLUMNS
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 
@@ -72,5 +72,5 @@ def with_fault_reasons(claims: DataFrame, enrolment: DataFrame) -> DataFrame:
 def with_enrolment_flag(claims: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Add ``is_enrolled`` to combined raw claims, from a stored table of distinct ids."""
     flagged = enrolled.withColumn("is_enrolled", F.lit(True))
-    joined = lookup_join(claims, flagged, ["desynpuf_id"], spread_by=CLAIM_COLUMNS)
+    joined = lookup_join(claims, flagged, ["desynpuf_id"], spread_by=content_and_partition(claims))
     return joined.select(*claims.columns, F.isnotnull("is_enrolled").alias("is_enrolled"))

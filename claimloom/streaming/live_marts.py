@@ -18,6 +18,7 @@ from claimloom.operators.joins import lookup_join
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans.diagnoses import diagnosis_facts
 from claimloom.plans.leakage import (
+    POOLING_COLUMNS,
     claim_coding,
     compare_with_history,
     could_leak,
@@ -150,7 +151,7 @@ def stream_leakage_flags(
         revised = revision.before.select(*CLAIM_KEY)
         store.delete(_CANDIDATES, revised)
         waiting = store.read(_CANDIDATES)
-        coded = materialize(claim_coding(revision.after, outcomes, ["claim_pk"]))
+        coded = materialize(claim_coding(revision.after, outcomes, POOLING_COLUMNS))
         added = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category").dropna()
         withdrawn = risk_diagnoses(revision.before, lookup)
         fresh, changed = side_by_side(

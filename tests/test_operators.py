@@ -12,7 +12,13 @@ import pytest
 from claimloom.operators import item_sets
 from claimloom.operators.components import component_roots
 from claimloom.operators.dedupe import greatest_per_key, least_per_key
-from claimloom.operators.joins import having_keys, lacking_keys, lookup_each, salted_join
+from claimloom.operators.joins import (
+    content_and_partition,
+    having_keys,
+    lacking_keys,
+    lookup_each,
+    salted_join,
+)
 from claimloom.operators.ordering import (
     first_per_group,
     ladder_percentile,
@@ -53,9 +59,11 @@ def test_a_salted_join_equals_a_plain_one(table, how):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_salted_join_spreads_a_common_key_over_the_tasks(table):
-    facts = table(enumerate(["hot"] * 2000), "id int, key string")
-    joined = salted_join(facts, table([("hot",)], "key string"), ["key"], spread_by=["id"])
+@pytest.mark.parametrize("content", ["id", "'the same'"])
+def test_a_salted_join_spreads_a_common_key_over_the_tasks(spark, table, content):
+    facts = spark.range(2000, numPartitions=50).selectExpr(f"{content} AS content", "'hot' AS key")
+    spread_by = content_and_partition(facts)
+    joined = salted_join(facts, table([("hot",)], "key string"), ["key"], spread_by=spread_by)
     tasks = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
     assert max(tasks.values()) < 2000 / 3
 
