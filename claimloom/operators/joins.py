@@ -43,6 +43,17 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Skip the rows whose keys a stored table lacks, if that table is small enough to broadcast.
+
+    This only saves work; a large table leaves the rows as they are. Null equals null.
+    """
+    if not fits_in(wanted, MAX_BROADCAST_BYTES):
+        return rows
+    is_wanted = same_keys("row", "wanted", wanted.columns)
+    return rows.alias("row").join(F.broadcast(wanted.alias("wanted")), is_wanted, "left_semi")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -7,7 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import union_all
+from claimloom.operators.joins import narrowed_to, union_all
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans import cost, diagnoses, leakage, risk, staging, translation
 from claimloom.session import side_by_side
@@ -134,6 +134,13 @@ class ClaimsModel:
         steps = {name: partial(getattr, self, name) for name in names}
         return dict(zip(steps, side_by_side(self.spark, steps.values())))
 
+    def staged_claims_of(self, beneficiary_ids: DataFrame) -> DataFrame:
+        """The staged claims of the ids in a stored table, and of all others if it is large."""
+        ids = beneficiary_ids.toDF("desynpuf_id")
+        if "staged_claims" in self._stored:
+            return narrowed_to(self.staged_claims, ids)
+        return staging.stage_claims(narrowed_to(self.raw_claims, ids))
+
     def register_views(self, layers: Sequence[str] = tuple(LAYERS)) -> None:
         """Make the layers' datasets available to ``spark.sql`` under their names."""
         for layer in layers:

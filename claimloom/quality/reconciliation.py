@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact, ratio, total
 from claimloom.operators.joins import having_keys
+from claimloom.plans.diagnoses import diagnosis_rows
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.schemas import FACILITY_TYPES
 from claimloom.sources.scratch import materialize
@@ -35,13 +36,13 @@ def reconcile_cost(model: ClaimsModel) -> DataFrame:
 def orphan_beneficiaries(model: ClaimsModel) -> DataFrame:
     """The distinct ids that have diagnoses but no enrolment record. Null is always an orphan.
 
-    The unenrolled ids are found first, from that one column. If they are few, Spark filters the
-    raw claims by them and stages no others.
+    The unenrolled ids are found first, from that one column. If they are few, only their claims are
+    staged.
     """
     billed = model.staged_claims.select("beneficiary_id").distinct()
     unenrolled = materialize(billed.join(model.staged_beneficiaries, "beneficiary_id", "left_anti"))
-    diagnosed = model.claim_diagnoses.select("beneficiary_id").distinct()
-    return having_keys(diagnosed, unenrolled, ["beneficiary_id"])
+    diagnoses = diagnosis_rows(model.staged_claims_of(unenrolled))
+    return having_keys(diagnoses.select("beneficiary_id").distinct(), unenrolled, ["beneficiary_id"])
 
 
 def compare_claim_counts(model: ClaimsModel) -> DataFrame:

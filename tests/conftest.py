@@ -14,8 +14,6 @@ from tests.support.compare import rows_of
 from tests.support.folders import write_tables
 from tests.support.made_up import dirty_tables
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +21,6 @@ def spark(tmp_path_factory):
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # On tables this small, the JVM's optimising compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
