@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import WHITE_SPACE, matches, strip_white_space
+from claimloom.functions.text import WHITE_SPACE, matches, or_empty, strip_white_space
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -43,9 +43,12 @@ def toggles_quoting(line: Column) -> Column:
     return quotes % 2 == 1
 
 
-def field_at(fields: Column, position: Column) -> Column:
-    """The field at a position from 1: empty beyond a short record's end, null at position 0."""
-    return F.when(position > 0, F.coalesce(F.get(fields, position - 1), F.lit("")))
+def fields_at(fields: Column | str, positions: Column | str) -> Column:
+    """The fields at some positions from 1: empty beyond a short record's end, null at position 0.
+
+    One array for all columns keeps the generated code small enough for the JVM to compile it.
+    """
+    return F.transform(positions, lambda at: F.when(at > 0, or_empty(F.get(fields, at - 1))))
 
 
 def header_name(cell: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +30,22 @@ def build_warehouse(
 ) -> DataFrame:
     """Build and test staging, intermediate and marts; report each dataset's rows and tests.
 
-    Each layer is published with its test report as soon as it is finished. Failed tests don't stop
-    the build. A layer that runs alone builds on the stored layers below it.
+    Each layer is published as soon as it is built, and its report in ``tests/<layer>`` follows.
+    Failed tests don't stop the build. A layer that runs alone builds on the stored ones below it.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
     model = ClaimsModel.read(spark, data_dir, parameters)
     warehouse = Warehouse(TableStore(spark, output_dir), model)
-    report = []
-    for layer, datasets in LAYERS.items():
-        if layer not in layers:
-            warehouse.reuse_layer(layer)
-            continue
-        tests = warehouse.build_layer(layer).collect()
-        warehouse.store.commit()
-        row_counts = {test.dataset: test.rows_checked for test in tests if test.column_name}
-        for dataset in datasets:
-            passed = [test.passed for test in tests if test.dataset == dataset]
-            report.append((dataset, layer, row_counts[dataset], len(passed), passed.count(False)))
+    tests = warehouse.build_layers(layers, publish_each=True)
+    row_counts = {test.dataset: test.rows_checked for test in tests if test.column_name}
+    run = Counter(test.dataset for test in tests)
+    failed = Counter(test.dataset for test in tests if not test.passed)
+    report = [
+        (dataset, layer, row_counts[dataset], run[dataset], failed[dataset])
+        for layer in layers
+        for dataset in LAYERS[layer]
+    ]
     schema = "dataset string, layer string, row_count bigint, tests_run bigint, tests_failed bigint"
     return literal_rows(spark, report, schema)
 
@@ -66,9 +65,7 @@ def build_marts_from_files(
     store_all_files(store, data_dir)
     warehouse = Warehouse(store, ClaimsModel(spark, store.raw, parameters))
     record_tests(store, "raw", warehouse.model, TESTED_LAYERS["raw"])
-    for layer in LAYERS:
-        warehouse.build_layer(layer)
-    store.commit()
+    warehouse.build_layers(LAYERS, publish_each=False)
     return warehouse.control_totals()
 
 

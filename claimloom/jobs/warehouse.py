@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import MONEY, total
@@ -86,17 +87,28 @@ class Warehouse:
         )
         side_by_side(self.store.spark, steps)
 
-    def build_layer(self, layer: str) -> DataFrame:
-        """Store a layer's datasets and run their tests; return the stored test report."""
-        for wave in STORED[layer]:
-            side_by_side(self.store.spark, [partial(self.build, dataset) for dataset in wave])
-        return record_tests(self.store, layer, self.model, LAYERS[layer])
-
-    def reuse_layer(self, layer: str) -> None:
-        """Take from the store whatever it has of a layer."""
-        for dataset, table in TABLES.items():
-            if table.startswith(f"{layer}/") and table in self.store:
-                self.reuse(dataset)
+    def build_layers(self, layers: Collection[str], *, publish_each: bool) -> list[Row]:
+        """Build, test and publish some layers in order; return the results of their tests.
+
+        A layer is tested while the next one is built. The other layers are taken from the store,
+        as far as it has them. Without ``publish_each``, everything is published at the end.
+        """
+        results, pending = [], []
+
+        def test(layer: str) -> None:
+            results.extend(record_tests(self.store, layer, self.model, LAYERS[layer]))
+
+        for layer in LAYERS:
+            if layer not in layers:
+                self._reuse_layer(layer)
+                continue
+            side_by_side(self.store.spark, [partial(self._build_layer, layer), *pending])
+            pending = [partial(test, layer)]
+            if publish_each:
+                self.store.commit()
+        side_by_side(self.store.spark, pending)
+        self.store.commit()
+        return results
 
     def control_totals(self) -> DataFrame:
         """Per stored mart: ``dataset``, ``row_count`` and ``control_total``."""
@@ -108,3 +120,12 @@ class Warehouse:
             )
             for mart, column in CONTROL_COLUMNS.items()
         )
+
+    def _build_layer(self, layer: str) -> None:
+        for wave in STORED[layer]:
+            side_by_side(self.store.spark, [partial(self.build, dataset) for dataset in wave])
+
+    def _reuse_layer(self, layer: str) -> None:
+        for dataset, table in TABLES.items():
+            if table.startswith(f"{layer}/") and table in self.store:
+                self.reuse(dataset)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import UNMAPPED, clinical_category
+from claimloom.functions.constants import names, numbers
 from claimloom.functions.numbers import ratio
 from claimloom.functions.text import is_filled
-from claimloom.learning.linear import fit_ridge, names, numbers, sum_at
+from claimloom.learning.linear import fit_ridge, sum_at
 from claimloom.operators.item_sets import item_counts
 from claimloom.operators.ordering import value_ladder, with_standing
 from claimloom.operators.sizing import unshuffled_if_tiny

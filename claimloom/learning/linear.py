@@ -1,16 +1,14 @@
-"""Ridge regression on sets of 0/1 terms, and model parameters as column expressions."""
+"""Ridge regression on sets of 0/1 terms, and sums of model parameters over such sets."""
 
 from __future__ import annotations
 
-import json
 from typing import NamedTuple
 
-import numpy as np
-from numpy.typing import ArrayLike
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import names, numbers
 from claimloom.operators.item_sets import item_counts, with_indicators
 from claimloom.session import side_by_side
 
@@ -73,18 +71,6 @@ def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float)
     return RidgeModel([Term(INTERCEPT, size, intercept), *others])
 
 
-def numbers(values: ArrayLike) -> Column:
-    """A vector or matrix as one constant, where ``lit`` would make an expression per number."""
-    array = np.asarray(values, dtype=float)
-    as_type = "array<" * array.ndim + "double" + ">" * array.ndim
-    return F.from_json(F.lit(json.dumps(array.tolist())), as_type)
-
-
-def names(vocabulary: list[str]) -> Column:
-    """A list of texts as one constant."""
-    return F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
-
-
 def positions(items: Column | str, vocabulary: list[str]) -> Column:
     """Where each item of an array stands in a vocabulary, from 0; -1 if it isn't there."""
     known = names(vocabulary)

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import numbers
 from claimloom.functions.numbers import total
-from claimloom.learning.linear import numbers, positions, sum_rows
+from claimloom.learning.linear import positions, sum_rows
 from claimloom.operators.item_sets import item_counts
 from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.plans.model import ClaimsModel

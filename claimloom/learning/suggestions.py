@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import names
 from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import total
-from claimloom.learning.linear import names
 from claimloom.operators.item_sets import co_occurrence_matrix, item_counts
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.scratch import materialize

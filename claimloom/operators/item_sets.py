@@ -11,6 +11,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import names
+
 # Models keep a number per item or per pair of items in memory, so the vocabulary is checked.
 MAX_ITEMS = 4096
 
@@ -43,7 +45,7 @@ def co_occurrence(sets: DataFrame, column: str, items: Sequence[str]) -> DataFra
     cells = _co_occurrence_rows(sets, column, items).select(
         "item", F.posexplode("counts").alias("index", "sets")
     )
-    other = F.lit(list(items)).cast("array<string>")[F.col("index")]
+    other = names(items)[F.col("index")]
     return cells.where("sets > 0").select("item", other.alias("other"), F.col("sets").cast("long"))
 
 

@@ -41,8 +41,8 @@ def orphan_beneficiaries(model: ClaimsModel) -> DataFrame:
     """
     billed = model.staged_claims.select("beneficiary_id").distinct()
     unenrolled = materialize(billed.join(model.staged_beneficiaries, "beneficiary_id", "left_anti"))
-    diagnoses = diagnosis_rows(model.staged_claims_of(unenrolled))
-    return having_keys(diagnoses.select("beneficiary_id").distinct(), unenrolled, ["beneficiary_id"])
+    diagnosed = diagnosis_rows(model.staged_claims_of(unenrolled)).select("beneficiary_id")
+    return having_keys(diagnosed.distinct(), unenrolled, ["beneficiary_id"])
 
 
 def compare_claim_counts(model: ClaimsModel) -> DataFrame:

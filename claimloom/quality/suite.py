@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from claimloom.operators.joins import union_all
 from claimloom.plans.model import LAYERS, ClaimsModel
@@ -67,10 +67,10 @@ def run_tests(model: ClaimsModel, datasets: Sequence[str]) -> DataFrame:
 
 def record_tests(
     store: TableStore, name: str, model: ClaimsModel, datasets: Sequence[str]
-) -> DataFrame:
+) -> list[Row]:
     """Run the datasets' tests, store the report as ``tests/<name>``, log it and return it."""
-    report = store.replace(f"tests/{name}", run_tests(model, datasets))
-    for result in report.collect():
+    report = store.replace(f"tests/{name}", run_tests(model, datasets)).collect()
+    for result in report:
         level = logging.INFO if result.passed else logging.WARNING
         subject = f"{result.dataset}.{result.column_name}".rstrip(".")
         logger.log(level, "%s on %s: %d failures", result.test, subject, result.failures)

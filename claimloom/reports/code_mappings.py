@@ -179,8 +179,8 @@ def crosswalk_release_impact(
     model = ClaimsModel.open(spark, data_dir)
 
     def categories(release: ClaimsModel, name: str) -> DataFrame:
-        scored = release.staged_hcc_mappings.where(F.col(CURRENT_MODEL) != "")
-        translated = release.icd9_to_icd10_map.join(scored, "icd10_code")
+        best, crosswalk = release.datasets(["icd9_to_icd10_map", "staged_hcc_mappings"]).values()
+        translated = best.join(crosswalk.where(F.col(CURRENT_MODEL) != ""), "icd10_code")
         return translated.select("icd9_code", F.col(CURRENT_MODEL).alias(name))
 
     releases = categories(model, "old").join(

@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.constants import names, numbers
 from claimloom.functions.numbers import ratio
 from claimloom.functions.text import sorted_list
 from claimloom.operators.item_sets import co_occurrence, item_counts
@@ -27,23 +28,17 @@ def hcc_comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = _category_sets(spark, data_dir)
     counts = item_counts(sets, "categories")
     together = co_occurrence(sets, "categories", list(counts)).toDF("hcc_a", "hcc_b", "both")
-
-    def alone(side: str) -> DataFrame:
-        diagonal = together.where("hcc_a = hcc_b")
-        return diagonal.select(f"hcc_{side}", F.col("both").alias(f"beneficiaries_{side}"))
-
-    lift = f"double(both) * {sets.count()} / (double(beneficiaries_a) * beneficiaries_b)"
+    holders = F.map_from_arrays(names(counts), numbers(list(counts.values())))
     return (
         together.where("hcc_a < hcc_b")
-        .join(alone("a"), "hcc_a")
-        .join(alone("b"), "hcc_b")
+        .withColumns({"a": holders[F.col("hcc_a")], "b": holders[F.col("hcc_b")]})
         .selectExpr(
             "hcc_a",
             "hcc_b",
             "both AS beneficiaries_both",
-            "beneficiaries_a",
-            "beneficiaries_b",
-            f"{lift} AS lift",
+            "bigint(a) AS beneficiaries_a",
+            "bigint(b) AS beneficiaries_b",
+            f"double(both) * {sets.count()} / (a * b) AS lift",
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.csv import (
     drop_byte_order_mark,
-    field_at,
+    fields_at,
     header_name,
     reject_reason,
     split_record,
@@ -21,6 +21,7 @@ from claimloom.functions.csv import (
 from claimloom.functions.text import strip_white_space
 from claimloom.operators.ordering import running_totals
 from claimloom.sources.schemas import RAW_COLUMNS
+from claimloom.sources.scratch import materialize
 
 # Where a record starts, its text, and why it can't be loaded (null if it can).
 SOURCE_COLUMNS = ("line_no", "line", "reject_reason")
@@ -80,9 +81,12 @@ def parse_code_file(code_file_lines: DataFrame, table: str) -> DataFrame:
 
 
 def released_table(code_file_lines: DataFrame, table: str) -> DataFrame:
-    """The raw code table that loading its file would give."""
+    """The raw code table that loading its file would give.
+
+    It is stored, or else every filter that Spark pushes down to it would parse the lines again.
+    """
     records = parse_code_file(code_file_lines, table)
-    return records.where("reject_reason IS NULL").select(*RAW_COLUMNS[table])
+    return materialize(records.where("reject_reason IS NULL").select(*RAW_COLUMNS[table]))
 
 
 def parse_csv(
@@ -104,20 +108,20 @@ def parse_csv(
     records = join_continued_lines(lines)
     header_line_no, names = _find_header(records, preamble)
     further = [name.lower() for name in names if name and name.lower() not in SOURCE_COLUMNS]
-    fields = F.col("fields")
-
-    def value(column: str) -> Column:
-        place = names.index(column.upper()) + 1 if column.upper() in names else 0
-        return clean(field_at(fields, F.lit(place))).alias(column)
-
+    wanted = list(dict.fromkeys((*columns, *further)))
+    places = [names.index(name) + 1 if name in names else 0 for name in map(str.upper, wanted)]
     return (
         records.where((F.col("line_no") > F.lit(header_line_no)) & (F.col("line") != ""))
         .withColumn("fields", split_record(F.col("line")))
-        .select(
-            "line_no",
-            "line",
-            reject_reason(fields, F.lit(len(names))).alias("reject_reason"),
-            *map(value, dict.fromkeys((*columns, *further))),
+        .withColumns(
+            {
+                "reject_reason": reject_reason(F.col("fields"), F.lit(len(names))),
+                "arranged": F.transform(fields_at("fields", F.lit(places)), clean),
+            }
+        )
+        .selectExpr(
+            *SOURCE_COLUMNS,
+            *(f"get(arranged, {index}) AS `{name}`" for index, name in enumerate(wanted)),
         )
     )
 
@@ -140,7 +144,7 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     earlier = F.expr("running_toggles - toggles")
     stands_alone = ~toggles & (earlier % 2 == 0)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
+    return materialize(
         counted.groupBy(F.floor(earlier / 2), F.when(stands_alone, F.col("line_no")))
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
         .select("line_no", "line")
