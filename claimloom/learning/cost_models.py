@@ -15,7 +15,6 @@ from claimloom.functions.text import is_filled
 from claimloom.learning.linear import fit_ridge, sum_at
 from claimloom.operators.item_sets import item_counts
 from claimloom.operators.ordering import value_ladder, with_standing
-from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans.diagnoses import look_up_diagnoses
 from claimloom.plans.model import ClaimsModel
@@ -199,7 +198,7 @@ def _paid_baskets(model: ClaimsModel) -> tuple[list[tuple[str, str]], DataFrame]
     baskets = claims.groupBy(indices.alias("indices")).agg(
         F.expr("count(*) AS claims"), F.expr("double(sum(claim_payment_amount)) AS paid")
     )
-    return list(product(FACILITY_TYPES, categories)), unshuffled_if_tiny(materialize(baskets))
+    return list(product(FACILITY_TYPES, categories)), materialize(baskets)
 
 
 def _payment_terms(model: ClaimsModel) -> DataFrame:

@@ -17,7 +17,6 @@ from claimloom.functions.constants import numbers
 from claimloom.functions.numbers import total
 from claimloom.learning.linear import positions, sum_rows
 from claimloom.operators.item_sets import item_counts
-from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import category_sets
 from claimloom.sources.scratch import materialize
@@ -54,7 +53,7 @@ def segment_beneficiaries(
     items = list(item_counts(sets, "categories"))
     indices = positions("categories", items).alias("indices")
     distinct_sets = sets.groupBy("categories").count().select(indices, "count")
-    points = unshuffled_if_tiny(materialize(distinct_sets))
+    points = materialize(distinct_sets)
     partition = _settle(points, _seeds(points, segments, len(items)))
 
     store = TableStore(spark, output_dir)

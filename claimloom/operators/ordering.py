@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact
 from claimloom.operators.joins import lookup_join
-from claimloom.operators.sizing import unshuffled_if_tiny
 from claimloom.session import shuffle_partitions
-
-# A ladder's blocks span a thousandth of their values each. Decimals fill under 200,000 of them.
-_BLOCK_WIDTH = 0.001
+from claimloom.sources.scratch import materialize
 
 
 def top_list(
@@ -44,6 +41,21 @@ def first_per_group(
     return cut(rows)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:
+    """Number all rows from 0, in an order that has no ties, in the new column ``position``.
+
+    Each task numbers one range of the order; only one count per range meets in one place.
+    """
+    ranged = _in_ranges(rows, order)
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first AS _shift")
+    )
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(position))
+
+
 def running_totals(
     rows: DataFrame, measures: Sequence[str], *, order: str, block: Column, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -82,20 +94,20 @@ def running_totals(
 def value_ladder(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Where each distinct value of a numeric, non-null column stands within its group.
 
-    Equal values are merged first, so a common one does no harm. The rest is cut into narrow blocks
-    on a logarithmic scale. The rows are read several times; pass a stored table.
+    Equal values are merged first, so a common one does no harm. The rest is cut into ranges of
+    about equal size, however closely the values lie together.
 
     Returns:
         One row per group and value, with ``dense_rank`` (1 for the greatest value),
         ``first_position`` and ``last_position`` (of its rows in ascending order, from 0),
         ``group_rows``, ``sum_at_or_above`` and ``group_sum``.
     """
-    levels = unshuffled_if_tiny(rows).groupBy(*by, value).count()
+    levels = _in_ranges(rows.groupBy(*by, value).count(), [*by, value])
     running = running_totals(
         levels.selectExpr("*", "1 AS steps", f"{value} * count AS amount"),
         ["steps", "count", "amount"],
         order=value,
-        block=F.expr(f"floor(signum({value}) * log1p(abs({value})) / {_BLOCK_WIDTH})"),
+        block=F.col("_range"),
         by=by,
     )
     return running.selectExpr(
@@ -142,5 +154,15 @@ def percentile_entry(rows: DataFrame, value: str, fraction: float) -> Any:
     return reaching.agg(F.min(value)).first()[0]
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their ``_range`` of the order and a ``_serial`` that counts up within it.
+
+    Spark takes the ranges' ends from a sample. The rows are stored, so all readers see the same.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks))
+
+
 def _percentile_position(fraction: float) -> Column:
     return exact(fraction) * F.expr("group_rows - 1")

@@ -12,17 +12,9 @@ from pyspark.sql import DataFrame
 
 from claimloom.sources.filesystem import file_size
 
-# One task gets through a table of this size faster than a shuffle can be scheduled.
-MAX_UNSHUFFLED_BYTES = 2**19
-
 
 def fits_in(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the rows come from files that are together no larger than this."""
     files = rows.inputFiles()
     sizes = (file_size(rows.sparkSession.sparkContext, file) for file in files)
     return bool(files) and all(so_far <= max_bytes for so_far in accumulate(sizes))
-
-
-def unshuffled_if_tiny(rows: DataFrame) -> DataFrame:
-    """Spare a table of under a megabyte the shuffles of later steps; leave any other as it is."""
-    return rows.coalesce(1) if fits_in(rows, MAX_UNSHUFFLED_BYTES) else rows

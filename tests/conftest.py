@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from claimloom.cli import find_jobs
-from claimloom.operators import joins, sizing
+from claimloom.operators import joins
 from claimloom.session import session_builder
 from tests.support.compare import rows_of
 from tests.support.folders import write_tables
@@ -48,6 +48,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables of about a thousand beneficiaries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -62,7 +64,6 @@ def nothing_is_small(spark, monkeypatch):
     """Make the jobs take the paths that they take for very large tables."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
-    monkeypatch.setattr(sizing, "MAX_UNSHUFFLED_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -22,6 +22,7 @@ from claimloom.operators.joins import (
 from claimloom.operators.ordering import (
     first_per_group,
     ladder_percentile,
+    numbered,
     percentile_entry,
     value_ladder,
 )
@@ -111,6 +112,20 @@ def test_a_ladder_gives_exact_ranks_sums_and_percentiles(table):
         assert percentiles == pytest.approx(np.quantile(np.array(groups[name], float), fractions))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_closely_spaced_values_are_ranked_by_many_tasks(spark):
+    ladder = value_ladder(spark.range(4000).selectExpr("0.5D + id * 1e-12 AS chance"), "chance")
+    tasks = Counter(row[0] for row in ladder.selectExpr("spark_partition_id()", "*").collect())
+    assert len(tasks) > 2 and max(tasks.values()) < 4000 * 0.6
+
+
+@pytest.mark.usefixtures("either_size")
+def test_rows_are_numbered_across_tasks(spark):
+    rows = spark.range(3000, numPartitions=7).selectExpr("-id AS value")
+    found = numbered(rows, ["value"], "place").collect()
+    assert sorted(found) == [(place - 2999, place) for place in range(3000)]
+
+
 def test_a_value_exactly_on_the_percentile_reaches_it(table):
     # In doubles, 0.28 * 25 is a little more than 7.
     assert percentile_entry(table([(value,) for value in range(26)], "x int"), "x", 0.28) == 7
