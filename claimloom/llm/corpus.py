@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -17,7 +20,13 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each row that has an id; neither is null."""
+    """The ``doc_id`` and ``text`` of each row that has an id; neither is null.
+
+    Unless the session names a size for Arrow batches, it gets a small one. Spark's default would
+    have each task hold 64 MB of text several times over, outside the heap and in Python.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     named = docs.where(F.col("doc_id").isNotNull())
     return named.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
