@@ -8,17 +8,21 @@ on the capacity only, not on the number of items.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 
-# The program counts as solved when it is provably within this share of the fewest bins.
+# The search ends when it is provably within this share of the fewest bins, or when so many pricings
+# together have saved less. Every basis is a whole packing, so no item depends on when it ends.
 TOLERANCE = 1e-4
+_PATIENCE = 40
 
-_EPSILON = 1e-9
+# Smaller gains, pivots and shortfalls are taken for rounding errors.
+_EPSILON = 1e-7
+# Each demand is raised by a different amount up to this, so that no two patterns run out together.
+_NUDGE = 1e-3
 _PIVOTS_PER_PRICING = 16
-# Every basis is a whole packing, so ending a stalled search costs some padding and loses no item.
-_PRICINGS_PER_WIDTH = 8
 
 
 def cutting_plan(
@@ -50,18 +54,22 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The patterns, as rows, and their fractional uses that meet the demand with the fewest bins.
 
-    This is the revised simplex method, which starts from bins that hold one width each.
+    This is the revised simplex method, which starts from bins filled widest item first. The basis
+    is inverted afresh whenever its updated inverse has drifted.
     """
-    patterns = np.diag(capacity // widths)
-    inverse = np.diag(1 / (capacity // widths))
-    uses = inverse @ demand
-    fewest = widths @ demand / capacity
-    for _ in range(_PRICINGS_PER_WIDTH * len(widths)):
-        prices = inverse.sum(axis=0)
+    nudged = demand + _NUDGE * np.random.default_rng(0).random(len(widths))
+    patterns = _first_basis(widths, nudged, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    fewest, earlier = widths @ nudged / capacity, deque([np.inf], _PATIENCE)
+    while len(widths):
+        if np.abs(patterns @ inverse.sum(axis=0) - 1).max() > _EPSILON / 100:
+            inverse = np.linalg.inv(patterns.T)
+        uses, prices = inverse @ nudged, inverse.sum(axis=0)
         offers = _dearest_patterns(widths, prices, capacity)
         fewest = max(fewest, uses.sum() / (offers @ prices).max())
-        if uses.sum() <= fewest * (1 + TOLERANCE):
+        if min(uses.sum() - fewest, earlier[0] - uses.sum()) <= TOLERANCE * fewest:
             break
+        earlier.append(uses.sum())
         for _ in range(_PIVOTS_PER_PRICING):
             gains = offers @ prices - 1
             if gains.max() <= _EPSILON:
@@ -70,7 +78,29 @@ def solve_relaxation(
             leaving = _pivot(inverse, uses, entering)
             patterns[leaving] = entering
             prices -= gains.max() * inverse[leaving]
-    return patterns, uses.clip(min=0)
+    return patterns, np.linalg.solve(patterns.T, demand).clip(0, demand.sum())
+
+
+def _first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern per width. Each is used until one of its widths runs out, so they are a basis."""
+    patterns, left = np.zeros((len(widths), len(widths)), np.int64), demand.copy()
+    plenty = np.full(len(widths), capacity)
+    for pattern in patterns:
+        pattern[:] = _widest_first(widths, plenty, capacity)
+        held = np.flatnonzero(pattern)
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        plenty[scarcest] = 0
+    return patterns
+
+
+def _widest_first(widths: np.ndarray, stock: np.ndarray, room: int) -> np.ndarray:
+    pattern = np.zeros_like(stock)
+    while len(fitting := np.flatnonzero((pattern < stock) & (widths <= room))):
+        widest = fitting[-1]
+        pattern[widest] = min(stock[widest], room // widths[widest])
+        room -= pattern[widest] * widths[widest]
+    return pattern
 
 
 def _dearest_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -94,9 +124,12 @@ def _pivot(inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> int:
     held = np.flatnonzero(entering)
     direction = inverse[:, held] @ entering[held]
     shrinking = np.flatnonzero(direction > _EPSILON)
-    leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-    row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-    touched = np.flatnonzero(np.abs(direction) > _EPSILON**1.5)
+    # Of the patterns that run out about first, the one with the largest pivot is the safest.
+    slack, rates = uses[shrinking].clip(min=0), direction[shrinking]
+    runs_out = slack / rates <= ((slack + _EPSILON) / rates).min()
+    leaving = shrinking[(rates * runs_out).argmax()]
+    row, step = inverse[leaving] / direction[leaving], max(uses[leaving], 0) / direction[leaving]
+    touched = np.flatnonzero(np.abs(direction) > _EPSILON**2)
     inverse[touched] -= direction[touched, None] * row
     uses -= step * direction
     inverse[leaving], uses[leaving] = row, step
@@ -112,10 +145,7 @@ def _fill_greedily(
     widths: np.ndarray, left: np.ndarray, capacity: int
 ) -> Iterator[tuple[np.ndarray, int]]:
     while left.any():
-        pattern, room = np.zeros_like(left), capacity
-        for index in np.flatnonzero(left)[::-1]:
-            pattern[index] = min(left[index], room // widths[index])
-            room -= pattern[index] * widths[index]
+        pattern = _widest_first(widths, left, capacity)
         count = _times_in(left, pattern)
         left = left - count * pattern
         yield pattern, count
