@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.corpus import text_or_empty, word_count
@@ -20,7 +19,9 @@ from claimloom.operators.ordering import numbered
 from claimloom.sources.scratch import materialize
 
 # A source's documents are dealt into this many lots, and its last, partial epoch takes whole lots.
+# They are drawn in bundles, and only the bundle in which the source's quota ends is opened.
 LOTS = 2**16
+_BUNDLE = 2**8
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -70,11 +71,8 @@ def plan_mix(
     targets = sources.select("key", "source_size", target.alias("target"), epochs.alias("epochs"))
 
     quotas = targets.selectExpr("key", "target - epochs * source_size AS quota")
-    drawn = (
-        lots.join(quotas, "key")
-        .groupBy("key")
-        .applyInArrow(_draw_lots, "key struct<source string>, lot_end int, later_lots array<int>")
-    )
+    offers = _offers(lots, quotas).groupBy("key")
+    drawn = offers.applyInArrow(_draw, "key struct<source string>, borders array<int>")
     return materialize(targets.join(drawn, "key").withColumn("seed", F.lit(seed)))
 
 
@@ -86,8 +84,8 @@ def count_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.where(F.col("doc_id").isNotNull()).select(_source_key(), F.struct("*").alias("row"))
     planned = lookup_join(rows, plan, ["key"], spread_by=["row.doc_id"], how="inner")
     lot = _lot(F.col("row.doc_id"), F.col("seed"))
-    is_drawn = (lot < F.col("lot_end")) | F.array_contains("later_lots", lot)
-    copies = F.col("epochs") + is_drawn.cast("long")
+    crossed = F.size(F.filter("borders", lambda border: border <= lot))
+    copies = F.col("epochs") + crossed % 2
     return planned.select("row", "source_size", "target", copies.alias("copies"))
 
 
@@ -127,30 +125,40 @@ def _water_level(sources: DataFrame, cap: Column, total_share: float) -> float:
         level = max(level, (total_share * totals.size - totals.granted) / totals.open_weight)
 
 
-def _draw_lots(source: pa.Table) -> pa.Table:
-    """Fill a source's quota with its lots in their random order.
+def _offers(lots: DataFrame, quotas: DataFrame) -> DataFrame:
+    """What each source's quota is filled from: under 512 runs of ``width`` lots from ``lot`` on."""
+    bundled = lots.withColumn("bundle", F.col("lot") - F.col("lot") % _BUNDLE)
+    so_far = F.sum("size").over(Window.partitionBy("key").orderBy("bundle"))
+    bundles = materialize(
+        bundled.groupBy("key", "bundle")
+        .agg(F.sum("size").alias("size"))
+        .join(quotas, "key")
+        .withColumn("so_far", so_far)
+        .withColumn("is_opened", F.expr("so_far - size <= quota AND quota < so_far"))
+    )
+    opened = bundled.join(bundles.where("is_opened").drop("size"), ["key", "bundle"])
+    return opened.selectExpr("key", "quota", "size", "lot", "1 AS width").union(
+        bundles.where("NOT is_opened").selectExpr("key", "quota", "size", "bundle", str(_BUNDLE))
+    )
+
+
+def _draw(offers: pa.Table) -> pa.Table:
+    """The ``borders`` at which the runs of a source's drawn lots begin and end.
 
-    Lots are taken until one is too large. What is then left is filled with any later lots that fit,
-    and with the smallest one that doesn't if that ends nearer the quota.
+    In their random order, all offers are taken that still fit the quota. So is the smallest one
+    that doesn't, if that ends nearer the quota.
     """
-    source = source.sort_by("lot")
-    lots, sizes = source["lot"].to_numpy(), source["size"].to_numpy()
-    quota = source["quota"][0].as_py()
-    leading = int(np.searchsorted(np.cumsum(sizes), quota, "right")) if quota > 0 else 0
-    left = quota - sizes[:leading].sum()
-    later, too_large = [], []
-    for size, lot in zip(sizes[leading:].tolist(), lots[leading:].tolist()):
-        if size > left:
-            too_large.append((size, lot))
-        elif size:
-            later.append(lot)
-            left -= size
-    if too_large and min(too_large)[0] < 2 * left:
-        later.append(min(too_large)[1])
-    return pa.table(
-        {
-            "key": source["key"][:1],
-            "lot_end": pa.array([lots[leading - 1] + 1 if leading else 0], pa.int32()),
-            "later_lots": pa.array([later], pa.list_(pa.int32())),
-        }
-    )
+    quota = left = offers["quota"][0].as_py()
+    taken, too_large = [], []
+    for offer in offers.sort_by("lot").to_pylist() if quota > 0 else ():
+        if offer["size"] <= left:
+            taken.append(offer)
+            left -= offer["size"]
+        else:
+            too_large.append(offer)
+    smallest = min(too_large, key=lambda offer: offer["size"], default=None)
+    if smallest and smallest["size"] < 2 * left:
+        taken.append(smallest)
+    borders = {each["lot"] for each in taken} ^ {each["lot"] + each["width"] for each in taken}
+    listed = pa.array([sorted(borders)], pa.list_(pa.int32()))
+    return pa.table({"key": offers["key"][:1], "borders": listed})
