@@ -120,11 +120,13 @@ class StrengthHistogram:
 
     Attributes:
         cuts: ascending strengths: below all rows, midway between neighbours, and above all.
+        gaps: how far apart the rows on either side of each cut are.
         shares: the share of all rows that lies below each cut.
         mistakes: how many labelled rows lie on the wrong side of each cut.
     """
 
     cuts: np.ndarray
+    gaps: np.ndarray
     shares: np.ndarray
     mistakes: np.ndarray
 
@@ -141,6 +143,7 @@ class StrengthHistogram:
         around = np.array([min(middles, default=0) - 2, *middles, max(middles, default=0) + 2])
         return cls(
             cuts=(around[:-1] + around[1:]) / 2,
+            gaps=np.diff(around),
             shares=offsets_of(rows) / max(rows.sum(), 1),
             mistakes=offsets_of(good) + bad.sum() - offsets_of(bad),
         )
@@ -150,10 +153,9 @@ class StrengthHistogram:
         return float(self.cuts[max(np.searchsorted(self.shares, share, "right") - 1, 0)])
 
     def best_drop_share(self) -> float:
-        """The share below the cut with the fewest mistakes; of several, the most central one."""
+        """The share below the cut with the fewest mistakes; of several, that in the widest gap."""
         best = np.flatnonzero(self.mistakes == self.mistakes.min())
-        centre = (self.cuts[best[0]] + self.cuts[best[-1]]) / 2
-        return float(self.shares[best[np.abs(self.cuts[best] - centre).argmin()]])
+        return float(self.shares[best[self.gaps[best].argmax()]])
 
 
 def _minimise_loss(differences: np.ndarray, ridge: float) -> np.ndarray:

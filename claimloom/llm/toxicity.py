@@ -60,7 +60,7 @@ class FtrlSettings:
     """
 
     alpha: float = 3.0
-    beta: float = 0.1
+    beta: float = 1.0
     l1: float = 2.5
     l2: float = 0.0
     epochs: int = 2
