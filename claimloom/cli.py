@@ -10,15 +10,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs import builds, loads, marts, refreshes
+from claimloom.jobs import builds, history, landing, loads, marts, publishing, refreshes
 from claimloom.learning import cost_models, high_cost, segments, suggestions
-from claimloom.parameters import DEFAULTS, Parameters, TierThresholds
+from claimloom.parameters import Parameters, TierThresholds
 from claimloom.plans import datasets
+from claimloom.plans.settings import Settings
 from claimloom.quality import checks, quarantine, raw_input
 from claimloom.quality.suite import all_passed
 from claimloom.reports import (
@@ -30,17 +32,19 @@ from claimloom.reports import (
     population,
     risk_adjustment,
     spend,
+    timing,
 )
 from claimloom.session import session_builder
+from claimloom.sources.store import TableStore
 from claimloom.streaming import intake, live_marts
 from claimloom.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loads, builds, marts, refreshes, datasets),
+    *(landing, loads, builds, marts, publishing, refreshes, history, datasets),
     *(checks, quarantine, raw_input),
-    *(dashboard, risk_adjustment, coding_audit, spend, population),
+    *(dashboard, risk_adjustment, coding_audit, spend, population, timing),
     *(code_mappings, comorbidity, estimates),
     *(intake, live_marts),
     *(cost_models, high_cost, segments, suggestions),
@@ -52,6 +56,8 @@ _READERS: dict[str, dict[str, Any]] = {
     "str | None": {},
     "int": {"type": int},
     "float": {"type": float},
+    "date": {"type": date.fromisoformat},
+    "DataFrame | None": {"metavar": "PARQUET_PATH"},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[date]": {"nargs": "+", "type": date.fromisoformat},
@@ -76,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    result = options.job(spark, options.data_dir, **_job_arguments(options))
+    result = options.job(spark, options.data_dir, **_job_arguments(spark, options))
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -102,10 +108,11 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     add = command.add_argument
     if parameter.name == "parameters":
-        add("--tier-thresholds", nargs=3, type=float, default=(), metavar="SCORE")
-        add("--high-cost-percentile", type=float, default=DEFAULTS.high_cost_percentile)
-        add("--as-of-date", type=date.fromisoformat, default=DEFAULTS.as_of_date)
-        add("--reconciliation-tolerance", type=float, default=DEFAULTS.reconciliation_tolerance)
+        add("--tier-thresholds", nargs=3, type=float, metavar="SCORE")
+        add("--high-cost-percentile", type=float)
+        add("--as-of-date", type=date.fromisoformat)
+        add("--reconciliation-tolerance", type=float)
+        add("--payment-year", type=int)
     elif parameter.name == "pace":
         add("--files-per-batch", type=int)
         add("--poll-seconds", type=int)
@@ -118,16 +125,23 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def _job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     wanted = list(inspect.signature(options.job).parameters)[2:]
     given = {name: getattr(options, name) for name in wanted if name in options}
     if "parameters" in wanted:
-        given["parameters"] = Parameters(
-            TierThresholds(*options.tier_thresholds),
-            options.high_cost_percentile,
-            options.as_of_date,
-            options.reconciliation_tolerance,
-        )
+        given["parameters"] = _parameters(spark, options)
+    if given.get("coefficients"):
+        given["coefficients"] = spark.read.parquet(given["coefficients"])
     if "pace" in wanted:
         given["pace"] = Pace(options.files_per_batch, options.poll_seconds)
     return given
+
+
+def _parameters(spark: SparkSession, options: argparse.Namespace) -> Parameters:
+    """The parameters that the job's folder has recorded, with those given as options changed."""
+    values = ((each.name, getattr(options, each.name)) for each in fields(Parameters))
+    changes = {name: value for name, value in values if value is not None}
+    if options.tier_thresholds:
+        changes["tier_thresholds"] = TierThresholds(*options.tier_thresholds)
+    folder = getattr(options, "output_dir", options.data_dir)
+    return replace(Settings.recorded_in(TableStore(spark, folder)).parameters, **changes)

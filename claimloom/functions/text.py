@@ -34,6 +34,11 @@ def strip_white_space(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def key_text(*parts: Column | str) -> Column:
     """The parts joined by '|', with nulls as empty text."""
     return F.concat_ws("|", *map(or_empty, parts))

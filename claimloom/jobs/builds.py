@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from claimloom.jobs.raw_tables import store_all_files
 from claimloom.jobs.warehouse import TABLES, Warehouse
-from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.model import LAYERS, ClaimsModel
+from claimloom.parameters import Parameters
+from claimloom.plans.model import LAYERS
 from claimloom.quality.suite import TESTED_LAYERS, record_tests
-from claimloom.sources.schemas import DELIVERED_TABLES
 from claimloom.sources.store import TableStore
-from claimloom.sources.tables import fingerprint, literal_rows
-
-_MART_INPUTS = (*DELIVERED_TABLES, "ccs_mappings", "hcc_crosswalk", "icd9_to_icd10_gem")
+from claimloom.sources.tables import literal_rows
 
 
 def build_warehouse(
@@ -26,17 +23,19 @@ def build_warehouse(
     output_dir: str | None = None,
     *,
     layers: Sequence[str] = tuple(LAYERS),
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Build and test staging, intermediate and marts; report each dataset's rows and tests.
 
     Each layer is published as soon as it is built, and its report in ``tests/<layer>`` follows.
     Failed tests don't stop the build. A layer that runs alone builds on the stored ones below it.
+    Parameters and coefficients that are left out stay as the output folder has recorded them.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
-    model = ClaimsModel.read(spark, data_dir, parameters)
-    warehouse = Warehouse(TableStore(spark, output_dir), model)
+    store, source = TableStore(spark, output_dir), TableStore(spark, data_dir)
+    warehouse = Warehouse(store, source, parameters, coefficients)
     tests = warehouse.build_layers(layers, publish_each=True)
     row_counts = {test.dataset: test.rows_checked for test in tests if test.column_name}
     run = Counter(test.dataset for test in tests)
@@ -55,7 +54,8 @@ def build_marts_from_files(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Load the source files, build and test every layer from them, and report the marts' totals.
 
@@ -63,7 +63,7 @@ def build_marts_from_files(
     """
     store = TableStore(spark, output_dir)
     store_all_files(store, data_dir)
-    warehouse = Warehouse(store, ClaimsModel(spark, store.raw, parameters))
+    warehouse = Warehouse(store, store, parameters, coefficients)
     record_tests(store, "raw", warehouse.model, TESTED_LAYERS["raw"])
     warehouse.build_layers(LAYERS, publish_each=False)
     return warehouse.control_totals()
@@ -74,40 +74,36 @@ def resume_warehouse_build(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Build the marts that a stopped run left unfinished; report each as 'reused' or 'built'.
 
-    A mart is reused only if it was made from the same input files and parameters.
+    A mart is reused only if it was made from the same input files and settings.
     """
-    model = ClaimsModel.read(spark, data_dir, parameters)
-    warehouse = Warehouse(TableStore(spark, output_dir), model)
-    built = finish_marts(warehouse, data_dir)
+    store, source = TableStore(spark, output_dir), TableStore(spark, data_dir)
+    warehouse = Warehouse(store, source, parameters, coefficients)
+    built = finish_marts(warehouse)
     action = F.when(F.col("dataset").isin(built), "built").otherwise("reused")
     return warehouse.control_totals().select(
         "dataset", action.alias("action"), "row_count", "control_total"
     )
 
 
-def finish_marts(warehouse: Warehouse, data_dir: str) -> list[str]:
+def finish_marts(warehouse: Warehouse) -> list[str]:
     """Build the marts that aren't up to date, and return the names of the datasets built.
 
     Every dataset is published on its own, together with what it was made from, so a stop loses one
-    at most. The code lookup and the staged claims, which all marts need, are kept in the same way.
+    at most. The tables that all marts need are kept in the same way. What a stopped run left of a
+    dataset is taken out of its folder before it is written again.
     """
-    store = warehouse.store
-    inputs = TableStore(store.spark, data_dir)
-    paths = [path for table in _MART_INPUTS for path in inputs.raw_paths(table)]
-    origin = {
-        "inputs": fingerprint(store.spark, paths),
-        "parameters": repr(warehouse.model.parameters),
-    }
     built = []
-    for dataset in ("code_lookup", "staged_claims", *LAYERS["marts"]):
-        if store.built_from(TABLES[dataset]) == origin:
+    for dataset in ("code_lookup", "staged_claims", "core_facts", *LAYERS["marts"]):
+        if warehouse.is_current(dataset):
             warehouse.reuse(dataset)
         else:
-            warehouse.build(dataset, built_from=origin)
-            store.commit()
+            warehouse.store.retire_unused(TABLES[dataset])
+            warehouse.build(dataset)
+            warehouse.store.commit()
             built.append(dataset)
     return built

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.text import quoted
 from claimloom.jobs.raw_tables import (
     LOADED_TABLES,
-    ORIGIN_COLUMNS,
-    count_rows,
+    extra_columns,
     report_load,
     store_all_files,
     store_code_file,
@@ -23,45 +23,16 @@ from claimloom.sources.csv_files import read_csv_files
 from claimloom.sources.schemas import (
     CLAIM_COLUMNS,
     CLAIM_TABLES,
-    DELIVERED_TABLES,
     ENROLMENT_TABLE,
+    ORIGIN_COLUMNS,
     RAW_COLUMNS,
 )
 from claimloom.sources.store import TableStore
-from claimloom.sources.tables import literal_rows, read_table, table_path
-from claimloom.sources.text_files import read_numbered_lines
+from claimloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def land_source_files(spark: SparkSession, data_dir: str, *, source_dir: str) -> DataFrame:
-    """Turn a folder of source files into the two line tables that the loads read, and count lines.
-
-    Deliveries lie in subfolders named after their raw table, such as ``claims_carrier/``; a
-    delivery's id is a hash of its path. All other files are taken as code files, by name. The line
-    tables must not exist yet in ``data_dir``.
-    """
-    parts = F.split("file_path", "/")
-    lines = read_numbered_lines(spark, source_dir).withColumns(
-        {"file_name": F.element_at(parts, -1), "target_table": F.element_at(parts, -2)}
-    )
-    is_delivery = F.col("target_table").isin(*DELIVERED_TABLES)
-    tables = {
-        "code_file_lines": lines.where(~is_delivery).select("file_name", "line_no", "line"),
-        "claim_file_lines": lines.where(is_delivery).select(
-            F.xxhash64("file_path").alias("delivery_id"),
-            "target_table",
-            F.col("modified_at").alias("received_at"),
-            "line_no",
-            "line",
-        ),
-    }
-    for table, rows in tables.items():
-        rows.write.parquet(table_path(data_dir, table))
-    counts = count_rows({table: read_table(spark, data_dir, table) for table in tables})
-    return literal_rows(spark, counts.items(), "table_name string, lines bigint")
-
-
 def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all source files into the eight raw tables, and report the rows loaded and rejected.
 
@@ -95,6 +66,38 @@ def load_beneficiary_files(
     return store.read(f"raw/{ENROLMENT_TABLE}")
 
 
+def evolve_delivery_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load all deliveries with the columns that nobody declared, and show those after staging.
+
+    Every unknown name in a table's headers becomes a text column after the declared ones; it is
+    null for files that lack it. The result has each staged beneficiary and claim with its key, and
+    its extra values as 'NAME=value'.
+    """
+    store, lines = TableStore(spark, output_dir), read_table(spark, data_dir, "claim_file_lines")
+    extras = extra_columns(lines)
+    store_deliveries(store, lines, extras=extras)
+    store.commit()
+    model = ClaimsModel(spark, store.raw)
+
+    def listed(table: str, staged: DataFrame, claim_id: Column, key: str) -> DataFrame:
+        values = (F.concat(F.lit(f"{name}="), quoted(at)) for at, name in extras[table].items())
+        return staged.select(
+            F.lit(table).alias("target_table"),
+            "beneficiary_id",
+            claim_id.alias("claim_id"),
+            F.col(key).alias("record_pk"),
+            F.array_compact(F.array(*values).cast("array<string>")).alias("extra_values"),
+        )
+
+    parts = [listed(ENROLMENT_TABLE, model.staged_beneficiaries, F.lit(None), "beneficiary_pk")]
+    for claim_type, table in CLAIM_TABLES.items():
+        claims = getattr(model, f"staged_{claim_type}_claims")
+        parts.append(listed(table, claims, F.col("claim_id"), "claim_pk"))
+    return union_all(parts)
+
+
 def load_icd10_code_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

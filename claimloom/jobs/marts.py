@@ -1,7 +1,8 @@
 """Building one mart from the raw tables.
 
 Each job replaces ``marts/<name>``, keeps the mart's test report in ``tests/<name>``, publishes the
-two together, and returns the stored mart.
+two together, and returns the stored mart. Parameters and coefficients that are left out stay as the
+output folder has recorded them.
 """
 
 from __future__ import annotations
@@ -9,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.jobs.warehouse import Warehouse
-from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.model import ClaimsModel
+from claimloom.parameters import Parameters
 from claimloom.quality.suite import record_tests
 from claimloom.sources.store import TableStore
 
@@ -20,17 +20,16 @@ def patient_risk_scores(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
     coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Score and tier every enrolled beneficiary by their risk categories, age and sex.
 
     A category counts once, however often it was coded, and weighs 1.0 unless ``coefficients``
-    (``hcc_category``, ``hcc_coefficient``) says otherwise. ``top_hccs`` names the three categories
-    that were coded most often.
+    (``hcc_category``, ``hcc_coefficient``) or the parameters' payment year says otherwise.
+    ``top_hccs`` names the three categories that were coded most often.
     """
-    model = ClaimsModel.read(spark, data_dir, parameters, coefficients=coefficients)
-    return _publish(TableStore(spark, output_dir), model, "patient_risk_scores")
+    return _publish(spark, data_dir, output_dir, ["patient_risk_scores"], parameters, coefficients)
 
 
 def high_cost_conditions(
@@ -38,14 +37,13 @@ def high_cost_conditions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
 ) -> DataFrame:
     """Rank diagnoses by allocated cost, and flag those that reach the high-cost percentile.
 
     A diagnosis goes by its ICD-10 code, or by the billed code if it has no translation.
     """
-    model = ClaimsModel.read(spark, data_dir, parameters)
-    return _publish(TableStore(spark, output_dir), model, "high_cost_conditions")
+    return _publish(spark, data_dir, output_dir, ["high_cost_conditions"], parameters)
 
 
 def diagnosis_category_summary(
@@ -55,8 +53,7 @@ def diagnosis_category_summary(
 
     Diagnoses without a category are reported as 'UNMAPPED', so the mart accounts for all cost.
     """
-    model = ClaimsModel.read(spark, data_dir)
-    return _publish(TableStore(spark, output_dir), model, "diagnosis_category_summary")
+    return _publish(spark, data_dir, output_dir, ["diagnosis_category_summary"])
 
 
 def risk_tier_cohorts(
@@ -64,15 +61,15 @@ def risk_tier_cohorts(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise risk scores per cohort of tier, sex, race and age band.
 
     The cohorts are read off the stored risk score mart, which is rebuilt first so the two agree.
     """
-    model = ClaimsModel.read(spark, data_dir, parameters)
-    store = TableStore(spark, output_dir)
-    return _publish(store, model, "patient_risk_scores", "risk_tier_cohorts")
+    both = ["patient_risk_scores", "risk_tier_cohorts"]
+    return _publish(spark, data_dir, output_dir, both, parameters, coefficients)
 
 
 def revenue_leakage_flags(
@@ -83,14 +80,20 @@ def revenue_leakage_flags(
     Such a claim may be under-coded, which lowers risk-adjusted payment. Every claim with a
     diagnosis gets a row that lists the categories it lacks and says why it is flagged or not.
     """
-    model = ClaimsModel.read(spark, data_dir)
-    return _publish(TableStore(spark, output_dir), model, "revenue_leakage_flags")
+    return _publish(spark, data_dir, output_dir, ["revenue_leakage_flags"])
 
 
-def _publish(store: TableStore, model: ClaimsModel, *marts: str) -> DataFrame:
-    warehouse = Warehouse(store, model)
-    for mart in marts:
-        warehouse.build(mart)
-    record_tests(store, marts[-1], model, marts)
+def _publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    marts: list[str],
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
+) -> DataFrame:
+    store = TableStore(spark, output_dir)
+    warehouse = Warehouse(store, TableStore(spark, data_dir), parameters, coefficients)
+    stored = [warehouse.build(mart) for mart in marts]
+    record_tests(store, marts[-1], warehouse.model, marts)
     store.commit()
-    return getattr(model, marts[-1])
+    return stored[-1]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,13 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import union_all
 from claimloom.session import side_by_side
 from claimloom.sources.code_files import CODE_FILES, SOURCE_COLUMNS, parse_code_file
-from claimloom.sources.deliveries import parse_deliveries
-from claimloom.sources.schemas import DELIVERED_TABLES, RAW_COLUMNS
+from claimloom.sources.deliveries import parse_deliveries, unknown_names
+from claimloom.sources.schemas import (
+    DELIVERED_TABLES,
+    ORIGIN_COLUMNS,
+    RAW_COLUMNS,
+    extra_column_names,
+)
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows, read_table
 
@@ -21,18 +27,27 @@ logger = logging.getLogger(__name__)
 
 LOADED_TABLES = (*DELIVERED_TABLES, *CODE_FILES)
 
-# The columns that lead a delivered record back to its file and line.
-ORIGIN_COLUMNS = ("delivery_id", "line_no")
-
 
 def store_all_files(store: TableStore, data_dir: str) -> None:
     """Replace all eight raw tables with the content of the two line tables in a folder."""
     delivered = read_table(store.spark, data_dir, "claim_file_lines")
-    published = read_table(store.spark, data_dir, "code_file_lines")
+    store_all_lines(store, delivered, read_table(store.spark, data_dir, "code_file_lines"))
+
+
+def store_all_lines(store: TableStore, delivered: DataFrame, published: DataFrame) -> None:
+    """Replace all eight raw tables with the content of delivered files and of code files."""
     loads = [partial(store_code_file, store, published, table) for table in CODE_FILES]
     side_by_side(store.spark, [partial(store_deliveries, store, delivered), *loads])
 
 
+def extra_columns(lines: DataFrame) -> dict[str, dict[str, str]]:
+    """Per raw table: a column for each undeclared name in its files' headers, with that name."""
+    unknown = unknown_names(lines)
+    every = sorted({name for names in unknown.values() for name in names})
+    column = dict(zip(every, extra_column_names(name.lower() for name in every)))
+    return {table: {column[name]: name for name in names} for table, names in unknown.items()}
+
+
 def store_deliveries(
     store: TableStore,
     lines: DataFrame,
@@ -40,13 +55,17 @@ def store_deliveries(
     *,
     namespace: str = "raw",
     append: bool = False,
+    extras: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
     """Parse delivered files and store their records in one pass; return all parsed lines.
 
     Accepted records go to ``<namespace>/<table>``. Header and empty lines are kept as well, in
-    ``<namespace>/skipped_lines``, so that every delivered line is accounted for.
+    ``<namespace>/skipped_lines``, so that every delivered line is accounted for. Undeclared columns
+    are stored only if ``extras`` has them, as from :func:`extra_columns`.
     """
-    parsed = parse_deliveries(lines, tables)
+    extras = extras or {}
+    parsed = parse_deliveries(lines, tables, ChainMap(*extras.values()))
+    line_columns = lines.drop("header").columns
     is_accepted = F.col("is_record") & F.isnull("reject_reason")
     skipped = f"{namespace}/skipped_lines"
     destination = (
@@ -54,10 +73,11 @@ def store_deliveries(
         .when(F.col("is_record"), F.concat(F.lit("rejected/"), "target_table"))
         .otherwise(skipped)
     )
-    layouts = {skipped: lines.columns}
+    layouts = {skipped: line_columns}
     for table in tables:
-        layouts[f"{namespace}/{table}"] = [*ORIGIN_COLUMNS, *RAW_COLUMNS[table]]
-        layouts[f"rejected/{table}"] = [*lines.columns, "reject_reason"]
+        columns = [*ORIGIN_COLUMNS, *RAW_COLUMNS[table], *extras.get(table, ())]
+        layouts[f"{namespace}/{table}"] = columns
+        layouts[f"rejected/{table}"] = [*line_columns, "reject_reason"]
     # An accepted line is stored as its fields, so its text isn't kept as well.
     slim = parsed.withColumn("line", F.when(~is_accepted, F.col("line")))
     return store.route(slim, destination, layouts, append=append)

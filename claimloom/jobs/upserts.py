@@ -2,6 +2,9 @@
 
 Staging's own order picks the version, not the time of arrival. So rows can be merged in any order
 and any number of times, and the table always equals staging over everything seen so far.
+
+A table is bucketed by a key that all versions of a row share. A merge reads only the buckets of the
+arrivals, and writes only those in which an arrival wins.
 """
 
 from __future__ import annotations
@@ -10,16 +13,23 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.functions.text import or_empty
-from claimloom.jobs.warehouse import TABLES
 from claimloom.operators.joins import lacking_keys, lookup_join
-from claimloom.plans.staging import CLAIM_KEY, claim_family, stage_beneficiaries, stage_claims
+from claimloom.plans.staging import (
+    CLAIM_KEY,
+    claim_family,
+    raw_columns,
+    stage_beneficiaries,
+    stage_claims,
+)
+from claimloom.sources.buckets import BucketedTable
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 
-STAGED_CLAIMS = TABLES["staged_claims"]
-STAGED_BENEFICIARIES = TABLES["staged_beneficiaries"]
+_COUNT_KEY = ["beneficiary_id", "hcc_category"]
+_COUNTS = "beneficiary_id string, hcc_category string, diagnosis_rows bigint"
 
 
 class Revision(NamedTuple):
@@ -36,44 +46,83 @@ class Revision(NamedTuple):
     written: DataFrame
 
 
-def upsert_claims(store: TableStore, arrivals: DataFrame, table: str = STAGED_CLAIMS) -> Revision:
+def by_claim(store: TableStore, name: str) -> BucketedTable:
+    """A table of claims. Those of one beneficiary spread over all buckets."""
+    return BucketedTable(store, name, claim_family())
+
+
+def by_beneficiary(store: TableStore, name: str) -> BucketedTable:
+    """A table in which a beneficiary's rows lie together."""
+    return BucketedTable(store, name, or_empty("beneficiary_id"))
+
+
+def counts_table(store: TableStore, name: str) -> BucketedTable:
+    """A table for :func:`update_counts`, started empty if the store lacks it."""
+    return by_beneficiary(store, name).create(_COUNTS)
+
+
+def upsert_claims(store: TableStore, name: str, arrivals: DataFrame) -> Revision:
     """Merge combined raw claims. The revision covers the whole families of the arrivals."""
-    family = claim_family("desynpuf_id", "clm_id")
-    return _upsert(store, table, arrivals, stage_claims, CLAIM_KEY, family)
+    ids = ["desynpuf_id AS beneficiary_id", "clm_id AS claim_id"]
+    return _upsert(by_claim(store, name), arrivals, stage_claims, CLAIM_KEY, ids)
 
 
-def upsert_beneficiaries(store: TableStore, arrivals: DataFrame) -> Revision:
+def upsert_beneficiaries(store: TableStore, name: str, arrivals: DataFrame) -> Revision:
     """Merge raw enrolment records."""
-    keys, scope = ["beneficiary_id"], or_empty("desynpuf_id")
-    return _upsert(store, STAGED_BENEFICIARIES, arrivals, stage_beneficiaries, keys, scope)
+    table, ids = by_beneficiary(store, name), ["desynpuf_id AS beneficiary_id"]
+    return _upsert(table, arrivals, stage_beneficiaries, ["beneficiary_id"], ids)
+
+
+def update_counts(table: BucketedTable, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Count diagnoses in and out per beneficiary and risk category.
+
+    Returns:
+        The counts that changed, as ``diagnosis_rows`` and ``previous_rows``. The table keeps only
+        those above zero.
+    """
+    gains = added.selectExpr(*_COUNT_KEY, "1 AS sign")
+    signed = gains.union(withdrawn.selectExpr(*_COUNT_KEY, "-1"))
+    changes = signed.groupBy(*_COUNT_KEY).agg(F.sum("sign").alias("change"))
+    changes = materialize(changes.where("change != 0"))
+    changed = materialize(
+        changes.join(table.near(changes), _COUNT_KEY, "left").selectExpr(
+            *_COUNT_KEY,
+            "coalesce(diagnosis_rows, 0) AS previous_rows",
+            "coalesce(diagnosis_rows, 0) + change AS diagnosis_rows",
+        )
+    )
+    table.upsert(changed.where("diagnosis_rows > 0").drop("previous_rows"), _COUNT_KEY, changed)
+    return changed
+
+
+def rows_sharing_key(table: BucketedTable, named: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """A table's rows, identified by ``ids``, whose key occurs in a stored frame."""
+    return _within(table.near(named), table.key, named, ids)
 
 
-def within_scope(
-    rows: DataFrame, scope: Column, scopes: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The rows, identified by ``keys``, whose ``scope`` is in a stored table of scopes."""
-    labelled = rows.withColumn("scope", scope)
-    found = lookup_join(labelled, scopes, ["scope"], spread_by=keys, how="left_semi")
-    return found.select(*rows.columns)
+def _within(rows: DataFrame, key: Column, named: DataFrame, ids: Sequence[str]) -> DataFrame:
+    keys = named.select(key.alias("_scope")).distinct()
+    labelled = rows.withColumn("_scope", key)
+    return lookup_join(labelled, keys, ["_scope"], spread_by=ids, how="left_semi").drop("_scope")
 
 
 def _upsert(
-    store: TableStore,
-    table: str,
+    table: BucketedTable,
     arrivals: DataFrame,
     stage: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    scope: Column,
+    ids: Sequence[str],
+    raw_ids: Sequence[str],
 ) -> Revision:
-    """Scan the table once for the rows concerned, and write only the arrivals that win."""
-    if store.is_blank(table):
-        written = store.replace(table, stage(arrivals))
+    if table.store.is_blank(table.name):
+        written = table.replace(stage(arrivals))
         return Revision(written.limit(0), written, written)
 
-    scopes = materialize(arrivals.select(scope.alias("scope")).distinct())
-    before = materialize(within_scope(store.read(table), scope, scopes, keys))
-    # The extra column breaks the last tie, so a resent copy loses against the stored row.
-    stored = before.selectExpr(*arrivals.columns, "true AS is_stored")
-    contenders = stored.unionByName(arrivals.selectExpr("*", "false AS is_stored"))
-    written = store.upsert(table, stage(contenders).where("NOT is_stored").drop("is_stored"), keys)
-    return Revision(before, lacking_keys(before, written, keys).unionByName(written), written)
+    named = materialize(arrivals.selectExpr(*raw_ids).distinct())
+    before = materialize(rows_sharing_key(table, named, ids))
+    # The last column breaks the last tie, so a resent copy loses against the stored row.
+    contenders = before.select(*raw_columns(before), F.lit(True).alias("is_stored")).unionByName(
+        arrivals, allowMissingColumns=True
+    )
+    written = materialize(stage(contenders).where("is_stored IS NULL").select(before.columns))
+    table.upsert(written, ids)
+    return Revision(before, lacking_keys(before, written, ids).unionByName(written), written)

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import MONEY, total
+from claimloom.jobs.upserts import by_beneficiary, by_claim
 from claimloom.operators.joins import union_all
+from claimloom.parameters import Parameters
+from claimloom.plans.freshness import built_from, mark_built, mark_outdated, raw_fingerprint
 from claimloom.plans.model import LAYERS, ClaimsModel
+from claimloom.plans.settings import Settings
 from claimloom.quality.suite import record_tests
 from claimloom.session import side_by_side
 from claimloom.sources.store import TableStore
 
-# What each layer stores, in waves that need only earlier ones. The layer's other datasets are views
-# over ``staged_claims``: the three claim types, and the datasets with one row per diagnosis, which
-# are cheaper to derive again than to write and read.
+# What each layer stores, in waves that need only earlier ones. Its other datasets are views:
+# the three claim types of ``staged_claims``, and those with a row per diagnosis of ``core_facts``.
 STORED = {
     "staging": (
         (
@@ -32,6 +34,7 @@ STORED = {
     ),
     "intermediate": (
         ("icd9_to_icd10_map", "code_lookup"),
+        ("core_facts",),
         ("beneficiary_conditions", "mapping_coverage_by_claim_type"),
     ),
     "marts": (
@@ -53,6 +56,27 @@ TABLES = {
     for dataset in wave
 }
 
+# How the datasets that deliveries change in place are bucketed.
+_BUCKETED = {
+    "staged_claims": by_claim,
+    "staged_beneficiaries": by_beneficiary,
+    "patient_risk_scores": by_beneficiary,
+}
+
+# Two tables that only the refreshes keep.
+CATEGORY_COUNTS = "intermediate/category_counts"
+MONTHLY_COST_FACTS = "intermediate/monthly_cost_facts"
+
+# The tables that derive from each of the two staged datasets which deliveries change.
+_DERIVED = {
+    "staged_claims": [
+        *(TABLES[name] for name in ("core_facts", *STORED["intermediate"][-1], *LAYERS["marts"])),
+        CATEGORY_COUNTS,
+        MONTHLY_COST_FACTS,
+    ],
+    "staged_beneficiaries": [TABLES["patient_risk_scores"], TABLES["risk_tier_cohorts"]],
+}
+
 # The column whose sum shows at a glance whether two builds of a mart agree.
 CONTROL_COLUMNS = {
     "patient_risk_scores": "unique_hcc_count",
@@ -64,34 +88,78 @@ CONTROL_COLUMNS = {
 
 
 class Warehouse:
-    """Stores a model's datasets, so that the datasets after them build on the stored copies."""
-
-    def __init__(self, store: TableStore, model: ClaimsModel) -> None:
+    """Stores a model's datasets, so that the datasets after them build on the stored copies.
+
+    Each stored dataset records the raw files that it comes from, and the store records the settings
+    of its marts. Whatever a run isn't given stays as recorded, or is the default in a new store.
+
+    Args:
+        store: where the datasets are kept.
+        source: where the raw tables are.
+        parameters: the run's parameters.
+        coefficients: the run's coefficients, as :meth:`Settings.overridden` takes them.
+        is_update: whether the run changes marts in place. It then refuses other settings than the
+            recorded ones. A build records its own, which outdates the marts made with others.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        source: TableStore,
+        parameters: Parameters | None = None,
+        coefficients: DataFrame | None = None,
+        *,
+        is_update: bool = False,
+    ) -> None:
+        settings = Settings.recorded_in(store).overridden(parameters, coefficients, source.raw)
+        if is_update:
+            settings.require_in(store)
+        elif store.settings != settings.summary:
+            mark_outdated(store, (TABLES[mart] for mart in LAYERS["marts"]))
+            settings.record_in(store)
         self.store = store
-        self.model = model
-
-    def build(self, dataset: str, built_from: dict[str, Any] | None = None) -> DataFrame:
-        """Compute a dataset and store it in place of the earlier one."""
-        self.store.replace(TABLES[dataset], self.model.to_store(dataset), built_from=built_from)
+        self.model = ClaimsModel.over(source, Settings.recorded_in(store))
+        # An update goes on from the stored claims, even if the raw tables have changed since.
+        kept = built_from(store, TABLES["staged_claims"]) if is_update else None
+        self.origin = kept or raw_fingerprint(source) or "no files"
+
+    def build(self, dataset: str, *, bucketed: bool = False) -> DataFrame:
+        """Compute a dataset and store it in place of the earlier one, in buckets if it has any."""
+        rows = self.model.to_store(dataset)
+        if bucketed and dataset in _BUCKETED:
+            _BUCKETED[dataset](self.store, TABLES[dataset]).replace(rows)
+        else:
+            self.store.replace(TABLES[dataset], rows)
+        return self.changed(dataset)
+
+    def changed(self, dataset: str) -> DataFrame:
+        """Record that a stored dataset is now current and those made from it aren't; reuse it."""
+        mark_built(self.store, TABLES[dataset], self.origin)
+        mark_outdated(self.store, _DERIVED.get(dataset, ()))
         return self.reuse(dataset)
 
     def reuse(self, dataset: str) -> DataFrame:
         """Take a dataset from the store as it is there now."""
         return self.model.use(dataset, self.store.read(TABLES[dataset]))
 
+    def is_current(self, dataset: str) -> bool:
+        """Whether the store has a dataset as this run would build it."""
+        return built_from(self.store, TABLES[dataset]) == self.origin
+
     def ensure(self, *datasets: str) -> None:
-        """Take independent datasets from the store, first building those that it lacks."""
-        steps = (
-            partial(self.reuse if TABLES[dataset] in self.store else self.build, dataset)
-            for dataset in datasets
-        )
-        side_by_side(self.store.spark, steps)
+        """Take independent datasets for an update, first building those that the store lacks."""
+
+        def take(dataset: str) -> DataFrame:
+            is_stored = TABLES[dataset] in self.store
+            return self.reuse(dataset) if is_stored else self.build(dataset, bucketed=True)
+
+        side_by_side(self.store.spark, (partial(take, dataset) for dataset in datasets))
 
     def build_layers(self, layers: Collection[str], *, publish_each: bool) -> list[Row]:
         """Build, test and publish some layers in order; return the results of their tests.
 
         A layer is tested while the next one is built. The other layers are taken from the store,
-        as far as it has them. Without ``publish_each``, everything is published at the end.
+        as far as it is current. Without ``publish_each``, everything is published at the end.
         """
         results, pending = [], []
 
@@ -127,5 +195,5 @@ class Warehouse:
 
     def _reuse_layer(self, layer: str) -> None:
         for dataset, table in TABLES.items():
-            if table.startswith(f"{layer}/") and table in self.store:
+            if table.startswith(f"{layer}/") and self.is_current(dataset):
                 self.reuse(dataset)

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.text import quoted
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in ``order``, then in the other columns; null is least.
@@ -18,7 +20,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     Grouping sorts by the keys, which is fastest with the most varied one first.
     """
     ranking = dict.fromkeys((*order, *(name for name in rows.columns if name not in keys)))
-    return _choose(rows, keys, "max", ranking)
+    return _choose(rows, keys, "max", map(quoted, ranking))
 
 
 def least_per_key(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
@@ -31,4 +33,5 @@ def _choose(rows: DataFrame, keys: Sequence[str], choice: str, fields: Iterable[
     # Packed before the sort, a row is copied as one block instead of field by field.
     packed = rows.selectExpr(*keys, f"struct({', '.join(fields)}) AS _row")
     chosen = packed.groupBy(*keys).agg(F.expr(f"{choice}(_row) AS _row"))
-    return chosen.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    unpacked = (name if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
+    return chosen.selectExpr(*unpacked)

@@ -17,6 +17,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # Salting gives a key one shard per this many rows, up to a limit.
 ROWS_PER_SHARD = 10_000
 MAX_SHARDS = 2**16
+STREAM_SHARDS = 16
 
 # Only the heaviest keys are salted. Any other key holds under 1 / MAX_SALTED_KEYS of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -44,14 +45,19 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Skip the rows whose keys a stored table lacks, if that table is small enough to broadcast.
+    """The rows whose keys are in a stored table of distinct keys, with null equal to null.
 
-    This only saves work; a large table leaves the rows as they are. Null equals null.
+    Unlike :func:`having_keys`, this copes with a key that most rows have.
     """
-    if not fits_in(wanted, MAX_BROADCAST_BYTES):
-        return rows
-    is_wanted = same_keys("row", "wanted", wanted.columns)
-    return rows.alias("row").join(F.broadcast(wanted.alias("wanted")), is_wanted, "left_semi")
+    key = F.struct(*wanted.columns).alias("_wanted")
+    found = lookup_join(
+        rows.select("*", key),
+        wanted.select(key),
+        ["_wanted"],
+        spread_by=content_and_partition(rows),
+        how="left_semi",
+    )
+    return found.drop("_wanted")
 
 
 def lookup_join(
@@ -72,7 +78,10 @@ def lookup_join(
     if fits_in(lookup, min(max_bytes or MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES)):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
-        return facts.join(lookup, list(keys), how)
+        # A stream's keys can't be counted beforehand, so each gets the same number of shards.
+        dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), F.lit(STREAM_SHARDS)))
+        copied = lookup.withColumn("_shard", F.expr(f"explode(sequence(0L, {STREAM_SHARDS - 1}))"))
+        return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
     return salted_join(facts, lookup, keys, spread_by=spread_by, how=how)
 
 

@@ -28,12 +28,14 @@ class Parameters:
         high_cost_percentile: diagnoses at or above this percentile of cost are high-cost.
         as_of_date: the day on which ages are taken. It is fixed so that reruns agree.
         reconciliation_tolerance: the share of paid money that cost allocation may lose.
+        payment_year: the year whose published coefficients weigh the risk categories, if any.
     """
 
     tier_thresholds: TierThresholds = TierThresholds()
     high_cost_percentile: float = 0.90
     as_of_date: date = date(2010, 12, 31)
     reconciliation_tolerance: float = 0.05
+    payment_year: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.high_cost_percentile <= 1:

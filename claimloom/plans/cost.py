@@ -19,13 +19,14 @@ from claimloom.sources.scratch import materialize
 _COST = "total_allocated_cost"
 
 
-def rank_conditions(claims: DataFrame, lookup: DataFrame, percentile: float) -> DataFrame:
-    """Rank the staged claims' diagnoses by cost and flag those at or above a percentile of it.
+def rank_conditions(facts: DataFrame, percentile: float) -> DataFrame:
+    """Rank the core facts' diagnoses by cost and flag those at or above a percentile of it.
 
     Untranslated diagnoses keep the text that was billed, so no code list bounds their number and
     the ranking is distributed.
     """
-    conditions = materialize(summarise(claims, lookup, {"diagnosis_code": condition_code()}))
+    groups = {"diagnosis_code": condition_code()}
+    conditions = materialize(summarise(facts, groups, "opens_condition"))
     ladder = value_ladder(conditions, _COST)
     return with_standing(conditions, ladder, _COST, ["diagnosis_code"]).select(
         *conditions.columns,
@@ -36,12 +37,12 @@ def rank_conditions(claims: DataFrame, lookup: DataFrame, percentile: float) ->
     )
 
 
-def summarise_categories(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+def summarise_categories(facts: DataFrame) -> DataFrame:
     """Diagnoses, patients, claims, cost and match counts per first clinical category."""
     categories = summarise(
-        claims,
-        lookup,
+        facts,
         {"ccsr_category": clinical_category()},
+        "opens_category",
         ccsr_mapped_rows="has_ccsr_match",
         hcc_mapped_rows="has_hcc_match",
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import bare_code, clean_code
+from claimloom.functions.codes import bare_code, clean_code, clinical_category, condition_code
 from claimloom.functions.numbers import MONEY, equal_share, rate, total
 from claimloom.functions.text import sorted_list
 from claimloom.operators.joins import lookup_each, lookup_join, union_all
@@ -24,6 +24,9 @@ _FROM_CLAIM = (
     "claim_payment_amount",
 )
 
+# The columns of :func:`diagnosis_rows`.
+ROW_COLUMNS = (*_FROM_CLAIM, "diagnosis_position", "diagnosis_code", "icd9_code")
+
 # What :func:`with_shares` adds to a claim.
 SHARE_COLUMNS = ("diagnosis_count_in_claim", "allocated_claim_cost")
 
@@ -111,14 +114,13 @@ def diagnosis_rows(claims: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def classify(diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the lookup's columns by ``icd9_code``. Unmatched rows stay, with false match flags."""
     joined = lookup_join(diagnoses, lookup, ["icd9_code"], spread_by=CLAIM_KEY)
-    return joined.selectExpr(
-        *diagnoses.columns,
-        *(
-            f"{name} IS NOT NULL AS {name}" if name in MATCH_FLAGS else name
-            for name in lookup.columns
-            if name != "icd9_code"
-        ),
-    )
+    return joined.selectExpr(*diagnoses.columns, *looked_up_columns(lookup))
+
+
+def looked_up_columns(lookup: DataFrame) -> list[str]:
+    """What a left join to the lookup adds to a diagnosis, as SQL."""
+    added = (name for name in lookup.columns if name != "icd9_code")
+    return [f"{name} IS NOT NULL AS {name}" if name in MATCH_FLAGS else name for name in added]
 
 
 def diagnosis_facts(claims: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -140,29 +142,43 @@ def claim_by_claim(
     )
 
 
-def summarise(
-    claims: DataFrame, lookup: DataFrame, groups: Mapping[str, Column], **flags: str
-) -> DataFrame:
-    """Per group of diagnosis facts: rows, distinct beneficiaries and claims, cost, rows per flag.
+def marked_facts(claims: DataFrame, lookup: DataFrame, **marks: Iterable[Column]) -> DataFrame:
+    """The facts with a flag per named grouping, true on one row per ``claim_pk`` and group.
 
-    Two ``count_distinct`` in one aggregate would triple the rows and shuffle nearly all of them.
-    Here each claim's first row in a group is marked in place, and only one row per group and
-    beneficiary is shuffled. All counts are exact.
+    Counting a flag counts distinct claims exactly. The rows are marked where they lie, whereas a
+    ``count_distinct`` would shuffle nearly all of them.
     """
 
     def mark(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-        in_group = Window.partitionBy(*key, *groups).orderBy("beneficiary_id")
-        return facts.withColumns(groups).select(
-            *groups,
-            "beneficiary_id",
-            "allocated_claim_cost",
-            *flags.values(),
-            F.row_number().over(in_group).alias("row_in_claim"),
-        )
+        def is_first(groups: Iterable[Column]) -> Column:
+            in_group = Window.partitionBy(*key, *groups).orderBy("beneficiary_id")
+            return F.row_number().over(in_group) == 1
+
+        return facts.withColumns({name: is_first(groups) for name, groups in marks.items()})
+
+    return claim_by_claim(claims, lookup, mark)
+
 
-    counted = {"claims": "row_in_claim = 1", **flags}
+def core_facts(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """What a warehouse stores of each diagnosis, so that no later dataset unpacks a claim again."""
+    marks = {
+        "opens_condition": [condition_code()],
+        "opens_category": [clinical_category()],
+        "opens_claim": [F.col("beneficiary_id")],
+    }
+    columns = dict.fromkeys((*ROW_COLUMNS, *COST_COLUMNS, *MATCH_FLAGS, *marks))
+    return marked_facts(claims, lookup, **marks).selectExpr(*columns)
+
+
+def summarise(facts: DataFrame, groups: Mapping[str, Column], mark: str, **flags: str) -> DataFrame:
+    """Per group of facts: rows, distinct beneficiaries and claims, cost, and rows per flag.
+
+    ``mark`` is the groups' flag from :func:`marked_facts`. Only one row per group and beneficiary
+    is shuffled, and all counts are exact.
+    """
+    counted = {"claims": mark, **flags}
     per_beneficiary = (
-        claim_by_claim(claims, lookup, mark)
+        facts.withColumns(groups)
         .groupBy(*groups, "beneficiary_id")
         .agg(
             F.expr("count(*) AS rows"),
@@ -201,25 +217,16 @@ def mapping_coverage(diagnoses: DataFrame) -> DataFrame:
     )
 
 
-def condition_profiles(claims: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per beneficiary on the staged claims: claims, diagnoses, match rates, and categories found.
+def condition_profiles(facts: DataFrame) -> DataFrame:
+    """Per beneficiary in the :func:`core_facts`: claims, diagnoses, match rates and categories.
 
-    A claim is counted at its first diagnosis, unless another one was counted for its key. The last
-    step gets one row per beneficiary and pair of categories, however many claims they have.
+    The last step gets a row per beneficiary and pair of categories, however many claims they have.
     """
-    sharing, alone = split_by_sharing(claims.withColumn("counted_at", first_position()))
-    same_key = "PARTITION BY claim_pk, beneficiary_id ORDER BY counted_at NULLS LAST"
-    once = F.expr(f"if(row_number() OVER ({same_key}) = 1, counted_at, NULL)")
-    marked = sharing.withColumn("counted_at", once).unionByName(alone)
-    per_category = (
-        classify(diagnosis_rows(marked, ["counted_at"]), lookup)
-        .groupBy("beneficiary_id", "ccsr_category_1", CURRENT_MODEL)
-        .agg(
-            F.expr("count_if(diagnosis_position = counted_at) AS claims"),
-            F.expr("count(*) AS rows"),
-            F.expr("count_if(has_ccsr_match) AS ccsr_rows"),
-            F.expr("count_if(has_hcc_match) AS hcc_rows"),
-        )
+    per_category = facts.groupBy("beneficiary_id", "ccsr_category_1", CURRENT_MODEL).agg(
+        F.expr("count_if(opens_claim) AS claims"),
+        F.expr("count(*) AS rows"),
+        F.expr("count_if(has_ccsr_match) AS ccsr_rows"),
+        F.expr("count_if(has_hcc_match) AS hcc_rows"),
     )
     return per_category.groupBy("beneficiary_id").agg(
         F.sum("claims").alias("total_claims"),

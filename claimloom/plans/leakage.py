@@ -103,9 +103,9 @@ def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ())
         "hcc_matched_rows",
         *MISSING_COLUMNS,
         f"""CASE
-            WHEN is_potential_revenue_leakage THEN '{leaking}'
+            WHEN mapped_rows = 0 THEN '{untranslated}'
             WHEN hcc_matched_rows > 0 THEN '{captured}'
-            WHEN mapped_rows > 0 THEN '{unclear}'
-            ELSE '{untranslated}'
+            WHEN missing_hcc_count > 0 THEN '{leaking}'
+            ELSE '{unclear}'
         END AS leakage_reason""",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 
@@ -10,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.operators.joins import narrowed_to, union_all
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans import cost, diagnoses, leakage, risk, staging, translation
+from claimloom.plans.freshness import built_from, raw_fingerprint
+from claimloom.plans.settings import Settings
 from claimloom.session import side_by_side
+from claimloom.sources.buckets import BUCKET
 from claimloom.sources.schemas import CLAIM_TABLES, CLAIM_TYPES, ENROLMENT_TABLE, RAW_COLUMNS
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 # The published datasets by layer. Each is an attribute of ClaimsModel.
 LAYERS = {
     "staging": (
@@ -58,6 +64,7 @@ class ClaimsModel:
         parameters: the run's parameters.
         claim_types: the raw claim tables to take in.
         coefficients: the weights for :func:`~claimloom.plans.risk.score_beneficiaries`.
+        raw_in_full: gives a raw table with its undeclared columns too, if ``raw`` doesn't.
     """
 
     def __init__(
@@ -67,55 +74,79 @@ class ClaimsModel:
         parameters: Parameters = DEFAULTS,
         claim_types: Sequence[str] = CLAIM_TYPES,
         coefficients: DataFrame | None = None,
+        raw_in_full: Callable[[str], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.raw = raw
+        self.raw_in_full = raw_in_full or raw
         self.parameters = parameters
         self.claim_types = claim_types
         self.coefficients = coefficients
         self._stored: set[str] = set()
 
+    @classmethod
+    def over(
+        cls, source: TableStore, settings: Settings, claim_types: Sequence[str] = CLAIM_TYPES
+    ) -> ClaimsModel:
+        """The model that computes everything from the raw tables of a store."""
+        parameters, coefficients = settings.parameters, settings.coefficients
+        in_full = partial(source.raw, all_columns=True)
+        return cls(source.spark, source.raw, parameters, claim_types, coefficients, in_full)
+
     @classmethod
     def read(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        parameters: Parameters = DEFAULTS,
-        claim_types: Sequence[str] = CLAIM_TYPES,
-        coefficients: DataFrame | None = None,
+        cls, spark: SparkSession, data_dir: str, parameters: Parameters | None = None
     ) -> ClaimsModel:
         """The model that computes everything from the raw tables in a folder."""
-        return cls(spark, TableStore(spark, data_dir).raw, parameters, claim_types, coefficients)
+        source = TableStore(spark, data_dir)
+        return cls.over(source, Settings().overridden(parameters, None, source.raw))
 
     @classmethod
     def open(
         cls,
         spark: SparkSession,
         data_dir: str,
-        parameters: Parameters = DEFAULTS,
+        parameters: Parameters | None = None,
         claim_types: Sequence[str] = CLAIM_TYPES,
     ) -> ClaimsModel:
-        """The model that takes the datasets published in a folder, and computes only the others."""
+        """The model that takes the current datasets of a folder, and computes only the others.
+
+        It has the folder's recorded settings unless given parameters; marts made with others are
+        passed over. So is, with a warning, a dataset whose input has changed since it was built.
+        """
         store = TableStore(spark, data_dir)
-        model = cls(spark, store.raw, parameters, claim_types)
-        for table in store.names():
-            layer, dataset = table.split("/")
-            if layer in LAYERS and hasattr(cls, dataset):
+        recorded = Settings.recorded_in(store)
+        model = cls.over(store, recorded.overridden(parameters, None, store.raw), claim_types)
+        layers = LAYERS if model.parameters == recorded.parameters else LAYERS.keys() - {"marts"}
+        tables = {
+            dataset: f"{layer}/{dataset}"
+            for layer, dataset in (table.split("/") for table in store.names())
+            if layer in layers and hasattr(cls, dataset)
+        }
+        if not tables:
+            return model
+        # A folder without raw tables is as current as its staged claims.
+        present = raw_fingerprint(store) or built_from(store, "staging/staged_claims")
+        for dataset, table in tables.items():
+            if (origin := built_from(store, table)) and present in (origin, None):
                 model.use(dataset, store.read(table))
+            else:
+                logger.warning("%s in %s is out of date and is computed anew", table, data_dir)
         return model
 
     def to_store(self, dataset: str) -> DataFrame:
         """A dataset laid out for writing.
 
-        Claims that may share a key get files of their own, so that a scan for one kind skips the
-        other by the files' statistics.
+        The staged claims keep their undeclared columns. Those that may share a key get files of
+        their own, so that a scan for one kind skips the other by the files' statistics.
         """
-        rows = getattr(self, dataset)
-        return union_all(staging.split_by_sharing(rows)) if dataset == "staged_claims" else rows
+        if dataset != "staged_claims":
+            return getattr(self, dataset)
+        return union_all(staging.split_by_sharing(self._staged_in_full(self.claim_types)))
 
     def use(self, dataset: str, stored: DataFrame) -> DataFrame:
         """Build on a stored copy of a dataset from now on, and return that copy."""
-        setattr(self, dataset, stored)
+        setattr(self, dataset, stored := stored.drop(BUCKET))
         self._stored.add(dataset)
         return stored
 
@@ -135,7 +166,7 @@ class ClaimsModel:
         return dict(zip(steps, side_by_side(self.spark, steps.values())))
 
     def staged_claims_of(self, beneficiary_ids: DataFrame) -> DataFrame:
-        """The staged claims of the ids in a stored table, and of all others if it is large."""
+        """The staged claims of the ids in a stored table; null is an id too."""
         ids = beneficiary_ids.toDF("desynpuf_id")
         if "staged_claims" in self._stored:
             return narrowed_to(self.staged_claims, ids)
@@ -147,6 +178,16 @@ class ClaimsModel:
             for name, rows in self.datasets(LAYERS[layer]).items():
                 rows.createOrReplaceTempView(name)
 
+    def _staged_in_full(self, claim_types: Sequence[str]) -> DataFrame:
+        reads = (partial(self.raw_in_full, CLAIM_TABLES[name]) for name in claim_types)
+        tables = dict(zip(claim_types, side_by_side(self.spark, reads)))
+        return staging.stage_claims(staging.combine_claims(tables, extras=True))
+
+    def _claims_of_type(self, claim_type: str) -> DataFrame:
+        is_stored = "staged_claims" in self._stored
+        claims = self.staged_claims if is_stored else self._staged_in_full([claim_type])
+        return staging.claims_of_type(claims, claim_type)
+
     # Raw
 
     @cached_property
@@ -166,7 +207,15 @@ class ClaimsModel:
 
     @cached_property
     def staged_beneficiaries(self) -> DataFrame:
-        return staging.stage_beneficiaries(self.raw_enrolment)
+        return staging.stage_beneficiaries(self.raw_in_full(ENROLMENT_TABLE))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The staged beneficiaries without undeclared columns, which could clash in a join."""
+        if "staged_beneficiaries" not in self._stored:
+            return staging.stage_beneficiaries(self.raw_enrolment)
+        columns = (*staging.MEMBER_COLUMNS, *RAW_COLUMNS[ENROLMENT_TABLE])
+        return self.staged_beneficiaries.selectExpr(*columns)
 
     @cached_property
     def staged_claims(self) -> DataFrame:
@@ -174,15 +223,15 @@ class ClaimsModel:
 
     @cached_property
     def staged_inpatient_claims(self) -> DataFrame:
-        return staging.claims_of_type(self.staged_claims, "inpatient")
+        return self._claims_of_type("inpatient")
 
     @cached_property
     def staged_outpatient_claims(self) -> DataFrame:
-        return staging.claims_of_type(self.staged_claims, "outpatient")
+        return self._claims_of_type("outpatient")
 
     @cached_property
     def staged_carrier_claims(self) -> DataFrame:
-        return staging.claims_of_type(self.staged_claims, "carrier")
+        return self._claims_of_type("carrier")
 
     @cached_property
     def staged_icd10_codes(self) -> DataFrame:
@@ -214,8 +263,14 @@ class ClaimsModel:
     def code_lookup(self) -> DataFrame:
         return translation.with_risk_categories(self.clinical_lookup, self.staged_hcc_mappings)
 
+    @cached_property
+    def core_facts(self) -> DataFrame:
+        return diagnoses.core_facts(self.staged_claims, self.code_lookup)
+
     @cached_property
     def claim_diagnoses(self) -> DataFrame:
+        if "core_facts" in self._stored:
+            return self.core_facts.selectExpr(*diagnoses.ROW_COLUMNS)
         return diagnoses.diagnosis_rows(self.staged_claims)
 
     @cached_property
@@ -228,41 +283,43 @@ class ClaimsModel:
 
     @cached_property
     def risk_diagnoses(self) -> DataFrame:
-        return risk.risk_diagnoses(self.staged_claims, self.code_lookup)
+        return risk.risk_diagnoses(self.claim_diagnoses, self.code_lookup)
 
     @cached_property
     def diagnosis_facts(self) -> DataFrame:
+        if "core_facts" in self._stored:
+            costed = self.core_facts.selectExpr(*diagnoses.ROW_COLUMNS, *diagnoses.SHARE_COLUMNS)
+            return diagnoses.classify(costed, self.code_lookup)
         return diagnoses.diagnosis_facts(self.staged_claims, self.code_lookup)
 
     @cached_property
     def claim_cost_by_diagnosis(self) -> DataFrame:
-        return self.diagnosis_facts.selectExpr(*diagnoses.COST_COLUMNS)
+        facts = self.core_facts if "core_facts" in self._stored else self.diagnosis_facts
+        return facts.selectExpr(*diagnoses.COST_COLUMNS)
 
     @cached_property
     def beneficiary_conditions(self) -> DataFrame:
-        return diagnoses.condition_profiles(self.staged_claims, self.code_lookup)
+        return diagnoses.condition_profiles(self.core_facts)
 
     @cached_property
     def mapping_coverage_by_claim_type(self) -> DataFrame:
-        return diagnoses.mapping_coverage(self.diagnoses_with_hcc)
+        facts = self.core_facts if "core_facts" in self._stored else self.diagnoses_with_hcc
+        return diagnoses.mapping_coverage(facts)
 
     # Marts
 
     @cached_property
     def patient_risk_scores(self) -> DataFrame:
         counts = risk.category_counts(self.risk_diagnoses)
-        return risk.score_beneficiaries(
-            self.staged_beneficiaries, counts, self.parameters, self.coefficients
-        )
+        return risk.score_beneficiaries(self.members, counts, self.parameters, self.coefficients)
 
     @cached_property
     def high_cost_conditions(self) -> DataFrame:
-        percentile = self.parameters.high_cost_percentile
-        return cost.rank_conditions(self.staged_claims, self.code_lookup, percentile)
+        return cost.rank_conditions(self.core_facts, self.parameters.high_cost_percentile)
 
     @cached_property
     def diagnosis_category_summary(self) -> DataFrame:
-        return cost.summarise_categories(self.staged_claims, self.code_lookup)
+        return cost.summarise_categories(self.core_facts)
 
     @cached_property
     def risk_tier_cohorts(self) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.numbers import exact
+from claimloom.functions.numbers import MONEY, exact, read_number
 from claimloom.functions.text import LIST_SEPARATOR, hashed_key
 from claimloom.operators.joins import lookup_join
 from claimloom.parameters import Parameters, TierThresholds
-from claimloom.plans.diagnoses import classify, diagnosis_rows
+from claimloom.plans.diagnoses import classify
 from claimloom.plans.staging import CURRENT_MODEL
 
 RISK_TIERS = ("low", "medium", "high", "very_high")
@@ -30,10 +30,11 @@ FEMALE_ADJUSTMENT = 0.05
 # The age bands of cohorts, by the age at which each ends. Older and unknown ages are the last band.
 AGE_BANDS = {18: "00-17", 35: "18-34", 50: "35-49", 65: "50-64", 75: "65-74", 85: "75-84"}
 LAST_AGE_BAND = "85+"
+COHORT_COLUMNS = ("risk_tier", "sex_code", "race_code", "age_band")
 
 TOP_CATEGORIES = 3
 
-_SCORE = "decimal(24,12)"
+SCORE = "decimal(24,12)"
 
 
 def age_in(year: Column | int) -> Column:
@@ -59,16 +60,22 @@ def risk_tier(score: Column, thresholds: TierThresholds) -> Column:
     )
 
 
-def unweighted_score(category_count: Column | str, parameters: Parameters) -> Column:
-    """A staged beneficiary's score if each of so many categories has the default coefficient."""
-    component = F.coalesce(category_count, F.lit(0)) * DEFAULT_COEFFICIENT
-    return component + demographic_adjustment(parameters.as_of_date.year)
+def age_band() -> Column:
+    """The cohorts' age band for a scored beneficiary."""
+    bands = (F.when(F.col("age_years") < end, band) for end, band in AGE_BANDS.items())
+    return F.coalesce(*bands, F.lit(LAST_AGE_BAND))
+
 
+def published_coefficients(table: DataFrame) -> DataFrame:
+    """The greatest readable ``hcc_coefficient`` per ``payment_year`` and ``hcc_category``."""
+    coefficient = F.max(read_number("hcc_coefficient", MONEY)).alias("hcc_coefficient")
+    return table.groupBy("payment_year", "hcc_category").agg(coefficient)
 
-def risk_diagnoses(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+
+def risk_diagnoses(diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
     """The diagnoses that give a known beneficiary a current risk category: ``hcc_category``."""
-    diagnoses = classify(diagnosis_rows(claims), lookup.select("icd9_code", CURRENT_MODEL))
-    scored = diagnoses.where(f"beneficiary_id IS NOT NULL AND {CURRENT_MODEL} != ''")
+    classified = classify(diagnoses, lookup.select("icd9_code", CURRENT_MODEL))
+    scored = classified.where(f"beneficiary_id IS NOT NULL AND {CURRENT_MODEL} != ''")
     return scored.withColumnRenamed(CURRENT_MODEL, "hcc_category")
 
 
@@ -105,7 +112,7 @@ def score_beneficiaries(
     """
     weight = str(DEFAULT_COEFFICIENT)
     if coefficients is not None:
-        weights = coefficients.select("hcc_category", F.col("hcc_coefficient").cast(_SCORE))
+        weights = coefficients.select("hcc_category", F.col("hcc_coefficient").cast(SCORE))
         counts = lookup_join(counts, weights, ["hcc_category"], spread_by=["beneficiary_id"])
         weight = f"coalesce(hcc_coefficient, {weight})"
     most_coded = "sort_array(collect_list(struct(-diagnosis_rows, hcc_category))).hcc_category"
@@ -139,17 +146,15 @@ def score_beneficiaries(
 
 def summarise_cohorts(scores: DataFrame) -> DataFrame:
     """Size and scores of each cohort of tier, sex, race and age band."""
-    bands = (F.when(F.col("age_years") < end, band) for end, band in AGE_BANDS.items())
-    cohort = ("risk_tier", "sex_code", "race_code", "age_band")
-    score_sum = F.sum(F.col("total_hcc_score").cast(_SCORE))
+    score_sum = F.sum(F.col("total_hcc_score").cast(SCORE))
     return (
-        scores.withColumn("age_band", F.coalesce(*bands, F.lit(LAST_AGE_BAND)))
-        .groupBy(*cohort)
+        scores.withColumn("age_band", age_band())
+        .groupBy(*COHORT_COLUMNS)
         .agg(
             F.count("*").alias("beneficiary_count"),
             (score_sum.cast("double") / F.count("*")).alias("avg_total_hcc_score"),
             F.min("total_hcc_score").alias("min_total_hcc_score"),
             F.max("total_hcc_score").alias("max_total_hcc_score"),
         )
-        .select(hashed_key(*cohort).alias("cohort_id"), "*")
+        .select(hashed_key(*COHORT_COLUMNS).alias("cohort_id"), "*")
     )

@@ -6,9 +6,12 @@ SELECT
         AS missing_hcc_categories,
     mapped_rows > 0 AND hcc_matched_rows = 0 AND missing_hcc_count > 0
         AS is_potential_revenue_leakage,
-    if(is_potential_revenue_leakage, 'missing_hcc_vs_history',
-        if(mapped_rows = 0, 'no_icd10_mapping',
-            if(hcc_matched_rows = 0, 'review_needed', 'hcc_captured'))) AS leakage_reason
+    CASE
+        WHEN mapped_rows = 0 THEN 'no_icd10_mapping'
+        WHEN hcc_matched_rows > 0 THEN 'hcc_captured'
+        WHEN missing_hcc_count > 0 THEN 'missing_hcc_vs_history'
+        ELSE 'review_needed'
+    END AS leakage_reason
 FROM (
     SELECT
         claim_pk, claim_id, beneficiary_id, claim_type, claim_from_date, claim_thru_date,

@@ -15,13 +15,35 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import ICD10_PATTERN
 from claimloom.functions.dates import read_date
 from claimloom.functions.numbers import read_number
-from claimloom.functions.text import hashed_key, is_filled, key_text, matches
+from claimloom.functions.text import hashed_key, is_filled, key_text, matches, quoted
 from claimloom.operators.dedupe import greatest_per_key, least_per_key
 from claimloom.operators.joins import union_all
 from claimloom.sources.schemas import CLAIM_COLUMNS, CLAIM_TABLES, RAW_COLUMNS
 
 CLAIM_KEY = ("claim_type", "beneficiary_id", "claim_id")
 
+# What decides first between the versions of an enrolment record.
+ENROLMENT_ORDER = ("bene_death_dt", "bene_birth_dt")
+
+# The columns that staging derives from an enrolment record and from a combined claim.
+MEMBER_COLUMNS = (
+    "beneficiary_pk",
+    "beneficiary_id",
+    "birth_date",
+    "death_date",
+    "sex_code",
+    "race_code",
+    "esrd_indicator",
+)
+_TYPED_CLAIM_COLUMNS = (
+    "claim_pk",
+    "has_own_key",
+    "claim_id",
+    "claim_from_date",
+    "claim_thru_date",
+    "claim_payment_amount",
+)
+
 # The crosswalk's column for each risk model, by the short name that staging gives it.
 RISK_MODELS = {
     "cms_hcc_esrd_v21": "cms_hcc_esrd_model_category_v21",
@@ -55,8 +77,13 @@ def stage_beneficiaries(enrolment: DataFrame) -> DataFrame:
         "race_code": F.col("bene_race_cd"),
         "esrd_indicator": F.col("bene_esrd_ind"),
     }
-    kept = greatest_per_key(enrolment, ["desynpuf_id"], ["bene_death_dt", "bene_birth_dt"])
-    return kept.withColumns(typed).selectExpr(*typed, *enrolment.columns)
+    kept = greatest_per_key(enrolment, ["desynpuf_id"], ENROLMENT_ORDER)
+    return kept.withColumns(typed).selectExpr(*MEMBER_COLUMNS, *map(quoted, enrolment.columns))
+
+
+def raw_columns(staged: DataFrame) -> list[str]:
+    """The columns from which staged beneficiaries or claims can be staged again."""
+    return [name for name in staged.columns if name not in (*MEMBER_COLUMNS, *_TYPED_CLAIM_COLUMNS)]
 
 
 def alive_in(year: Column | int) -> Column:
@@ -64,18 +91,21 @@ def alive_in(year: Column | int) -> Column:
     return F.isnull("death_date") | (F.year("death_date") >= year)
 
 
-def combine_claims(tables: Mapping[str, DataFrame]) -> DataFrame:
+def combine_claims(tables: Mapping[str, DataFrame], *, extras: bool = False) -> DataFrame:
     """Raw claim tables, by claim type, as one: ``claim_type`` and every raw claim column.
 
     A column that a type lacks is null. One table needs one shuffle where three would need three.
+    With ``extras``, each table's undeclared columns follow as ``<claim type>:<name>``.
     """
 
     def widened(claim_type: str, table: DataFrame) -> DataFrame:
-        own = set(table.columns)
+        own = set(table.columns) & set(RAW_COLUMNS[CLAIM_TABLES[claim_type]])
         columns = (name if name in own else f"string(NULL) AS {name}" for name in CLAIM_COLUMNS)
-        return table.selectExpr(f"'{claim_type}' AS claim_type", *columns)
+        further = (name for name in table.columns if extras and name not in own)
+        renamed = (f"{quoted(name)} AS {quoted(f'{claim_type}:{name}')}" for name in further)
+        return table.selectExpr(f"'{claim_type}' AS claim_type", *columns, *renamed)
 
-    return union_all(widened(claim_type, table) for claim_type, table in tables.items())
+    return union_all(map(widened, tables, tables.values()), fill=extras)
 
 
 def stage_claims(claims: DataFrame) -> DataFrame:
@@ -126,16 +156,22 @@ def provider() -> Column:
     return F.coalesce("prvdr_num", "prf_physn_npi_1")
 
 
-def claim_family(beneficiary_id: str = "beneficiary_id", claim_id: str = "claim_id") -> Column:
+def claim_family() -> Column:
     """A key that all versions of a claim have in common with all claims that may share its hash.
 
     A change to a claim reaches no further than its family.
     """
-    return F.substring_index(key_text(beneficiary_id, claim_id), "|", 2)
+    return F.substring_index(key_text("beneficiary_id", "claim_id"), "|", 2)
 
 
 def claims_of_type(staged_claims: DataFrame, claim_type: str) -> DataFrame:
     """The staged claims of one type, with only the columns that this type has."""
+    columns = columns_of_type(staged_claims, claim_type)
+    return staged_claims.where(f"claim_type = '{claim_type}'").selectExpr(*columns)
+
+
+def columns_of_type(staged_claims: DataFrame, claim_type: str) -> list[str]:
+    """One type's derived, declared and extra columns, as SQL over the staged claims."""
     dates = ["claim_from_date", "claim_thru_date"]
     facility = ["segment AS claim_segment", *dates, "claim_payment_amount"]
     primary = "icd9_dgns_cd_1 AS primary_icd9_diagnosis_code"
@@ -144,9 +180,11 @@ def claims_of_type(staged_claims: DataFrame, claim_type: str) -> DataFrame:
         "outpatient": [*facility, primary],
         "carrier": [*dates, primary],
     }[claim_type]
-    return staged_claims.where(f"claim_type = '{claim_type}'").selectExpr(
-        "claim_pk", "beneficiary_id", "claim_id", *typed, *RAW_COLUMNS[CLAIM_TABLES[claim_type]]
-    )
+    prefix = f"{claim_type}:"
+    further = (name for name in staged_claims.columns if name.startswith(prefix))
+    extras = (f"{quoted(name)} AS {quoted(name.removeprefix(prefix))}" for name in further)
+    declared = RAW_COLUMNS[CLAIM_TABLES[claim_type]]
+    return ["claim_pk", "beneficiary_id", "claim_id", *typed, *declared, *extras]
 
 
 def stage_icd10_codes(codes: DataFrame) -> DataFrame:

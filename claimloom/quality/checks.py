@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.parameters import DEFAULTS, Parameters
+from claimloom.parameters import Parameters
 from claimloom.plans.model import ClaimsModel
 from claimloom.quality import reconciliation
 from claimloom.quality.expectations import EXPECTATIONS, Expectation, measure
-from claimloom.quality.suite import TESTED_LAYERS, all_passed, datasets_in, run_tests, tested_rows
+from claimloom.quality.suite import TESTED_LAYERS, all_passed, datasets_in, run_tests
 from claimloom.session import side_by_side
 from claimloom.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def run_data_tests(
     data_dir: str,
     *,
     layers: Sequence[str] = tuple(TESTED_LAYERS),
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
 ) -> DataFrame:
     """Run all data tests of the chosen layers, and report each one, passed or not.
 
@@ -72,7 +72,7 @@ def check_lower_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_cost_reconciliation(
-    spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
+    spark: SparkSession, data_dir: str, *, parameters: Parameters | None = None
 ) -> DataFrame:
     """Test that allocation loses no more than the tolerated share of the staged payments.
 
@@ -102,10 +102,10 @@ def _expectations(test: str) -> dict[str, list[Expectation]]:
 
 def _check(model: ClaimsModel, test: str, *details: str) -> DataFrame:
     expectations = _expectations(test)
-    report = measure(tested_rows(model, expectations), expectations)
+    report = measure(model.datasets(expectations), expectations)
     return report.select("dataset", "column_name", "rows_checked", "failures", *details)
 
 
 def _staged_once(model: ClaimsModel) -> ClaimsModel:
     """The model, prepared for testing the many datasets that build on the staged claims."""
-    return model.keep("staged_claims", "code_lookup")
+    return model.keep("staged_claims", "code_lookup").keep("core_facts")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact, ratio, total
-from claimloom.operators.joins import having_keys
 from claimloom.plans.diagnoses import diagnosis_rows
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.schemas import FACILITY_TYPES
@@ -36,13 +35,11 @@ def reconcile_cost(model: ClaimsModel) -> DataFrame:
 def orphan_beneficiaries(model: ClaimsModel) -> DataFrame:
     """The distinct ids that have diagnoses but no enrolment record. Null is always an orphan.
 
-    The unenrolled ids are found first, from that one column. If they are few, only their claims are
-    staged.
+    The unenrolled ids are found first, from that one column, and only their claims are staged.
     """
     billed = model.staged_claims.select("beneficiary_id").distinct()
-    unenrolled = materialize(billed.join(model.staged_beneficiaries, "beneficiary_id", "left_anti"))
-    diagnosed = diagnosis_rows(model.staged_claims_of(unenrolled)).select("beneficiary_id")
-    return having_keys(diagnosed.distinct(), unenrolled, ["beneficiary_id"])
+    unenrolled = materialize(billed.join(model.members, "beneficiary_id", "left_anti"))
+    return diagnosis_rows(model.staged_claims_of(unenrolled)).select("beneficiary_id").distinct()
 
 
 def compare_claim_counts(model: ClaimsModel) -> DataFrame:

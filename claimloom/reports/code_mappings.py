@@ -12,9 +12,10 @@ from claimloom.functions.numbers import total
 from claimloom.functions.text import matches, or_empty, sorted_list
 from claimloom.operators.components import component_roots
 from claimloom.operators.joins import lookup_join
-from claimloom.parameters import DEFAULTS, Parameters
+from claimloom.parameters import Parameters
+from claimloom.plans.diagnoses import marked_facts, summarise
 from claimloom.plans.model import ClaimsModel
-from claimloom.plans.risk import risk_tier, unweighted_score
+from claimloom.plans.risk import score_beneficiaries
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
 from claimloom.plans.translation import usable_translations
 from claimloom.session import side_by_side
@@ -31,15 +32,23 @@ def unmapped_code_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     A code is 'malformed', is listed with 'no_usable_target', or is 'not_listed' at all.
     """
     model = ClaimsModel.open(spark, data_dir)
+    facts = marked_facts(model.staged_claims, model.code_lookup, opens_code=[F.col("icd9_code")])
+    unmapped = materialize(
+        facts.where("mapped_icd10_code IS NULL").select(
+            "icd9_code", "diagnosis_code", "beneficiary_id", "allocated_claim_cost", "opens_code"
+        )
+    )
+    spellings = unmapped.groupBy("icd9_code").agg(F.count_distinct("diagnosis_code"))
     codes = (
-        model.diagnosis_facts.where("mapped_icd10_code IS NULL")
-        .groupBy("icd9_code")
-        .agg(
-            F.count("*").alias("diagnosis_rows"),
-            F.count_distinct("diagnosis_code").alias("spellings"),
-            F.count_distinct("claim_pk").alias("claims"),
-            F.count_distinct("beneficiary_id").alias("beneficiaries"),
-            total("allocated_claim_cost").alias("total_allocated_cost"),
+        summarise(unmapped, {"icd9_code": F.col("icd9_code")}, "opens_code")
+        .join(spellings.toDF("icd9_code", "spellings"), "icd9_code")
+        .select(
+            "icd9_code",
+            "diagnosis_rows",
+            "spellings",
+            "claims",
+            "beneficiaries",
+            "total_allocated_cost",
         )
     )
     listed = model.icd9_to_icd10_gem.select(
@@ -170,13 +179,14 @@ def crosswalk_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_release_impact(
-    spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
+    spark: SparkSession, data_dir: str, *, parameters: Parameters | None = None
 ) -> DataFrame:
     """The beneficiaries whose risk categories change under the next translations and crosswalk.
 
-    Both releases are looked up in one pass over the claims.
+    Both releases are looked up in one pass over the claims, and are scored with the settings of the
+    folder's marts.
     """
-    model = ClaimsModel.open(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir, parameters)
 
     def categories(release: ClaimsModel, name: str) -> DataFrame:
         best, crosswalk = release.datasets(["icd9_to_icd10_map", "staged_hcc_mappings"]).values()
@@ -187,19 +197,29 @@ def crosswalk_release_impact(
         categories(_next_release(spark, data_dir), "new"), "icd9_code", "full"
     )
     diagnoses = model.claim_diagnoses
-    changed = (
+    changed = materialize(
         lookup_join(diagnoses, releases, ["icd9_code"], spread_by=CLAIM_KEY, how="inner")
         .groupBy("beneficiary_id")
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("old", "new")))
         .where("old != new")
     )
-    old_score, new_score = (unweighted_score(F.size(name), parameters) for name in ("old", "new"))
-    return model.staged_beneficiaries.join(changed, "beneficiary_id").select(
+    members = materialize(model.members.join(changed, "beneficiary_id", "left_semi"))
+
+    def scored(name: str) -> DataFrame:
+        own = changed.selectExpr("beneficiary_id", f"explode({name}) AS hcc_category")
+        counts = own.withColumn("diagnosis_rows", F.lit(1))
+        scores = score_beneficiaries(members, counts, model.parameters, model.coefficients)
+        return scores.selectExpr(
+            "beneficiary_id", f"total_hcc_score AS {name}_score", f"risk_tier AS {name}_tier"
+        )
+
+    both = scored("old").join(scored("new"), "beneficiary_id")
+    return both.join(changed, "beneficiary_id").select(
         "beneficiary_id",
-        old_score.cast("double").alias("old_score"),
-        new_score.cast("double").alias("new_score"),
-        risk_tier(old_score, parameters.tier_thresholds).alias("old_tier"),
-        risk_tier(new_score, parameters.tier_thresholds).alias("new_tier"),
+        "old_score",
+        "new_score",
+        "old_tier",
+        "new_tier",
         sorted_list(F.array_except("new", "old")).alias("gained_hccs"),
         sorted_list(F.array_except("old", "new")).alias("lost_hccs"),
     )

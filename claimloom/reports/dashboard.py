@@ -1,86 +1,52 @@
-"""The short lists and breakdowns that analysts read off the marts."""
+"""The short lists and breakdowns that analysts read off the marts of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.functions.numbers import rate
-from claimloom.operators.ordering import top_list
 from claimloom.plans.model import ClaimsModel
-from claimloom.plans.staging import CLAIM_KEY
+from claimloom.reports import examples
+from claimloom.reports.examples import LONG_LIST, SHORT_LIST
 
 
-def top_risk_beneficiaries(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
+def top_risk_beneficiaries(
+    spark: SparkSession, data_dir: str, *, limit: int = SHORT_LIST
+) -> DataFrame:
     """The beneficiaries with the highest risk scores; ties go by id."""
-    return top_list(
-        ClaimsModel.open(spark, data_dir).patient_risk_scores,
-        [F.round("total_hcc_score", 2).desc(), F.asc_nulls_last("beneficiary_id")],
-        limit,
-        ["beneficiary_id", "total_hcc_score", "risk_tier", "top_hccs"],
-    )
+    return examples.highest_scores(ClaimsModel.open(spark, data_dir).patient_risk_scores, limit)
 
 
 def risk_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of beneficiaries in each risk tier that has any, largest first."""
-    tiers = ClaimsModel.open(spark, data_dir).patient_risk_scores.groupBy("risk_tier")
-    return tiers.agg(F.count("*").alias("beneficiaries")).orderBy(F.desc("beneficiaries"))
+    return examples.tier_sizes(ClaimsModel.open(spark, data_dir).patient_risk_scores)
 
 
-def top_high_cost_diagnoses(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+def top_high_cost_diagnoses(
+    spark: SparkSession, data_dir: str, *, limit: int = LONG_LIST
+) -> DataFrame:
     """The most expensive of the diagnoses that are flagged as high-cost; ties go by code."""
-    return top_list(
-        ClaimsModel.open(spark, data_dir).high_cost_conditions.where("is_high_cost"),
-        [F.desc("total_allocated_cost"), "diagnosis_code"],
-        limit,
-        ["diagnosis_code", "total_allocated_cost", "beneficiaries", "cost_rank"],
-    )
+    return examples.dearest_diagnoses(ClaimsModel.open(spark, data_dir).high_cost_conditions, limit)
 
 
-def top_spend_categories(spark: SparkSession, data_dir: str, *, limit: int = 25) -> DataFrame:
+def top_spend_categories(
+    spark: SparkSession, data_dir: str, *, limit: int = SHORT_LIST
+) -> DataFrame:
     """The clinical categories with the most allocated cost, 'UNMAPPED' among them."""
-    return top_list(
-        ClaimsModel.open(spark, data_dir).diagnosis_category_summary,
-        [F.desc("total_allocated_cost"), "ccsr_category"],
-        limit,
-        ["ccsr_category", "total_allocated_cost", "beneficiaries", "claims"],
-    )
+    categories = ClaimsModel.open(spark, data_dir).diagnosis_category_summary
+    return examples.dearest_categories(categories, limit)
 
 
-def leakage_candidates(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+def leakage_candidates(spark: SparkSession, data_dir: str, *, limit: int = LONG_LIST) -> DataFrame:
     """Flagged claims for coders to look at. They come in order of their key, to be repeatable."""
     flags = ClaimsModel.open(spark, data_dir).revenue_leakage_flags
-    return top_list(
-        flags.where("is_potential_revenue_leakage"),
-        [F.asc_nulls_last(name) for name in ("claim_pk", *CLAIM_KEY)],
-        limit,
-        [
-            "claim_id",
-            "beneficiary_id",
-            "leakage_reason",
-            "missing_hcc_count",
-            "missing_hcc_categories",
-        ],
-    )
-
-
-def top_risk_cohorts(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+    return examples.first_flagged_claims(flags, limit)
+
+
+def top_risk_cohorts(spark: SparkSession, data_dir: str, *, limit: int = LONG_LIST) -> DataFrame:
     """The demographic cohorts with the highest average risk score, however small they are."""
-    cohort = ["risk_tier", "age_band", "sex_code", "race_code"]
-    return top_list(
-        ClaimsModel.open(spark, data_dir).risk_tier_cohorts,
-        [F.round("avg_total_hcc_score", 9).desc(), *map(F.asc_nulls_last, cohort)],
-        limit,
-        [*cohort, "beneficiary_count", "avg_total_hcc_score"],
-    )
+    return examples.riskiest_cohorts(ClaimsModel.open(spark, data_dir).risk_tier_cohorts, limit)
 
 
 def leakage_rate_by_claim_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each type's diagnosed claims that is flagged for leakage, highest first."""
-    flags = ClaimsModel.open(spark, data_dir).revenue_leakage_flags
-    counts = flags.groupBy("claim_type").agg(
-        F.count("*").alias("claim_count"),
-        F.count_if("is_potential_revenue_leakage").alias("leakage_claims"),
-    )
-    rated = counts.withColumn("leakage_rate", rate("leakage_claims", "claim_count", 4))
-    return rated.orderBy(F.desc("leakage_rate"))
+    return examples.leakage_rates(ClaimsModel.open(spark, data_dir).revenue_leakage_flags)

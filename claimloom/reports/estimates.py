@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import clinical_category, condition_code
 from claimloom.functions.dates import service_month
+from claimloom.operators.joins import content_and_partition, lookup_join
 from claimloom.plans.model import ClaimsModel
+from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 
 MONTHLY_REACH = "summaries/monthly_category_reach"
@@ -59,9 +61,11 @@ def approx_category_reach_rollup(
     )
     store = TableStore(spark, output_dir)
     if months:
-        store.upsert(MONTHLY_REACH, summaries.where(F.col("month").isin(months)), ["month"])
+        store.create(MONTHLY_REACH, summaries.schema, ["month"])
+        redone = summaries.where(F.col("month").isin(months))
+        store.replace_partitions(MONTHLY_REACH, redone, zip(months))
     else:
-        store.replace(MONTHLY_REACH, summaries)
+        store.replace(MONTHLY_REACH, summaries, partition_by=["month"])
     store.commit()
 
     starts = {grain: F.trunc("month", grain) for grain in ("month", "quarter", "year")}
@@ -84,20 +88,24 @@ def approx_category_reach_rollup(
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of a diagnosis's cost per claim type and category.
 
-    Each estimate is one of the group's own costs, kept to the 15 digits of a double.
+    The sketch works on doubles, so each estimate is then matched with the group's own exact cost.
     """
-    facts = ClaimsModel.open(spark, data_dir).diagnosis_facts
-    quantiles = F.percentile_approx(
-        "allocated_claim_cost", list(_QUANTILES.values()), _QUANTILE_ACCURACY
-    )
-    return (
+    facts = ClaimsModel.open(spark, data_dir).claim_cost_by_diagnosis
+    group = ["claim_type", "ccsr_category"]
+    costs = materialize(
         facts.where("allocated_claim_cost IS NOT NULL")
-        .groupBy("claim_type", clinical_category().alias("ccsr_category"))
-        .agg(
-            F.count("*").alias("costed_rows"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .withColumn("ccsr_category", clinical_category())
+        .selectExpr(*group, "allocated_claim_cost AS cost")
+    )
+    rough = F.col("cost").cast("double")
+    quantiles = F.percentile_approx(rough, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    estimates = materialize(costs.groupBy(*group).agg(quantiles.alias("estimates")))
+    exact_costs = (
+        F.min(F.when(rough == F.col("estimates")[index], F.col("cost"))).alias(name)
+        for index, name in enumerate(_QUANTILES)
     )
+    matched = lookup_join(costs, estimates, group, spread_by=content_and_partition(costs))
+    return matched.groupBy(*group).agg(F.count("*").alias("costed_rows"), *exact_costs)
 
 
 def _sketch(name: str) -> Column:

@@ -89,9 +89,12 @@ def claims_outside_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     Either the claim or the enrolment record is wrong, and any payment may have to be recovered.
     """
     model = ClaimsModel.open(spark, data_dir)
-    lifetimes = model.staged_beneficiaries.select("beneficiary_id", "birth_date", "death_date")
+    lifetimes = model.members.select("beneficiary_id", "birth_date", "death_date")
+    dated = model.staged_claims.where("claim_from_date IS NOT NULL").select(
+        *CLAIM_KEY, provider().alias("provider_id"), "claim_from_date", "claim_payment_amount"
+    )
     claims = lookup_join(
-        model.staged_claims.withColumn("provider_id", provider()),
+        materialize(dated),
         materialize(lifetimes),
         ["beneficiary_id"],
         spread_by=CLAIM_KEY,
@@ -149,7 +152,7 @@ def readmission_rates(spark: SparkSession, data_dir: str, *, within_days: int =
 def _members(model: ClaimsModel) -> DataFrame:
     """The staged beneficiaries who have an id, with their risk tier."""
     tiers = model.patient_risk_scores.select("beneficiary_id", "risk_tier")
-    return model.staged_beneficiaries.join(tiers, "beneficiary_id")
+    return model.members.join(tiers, "beneficiary_id")
 
 
 def _facility_claims(model: ClaimsModel) -> DataFrame:

@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import service_year
-from claimloom.functions.numbers import MONEY, rate, ratio, read_number, total
-from claimloom.operators.joins import lookup_join
-from claimloom.parameters import DEFAULTS, Parameters, TierThresholds
+from claimloom.functions.numbers import MONEY, rate, ratio, total
+from claimloom.functions.text import sorted_list
+from claimloom.operators.joins import lookup_join, union_all
+from claimloom.parameters import Parameters, TierThresholds
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import (
     DEFAULT_COEFFICIENT,
     RISK_TIERS,
+    SCORE,
     demographic_adjustment,
+    published_coefficients,
     risk_tier,
-    unweighted_score,
 )
 from claimloom.plans.staging import CURRENT_MODEL, RISK_MODELS, alive_in
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import literal_rows
 
 SCENARIOS = MappingProxyType(
@@ -31,6 +34,8 @@ SCENARIOS = MappingProxyType(
     }
 )
 
+_MEMBER_YEAR = ["beneficiary_id", "payment_year"]
+
 
 def annual_risk_scores(
     spark: SparkSession,
@@ -38,43 +43,94 @@ def annual_risk_scores(
     *,
     first_year: int = 2008,
     last_year: int = 2010,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
 ) -> DataFrame:
     """Score each beneficiary for each payment year they lived in, with the published coefficients.
 
     Only that year's diagnoses count. A category without a readable coefficient for the year weighs
     1.0, and ``defaulted_hcc_count`` shows how much of a score rests on that default.
     """
-    model = ClaimsModel.open(spark, data_dir)
-    year = F.col("payment_year")
-    coded = (
-        model.risk_diagnoses.withColumn("payment_year", service_year())
-        .select("beneficiary_id", "payment_year", "hcc_category")
-        .distinct()
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    return _annual_scores(model, _yearly_categories(model), first_year, last_year)
+
+
+def hierarchical_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = 2008,
+    last_year: int = 2010,
+    parameters: Parameters | None = None,
+) -> DataFrame:
+    """The annual scores before and after dropping categories that a more severe one supersedes.
+
+    One category outranks another if that year's rules in ``hcc_hierarchies`` lead from it to the
+    other, in any number of steps, and none lead back. So a circle of rules drops none of its own.
+    """
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    keys = ["year_text", "hcc_category"]
+    superiors = materialize(_superiors(model.raw("hcc_hierarchies")).toDF(*keys, "superiors"))
+    coded = lookup_join(_yearly_categories(model), superiors, keys, spread_by=["beneficiary_id"])
+    own = F.collect_list("hcc_category").over(Window.partitionBy(*_MEMBER_YEAR))
+    judged = coded.withColumn("is_dropped", F.arrays_overlap("superiors", own))
+    dropped = {
+        "dropped": F.collect_list(F.when(F.col("is_dropped"), F.col("hcc_category"))),
+        "lost": F.sum(F.when(F.col("is_dropped"), _weight()).otherwise(0)),
+    }
+    scores = _annual_scores(model, judged, first_year, last_year, **dropped)
+    after = F.col("total_hcc_score") - F.coalesce("lost", F.lit(0))
+    return scores.select(
+        *_MEMBER_YEAR,
+        F.expr("unique_hcc_count - coalesce(array_size(dropped), 0) AS kept_hcc_count"),
+        sorted_list("dropped").alias("dropped_hccs"),
+        F.col("total_hcc_score").alias("score_before"),
+        F.col("risk_tier").alias("tier_before"),
+        after.alias("total_hcc_score"),
+        risk_tier(after, model.parameters.tier_thresholds).alias("risk_tier"),
     )
-    weighted = _with_coefficient(coded, model, "payment_year")
-    components = weighted.groupBy("beneficiary_id", "payment_year").agg(
-        F.count("*").alias("categories"),
-        F.count_if(F.isnull("coefficient")).alias("defaulted"),
-        F.sum(F.coalesce("coefficient", F.lit(DEFAULT_COEFFICIENT))).alias("component"),
+
+
+def physician_panels(
+    spark: SparkSession, data_dir: str, *, first_year: int = 2008, last_year: int = 2010
+) -> DataFrame:
+    """Each physician's patients of a year, and their facility cost against what risk predicts.
+
+    A beneficiary belongs to the physician on most of that year's physician claims; ties go to the
+    one seen last, then to the lowest id. Those who saw none form the panel with a null id.
+    ``expected_cost`` shares out the year's cost in proportion to the annual risk scores.
+    """
+    model = ClaimsModel.open(spark, data_dir).keep("staged_claims")
+    claims = model.staged_claims.withColumn("payment_year", service_year())
+    preference = "struct(-count(*), -unix_date(max(claim_thru_date)), prf_physn_npi_1)"
+    visits = (
+        claims.where("claim_type = 'carrier' AND prf_physn_npi_1 != ''")
+        .groupBy(*_MEMBER_YEAR, "prf_physn_npi_1")
+        .agg(F.expr(f"{preference} AS preference"))
     )
-    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year), F.lit(1)))
-    member_years = (
-        model.staged_beneficiaries.where("beneficiary_id IS NOT NULL")
-        .withColumn("payment_year", years)
-        .where(alive_in(year))
+    payments = claims.where("claim_type != 'carrier'").select(*_MEMBER_YEAR, "claim_payment_amount")
+    usage = union_all([visits, payments], fill=True).groupBy(*_MEMBER_YEAR)
+    attributed = usage.agg(
+        F.min("preference")["prf_physn_npi_1"].alias("physician_id"),
+        F.sum("claim_payment_amount").alias("paid"),
     )
-    component = F.coalesce("component", F.lit(0))
-    adjustment = demographic_adjustment(year).cast(MONEY)
-    return member_years.join(components, ["beneficiary_id", "payment_year"], "left").select(
-        "beneficiary_id",
-        "payment_year",
-        F.coalesce("categories", F.lit(0)).alias("unique_hcc_count"),
-        F.coalesce("defaulted", F.lit(0)).alias("defaulted_hcc_count"),
-        component.alias("hcc_component_score"),
-        adjustment.alias("demographic_adjustment"),
-        (component + adjustment).alias("total_hcc_score"),
-        risk_tier(component + adjustment, parameters.tier_thresholds).alias("risk_tier"),
+    panels = materialize(
+        _annual_scores(model, _yearly_categories(model), first_year, last_year)
+        .join(attributed, _MEMBER_YEAR, "left")
+        .groupBy("payment_year", "physician_id")
+        .agg(
+            F.count("*").alias("beneficiaries"),
+            F.sum("total_hcc_score").alias("total_risk_score"),
+            total("paid").alias("actual_cost"),
+        )
+    )
+    per_point = ratio(F.sum("actual_cost"), F.sum("total_risk_score")).alias("cost_per_point")
+    # There is one rate per year.
+    rates = F.broadcast(panels.groupBy("payment_year").agg(per_point))
+    expected = F.col("cost_per_point") * F.col("total_risk_score")
+    return panels.join(rates, "payment_year").select(
+        *panels.columns,
+        expected.alias("expected_cost"),
+        ratio("actual_cost", expected).alias("cost_ratio"),
     )
 
 
@@ -112,7 +168,7 @@ def risk_threshold_scenarios(
     ``moved_in`` counts the members who are in another tier under the scenario named 'default', or
     under the standard thresholds if no scenario has that name.
     """
-    score = F.col("total_hcc_score").cast("decimal(20,2)")
+    score = F.col("total_hcc_score").cast(SCORE)
     usual_tier = risk_tier(score, scenarios.get("default", TierThresholds()))
     placements = (
         F.struct(F.lit(name).alias("scenario"), risk_tier(score, thresholds).alias("risk_tier"))
@@ -136,32 +192,35 @@ def risk_threshold_scenarios(
 
 
 def hcc_model_comparison(
-    spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
+    spark: SparkSession, data_dir: str, *, parameters: Parameters | None = None
 ) -> DataFrame:
-    """How tiers and scores would shift under each of the crosswalk's other six risk models."""
-    model = ClaimsModel.open(spark, data_dir)
+    """How tiers and scores would shift under each of the crosswalk's other six risk models.
+
+    The present tier and score are the mart's. The other models have no coefficients, so each of
+    their categories weighs 1.0.
+    """
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    others = [name for name in RISK_MODELS if name != CURRENT_MODEL]
     distinct_categories = (
-        F.size(F.collect_set(F.nullif(name, F.lit("")))).alias(name) for name in RISK_MODELS
+        F.size(F.collect_set(F.nullif(name, F.lit("")))).alias(name) for name in others
     )
     counts = (
         model.diagnoses_with_hcc.where("has_hcc_match")
-        .select("beneficiary_id", *RISK_MODELS)
+        .select("beneficiary_id", *others)
         .distinct()
         .groupBy("beneficiary_id")
         .agg(*distinct_categories)
     )
-    alternatives = model.staged_beneficiaries.join(counts, "beneficiary_id", "left").unpivot(
-        ["birth_date", "sex_code", CURRENT_MODEL],
-        [name for name in RISK_MODELS if name != CURRENT_MODEL],
-        "model",
-        "categories",
+    alternatives = model.patient_risk_scores.join(counts, "beneficiary_id", "left").unpivot(
+        ["risk_tier", "total_hcc_score", "demographic_adjustment"], others, "model", "categories"
     )
-    usual = unweighted_score(CURRENT_MODEL, parameters)
-    other = unweighted_score("categories", parameters)
+    usual = F.col("total_hcc_score").cast(SCORE)
+    component = F.coalesce("categories", F.lit(0)) * DEFAULT_COEFFICIENT
+    other = component + F.col("demographic_adjustment").cast(SCORE)
     return alternatives.groupBy(
         "model",
-        risk_tier(usual, parameters.tier_thresholds).alias("v28_tier"),
-        risk_tier(other, parameters.tier_thresholds).alias("model_tier"),
+        F.col("risk_tier").alias("v28_tier"),
+        risk_tier(other, model.parameters.tier_thresholds).alias("model_tier"),
     ).agg(
         F.count("*").alias("beneficiaries"),
         ratio(total(other - usual), F.count("*")).alias("avg_score_change"),
@@ -193,7 +252,7 @@ def hcc_recapture_value(
         .groupBy("gap_year", "hcc_category")
         .agg(F.count("*").alias("beneficiaries"), F.count_if("recaptured").alias("recaptured"))
     )
-    coefficient = F.coalesce("coefficient", F.lit(DEFAULT_COEFFICIENT))
+    coefficient = _weight()
     return _with_coefficient(categories, model, "gap_year").select(
         *categories.columns,
         rate("recaptured", "beneficiaries", 4).alias("recapture_rate"),
@@ -216,7 +275,7 @@ def _follow_ups(model: ClaimsModel, first_gap_year: int, last_gap_year: int) ->
     by_year = Window.partitionBy("beneficiary_id", "hcc_category").orderBy("gap_year")
     # After the join the rows lie by beneficiary, which serves the window as well.
     return (
-        coded_years.join(model.staged_beneficiaries, "beneficiary_id")
+        coded_years.join(model.members, "beneficiary_id")
         .withColumn("recaptured", F.lead("gap_year").over(by_year).eqNullSafe(gap_year + 1))
         .where(gap_year.between(first_gap_year, last_gap_year) & alive_in(gap_year))
         .select(*coded_years.columns, "recaptured")
@@ -225,10 +284,68 @@ def _follow_ups(model: ClaimsModel, first_gap_year: int, last_gap_year: int) ->
 
 def _with_coefficient(rows: DataFrame, model: ClaimsModel, year: str) -> DataFrame:
     """Add the greatest readable ``coefficient`` published for each row's category and year."""
-    published = (
-        model.raw("hcc_coefficients")
-        .groupBy(F.col("payment_year").alias("year_text"), "hcc_category")
-        .agg(F.max(read_number("hcc_coefficient", MONEY)).alias("coefficient"))
+    published = published_coefficients(model.raw("hcc_coefficients")).toDF(
+        "year_text", "hcc_category", "coefficient"
     )
     dated = rows.withColumn("year_text", F.col(year).cast("string"))
     return lookup_join(dated, published, ["year_text", "hcc_category"], spread_by=rows.columns)
+
+
+def _weight() -> Column:
+    return F.coalesce("coefficient", F.lit(DEFAULT_COEFFICIENT))
+
+
+def _yearly_categories(model: ClaimsModel) -> DataFrame:
+    """Each beneficiary's distinct risk categories per ``payment_year``, with their coefficient."""
+    dated = model.risk_diagnoses.withColumn("payment_year", service_year())
+    coded = dated.select(*_MEMBER_YEAR, "hcc_category").distinct()
+    return _with_coefficient(coded, model, "payment_year")
+
+
+def _annual_scores(
+    model: ClaimsModel, categories: DataFrame, first_year: int, last_year: int, **further: Column
+) -> DataFrame:
+    """Each living member's score per year, and any ``further`` aggregates of their categories."""
+    components = categories.groupBy(*_MEMBER_YEAR).agg(
+        F.count("*").alias("categories"),
+        F.count_if(F.isnull("coefficient")).alias("defaulted"),
+        F.sum(_weight()).alias("component"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
+    )
+    year = F.col("payment_year")
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year), F.lit(1)))
+    member_years = (
+        model.members.where("beneficiary_id IS NOT NULL")
+        .withColumn("payment_year", years)
+        .where(alive_in(year))
+    )
+    component = F.coalesce("component", F.lit(0))
+    adjustment = demographic_adjustment(year).cast(MONEY)
+    return member_years.join(components, _MEMBER_YEAR, "left").select(
+        *_MEMBER_YEAR,
+        F.coalesce("categories", F.lit(0)).alias("unique_hcc_count"),
+        F.coalesce("defaulted", F.lit(0)).alias("defaulted_hcc_count"),
+        component.alias("hcc_component_score"),
+        adjustment.alias("demographic_adjustment"),
+        (component + adjustment).alias("total_hcc_score"),
+        risk_tier(component + adjustment, model.parameters.tier_thresholds).alias("risk_tier"),
+        *further,
+    )
+
+
+def _superiors(rules: DataFrame) -> DataFrame:
+    """Per year and category: the array of those that outrank it.
+
+    Each pass joins the chains found so far to themselves, which doubles their length.
+    """
+    named = rules.selectExpr(
+        "payment_year", "hcc_category AS upper", "superseded_hcc_category AS lower"
+    )
+    chains, found = materialize(named.where("'' NOT IN (payment_year, upper, lower)").distinct()), 0
+    while found < (found := chains.count()):
+        first, second = (chains.withColumnRenamed(end, "middle") for end in ("lower", "upper"))
+        longer = first.join(second, ["payment_year", "middle"]).select(chains.columns)
+        chains = materialize(chains.union(longer).distinct())
+    backwards = chains.toDF("payment_year", "lower", "upper")
+    one_way = chains.join(backwards, chains.columns, "left_anti")
+    return one_way.groupBy("payment_year", "lower").agg(F.collect_list("upper"))

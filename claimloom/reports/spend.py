@@ -10,25 +10,24 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import UNMAPPED, bare_code, clinical_category
 from claimloom.functions.dates import service_month, service_year
 from claimloom.functions.numbers import equal_share, ratio, total
-from claimloom.functions.text import is_blank, is_filled
+from claimloom.functions.text import is_blank
 from claimloom.operators.ordering import (
     ladder_percentile,
     reaches_percentile,
     value_ladder,
     with_standing,
 )
-from claimloom.parameters import DEFAULTS, Parameters
+from claimloom.parameters import Parameters
 from claimloom.plans.diagnoses import (
     claim_by_claim,
     classify,
     diagnosis_count,
     diagnosis_facts,
+    marked_facts,
     summarise,
     with_shares,
 )
 from claimloom.plans.model import ClaimsModel
-from claimloom.plans.risk import risk_tier, unweighted_score
-from claimloom.plans.staging import CURRENT_MODEL
 from claimloom.sources.schemas import CCSR_CATEGORY_COLUMNS
 from claimloom.sources.scratch import materialize
 
@@ -36,47 +35,36 @@ _COST = "total_allocated_cost"
 
 
 def high_cost_beneficiaries(
-    spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
+    spark: SparkSession, data_dir: str, *, parameters: Parameters | None = None
 ) -> DataFrame:
     """Rank everybody with claims by cost, flag the top percentile, and show how cost concentrates.
 
     ``cumulative_cost`` covers all who cost at least as much, so equal totals share it and a rank.
     """
-    claims = ClaimsModel.open(spark, data_dir).staged_claims
-    totals = materialize(
-        with_shares(claims.withColumn("diagnoses", diagnosis_count()))
-        .where("beneficiary_id IS NOT NULL AND diagnoses > 0")
-        .groupBy("beneficiary_id")
-        .agg(total(F.expr("allocated_claim_cost * diagnoses")).alias(_COST))
-    )
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    totals = materialize(_allocated_cost(model.staged_claims))
     return with_standing(totals, value_ladder(totals, _COST), _COST, ["beneficiary_id"]).select(
         "beneficiary_id",
         _COST,
         F.col("dense_rank").alias("cost_rank"),
         F.col("sum_at_or_above").alias("cumulative_cost"),
         ratio("sum_at_or_above", "group_sum").alias("cumulative_share"),
-        reaches_percentile(parameters.high_cost_percentile).alias("is_high_cost"),
+        reaches_percentile(model.parameters.high_cost_percentile).alias("is_high_cost"),
     )
 
 
 def cost_by_risk_tier(
-    spark: SparkSession, data_dir: str, *, parameters: Parameters = DEFAULTS
+    spark: SparkSession, data_dir: str, *, parameters: Parameters | None = None
 ) -> DataFrame:
     """Cost per enrolled beneficiary in each risk tier, to see whether the tiers track spending.
 
     The median and the 90th percentile are exact, and count beneficiaries without claims as 0.
     """
-    model = ClaimsModel.open(spark, data_dir)
-    usage = (
-        model.diagnosis_facts.groupBy("beneficiary_id", CURRENT_MODEL)
-        .agg(F.sum("allocated_claim_cost").alias("cost"))
-        .groupBy("beneficiary_id")
-        .agg(F.count_if(is_filled(CURRENT_MODEL)).alias("categories"), F.sum("cost").alias("cost"))
-    )
-    tier = risk_tier(unweighted_score("categories", parameters), parameters.tier_thresholds)
+    model = ClaimsModel.open(spark, data_dir, parameters)
+    costs = _allocated_cost(model.staged_claims.where("NOT has_own_key"))
     members = materialize(
-        model.staged_beneficiaries.join(usage, "beneficiary_id", "left").select(
-            tier.alias("risk_tier"), F.coalesce("cost", F.lit(0)).alias("cost")
+        model.patient_risk_scores.join(costs, "beneficiary_id", "left").select(
+            "risk_tier", F.coalesce(_COST, F.lit(0)).alias("cost")
         )
     )
     count, cost = F.max("group_rows"), F.max("group_sum")
@@ -101,7 +89,8 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = ClaimsModel.open(spark, data_dir)
     groups = {"ccsr_category": clinical_category(), "service_month": service_month()}
-    months = summarise(model.staged_claims, model.clinical_lookup, groups)
+    facts = marked_facts(model.staged_claims, model.clinical_lookup, opens_month=groups.values())
+    months = summarise(facts, groups, "opens_month")
     month_number = F.year("service_month") * 12 + F.month("service_month")
     by_month = Window.partitionBy("ccsr_category").orderBy(month_number)
     previous = F.sum(_COST).over(by_month.rangeBetween(-1, -1))
@@ -280,3 +269,13 @@ def condition_episodes(spark: SparkSession, data_dir: str, *, max_gap_days: int
             total("cost").alias(_COST),
         )
     )
+
+
+def _allocated_cost(claims: DataFrame) -> DataFrame:
+    """The cost allocated to the diagnoses of each beneficiary who has any on the staged claims."""
+    return (
+        with_shares(claims.withColumn("diagnoses", diagnosis_count()))
+        .where("beneficiary_id IS NOT NULL AND diagnoses > 0")
+        .groupBy("beneficiary_id")
+        .agg(total(F.expr("allocated_claim_cost * diagnoses")).alias(_COST))
+    )

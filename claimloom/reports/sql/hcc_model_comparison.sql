@@ -1,7 +1,12 @@
 SELECT
     model,
     risk_tier AS v28_tier,
-    ['low', 'medium', 'high', 'very_high'][least(coalesce(categories, 0), 3) + 1] AS model_tier,
+    CASE
+        WHEN coalesce(categories, 0) + demographic_adjustment < 0.5 THEN 'low'
+        WHEN coalesce(categories, 0) + demographic_adjustment < 1.5 THEN 'medium'
+        WHEN coalesce(categories, 0) + demographic_adjustment < 3.0 THEN 'high'
+        ELSE 'very_high'
+    END AS model_tier,
     count(*) AS beneficiaries,
     avg(coalesce(categories, 0) - unique_hcc_count) AS avg_score_change
 FROM (

@@ -72,6 +72,7 @@ CODE_FILES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "hcc_crosswalk": ("hcc.csv", parse_hcc_crosswalk),
     "icd9_to_icd10_gem": ("gem.csv", parse_translations),
 }
+CODE_FILE_NAMES = tuple(file_name for file_name, _ in CODE_FILES.values())
 
 
 def parse_code_file(code_file_lines: DataFrame, table: str) -> DataFrame:

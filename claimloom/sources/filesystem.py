@@ -17,6 +17,18 @@ def file_size(context: SparkContext, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def exists(context: SparkContext, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(context, path)
+    return file_system.exists(location)
+
+
+def qualified(context: SparkContext, path: str) -> str:
+    """A path as it reads from any working folder, with its file system."""
+    file_system, location = _locate(context, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(context: SparkContext, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
     file_system, location = _locate(context, folder)
@@ -53,6 +65,18 @@ def publish_text(context: SparkContext, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def retire(context: SparkContext, path: str, root: str) -> None:
+    """Move a file or folder, if it exists, to ``<root>/_retired``, where it stays for its owner."""
+    if exists(context, path):
+        _move(context, path, f"{root}/_retired/{uuid.uuid4().hex}-{posixpath.basename(path)}")
+
+
+def swap_in(context: SparkContext, draft: str, path: str, root: str) -> None:
+    """Give a finished file or folder its lasting name, and :func:`retire` what had that name."""
+    retire(context, path, root)
+    _move(context, draft, path)
+
+
 def make_temporary_folder(context: SparkContext, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that is removed again when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -74,6 +98,13 @@ def temporary_folder(context: SparkContext, parent: str, prefix: str) -> Iterato
         file_system.cancelDeleteOnExit(location)
 
 
+def _move(context: SparkContext, source: str, target: str) -> None:
+    file_system, destination = _locate(context, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(context, source)[1], destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def _locate(context: SparkContext, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 DIAGNOSIS_COLUMNS = ("admtng_icd9_dgns_cd", *(f"icd9_dgns_cd_{n}" for n in range(1, 11)))
@@ -75,8 +78,13 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
         "choice_list",
     ),
     "hcc_coefficients": ("payment_year", "hcc_category", "hcc_coefficient"),
+    "hcc_hierarchies": ("payment_year", "hcc_category", "superseded_hcc_category"),
+    "claim_receipts": ("claim_type", "desynpuf_id", "clm_id", "received_dt"),
 }
 
+# The columns that lead a delivered record back to its file and line.
+ORIGIN_COLUMNS = ("delivery_id", "line_no")
+
 ENROLMENT_TABLE = "beneficiary_summary"
 FACILITY_TYPES = ("inpatient", "outpatient")
 CLAIM_TYPES = (*FACILITY_TYPES, "carrier")
@@ -95,9 +103,19 @@ _LINE_SCHEMAS = {
     .add("target_table", StringType())
     .add("received_at", TimestampType())
     .add("line_no", LongType())
-    .add("line", StringType()),
+    .add("line", StringType())
+    # Optional: a copy of the file's line 1, so that lines can be parsed apart from it.
+    .add("header", StringType()),
 }
 
+# The names that loading and staging give columns of their own.
+_DERIVED_COLUMNS = (
+    "beneficiary_id beneficiary_pk birth_date death_date sex_code race_code esrd_indicator "
+    "claim_type claim_id claim_pk claim_segment claim_from_date claim_thru_date has_own_key "
+    "claim_payment_amount admitting_icd9_diagnosis_code primary_icd9_diagnosis_code "
+    "is_header is_record reject_reason route is_stored key_bucket by_key_bucket"
+).split()
+
 
 def columns_of(*tables: str) -> tuple[str, ...]:
     """The columns found in any of the raw tables, in order of first appearance."""
@@ -107,6 +125,18 @@ def columns_of(*tables: str) -> tuple[str, ...]:
 CLAIM_COLUMNS = columns_of(*CLAIM_TABLES.values())
 
 
+def extra_column_names(names: Iterable[str]) -> list[str]:
+    """Safe column names for undeclared raw columns. One that is taken gets ``_raw`` appended."""
+    lines = _LINE_SCHEMAS["claim_file_lines"].names
+    taken, chosen = {*columns_of(*DELIVERED_TABLES), *lines, *_DERIVED_COLUMNS}, []
+    for name in (re.sub(r"\W", "_", name) for name in names):
+        while name.lower() in taken:
+            name += "_raw"
+        taken.add(name.lower())
+        chosen.append(name)
+    return chosen
+
+
 def schema_of(table: str) -> StructType:
     """The declared schema of an input table."""
     if table in _LINE_SCHEMAS:

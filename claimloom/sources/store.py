@@ -2,19 +2,20 @@
 
 Overwriting a Parquet folder in place shows readers a missing or half-written table, and loses the
 table if the job stops. So every write goes to a new folder, and a small manifest says which
-folders make up each table::
+folders make up each table. Reading a table is one plain scan of them::
 
-    <root>/_manifests/0000000007.json          the highest number is the current state
-    <root>/marts/patient_risk_scores/<id>/     the files of one write
+    <root>/_manifests/0000000007.json                the highest number is the current state
+    <root>/_tables/marts/patient_risk_scores/<id>/   the files of one write
 
-Files are never changed or deleted. A write that no manifest names is invisible.
+Rows are changed by writing their partitions anew. Files are never changed or deleted, and a write
+that no manifest names is invisible.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,34 +23,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import same_keys, union_all
-from claimloom.sources.filesystem import list_names, publish_text, read_text
+from claimloom.sources.filesystem import list_names, publish_text, read_text, retire
+from claimloom.sources.schemas import ORIGIN_COLUMNS
 from claimloom.sources.scratch import new_output_folder
 from claimloom.sources.tables import literal_rows, read_table, table_path
 
-# A table is rewritten as one folder once it has gathered this many upserts and deletes.
-COMPACT_AFTER = 32
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The values of the partitioning columns, for each of some partitions.
+Partitions = Iterable[Sequence[Any]]
 
-@dataclass
-class _Write:
-    """A folder that adds rows to a table, cancels the earlier rows with its keys, or both."""
 
-    folder: str
-    adds: bool = True
-    cancels: bool = False
-    partitions: list[str] = field(default_factory=list)
+@dataclass
+class Table:
+    """What the manifest says of a table.
 
+    Attributes:
+        schema: its columns.
+        partition_by: the columns that it is partitioned by.
+        folders: each partition's folders. A table without partitions has the one partition ''.
+        notes: what jobs have recorded about it, such as what it was built from.
+    """
 
-@dataclass
-class _Table:
     schema: dict[str, Any]
-    writes: list[_Write] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
-    built_from: dict[str, Any] | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class TableStore:
@@ -61,21 +60,20 @@ class TableStore:
     Attributes:
         root: the output folder; a new one in the shared working folder unless given.
         progress: the last micro-batch that each stream has applied, committed with the tables.
+        settings: what the folder's marts are computed with, committed with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else new_output_folder(spark)
-        state = {"version": 0, "tables": {}, "progress": {}}
+        state = {"version": 0, "tables": {}, "progress": {}, "settings": {}}
         if manifests := self._list("_manifests"):
             latest = f"{self.root}/_manifests/{manifests[-1]}"
             state = json.loads(read_text(spark.sparkContext, latest))
         self.progress: dict[str, int] = state["progress"]
+        self.settings: dict[str, Any] = state["settings"]
         self._version: int = state["version"]
-        self._tables = {
-            name: _Table(**{**table, "writes": [_Write(**write) for write in table["writes"]]})
-            for name, table in state["tables"].items()
-        }
+        self._tables = {name: Table(**table) for name, table in state["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -84,112 +82,74 @@ class TableStore:
         """The names of all tables, each ``<namespace>/<table>``."""
         return sorted(self._tables)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now. Retention may clear all others."""
-        return [path for write in self._tables[name].writes for path in self._paths(write)]
+    def notes(self, name: str) -> dict[str, Any]:
+        """A table's notes, to read or change; none if it is absent. Replacing it clears them."""
+        return self._tables[name].notes if name in self else {}
 
-    def built_from(self, name: str) -> dict[str, Any] | None:
-        """What :meth:`replace` was told about a table's origin, unless it has changed since."""
-        return self._tables[name].built_from if name in self else None
+    def folders(self, name: str, partitions: Partitions | None = None) -> list[str]:
+        """The folders that make up a table now, or some of its partitions."""
+        table = self._table(name)
+        wanted = table.folders if partitions is None else _partition_names(table, partitions)
+        found = (folder for part in sorted(wanted) for folder in table.folders.get(part, ()))
+        return [f"{self.root}/{folder}" for folder in found]
 
     def is_blank(self, name: str) -> bool:
-        """Whether the table is absent or nothing has been written to it."""
-        return name not in self or not self._tables[name].writes
+        """Whether the table is absent or has no files."""
+        return name not in self or not self._tables[name].folders
 
-    def create(self, name: str, schema: StructType | str) -> None:
+    def create(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Start an empty table, unless there is one of that name."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        self._tables.setdefault(name, _Table(schema.jsonValue()))
+        self._tables.setdefault(name, Table(schema.jsonValue(), list(partition_by)))
 
-    def read(self, name: str) -> DataFrame:
-        """A table's present rows. The result keeps showing them after later changes."""
-        if name not in self:
-            raise KeyError(f"{self.root} holds no table {name}")
-        table = self._tables[name]
-        if not any(write.cancels for write in table.writes):
-            return self._scan(table, table.writes)
-        added, cancelled = [], []
-        for number, write in enumerate(table.writes):
-            rows = self._scan(table, [write])
-            if write.adds:
-                added.append(rows.withColumn("_added", F.lit(number)))
-            if write.cancels:
-                cancelled.append(rows.select(*table.keys, F.lit(number).alias("_cancelled")))
-        outdated = same_keys("row", "change", table.keys) & (F.col("_cancelled") > F.col("_added"))
-        rows = union_all(added).alias("row")
-        return rows.join(union_all(cancelled).alias("change"), outdated, "left_anti").drop("_added")
-
-    def raw(self, table: str) -> DataFrame:
-        """A raw table: the one that was loaded into this folder, or else the one supplied in it."""
-        loaded = f"raw/{table}"
-        return self.read(loaded) if loaded in self else read_table(self.spark, self.root, table)
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+        """The present rows of a table or of some partitions. Later changes don't affect them."""
+        return self._scan(self._table(name), self.folders(name, partitions))
+
+    def raw(self, table: str, all_columns: bool = False) -> DataFrame:
+        """A raw table: the one that was loaded into this folder, or else the one supplied in it.
+
+        It has at least the declared columns. With ``all_columns`` it has those of its files.
+        """
+        if f"raw/{table}" not in self:
+            return read_table(self.spark, self.root, table, all_columns)
+        return self.read(f"raw/{table}").drop(*ORIGIN_COLUMNS)
 
     def raw_paths(self, table: str) -> list[str]:
         """Where the files of :meth:`raw` lie."""
         loaded = f"raw/{table}"
         return self.folders(loaded) if loaded in self else [table_path(self.root, table)]
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        partition_by: Sequence[str] = (),
-        built_from: dict[str, Any] | None = None,
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows in place of any earlier table of that name, and return them as stored."""
-        table = _Table(rows.schema.jsonValue(), [], [], list(partition_by), built_from)
-        table.writes += self._write(name, rows, partition_by)
-        self._tables[name] = table
+        folders = self._write(name, rows, partition_by)
+        self._tables[name] = Table(rows.schema.jsonValue(), list(partition_by), folders)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows, cut down to the table's columns, and return them as stored."""
-        table = self._changing(name)
-        columns = StructType.fromJson(table.schema).names
-        writes = self._write(name, rows.select(*columns), table.partition_by)
-        table.writes += writes
-        return self._scan(table, writes)
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Iterable[Sequence[Any]]
-    ) -> None:
-        """Rewrite the partitions with the given values from ``rows``, and leave the others alone.
-
-        Rows of other partitions are ignored. The values must be plain names, numbers or dates.
-        """
-        table = self._changing(name)
-        replaced = {
-            "/".join(
-                f"{column}={_NULL_PARTITION if value is None else value}"
-                for column, value in zip(table.partition_by, values, strict=True)
-            )
-            for values in partitions
-        }
-        levels = (
-            F.expr(f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')")
-            for column in table.partition_by
-        )
-        wanted = rows.where(F.concat_ws("/", *levels).isin(replaced))
-        new = self._write(name, wanted, table.partition_by)
-        for write in table.writes:
-            write.partitions = [part for part in write.partitions if part not in replaced]
-        table.writes = [write for write in table.writes if write.partitions] + new
+        table = self._table(name)
+        written = self._write(name, rows.select(_schema(table).names), table.partition_by)
+        for partition, folders in written.items():
+            table.folders.setdefault(partition, []).extend(folders)
+        return self._scan(table, [f"{self.root}/{folder}" for (folder,) in written.values()])
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows in place of those with the same keys, and return them as stored.
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
+        """Write some partitions anew from ``rows``, and leave the others alone.
 
-        Only the given rows are written; readers skip the outdated ones. Null keys match.
-        """
-        if self.is_blank(name):
-            return self.replace(name, rows)
-        return self._cancel(name, rows, keys, adds=True)
+        The values must be plain names, numbers or dates.
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``keys`` in all of its columns."""
-        if not self.is_blank(name):
-            self._cancel(name, keys, keys.columns, adds=False)
+        Raises:
+            ValueError: if a row belongs to none of those partitions.
+        """
+        table = self._table(name)
+        replaced = _partition_names(table, partitions)
+        written = self._write(name, rows.select(_schema(table).names), table.partition_by)
+        if stray := written.keys() - replaced:
+            raise ValueError(f"rows for {name} lie in other partitions: {sorted(stray)}")
+        kept = {part: folders for part, folders in table.folders.items() if part not in replaced}
+        table.folders = kept | written
 
     def route(
         self,
@@ -199,7 +159,7 @@ class TableStore:
         *,
         append: bool = False,
     ) -> DataFrame:
-        """Fill several tables in one pass over the rows, and return all rows as stored.
+        """Fill several tables without partitions in one pass, and return all rows as stored.
 
         Args:
             rows: the rows, with the columns of all the tables.
@@ -216,66 +176,68 @@ class TableStore:
                 self._tables.pop(name, None)
             self.create(name, StructType([rows.schema[column] for column in columns]))
             if f"route={number}" in filled:
-                self._changing(name).writes.append(_Write(f"{folder}/route={number}"))
+                self._tables[name].folders.setdefault("", []).append(f"{folder}/route={number}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").drop("route")
 
+    def retire_unused(self, name: str) -> None:
+        """Move a table's unfinished and replaced writes out of its folder, into ``_retired``."""
+        used = self.folders(name) if name in self else []
+        for write in self._list(f"_tables/{name}"):
+            path = f"{self.root}/_tables/{name}/{write}"
+            if not any(folder.startswith(path) for folder in used):
+                retire(self.spark.sparkContext, path, self.root)
+
     def commit(self) -> None:
         """Publish every change made since the last commit."""
         state = {
             "version": self._version + 1,
             "tables": {name: asdict(table) for name, table in self._tables.items()},
             "progress": self.progress,
+            "settings": self.settings,
         }
         path = f"{self.root}/_manifests/{state['version']:010d}.json"
         publish_text(self.spark.sparkContext, path, json.dumps(state))
         self._version += 1
 
-    def _changing(self, name: str) -> _Table:
-        table = self._tables[name]
-        table.built_from = None
-        return table
-
-    def _cancel(self, name: str, rows: DataFrame, keys: Sequence[str], adds: bool) -> DataFrame:
-        (write,) = self._write(name, rows)
-        write.adds, write.cancels = adds, True
-        table = self._changing(name)
-        table.keys = list(keys)
-        table.writes.append(write)
-        if sum(earlier.cancels for earlier in table.writes) >= COMPACT_AFTER:
-            self.replace(name, self.read(name))
-        return self._scan(table, [write])
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[_Write]:
-        """Write a new folder. A partitioned write without rows leaves nothing to refer to."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        if not partition_by:
+    def _table(self, name: str) -> Table:
+        if name not in self:
+            raise KeyError(f"{self.root} holds no table {name}")
+        return self._tables[name]
+
+    def _write(self, name: str, rows: DataFrame, by: Sequence[str]) -> dict[str, list[str]]:
+        """Write a new folder, and tell where each partition that got rows lies in it."""
+        folder = f"_tables/{name}/{uuid.uuid4().hex}"
+        if not by:
             rows.write.parquet(f"{self.root}/{folder}")
-            return [_Write(folder)]
+            return {"": [folder]}
+        # The folders are named after copies of the columns, so the files keep every column.
         # Rebalancing gives few files per partition, and splits a large partition among tasks.
-        balanced = rows.hint("rebalance", *partition_by)
-        balanced.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        copies = {f"by_{column}": F.col(column) for column in by}
+        balanced = rows.hint("rebalance", *by).withColumns(copies)
+        balanced.write.partitionBy(*copies).parquet(f"{self.root}/{folder}")
         parts = self._list(folder)
-        for _ in partition_by[1:]:
+        for _ in by[1:]:
             parts = [f"{part}/{sub}" for part in parts for sub in self._list(f"{folder}/{part}")]
-        return [_Write(folder, partitions=parts)] if parts else []
-
-    def _scan(self, table: _Table, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not writes:
-            return literal_rows(self.spark, [], schema)
-        if not table.partition_by:
-            paths = [path for write in writes for path in self._paths(write)]
-            return self.spark.read.schema(schema).parquet(*paths)
-        return union_all(
-            self.spark.read.schema(schema)
-            .option("basePath", f"{self.root}/{write.folder}")
-            .parquet(*self._paths(write))
-            for write in writes
-        ).select(schema.names)
-
-    def _paths(self, write: _Write) -> list[str]:
-        folder = f"{self.root}/{write.folder}"
-        return [f"{folder}/{partition}" for partition in write.partitions] or [folder]
+        return {part: [f"{folder}/{part}"] for part in parts}
+
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], _schema(table))
+        return self.spark.read.schema(_schema(table)).parquet(*paths)
 
     def _list(self, folder: str) -> list[str]:
         return list_names(self.spark.sparkContext, f"{self.root}/{folder}")
+
+
+def _schema(table: Table) -> StructType:
+    return StructType.fromJson(table.schema)
+
+
+def _partition_names(table: Table, partitions: Partitions) -> set[str]:
+    return {
+        "/".join(
+            f"by_{column}={_NULL_PARTITION if value is None else value}"
+            for column, value in zip(table.partition_by, values, strict=True)
+        )
+        for values in partitions
+    }

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.sources.schemas import schema_of
+from claimloom.functions.text import quoted
+from claimloom.sources.filesystem import exists
+from claimloom.sources.schemas import extra_column_names, schema_of
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,9 +21,26 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, under its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, all_columns: bool = False
+) -> DataFrame:
+    """An input table, under its declared schema.
+
+    With ``all_columns``, the further columns of any of its files follow as text. Finding them takes
+    a look at every file.
+    """
+    declared, path = schema_of(table), table_path(data_dir, table)
+    rows = spark.read.schema(declared).parquet(path)
+    if not (all_columns and rows.inputFiles()):
+        return rows
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    further = StructType([each for each in found if each.name.lower() not in declared.names])
+    if not further:
+        return rows
+    wide = spark.read.schema(StructType([*declared, *further])).parquet(path)
+    texts = (f"string({quoted(name)})" for name in further.names)
+    names = [*declared.names, *extra_column_names(further.names)]
+    return wide.selectExpr(*declared.names, *texts).toDF(*names)
 
 
 def stream_table(
@@ -35,13 +54,17 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str | None:
     """A text that changes when any file under the paths is added, removed or rewritten.
 
-    It comes from the files' paths, sizes and times, so no content is read.
+    It comes from the files' paths, sizes and times, so no content is read. It is None if none of
+    the paths exists.
     """
+    paths = [path for path in paths if exists(spark.sparkContext, path)]
+    if not paths:
+        return None
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load(list(paths))
+    listing = files.load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     count, size, digest = listing.agg(F.count("*"), F.sum("length"), F.hex(digest)).first()
     return f"{count} files, {size} bytes, digest {digest}"

@@ -1,34 +1,74 @@
-"""Text files as numbered lines, the form in which the file parsers take them."""
+"""Text files as numbered lines, the form in which the file parsers take them, and back."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup_join
+from claimloom.sources.filesystem import list_names, swap_in, temporary_folder
 from claimloom.sources.scratch import materialize
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files in and below a folder: ``file_path``, ``modified_at``, ``line_no``, ``line``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in and below a folder, without reading them: ``file_path`` and ``modified_at``."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", F.col("modificationTime").alias("modified_at"))
+
+
+def read_numbered_lines(files: DataFrame) -> DataFrame:
+    """The lines of a stored list of UTF-8 files, each with all that the list says of its file.
 
     Large files are read in splits. Ids count up within a split, so a line's number is its distance
     from the split's first id plus the lines of the file's earlier splits.
+
+    Returns:
+        The list's columns, ``line_no``, ``line`` and the file's ``first_line``.
     """
+    uris = (unquote(path) for (path,) in files.select("file_path").collect())
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri) for uri in uris]
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        files.sparkSession.read.text(patterns).select(
             "_metadata.file_path",
-            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line"),
         )
     )
     splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("lines"), F.max("id").alias("last_id")
+        F.count("*").alias("lines"),
+        F.max("id").alias("last_id"),
+        F.min_by("line", "id").alias("first_line"),
+    )
+    so_far = Window.partitionBy("file_path").orderBy("split")
+    placed = splits.select(
+        "file_path",
+        "split",
+        (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
+        F.first("first_line").over(so_far).alias("first_line"),
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    shifted = lookup_join(lines, materialize(shifts), ["file_path", "split"], spread_by=["id"])
-    line_no = F.col("id") + F.col("shift")
-    return shifted.select("file_path", "modified_at", line_no.alias("line_no"), "line")
+    described = materialize(placed.join(files, "file_path"))
+    joined = lookup_join(lines, described, ["file_path", "split"], spread_by=["id"])
+    return joined.selectExpr(*files.columns, "id + shift AS line_no", "line", "first_line")
+
+
+def write_whole_files(lines: DataFrame, folder: str) -> None:
+    """Write rows of ``path``, ``line_no`` and ``line`` as one UTF-8 file per path below a folder.
+
+    Files are written side by side, and each appears whole under its name. One that had the name is
+    moved to ``_retired``.
+    """
+    context = lines.sparkSession.sparkContext
+    keyed = lines.withColumn("file", F.md5("path"))
+    with temporary_folder(context, folder, "_draft") as draft:
+        ordered = keyed.repartition("file").sortWithinPartitions("file", "line_no")
+        ordered.select("file", "line").write.partitionBy("file").options(
+            maxRecordsPerFile=0, compression="none"
+        ).text(f"{draft}/files")
+        for key, path in keyed.select("file", "path").distinct().toLocalIterator():
+            written = f"{draft}/files/file={key}"
+            (part,) = list_names(context, written)
+            swap_in(context, f"{written}/{part}", f"{folder}/{path}", folder)

@@ -2,7 +2,8 @@
 
 Each keeps its own table of current claims. Merging a batch into it tells what the affected claims
 were before and are now, and only that difference is applied to the results. So a corrected claim
-takes back what it had added, and nobody's history is added up again.
+takes back what it had added, and nobody's history is added up again. All tables that grow are
+bucketed, and a batch reads and writes only the buckets that it concerns.
 """
 
 from __future__ import annotations
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import clinical_category
 from claimloom.functions.dates import service_month
 from claimloom.functions.numbers import MONEY, total
-from claimloom.jobs.upserts import upsert_claims
-from claimloom.operators.joins import lookup_join
-from claimloom.parameters import DEFAULTS, Parameters
-from claimloom.plans.diagnoses import diagnosis_facts
+from claimloom.jobs.upserts import (
+    by_beneficiary,
+    counts_table,
+    rows_sharing_key,
+    update_counts,
+    upsert_claims,
+)
+from claimloom.operators.joins import lacking_keys
+from claimloom.parameters import Parameters
+from claimloom.plans.diagnoses import diagnosis_facts, diagnosis_rows
 from claimloom.plans.leakage import (
     POOLING_COLUMNS,
     claim_coding,
@@ -27,6 +34,7 @@ from claimloom.plans.leakage import (
 )
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import risk_diagnoses, score_beneficiaries
+from claimloom.plans.settings import Settings
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL
 from claimloom.session import side_by_side
 from claimloom.sources.schemas import FACILITY_TYPES
@@ -38,11 +46,6 @@ COST_SUMMARY = "monthly_category_cost/summary"
 RISK_SCORES = "risk_scores/scores"
 WORKLIST = "leakage_flags/worklist"
 
-_CANDIDATES = "leakage_flags/candidates"
-_COUNTS_SCHEMA = (
-    "beneficiary_id string, hcc_category string, diagnosis_rows bigint, previous_rows bigint"
-)
-
 
 def stream_monthly_category_cost(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -67,7 +70,7 @@ def stream_monthly_category_cost(
         )
 
     def update(batch: DataFrame) -> None:
-        revision = upsert_claims(store, batch, "monthly_category_cost/claims")
+        revision = upsert_claims(store, "monthly_category_cost/claims", batch)
         summary = (
             entries(revision.after, 1)
             .unionByName(entries(revision.before, -1))
@@ -88,41 +91,46 @@ def stream_risk_scores(
     output_dir: str | None = None,
     *,
     pace: Pace = CATCH_UP,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
+    coefficients: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every enrolled beneficiary's risk score and tier current as their claims arrive.
 
-    Everybody starts with the score for their age and sex. Enrolment, code tables and parameters
-    must stay the same for the life of an output folder.
+    Everybody starts with the score for their age and sex. Enrolment and code tables must stay the
+    same for the life of an output folder. The settings recorded there are used, and others refused;
+    if a build has changed them, everybody is first scored anew.
     """
     model = ClaimsModel.read(spark, data_dir)
     store = TableStore(spark, output_dir)
-    counts_table = "risk_scores/category_counts"
-    store.create(counts_table, _COUNTS_SCHEMA)
-
-    def enrol() -> DataFrame:
-        staged = materialize(model.staged_beneficiaries)
-        if RISK_SCORES not in store:
-            store.replace(
-                RISK_SCORES, score_beneficiaries(staged, store.read(counts_table), parameters)
-            )
-        return staged
-
-    beneficiaries, lookup = side_by_side(
+    settings = Settings.recorded_in(store).overridden(parameters, coefficients, model.raw)
+    settings.require_in(store)
+    counts = counts_table(store, "risk_scores/category_counts")
+    members, scores = (by_beneficiary(store, name) for name in ("risk_scores/members", RISK_SCORES))
+
+    def score(staged: DataFrame, counted: DataFrame) -> DataFrame:
+        return score_beneficiaries(staged, counted, settings.parameters, settings.coefficients)
+
+    def enrol() -> None:
+        if store.notes(RISK_SCORES).get("settings") != settings.summary:
+            scores.replace(score(members.replace(model.members), counts.read()))
+            store.notes(RISK_SCORES)["settings"] = settings.summary
+            if store.progress:
+                store.commit()
+
+    _, lookup = side_by_side(
         spark, [enrol, lambda: materialize(model.code_lookup.select("icd9_code", CURRENT_MODEL))]
     )
 
     def update(batch: DataFrame) -> None:
-        revision = upsert_claims(store, batch, "risk_scores/claims")
-        added = risk_diagnoses(revision.after, lookup)
-        withdrawn = risk_diagnoses(revision.before, lookup)
-        changed = _update_counts(store, counts_table, added, withdrawn)
-        counts = _of_beneficiaries(store.read(counts_table), changed).where("diagnosis_rows > 0")
-        scores = score_beneficiaries(_of_beneficiaries(beneficiaries, changed), counts, parameters)
-        store.upsert(RISK_SCORES, scores, ["beneficiary_id"])
+        revision = upsert_claims(store, "risk_scores/claims", batch)
+        added = risk_diagnoses(diagnosis_rows(revision.after), lookup)
+        withdrawn = risk_diagnoses(diagnosis_rows(revision.before), lookup)
+        changed = update_counts(counts, added, withdrawn)
+        own = (rows_sharing_key(table, changed, ["beneficiary_id"]) for table in (members, counts))
+        scores.upsert(materialize(score(*own)), ["beneficiary_id"])
 
     run_stream("risk_scores", stream_claims(spark, data_dir, pace), store, update, pace)
-    return store.read(RISK_SCORES).select(
+    return scores.read().select(
         "beneficiary_id", "unique_hcc_count", "total_hcc_score", "risk_tier", "top_hccs"
     )
 
@@ -139,56 +147,38 @@ def stream_leakage_flags(
     outcomes = risk_outcomes(ClaimsModel.read(spark, data_dir).code_lookup)
     lookup = outcomes.selectExpr("icd9_code", f"outcome.category AS {CURRENT_MODEL}")
     store = TableStore(spark, output_dir)
-    counts_table = "leakage_flags/category_counts"
-    store.create(counts_table, _COUNTS_SCHEMA)
     claim = "claim_type string, beneficiary_id string, claim_id string, claim_pk string"
     coding = "mapped_rows bigint, hcc_matched_rows bigint, categories array<string>"
-    store.create(_CANDIDATES, f"{claim}, {coding}")
-    store.create(WORKLIST, f"{claim}, missing_hcc_count bigint, missing_hcc_categories string")
+    lacking = "missing_hcc_count bigint, missing_hcc_categories string"
+    counts = counts_table(store, "leakage_flags/category_counts")
+    candidates = by_beneficiary(store, "leakage_flags/candidates").create(f"{claim}, {coding}")
+    worklist = by_beneficiary(store, WORKLIST).create(f"{claim}, {lacking}")
+    candidate_columns, listed_columns = candidates.read().columns, worklist.read().columns
 
     def update(batch: DataFrame) -> None:
-        revision = upsert_claims(store, batch, "leakage_flags/claims")
+        revision = upsert_claims(store, "leakage_flags/claims", batch)
         revised = revision.before.select(*CLAIM_KEY)
-        store.delete(_CANDIDATES, revised)
-        waiting = store.read(_CANDIDATES)
         coded = materialize(claim_coding(revision.after, outcomes, POOLING_COLUMNS))
         added = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category").dropna()
-        withdrawn = risk_diagnoses(revision.before, lookup)
+        withdrawn = risk_diagnoses(diagnosis_rows(revision.before), lookup)
+        leaky = pool_categories(coded).where(could_leak()).select(candidate_columns)
         fresh, changed = side_by_side(
+            spark, [lambda: materialize(leaky), lambda: update_counts(counts, added, withdrawn)]
+        )
+        gained_or_lost = changed.where("diagnosis_rows = 0 OR previous_rows = 0")
+        revisited = rows_sharing_key(candidates, gained_or_lost, CLAIM_KEY)
+        due = fresh.unionByName(lacking_keys(revisited, revised, CLAIM_KEY))
+        known = rows_sharing_key(counts, coded, ["hcc_category"])
+        flagged = compare_with_history(due, known).where("is_potential_revenue_leakage")
+        stale = revised.unionByName(revisited.select(*CLAIM_KEY))
+        listed = materialize(flagged.select(listed_columns))
+        side_by_side(
             spark,
             [
-                lambda: store.append(_CANDIDATES, pool_categories(coded).where(could_leak())),
-                lambda: _update_counts(store, counts_table, added, withdrawn),
+                lambda: candidates.upsert(fresh, CLAIM_KEY, revised),
+                lambda: worklist.upsert(listed, CLAIM_KEY, stale),
             ],
         )
-        gained_or_lost = changed.where("diagnosis_rows = 0 OR previous_rows = 0")
-        revisited = _of_beneficiaries(waiting, gained_or_lost)
-        due = fresh.unionByName(revisited)
-        known = _of_beneficiaries(store.read(counts_table), revision.after)
-        flagged = compare_with_history(due, known.where("diagnosis_rows > 0"))
-        store.delete(WORKLIST, revised.unionByName(revisited.select(*CLAIM_KEY)))
-        store.append(WORKLIST, flagged.where("is_potential_revenue_leakage"))
 
     run_stream("leakage_flags", stream_claims(spark, data_dir, pace), store, update, pace)
-    return store.read(WORKLIST)
-
-
-def _update_counts(
-    store: TableStore, table: str, added: DataFrame, withdrawn: DataFrame
-) -> DataFrame:
-    """Count diagnoses in and out per beneficiary and category; return the counts that changed."""
-    keys = ["beneficiary_id", "hcc_category"]
-    entries = added.selectExpr(*keys, "1 AS change").union(withdrawn.selectExpr(*keys, "-1"))
-    changes = entries.groupBy(*keys).agg(F.sum("change").alias("change"))
-    previous = F.coalesce("diagnosis_rows", F.lit(0))
-    updated = changes.where("change != 0").join(store.read(table), keys, "left")
-    counts = updated.select(
-        *keys, (previous + F.col("change")).alias("diagnosis_rows"), previous.alias("previous_rows")
-    )
-    return store.upsert(table, counts, keys)
-
-
-def _of_beneficiaries(rows: DataFrame, named: DataFrame) -> DataFrame:
-    """The rows of the beneficiaries who occur in a small stored table."""
-    ids = named.select("beneficiary_id").distinct()
-    return lookup_join(rows, ids, ["beneficiary_id"], spread_by=rows.columns, how="left_semi")
+    return worklist.read()

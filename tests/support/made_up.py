@@ -43,7 +43,7 @@ _ROWS = {
 
 
 def dirty_tables(seed: int) -> Tables:
-    """All eleven input tables."""
+    """All input tables."""
     random = Random(seed)
     tables = {name: _rows(random, name, count) for name, count in _ROWS.items()}
     # Four claims whose ids all join to the key text 'P00|1|1'.
@@ -61,7 +61,8 @@ def dirty_tables(seed: int) -> Tables:
         own = [row for row in tables[table] if row["desynpuf_id"] == "P01"]
         tables[table] += [row | {"desynpuf_id": "TWIN"} for row in own]
     files = {"code_file_lines": _code_files(random), "claim_file_lines": _deliveries(random)}
-    return tables | files
+    rules = _rows(random, "hcc_hierarchies", 40)
+    return tables | files | {"hcc_hierarchies": rules, "claim_receipts": _receipts(random, tables)}
 
 
 def claim(person: str | None, number: str | None, day: str, *codes: str, **columns: str) -> dict:
@@ -150,6 +151,19 @@ def _row(random: Random, table: str) -> dict:
     return {column: value(column) for column in RAW_COLUMNS[table]}
 
 
+def _receipts(random: Random, tables: Tables) -> Rows:
+    """None to two receipts for each claim row, some unreadable and some before the service."""
+    receipts = []
+    for claim_type, table in CLAIM_TABLES.items():
+        for row in tables[table]:
+            ids = {"claim_type": claim_type} | {key: row[key] for key in ("desynpuf_id", "clm_id")}
+            days = (date(2008, 1, 1) + timedelta(random.randrange(1200)) for _ in range(30))
+            texts = [*(f"{day:%Y%m%d}" for day in days), *ODD_DATES]
+            picked = random.sample(texts, random.randrange(3))
+            receipts += [ids | {"received_dt": text} for text in picked]
+    return receipts
+
+
 def _record(fields: Iterable[str | None], quoting: int = csv.QUOTE_MINIMAL) -> str:
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerow(fields)

@@ -5,13 +5,15 @@ import pytest
 from claimloom.cli import find_jobs
 from claimloom.jobs import builds
 from claimloom.jobs.warehouse import CONTROL_COLUMNS, TABLES
-from claimloom.parameters import Parameters
+from claimloom.parameters import Parameters, TierThresholds
 from claimloom.plans.model import LAYERS, ClaimsModel
+from claimloom.reports import dashboard, risk_adjustment, spend
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import fingerprint
 from tests.support import plain_parsers
 from tests.support.compare import assert_same_rows, pick, rows_of
 from tests.support.folders import read_tables, sql, write_tables
+from tests.support.made_up import claim, code_tables
 
 MARTS = LAYERS["marts"]
 
@@ -92,6 +94,8 @@ def test_a_restart_keeps_only_marts_of_the_same_run(spark, dirty_dir, tmp_path,
     assert_same_rows(totals, control_totals(dirty_dir))
     for table in (TABLES[mart] for mart in MARTS[:2]):
         assert TableStore(spark, tmp_path).folders(table) == stopped.folders(table)
+    writes = [str(folder) for folder in (tmp_path / "_tables" / TABLES[MARTS[2]]).iterdir()]
+    assert writes == TableStore(spark, tmp_path).folders(TABLES[MARTS[2]])
 
     report = resume(parameters=Parameters(high_cost_percentile=0.5))
     assert [row["action"] for row in report] == ["built"] * 5
@@ -103,3 +107,25 @@ def test_the_fingerprint_of_the_input_changes_with_its_files(spark, tmp_path):
     assert fingerprint(spark, paths) == before
     write_tables(tmp_path, {})
     assert fingerprint(spark, paths) != before
+
+
+def test_reports_follow_the_recorded_thresholds_and_never_serve_stale_tables(spark, tmp_path):
+    tables = code_tables({"100": "7"}) | {
+        "beneficiary_summary": [{"desynpuf_id": "P"}],
+        "claims_inpatient": [claim("P", "1", "20090101", "100", clm_pmt_amt="10")],
+    }
+    folder = write_tables(tmp_path, tables)
+    strict = Parameters(TierThresholds(0.1, 0.2, 0.3))
+    builds.build_warehouse(spark, folder, folder, parameters=strict)
+
+    def tiers(report, column="risk_tier", **options):
+        return set(report(spark, folder, **options).select(column, "beneficiaries").collect())
+
+    assert tiers(dashboard.risk_tier_distribution) == {("very_high", 1)}
+    assert tiers(spend.cost_by_risk_tier) == {("very_high", 1)}
+    assert tiers(risk_adjustment.hcc_model_comparison, "v28_tier") == {("very_high", 1)}
+    assert tiers(spend.cost_by_risk_tier, parameters=Parameters()) == {("medium", 1)}
+    assert "_tables" in ClaimsModel.open(spark, folder).patient_risk_scores.inputFiles()[0]
+
+    write_tables(tmp_path, {"beneficiary_summary": [{"desynpuf_id": "NEW"}]})
+    assert tiers(dashboard.risk_tier_distribution) == {("very_high", 1), ("low", 1)}

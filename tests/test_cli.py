@@ -26,3 +26,15 @@ def test_a_failed_data_test_sets_the_exit_status(sample_dir, empty_dir, capsys):
     assert main(["run_data_tests", empty_dir, "--layers", "raw"]) == 0
     assert main(["run_data_tests", sample_dir, "--layers", "raw"]) == 1
     assert "icd9_to_icd10_gem" in capsys.readouterr().out
+
+
+def test_coefficients_come_from_a_table_and_stay_for_later_runs(spark, dirty_dir, tmp_path):
+    def scores(*options):
+        main(["patient_risk_scores", dirty_dir, "--output-dir", str(tmp_path), *options])
+        published = TableStore(spark, tmp_path).read("marts/patient_risk_scores")
+        return {row.hcc_component_score for row in published.collect()}
+
+    table = f"{dirty_dir}/hcc_coefficients.parquet"
+    weighted = scores("--coefficients", table, "--payment-year", "2009")
+    assert not all(score.is_integer() for score in weighted)
+    assert scores("--as-of-date", "2011-01-01") == weighted

@@ -3,21 +3,29 @@
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from claimloom.jobs import loads
-from claimloom.jobs.raw_tables import LOADED_TABLES, ORIGIN_COLUMNS
-from claimloom.plans.datasets import staged_carrier_claims
+from claimloom.jobs import builds, loads
+from claimloom.jobs.raw_tables import LOADED_TABLES
+from claimloom.plans import datasets
 from claimloom.quality.raw_input import file_header_drift
 from claimloom.sources import code_files
 from claimloom.sources.csv_files import write_csv_files
-from claimloom.sources.schemas import CLAIM_COLUMNS, CLAIM_TABLES, DELIVERED_TABLES, RAW_COLUMNS
+from claimloom.sources.schemas import (
+    CLAIM_COLUMNS,
+    CLAIM_TABLES,
+    DELIVERED_TABLES,
+    ORIGIN_COLUMNS,
+    RAW_COLUMNS,
+)
 from claimloom.sources.store import TableStore
-from claimloom.sources.tables import literal_rows, read_table
+from claimloom.sources.tables import literal_rows
 from tests.support import plain_parsers
 from tests.support.compare import assert_same_rows, by_key, pick
-from tests.support.folders import read_tables
-from tests.support.made_up import BOM
+from tests.support.folders import read_tables, write_tables
+from tests.support.made_up import BOM, delivery
 
 
 @cache
@@ -107,19 +115,34 @@ def test_bulk_csv_keeps_every_value(spark, tmp_path):
     assert Counter(loaded.collect()) == Counter((a or "", b or "") for a, b in rows)
 
 
-def test_text_files_on_disk_reach_staging(spark, tmp_path):
-    source, landed = tmp_path / "source", str(tmp_path / "landed")
-    (source / "claims_carrier").mkdir(parents=True)
-    lines = ["Clm Id,Desynpuf Id", *(f"{number},P{number % 7}" for number in range(3000))]
-    (source / "claims_carrier" / "july.csv").write_text("\r\n".join(lines))
-    (source / "gem.csv").write_text("icd9_code,icd10_code\n\n0010,A000\n")
-
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    counts = loads.land_source_files(session, landed, source_dir=str(source))
-    assert dict(counts.collect()) == {"code_file_lines": 3, "claim_file_lines": 3001}
-    numbered = read_table(spark, landed, "claim_file_lines").select("line_no", "line")
-    assert sorted(numbered.collect()) == list(enumerate(lines, start=1))
-
-    loads.load_claim_files(spark, landed, landed)
-    assert staged_carrier_claims(spark, landed).where("beneficiary_id = 'P0'").count() == 429
+def test_undeclared_columns_of_deliveries_are_kept_and_break_the_last_ties(spark, tmp_path):
+    files = [
+        ("claims_carrier", ["DESYNPUF_ID,CLM_ID,Zeta,2nd note,zeta,", "P,1,z,a,-", "P,2", "P,4,x"]),
+        ("claims_carrier", ["2ND-NOTE,CLM_ID,DESYNPUF_ID,Claim Id,Segment", "b,1,P,own,7"]),
+        ("claims_carrier", ["DESYNPUF_ID,CLM_ID", "P,3", "P,4"]),
+        ("claims_inpatient", ["DESYNPUF_ID,CLM_ID,SEGMENT", "P,1,1"]),
+        ("beneficiary_summary", ["DESYNPUF_ID,Line,Größe", "P,l,g", "Q,1,2,too many"]),
+    ]
+    lines = [line for number, file in enumerate(files) for line in delivery(number, *file)]
+    found = loads.evolve_delivery_schema(spark, write_tables(tmp_path, {"claim_file_lines": lines}))
+    assert {(row.target_table, row.claim_id): row.extra_values for row in found.collect()} == {
+        ("claims_carrier", "1"): ["2ND_NOTE=b", "CLAIM_ID=own", "SEGMENT=7"],
+        ("claims_carrier", "2"): ["2ND_NOTE=", "ZETA="],
+        ("claims_carrier", "3"): [],
+        ("claims_carrier", "4"): ["2ND_NOTE=", "ZETA=x"],
+        ("claims_inpatient", "1"): [],
+        ("beneficiary_summary", None): ["GRÖSSE=g", "LINE=l"],
+    }
+
+
+def test_undeclared_columns_of_supplied_tables_survive_staging_and_a_build(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "in", {}), str(tmp_path / "out")
+    wide = pa.table({"desynpuf_id": ["P", "P"], "risk_tier": ["a", "b"], "plan no.": [1, 2]})
+    for table in ("beneficiary_summary", "claims_carrier"):
+        pq.write_table(wide, f"{folder}/{table}.parquet/wide.parquet")
+    builds.build_warehouse(spark, folder, output)
+    for source in (folder, output):
+        for dataset in (datasets.staged_beneficiaries, datasets.staged_carrier_claims):
+            [row] = dataset(spark, source).collect()
+            assert list(row.asDict().items())[-2:] == [("risk_tier", "b"), ("plan_no_", "2")]
+        assert "risk_tier" not in datasets.staged_inpatient_claims(spark, source).columns

@@ -1,14 +1,17 @@
 """The data tests are seen to fail, and the quarantine loses no row."""
 
+from claimloom.jobs.builds import build_warehouse
+from claimloom.plans.model import ClaimsModel
 from claimloom.quality import quarantine
-from claimloom.quality.checks import run_data_tests
+from claimloom.quality.checks import check_claim_count_growth, run_data_tests
 from claimloom.quality.expectations import Expectation, measure
 from claimloom.quality.suite import all_passed
 from claimloom.sources.schemas import CLAIM_TABLES, DIAGNOSIS_COLUMNS, RAW_COLUMNS
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
 from tests.support.compare import assert_same_rows, pick
-from tests.support.folders import sql
+from tests.support.folders import sql, write_tables
+from tests.support.made_up import claim
 
 
 def test_every_kind_of_test_counts_its_failures(spark):
@@ -62,3 +65,23 @@ def test_quarantined_and_accepted_rows_are_the_input(spark, data_dir, tmp_path):
         assert_same_rows(store.read(f"accepted/{table}"), pick(valid, RAW_COLUMNS[table]))
     counts = dict(store.read(quarantine.REASON_COUNTS).collect())
     assert counts == {reason: sum(reason in row["reasons"] for row in rows) for reason in faults}
+
+
+def test_a_fault_in_one_dataset_fails_that_dataset_alone(spark, tmp_path, monkeypatch):
+    tables = {
+        "beneficiary_summary": [{"desynpuf_id": "P"}],
+        "claims_carrier": [claim("P", "1", "20090101", "100", "200")],
+    }
+    # This version of the dataset is broken on purpose.
+    broken = literal_rows(spark, [(None, "100")], "claim_pk string, diagnosis_code string")
+    monkeypatch.setattr(ClaimsModel, "diagnoses_with_ccsr", broken)
+    failed = build_warehouse(spark, write_tables(tmp_path, tables)).where("tests_failed > 0")
+    assert failed.collect() == [("diagnoses_with_ccsr", "intermediate", 1, 2, 1)]
+
+
+def test_claims_that_staging_lacks_fail_the_growth_check(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, {"claims_carrier": [claim("P", "1", "20090101", "100")]})
+    # This version of the dataset invents claims on purpose.
+    invented = literal_rows(spark, [("a",), ("b",)], "claim_pk string")
+    monkeypatch.setattr(ClaimsModel, "claim_diagnoses", invented)
+    assert check_claim_count_growth(spark, folder).collect() == [(2, 1, False)]

@@ -1,15 +1,24 @@
 """Applying deliveries gives what a full build over raw and delivered rows together gives."""
 
+from collections import Counter
+from datetime import UTC, datetime
+from pathlib import Path
+
 import pytest
 
-from claimloom.jobs import refreshes
+from claimloom.jobs import history, marts, refreshes
+from claimloom.jobs.warehouse import TABLES
+from claimloom.parameters import Parameters
+from claimloom.plans.model import ClaimsModel
 from claimloom.plans.staging import CLAIM_KEY
 from claimloom.sources.schemas import DELIVERED_TABLES
 from claimloom.sources.store import TableStore
+from claimloom.sources.tables import literal_rows
+from claimloom.streaming.live_marts import stream_risk_scores
 from tests.support import plain_parsers
-from tests.support.compare import assert_same_rows, by_key, pick
+from tests.support.compare import assert_same_rows, by_key, pick, rows_of
 from tests.support.folders import read_tables, sql, write_tables
-from tests.support.made_up import claim, delivery
+from tests.support.made_up import claim, code_tables, delivery
 
 
 @pytest.fixture
@@ -77,5 +86,125 @@ def test_a_corrected_claim_leaves_its_month_and_other_folders_stay(spark, tmp_pa
 
     folders = refreshed_folders()
     assert [folder[-10:] for folder in folders] == ["2009-01-01", "2009-03-01"]
-    assert len(list(tmp_path.glob("**/service_month=2009-01-01"))) == 1
+    assert len(list(tmp_path.glob("**/*service_month=2009-01-01"))) == 1
     assert refreshed_folders() == folders
+
+
+def test_a_delivery_of_one_claim_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    claims = [claim("P", str(number), "20090101", "100") for number in range(200)]
+    source, output = write_tables(tmp_path / "in", {"claims_carrier": claims}), tmp_path / "out"
+    refreshes.merge_claim_deliveries(spark, source, str(output))
+    store, table = TableStore(spark, output), TABLES["staged_claims"]
+    own_file = store.read(table).where("claim_id = '7'").selectExpr("input_file_name()").first()[0]
+    others = [folder for folder in store.folders(table) if f"{folder}/" not in own_file]
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+        file.write_bytes(b"not Parquet")
+
+    lines = delivery(1, "claims_carrier", ["DESYNPUF_ID,CLM_ID,CLM_THRU_DT", "P,7,20090301"])
+    write_tables(tmp_path / "in", {"claim_file_lines": lines})
+    refreshes.merge_claim_deliveries(spark, source, str(output))
+    [rewritten] = set(TableStore(spark, output).folders(table)) ^ set(others)
+    assert len(others) == 7
+    assert spark.read.parquet(rewritten).where("claim_id = '7'").first().clm_thru_dt == "20090301"
+
+
+@pytest.fixture
+def twins_dir(tmp_path):
+    """Two equal members, one of whom a delivery names without changing their categories."""
+    lines = ["DESYNPUF_ID,CLM_ID,ICD9_DGNS_CD_1", "A,2,100", "C,2,100"]
+    tables = code_tables({"100": "7"}) | {
+        "beneficiary_summary": [{"desynpuf_id": person} for person in "ABC"],
+        "claims_carrier": [claim(person, "1", "20090101", "100") for person in "AB"],
+        "claim_file_lines": delivery(1, "claims_carrier", lines),
+    }
+    return write_tables(tmp_path / "in", tables)
+
+
+def test_updates_keep_the_recorded_scale_and_refuse_another(spark, twins_dir, tmp_path):
+    output = str(tmp_path / "out")
+
+    def scores(job, weight=None, **options):
+        if weight:
+            schema = "hcc_category string, hcc_coefficient double"
+            options["coefficients"] = literal_rows(spark, [("7", weight)], schema)
+        rows = job(spark, twins_dir, output, **options).orderBy("beneficiary_id")
+        return [row.total_hcc_score for row in rows.collect()]
+
+    assert scores(marts.patient_risk_scores, 0.3) == [0.3, 0.3, 0]
+    assert scores(refreshes.refresh_risk_scores) == [0.3, 0.3, 0.3]
+    assert scores(stream_risk_scores, 0.3) == [0.3, 0.3, 0]
+    for job in (refreshes.refresh_risk_scores, stream_risk_scores):
+        for other in ({"weight": 0.4}, {"parameters": Parameters(high_cost_percentile=0.5)}):
+            with pytest.raises(ValueError, match="is scored with"):
+                scores(job, **other)
+    assert scores(marts.patient_risk_scores, 0.4) == scores(stream_risk_scores) == [0.4, 0.4, 0]
+
+
+def test_a_merge_outdates_the_marts_and_a_later_refresh_catches_up(spark, twins_dir, tmp_path):
+    def component_scores():
+        scores = ClaimsModel.open(spark, twins_dir).patient_risk_scores
+        return sorted(row.hcc_component_score for row in scores.collect())
+
+    marts.patient_risk_scores(spark, twins_dir, twins_dir)
+    assert component_scores() == [0, 1, 1]
+    refreshes.merge_claim_deliveries(spark, twins_dir, twins_dir)
+    assert component_scores() == [1, 1, 1]
+    changes = refreshes.refresh_risk_scores(spark, twins_dir, twins_dir)
+    assert changes.where("change = 'updated'").select("beneficiary_id").collect() == [("C",)]
+
+
+def test_adopted_coefficients_give_the_marts_of_a_full_build(spark, data_dir, merged_dir):
+    rebuilt = ClaimsModel.read(spark, merged_dir, Parameters(payment_year=2010))
+    found = rows_of(refreshes.adopt_published_coefficients(spark, data_dir))
+    *scored, size, mean = found[0]
+    assert_same_rows(pick(found, scored), rebuilt.patient_risk_scores.select(*scored))
+
+    members = Counter()
+    for cohort in rebuilt.risk_tier_cohorts.collect():
+        members[cohort.beneficiary_count, cohort.avg_total_hcc_score] += cohort.beneficiary_count
+    assert Counter((row[size], row[mean]) for row in found) == members
+    weighted = """
+        SELECT beneficiary_id, sum(coalesce((
+            SELECT max(try_cast(hcc_coefficient AS DOUBLE)) FROM hcc_coefficients AS published
+            WHERE payment_year = '2010' AND published.hcc_category = coded.hcc_category
+        ), 1)) AS hcc_component_score
+        FROM category_counts AS coded SEMI JOIN staged_beneficiaries USING (beneficiary_id)
+        GROUP BY ALL"""
+    coded = (row for row in found if row["unique_hcc_count"])
+    components = pick(coded, ["beneficiary_id", "hcc_component_score"])
+    assert_same_rows(components, sql(merged_dir, weighted))
+
+
+@pytest.mark.parametrize("runs", [[(0, 1, 2, 3)], [(3, 2), (0,), (1, 3)]], ids=["at once", "mixed"])
+def test_the_enrolment_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path, runs):
+    records = [
+        ["P,19300101,", "NEW,19500101,", "NEW,19510101,"],
+        ["P,19400101,20100501"],
+        ["P,19400101,20100501", "NEW,19510101,", 'P,"broken'],
+        ["P,19400101,20100601", "P,19990101,"],
+    ]
+    enrolment = [{"desynpuf_id": "P", "bene_birth_dt": "19400101", "bene_death_dt": ""}, {}]
+    for run, numbers in enumerate(runs):
+        lines = [
+            line
+            for number in numbers
+            for line in delivery(
+                number,
+                "beneficiary_summary",
+                ["DESYNPUF_ID,BENE_BIRTH_DT,BENE_DEATH_DT", *records[number]],
+            )
+        ]
+        tables = {"beneficiary_summary": enrolment, "claim_file_lines": lines}
+        source = write_tables(tmp_path / str(run), tables)
+        found = history.enrolment_history(spark, source, str(tmp_path / "out"))
+
+    first, second = (datetime(2010, 7, 1, hour, 30, tzinfo=UTC) for hour in (22, 23))
+    last = datetime(2010, 7, 2, 1, 30, tzinfo=UTC)
+    assert {tuple(row.values())[:6] for row in rows_of(found)} == {
+        (None, 1, None, None, None, None),
+        ("NEW", 1, first, None, "19510101", ""),
+        ("P", 1, None, second, "19400101", ""),
+        ("P", 2, second, last, "19400101", "20100501"),
+        ("P", 3, last, None, "19400101", "20100601"),
+    }

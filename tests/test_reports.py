@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -137,3 +138,10 @@ def test_cost_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir)
             assert row[name] in costs
             assert sum(cost < row[name] for cost in costs) <= (share + 0.005) * len(costs) + 1
             assert sum(cost <= row[name] for cost in costs) >= (share - 0.005) * len(costs) - 1
+
+
+def test_a_cost_quantile_keeps_more_digits_than_a_double(spark, tmp_path):
+    stay = claim("P", "1", "20090101", "1", "2", "3", clm_pmt_amt="100000000000")
+    folder = write_tables(tmp_path, {"claims_inpatient": [stay]})
+    [group] = estimates.approx_cost_quantiles(spark, folder).collect()
+    assert group[2:] == (3, *[Decimal("33333333333.333333")] * 3)

@@ -5,9 +5,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.session import side_by_side
-from claimloom.sources import store as store_module
+from claimloom.sources.buckets import BucketedTable
 from claimloom.sources.scratch import materialize, shared_folder, short_lived_scratch
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -42,17 +43,19 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.commit()
 
 
-@pytest.mark.parametrize("compact_after", [2, 100])
-def test_upserts_and_deletes_apply_in_order(spark, tmp_path, rows, monkeypatch, compact_after):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", compact_after)
+def test_upserts_and_deletes_apply_in_order_and_leave_a_plain_scan(spark, tmp_path, rows, capsys):
     store = TableStore(spark, tmp_path)
-    store.upsert("a/t", rows((None, 1), ("", 1), ("x", 1), ("y", 1)), ["id"])
-    store.upsert("a/t", rows((None, 2), ("z", 2)), ["id"])
-    store.delete("a/t", rows(("x", 0), ("z", 0)).select("id"))
-    store.append("a/t", rows(("x", 3)))
+    store.replace("a/t", rows((None, 1), ("", 1), ("x", 1), ("y", 1)))
+    table = BucketedTable(store, "a/t", F.col("id"))
+    table.upsert(rows((None, 2), ("z", 2)), ["id"])
+    table.upsert(rows(), ["id"], stale=rows(("x", 0), ("z", 0)))
+    table.append(rows(("x", 3)))
     store.commit()
-    found = TableStore(spark, tmp_path).read("a/t").collect()
-    assert sorted(found, key=str) == [("", 1), ("x", 3), ("y", 1), (None, 2)]
+    found = BucketedTable(TableStore(spark, tmp_path), "a/t", F.col("id")).read()
+    assert sorted(found.collect(), key=str) == [("", 1), ("x", 3), ("y", 1), (None, 2)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
@@ -64,7 +67,9 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     untouched = [folder for folder in store.folders("a/t") if folder.endswith("2009-01-01")]
 
     second = literal_rows(spark, [(8, january), (9, None)], schema)
-    store.replace_partitions("a/t", second, [(february,), (None,)])
+    with pytest.raises(ValueError, match="other partitions"):
+        store.replace_partitions("a/t", second, [(february,), (None,)])
+    store.replace_partitions("a/t", second.where("value = 9"), [(february,), (None,)])
     assert sorted(store.read("a/t").collect()) == [(1, january), (9, None)]
     assert store.folders("a/t")[:-1] == untouched
 

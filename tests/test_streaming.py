@@ -113,3 +113,21 @@ def test_later_claims_and_corrections_change_earlier_results(spark, tmp_path):
     assert after(claim("P", "plain", "20090101", "300"), **static) == ([], "")
     assert after(claim("P", "risky", "20090201", "100")) == ([("plain", "7")], "7")
     assert after(claim("P", "risky", "20090202", "300")) == ([], "")
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_an_id_with_most_rows_is_held_and_then_released_whole(spark, tmp_path):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    people = ["hot"] * 600 + [None] * 200 + [f"P{number}" for number in range(40)]
+    claims = [claim(person, "1", "20090101") for person in people]
+
+    def held_after(**tables):
+        held = intake.stream_orphan_claims(spark, write_tables(source, tables), output)
+        folders = TableStore(spark, output).folders(intake.HELD_CLAIMS)
+        return dict(held.select("beneficiary_id", "rows_held").collect()), set(folders)
+
+    before, folders = held_after(claims_carrier=claims)
+    after, later_folders = held_after(beneficiary_summary=[{"desynpuf_id": "hot"}, {}])
+    assert before == Counter(people) and after == Counter(people[600:])
+    assert len(folders - later_folders) == 1
+    assert TableStore(spark, output).read(intake.RELEASED_CLAIMS).count() == 600
