@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import UNMAPPED, clinical_category
-from claimloom.functions.constants import names, numbers
 from claimloom.functions.numbers import ratio
 from claimloom.functions.text import is_filled
-from claimloom.learning.linear import fit_ridge, sum_at
-from claimloom.operators.item_sets import item_counts
+from claimloom.learning.linear import fit_ridge
+from claimloom.operators.joins import lookup_each
 from claimloom.operators.ordering import value_ladder, with_standing
-from claimloom.parameters import DEFAULTS, Parameters
+from claimloom.parameters import Parameters
 from claimloom.plans.diagnoses import look_up_diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import FEMALE_CODE, age_in
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, provider
-from claimloom.sources.schemas import FACILITY_TYPES
+from claimloom.sources.schemas import DIAGNOSIS_COLUMNS, FACILITY_TYPES
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -37,7 +33,7 @@ def fit_hcc_coefficients(
     output_dir: str | None = None,
     *,
     penalty: float = 1.0,
-    parameters: Parameters = DEFAULTS,
+    parameters: Parameters | None = None,
 ) -> DataFrame:
     """Learn what each risk category, old age and sex add to cost, as a multiple of the mean cost.
 
@@ -45,7 +41,7 @@ def fit_hcc_coefficients(
     The categories' part is stored in ``models/hcc_coefficients``, in the form that
     ``patient_risk_scores`` takes as ``coefficients``.
     """
-    model = ClaimsModel.open(spark, data_dir)
+    model = ClaimsModel.open(spark, data_dir, parameters)
     category_term = F.when(is_filled(CURRENT_MODEL), F.concat(F.lit(_CATEGORY_TERM), CURRENT_MODEL))
     usage = (
         model.diagnosis_facts.groupBy("beneficiary_id", CURRENT_MODEL)
@@ -53,14 +49,14 @@ def fit_hcc_coefficients(
         .groupBy("beneficiary_id")
         .agg(F.collect_list(category_term).alias("categories"), F.sum("cost").alias("cost"))
     )
-    age = age_in(parameters.as_of_date.year)
+    age = age_in(model.parameters.as_of_date.year)
     demographics = F.array(
         F.when(age >= 85, "age_85_plus").when(age >= 75, "age_75_84"),
         F.when(F.col("sex_code") == FEMALE_CODE, f"sex_{FEMALE_CODE}"),
     )
     all_terms = F.array_compact(F.concat(demographics, F.coalesce("categories", F.array())))
     observations = materialize(
-        model.staged_beneficiaries.where("beneficiary_id IS NOT NULL")
+        model.members.where("beneficiary_id IS NOT NULL")
         .join(usage, "beneficiary_id", "left")
         .select(all_terms.alias("terms"), F.greatest("cost", F.lit(0)).alias("cost"))
     )
@@ -99,30 +95,30 @@ def reweighted_cost_allocation(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     model = ClaimsModel.open(spark, data_dir, claim_types=FACILITY_TYPES)
-    groups, baskets = _paid_baskets(model)
-
-    def per_group(amount: Column) -> np.ndarray:
-        """An amount of each basket, summed over the diagnoses of each group."""
-        members = baskets.withColumn("amount", amount).withColumn("index", F.explode("indices"))
-        sums = dict(members.groupBy("index").sum("amount").collect())
-        return np.array([sums.get(index, 0) for index in range(len(groups))])
-
-    def share_out(weights: np.ndarray) -> np.ndarray:
-        return weights * per_group(F.col("paid") / sum_at(numbers(weights), "indices"))
-
-    rows = per_group(F.col("claims"))
-    equal_split = latest = share_out(np.ones(len(groups)))
+    baskets = _paid_baskets(model)
+
+    def share_out(weighted: DataFrame) -> DataFrame:
+        """Each group's diagnoses and cost, given baskets whose ``entries`` have weights."""
+        all_weights = "aggregate(entries, 0D, (so_far, entry) -> so_far + entry.weight)"
+        rated = weighted.selectExpr("claims", "entries", f"paid / {all_weights} AS rate")
+        groups = rated.selectExpr("claims", "rate", "inline(entries)").groupBy("label")
+        sums = groups.agg(F.expr("sum(claims) AS rows"), F.expr("sum(rate * weight) AS cost"))
+        return materialize(sums.withColumn("weight", F.col("cost") / F.col("rows")))
+
+    equal = F.expr("transform(labels, label -> struct(label, 1D AS weight))")
+    first = latest = share_out(baskets.withColumn("entries", equal))
+    keyed, width = baskets.withColumn("entries", F.col("labels")), len(DIAGNOSIS_COLUMNS)
     for _ in range(iterations - 1):
-        latest = share_out(latest / np.maximum(rows, 1))
-    return literal_rows(
-        spark,
-        [
-            (*group, count, first, last, last / count)
-            for group, count, first, last in zip(groups, rows, equal_split, latest)
-            if count
-        ],
-        "claim_type string, ccsr_category string, diagnosis_rows bigint,"
-        " equal_split_cost double, reweighted_cost double, weight double",
+        weights = latest.selectExpr("label", "struct(label, weight)")
+        weighted = lookup_each(keyed, "entries", weights, max_length=width, row_key=["labels"])
+        latest = share_out(weighted)
+    return latest.join(first.selectExpr("label", "cost AS equal_split_cost"), "label").selectExpr(
+        "substring_index(label, ' ', 1) AS claim_type",
+        "substr(label, instr(label, ' ') + 1) AS ccsr_category",
+        "rows AS diagnosis_rows",
+        "equal_split_cost",
+        "cost AS reweighted_cost",
+        "weight",
     )
 
 
@@ -178,27 +174,22 @@ def unusual_claim_payments(
     )
 
 
-def _paid_baskets(model: ClaimsModel) -> tuple[list[tuple[str, str]], DataFrame]:
-    """All pairs of claim type and category, and the positive payments by the pairs that they cover.
+def _paid_baskets(model: ClaimsModel) -> DataFrame:
+    """A stored table of the positive payments, by the categories that they cover.
 
-    A basket has the sorted ``indices`` of one pair per diagnosis, its ``claims``, and ``paid``.
+    A basket has its ``claims``, what they ``paid``, and the sorted ``labels`` of their diagnoses:
+    the claim type, a space and the category.
     """
     name = clinical_category().alias("name")
     lookup = materialize(model.clinical_lookup.select("icd9_code", name))
-    listed = item_counts(lookup.select(F.array("name").alias("names")), "names")
-    categories = list(dict.fromkeys((UNMAPPED, *listed)))
-    numbered = lookup.select("icd9_code", F.array_position(names(categories), F.col("name")) - 1)
     paid = model.staged_claims.where("claim_payment_amount > 0")
-    claims = look_up_diagnoses(paid, numbered, ["claim_payment_amount"])
-
-    type_no = F.array_position(F.lit(list(FACILITY_TYPES)), F.col("claim_type")) - 1
-    offset = type_no * len(categories)
-    with_unmapped = F.expr("concat(found, array_repeat(0L, int(diagnosis_rows) - size(found)))")
-    indices = F.sort_array(F.transform(with_unmapped, lambda number: (number + offset).cast("int")))
-    baskets = claims.groupBy(indices.alias("indices")).agg(
+    claims = look_up_diagnoses(paid, lookup, ["claim_payment_amount"])
+    unmapped = f"array_repeat('{UNMAPPED}', int(diagnosis_rows) - size(found))"
+    labels = f"sort_array(transform(found || {unmapped}, name -> claim_type || ' ' || name))"
+    baskets = claims.groupBy(F.expr(f"{labels} AS labels")).agg(
         F.expr("count(*) AS claims"), F.expr("double(sum(claim_payment_amount)) AS paid")
     )
-    return list(product(FACILITY_TYPES, categories)), materialize(baskets)
+    return materialize(baskets)
 
 
 def _payment_terms(model: ClaimsModel) -> DataFrame:

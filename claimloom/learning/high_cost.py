@@ -54,17 +54,17 @@ def predict_high_cost_beneficiaries(
     known_enrolment = _enrolment_known_before(model.raw_enrolment, year)
     usage = materialize(_yearly_usage(model))
 
-    def labelled(members: DataFrame, outcome_year: int) -> DataFrame:
-        examples = materialize(_examples(members, usage, outcome_year))
+    def labelled(members: DataFrame, outcome_year: int, outcome: str) -> DataFrame:
+        examples = materialize(_examples(members, usage, outcome_year, outcome))
         entry = percentile_entry(examples, "outcome", percentile)
         return examples.withColumn("is_high_cost", F.col("outcome") >= F.lit(entry))
 
-    living = model.staged_beneficiaries.where(alive_in(year))
+    alive = known_enrolment.join(model.members.where(alive_in(year)), "beneficiary_id", "left_semi")
     weights, present = side_by_side(
         spark,
         [
-            lambda: _fit(labelled(known_enrolment.where(alive_in(year - 1)), year - 1)),
-            lambda: labelled(known_enrolment.join(living, "beneficiary_id", "left_semi"), year),
+            lambda: _fit(labelled(known_enrolment.where(alive_in(year - 1)), year - 1, "own_cost")),
+            lambda: labelled(alive, year, "cost"),
         ],
     )
     store = TableStore(spark, output_dir)
@@ -117,10 +117,11 @@ def _yearly_usage(model: ClaimsModel) -> DataFrame:
     )
 
 
-def _examples(members: DataFrame, usage: DataFrame, year: int) -> DataFrame:
+def _examples(members: DataFrame, usage: DataFrame, year: int, outcome: str) -> DataFrame:
     """Per member: the ``FEATURES`` from before the year, its ``outcome``, and ``last_cost``.
 
-    Amounts are yearly averages, so they mean the same after one year of history as after several.
+    The outcome sums the usage's column of that name. The features' amounts are yearly averages, so
+    they mean the same after one year of history as after several.
     """
     is_past = F.col("year") < year
     is_risk = is_past & is_filled(CURRENT_MODEL)
@@ -143,7 +144,7 @@ def _examples(members: DataFrame, usage: DataFrame, year: int) -> DataFrame:
             log_per_year("rows", is_risk).alias("risk_diagnoses"),
             F.log1p(F.size(categories)).alias("risk_categories"),
             total(F.when(F.col("year") == year - 1, F.col("cost"))).alias("last_cost"),
-            total(F.when(F.col("year") == year, F.col("cost"))).alias("outcome"),
+            total(F.when(F.col("year") == year, F.col(outcome))).alias("outcome"),
         )
     )
 

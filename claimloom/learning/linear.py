@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.constants import names, numbers
-from claimloom.operators.item_sets import item_counts, with_indicators
-from claimloom.session import side_by_side
+from claimloom.functions.constants import numbers
+from claimloom.operators.item_sets import co_occurrence, with_positions
 
 INTERCEPT = "intercept"
 
+# The solver stops when its residual is this share of the one that it began with.
+_PRECISION = 1e-13
+
 
 class Term(NamedTuple):
     """A term of a linear model, with the number of observations that have it."""
@@ -31,16 +34,16 @@ class RidgeModel(NamedTuple):
     def predict(self, rows: DataFrame, terms: str, output: str) -> DataFrame:
         """Add the model's value for the terms in an array column; unknown terms add nothing."""
         intercept, *others = self.terms or [Term(INTERCEPT, 0, 0.0)]
-        encoded = with_indicators(rows, terms, [term.name for term in others], "_terms")
-        weights = numbers([term.coefficient for term in others])
-        value = intercept.coefficient + sum_at(weights, F.unwrap_udt("_terms")["indices"])
-        return encoded.withColumn(output, value).drop("_terms")
+        encoded = with_positions(rows, terms, [term.name for term in others], "_terms")
+        value = sum_at(numbers([term.coefficient for term in others]), "_terms")
+        return encoded.withColumn(output, intercept.coefficient + value).drop("_terms")
 
 
 def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float) -> RidgeModel:
     """Minimise the squared errors plus ``penalty`` times the squared coefficients.
 
-    The normal equations are summed in one pass and solved exactly. An intercept is added and isn't
+    Spark sums the normal equations, which have an entry only for terms that occur together, and
+    conjugate gradients solve them. So any number of terms will do. An intercept is added and isn't
     penalised.
 
     Args:
@@ -49,32 +52,28 @@ def fit_ridge(observations: DataFrame, terms: str, target: str, penalty: float)
         target: its column to predict.
         penalty: the weight of the penalty.
     """
-    rows = observations.select(terms, F.col(target).cast("double").alias("label"))
-    counts, (size, mean, spread) = side_by_side(
-        rows.sparkSession,
-        [
-            lambda: item_counts(rows, terms),
-            rows.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first,
-        ],
-    )
-    if not size:
+    # Null stands for the intercept, and sorts first.
+    term = F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term")
+    entries = observations.select(term, F.col(target).cast("decimal(38,12)").alias("label"))
+    sums = entries.groupBy("term").agg(F.count("*"), F.sum("label").cast("double")).toArrow()
+    if not len(sums):
         return RidgeModel([])
-    intercept, weights = mean, [0.0] * len(counts)
-    if counts and spread:
-        # MLlib weighs the penalty against the mean squared error of a standardised target.
-        solver = LinearRegression(
-            solver="normal", standardization=False, regParam=penalty * spread / size
-        )
-        fitted = solver.fit(with_indicators(rows, terms, list(counts), "features"))
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    others = map(Term, counts, counts.values(), weights)
-    return RidgeModel([Term(INTERCEPT, size, intercept), *others])
+    names, counts, labels = sums.sort_by("term", null_placement="at_start")
+    names, counts = names.to_pylist()[1:], counts.to_numpy()
+
+    pairs = co_occurrence(with_positions(observations, terms, names, "_terms"), "_terms").toArrow()
+    item, other, both = pairs.sort_by([("item", "ascending"), ("other", "ascending")])
+    rows = np.concatenate([np.zeros(len(names), int), item.to_numpy() + 1])
+    columns = np.concatenate([np.arange(len(names)) + 1, other.to_numpy() + 1])
+    shared = np.concatenate([counts[1:], both.to_numpy()])
+    diagonal = counts + penalty * (np.arange(len(counts)) > 0)
 
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        upper = np.bincount(rows, shared * vector[columns], len(vector))
+        return diagonal * vector + upper + np.bincount(columns, shared * vector[rows], len(vector))
 
-def positions(items: Column | str, vocabulary: list[str]) -> Column:
-    """Where each item of an array stands in a vocabulary, from 0; -1 if it isn't there."""
-    known = names(vocabulary)
-    return F.transform(items, lambda item: F.array_position(known, item).cast("int") - 1)
+    weights = _conjugate_gradients(multiply, diagonal, labels.to_numpy())
+    return RidgeModel(list(map(Term, [INTERCEPT, *names], counts.tolist(), weights.tolist())))
 
 
 def sum_at(values: Column, indices: Column | str) -> Column:
@@ -87,3 +86,20 @@ def sum_rows(matrix: Column, indices: Column | str, start: Column) -> Column:
     return F.aggregate(
         indices, start, lambda so_far, index: F.zip_with(so_far, matrix[index], lambda a, b: a + b)
     )
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, right_side: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by its diagonal."""
+    solution, residual = np.zeros(len(right_side)), right_side.copy()
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    while size > _PRECISION**2 * first_size:
+        image = multiply(direction)
+        step = size / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        size, earlier_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / earlier_size * direction
+    return solution

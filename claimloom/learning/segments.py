@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.constants import numbers
 from claimloom.functions.numbers import total
-from claimloom.learning.linear import positions, sum_rows
-from claimloom.operators.item_sets import item_counts
+from claimloom.learning.linear import sum_rows
+from claimloom.operators.item_sets import item_counts, with_positions
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import category_sets
 from claimloom.sources.scratch import materialize
@@ -28,8 +28,8 @@ SEGMENTS = "models/segments"
 # The iterations end when no more than this share of the beneficiaries has a nearer centre.
 _UNSETTLED_SHARE = 0.005
 
-# The first centres are chosen among this many of the most common sets.
-_SEED_CANDIDATES = 500
+# Each first centre is the best of this many random draws from all points.
+_DRAWS_PER_SEED = 8
 
 
 class _Partition(NamedTuple):
@@ -42,19 +42,26 @@ class _Partition(NamedTuple):
 
 
 def segment_beneficiaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, segments: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    segments: int = 8,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Group the beneficiaries who have risk categories into segments with similar categories.
 
     A beneficiary is a 0/1 point over the categories, and ``squared_distance`` is measured to their
     segment's mean. Each segment's size and mean are stored in ``models/segments``.
+
+    Raises:
+        RuntimeError: if the segments haven't settled after ``max_iterations``.
     """
     sets = materialize(category_sets(ClaimsModel.open(spark, data_dir).risk_diagnoses))
     items = list(item_counts(sets, "categories"))
-    indices = positions("categories", items).alias("indices")
-    distinct_sets = sets.groupBy("categories").count().select(indices, "count")
-    points = materialize(distinct_sets)
-    partition = _settle(points, _seeds(points, segments, len(items)))
+    sets = with_positions(sets, "categories", items, "indices")
+    points = materialize(sets.groupBy("indices").count())
+    partition = _settle(points, _seeds(points, segments, len(items)), max_iterations)
 
     store = TableStore(spark, output_dir)
     centres = [
@@ -65,8 +72,7 @@ def segment_beneficiaries(
     store.replace(SEGMENTS, literal_rows(spark, centres, schema))
     store.commit()
     return (
-        sets.select("beneficiary_id", indices)
-        .withColumn("distances", _distances(partition.drawn_by))
+        sets.withColumn("distances", _distances(partition.drawn_by))
         .withColumn("segment", _nearest("distances"))
         .select(
             "beneficiary_id",
@@ -78,30 +84,36 @@ def segment_beneficiaries(
 
 
 def _seeds(points: DataFrame, count: int, dimensions: int) -> np.ndarray:
-    """Distinct points, each chosen to bring the most common points closest to a chosen one."""
-    common = points.orderBy(F.desc("count"), F.xxhash64("indices"))
-    candidates = common.limit(max(_SEED_CANDIDATES, count)).collect()
-    vectors = _vectors([row["indices"] for row in candidates], dimensions)
-    weights = np.array([row["count"] for row in candidates])
-    apart = vectors @ (1 - vectors).T + (1 - vectors) @ vectors.T
-    chosen, to_chosen = [], np.full(len(vectors), np.inf)
-    for _ in range(min(count, len(vectors))):
-        chosen.append(np.argmin(np.minimum(apart, to_chosen) @ weights))
-        to_chosen = np.minimum(to_chosen, apart[chosen[-1]])
-    return vectors[chosen]
-
-
-def _settle(points: DataFrame, centres: np.ndarray) -> _Partition:
-    """Iterate until every segment is used and nearly everybody is nearest to their own mean.
-
-    The sum of squared distances falls with every iteration, so this ends.
+    """Distinct points by greedy k-means++, with hashes in place of random numbers.
+
+    A draw picks among all points, in proportion to their members and their squared distance from
+    the nearest seed. Of a few draws, the one that leaves the least sum of those distances is taken.
     """
+    seeds = np.zeros((0, dimensions))
+    for number in range(count):
+        gap = F.array_min(_distances(seeds)) if number else F.lit(float(dimensions))
+        unchosen = points.withColumn("gap", gap).where("gap > 0")
+        uniform = (F.shiftrightunsigned(F.xxhash64("indices", F.lit(number)), 11) + 1) / 2**53
+        waiting_time = -F.log(uniform) / (F.col("count") * F.col("gap"))
+        drawn = unchosen.orderBy(waiting_time, "indices").limit(_DRAWS_PER_SEED).collect()
+        if not drawn:
+            break
+        vectors = _vectors([row["indices"] for row in drawn], dimensions)
+        left = (F.expr(f"sum(count * least(gap, tried[{place}]))") for place in range(len(drawn)))
+        sums = unchosen.withColumn("tried", _distances(vectors)).agg(*left).first()
+        seeds = np.vstack([seeds, vectors[np.argmin(sums)]])
+    return seeds
+
+
+def _settle(points: DataFrame, centres: np.ndarray, max_iterations: int) -> _Partition:
+    """Iterate until every segment is used and nearly everybody is nearest to their own mean."""
     partition = _draw(points, centres, centres)
-    while True:
+    for _ in range(max_iterations):
         following = _draw(points, _without_empty(points, partition), partition.drawn_by)
         if partition.sizes.all() and following.moved <= _UNSETTLED_SHARE * partition.sizes.sum():
             return partition
         partition = following
+    raise RuntimeError(f"the segments haven't settled after {max_iterations} iterations")
 
 
 def _draw(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Partition:

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.constants import names
 from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import total
-from claimloom.operators.item_sets import co_occurrence_matrix, item_counts
+from claimloom.operators.item_sets import co_occurrence, holders
+from claimloom.operators.joins import lookup_join
+from claimloom.operators.ordering import first_per_group
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -25,6 +22,7 @@ SUGGESTION_QUALITY = "models/suggestion_quality"
 
 # A rare category's companions are blended with this many imaginary, average beneficiaries.
 _SMOOTHING = 10
+_FINE = "decimal(28,24)"
 
 
 def suggest_uncoded_hccs(
@@ -58,22 +56,16 @@ def suggest_uncoded_hccs(
         )
         .where(F.size("known") > 0)
     )
-    counts = item_counts(sets, "known")
-    items, holders = list(counts), np.array(list(counts.values()), dtype=float)
-    prior = _SMOOTHING * holders / max(sets.count(), 1)
-    together = co_occurrence_matrix(sets, "known", items)
-    companions = (together + prior) / (holders[:, None] + _SMOOTHING)
-    best = _best_lacking(items, companions, per_beneficiary)
-    suggested = materialize(sets.withColumn("best", best("known")))
-
-    most_common = F.array_except(names(sorted(items, key=counts.get, reverse=True)), "known")
+    picks = _picks(sets, per_beneficiary)
+    suggested = lookup_join(sets, picks, ["known"], spread_by=["beneficiary_id"])
+
     store = TableStore(spark, output_dir)
     quality = store.replace(
         SUGGESTION_QUALITY,
         suggested.agg(
             F.count("*").alias("beneficiaries"),
             _hits(F.col("best.name")).alias("model_hits"),
-            _hits(F.slice(most_common, 1, per_beneficiary)).alias("most_common_hits"),
+            _hits(F.col("most_common")).alias("most_common_hits"),
         ),
     )
     store.commit()
@@ -86,25 +78,45 @@ def suggest_uncoded_hccs(
     )
 
 
-def _best_lacking(items: list[str], companions: np.ndarray, count: int) -> Callable[[str], Column]:
-    """A function from non-empty sets of known items to the best others, a batch at a time."""
-
-    def best(known: pa.Array) -> pa.Array:
-        vocabulary = pa.array(items, pa.string())
-        held = pc.index_in(known.flatten(), vocabulary).to_numpy()
-        sizes = known.value_lengths().to_numpy()
-        scores = np.add.reduceat(companions[held], sizes.cumsum() - sizes) / sizes[:, None]
-        scores[np.arange(len(sizes)).repeat(sizes), held] = -np.inf
-        picks = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        scores = np.take_along_axis(scores, picks, axis=1)
-        lacking = np.isfinite(scores)
-        found = pa.StructArray.from_arrays(
-            [vocabulary.take(picks[lacking]), scores[lacking]], ["name", "score"]
-        )
-        return pa.ListArray.from_arrays(np.r_[0, lacking.sum(axis=1).cumsum()], found)
+def _picks(sets: DataFrame, count: int) -> DataFrame:
+    """Per distinct ``known`` set: the ``best`` and the ``most_common`` categories that it lacks.
 
-    return F.arrow_udf(best, "array<struct<name: string, score: double>>")
+    A category that never accompanies any of a set's own scores only for being common. So besides
+    the companions, just the most common ones that the set lacks need to be scored.
+    """
+    population, largest = sets.agg(F.count("*"), F.max(F.size("known"))).first()
+    counts = materialize(holders(sets, "known"))
+    one_way = materialize(co_occurrence(sets, "known"))
+    companions = one_way.unionByName(one_way.toDF("other", "item", "sets"))
+    leaders = counts.orderBy(F.desc("holders"), "item").limit((largest or 0) + count)
+    by_rank = leaders.selectExpr("sort_array(collect_list(struct(-holders, item))).item").scalar()
+    lacking = F.slice(F.array_except(by_rank, "known"), 1, count).alias("most_common")
+    number = F.monotonically_increasing_id().alias("set_id")
+    distinct = materialize(sets.select("known").distinct().select("known", lacking, number))
+
+    own = distinct.selectExpr("set_id", "size(known) AS size", "explode(known) AS item")
+    own = lookup_join(own, counts, ["item"], spread_by=["set_id"])
+    own = own.withColumn("trust", 1 / ((F.col("holders") + _SMOOTHING) * F.col("size")))
+    # Sums of decimals don't depend on the order of the rows, so ties stay ties.
+    trusts = own.groupBy("set_id").agg(F.sum(F.col("trust").cast(_FINE)).alias("trust"))
+    met = lookup_join(own, companions, ["item"], spread_by=["set_id"], how="inner")
+    evidence = (
+        met.select("set_id", "other", (F.col("sets") * F.col("trust")).cast(_FINE).alias("share"))
+        .union(distinct.selectExpr("set_id", "explode(most_common)", "0"))
+        .groupBy("set_id", "other")
+        .agg(total("share").alias("share"))
+        .join(own.selectExpr("set_id", "item AS other"), ["set_id", "other"], "left_anti")
+    )
+    others = counts.toDF("other", "holders")
+    popular = lookup_join(evidence, others, ["other"], spread_by=["set_id"])
+    prior = F.col("holders") * _SMOOTHING / max(population, 1)
+    score = F.col("share") + F.col("trust") * prior
+    scored = popular.join(trusts, "set_id").withColumn("score", score)
+    ranked = first_per_group(scored, ["set_id"], [F.desc("score"), "other"], count, "place")
+    best = F.expr("sort_array(collect_list(struct(place, other AS name, score))) AS best")
+    chosen = distinct.join(ranked.groupBy("set_id").agg(best), "set_id")
+    return materialize(chosen.drop("set_id"))
 
 
 def _hits(suggestions: Column) -> Column:
-    return total(F.size(F.array_intersect(suggestions, "later")))
+    return total(F.array_size(F.array_intersect(suggestions, "later")))

@@ -1,64 +1,38 @@
-"""Sets over a small, fixed vocabulary, as 0/1 vectors."""
+"""Sets of items from the code tables, held as arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.constants import names
 
-# Models keep a number per item or per pair of items in memory, so the vocabulary is checked.
-MAX_ITEMS = 4096
+def holders(sets: DataFrame, column: str) -> DataFrame:
+    """Per ``item``: the number of sets that are its ``holders``."""
+    items = sets.select(F.explode(column).alias("item"))
+    return items.groupBy("item").agg(F.count("*").alias("holders"))
 
 
 def item_counts(sets: DataFrame, column: str) -> dict[str, int]:
-    """How many of the sets hold each item, in code-point order of the items.
-
-    Raises:
-        ValueError: if there are more than ``MAX_ITEMS`` different items.
-    """
-    items = sets.select(F.explode(column).alias("item"))
-    counts = items.groupBy("item").count().limit(MAX_ITEMS + 1).collect()
-    if len(counts) > MAX_ITEMS:
-        raise ValueError(f"{column} has more than {MAX_ITEMS} different items")
-    return dict(sorted(counts))
+    """The :func:`holders` in code-point order, for a model that has a parameter for each item."""
+    return dict(sorted(holders(sets, column).collect()))
 
 
-def with_indicators(sets: DataFrame, column: str, items: Sequence[str], output: str) -> DataFrame:
-    """Add each set as a sparse vector with one coordinate per item; other items are ignored."""
+def with_positions(sets: DataFrame, column: str, items: Sequence[str], output: str) -> DataFrame:
+    """Add the ascending positions of each set's items in a list; other items are ignored."""
     encoder = CountVectorizerModel.from_vocabulary(list(items) or [""], column, output, binary=True)
-    return encoder.transform(sets)
+    return encoder.transform(sets).withColumn(output, F.unwrap_udt(output)["indices"])
 
 
-def co_occurrence(sets: DataFrame, column: str, items: Sequence[str]) -> DataFrame:
-    """Per ``item`` and ``other``, itself included: how many ``sets`` hold both, if any do.
+def co_occurrence(sets: DataFrame, column: str) -> DataFrame:
+    """Per ``item`` and greater ``other``: how many of the sorted ``sets`` hold both, if any do.
 
-    An item's row of counts is the sum of the vectors of the sets that hold it, so the pairs within
-    a set are never listed and each task sends on one vector per item.
+    Equal sets are merged before their pairs are listed, and each task adds up its own pairs.
     """
-    cells = _co_occurrence_rows(sets, column, items).select(
-        "item", F.posexplode("counts").alias("index", "sets")
-    )
-    other = names(items)[F.col("index")]
-    return cells.where("sets > 0").select("item", other.alias("other"), F.col("sets").cast("long"))
-
-
-def co_occurrence_matrix(sets: DataFrame, column: str, items: Sequence[str]) -> np.ndarray:
-    """The counts of :func:`co_occurrence` as a square matrix in the order of ``items``."""
-    rows = dict(_co_occurrence_rows(sets, column, items).collect())
-    size = len(items)
-    return np.array([rows.get(item, [0.0] * size) for item in items]).reshape(size, size)
-
-
-def _co_occurrence_rows(sets: DataFrame, column: str, items: Sequence[str]) -> DataFrame:
-    members = with_indicators(sets, column, items, "_vector").select(
-        F.explode(column).alias("item"), "_vector"
-    )
-    counts = vector_to_array(Summarizer.numNonZeros(F.col("_vector")))
-    return members.groupBy("item").agg(counts.alias("counts"))
+    distinct = sets.groupBy(F.col(column).alias("items")).count()
+    firsts = distinct.select("*", F.posexplode("items").alias("place", "item"))
+    later = F.explode(F.slice("items", F.col("place") + 2, F.size("items")))
+    pairs = firsts.select("item", later.alias("other"), "count")
+    return pairs.groupBy("item", "other").agg(F.sum("count").alias("sets"))

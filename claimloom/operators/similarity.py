@@ -17,15 +17,15 @@ from claimloom.sources.scratch import materialize
 # The chance of missing a pair right at the threshold. It falls quickly for more similar pairs.
 MISS_PROBABILITY = 0.002
 
-# Bands are made so wide that a set meets about one other set this similar in each of them.
-_CHANCE_SIMILARITY = 0.15
-_MAX_HASHES = 1024
+BAND_WIDTH = 6
 
 # Pairs grow with the square of a bucket, so buckets are split among tasks early.
 _SETS_PER_SHARD = 200
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """The pairs of sets whose Jaccard similarity reaches a threshold.
 
     Identical sets are searched for as one, and are always paired with each other.
@@ -34,6 +34,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         members: two non-null columns, a set's id and one of its items; repeats don't matter.
         threshold: the least similarity, above 0 and up to 1.
         min_size: smaller sets are left out.
+        band_width: the hashes in a band. Wider bands give fewer chance candidates among very many
+            sets, but more bands are needed, above all for a low threshold.
 
     Returns:
         ``id_a`` and ``id_b`` in that order, and their exact ``shared`` items and ``similarity``.
@@ -45,23 +47,16 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     sets = materialize(_identify(members).where(F.col("size") >= min_size))
     contents = sets.groupBy("content", "size").agg(F.min("id").alias("id"))
 
-    width, bands = band_shape(threshold, sets.count())
-    buckets = materialize(_band_buckets(members, contents, width, bands))
+    bands = bands_needed(threshold, band_width)
+    buckets = materialize(_band_buckets(members, contents, band_width, bands))
     confirmed = _confirm(materialize(_candidates(buckets, threshold)), members, threshold)
     return _pair_up_copies(sets, confirmed)
 
 
-def band_shape(threshold: float, set_count: int) -> tuple[int, int]:
-    """The hashes per band and the number of bands that keep chance candidates few per set."""
-
-    def bands(width: int) -> int:
-        agrees = threshold**width
-        return 1 if agrees == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-agrees))
-
-    width = max(math.ceil(math.log(max(set_count, 1)) / -math.log(_CHANCE_SIMILARITY)), 1)
-    while width > 1 and width * bands(width) > _MAX_HASHES:
-        width -= 1
-    return width, bands(width)
+def bands_needed(threshold: float, width: int) -> int:
+    """How many bands of a width keep the chance of a miss within ``MISS_PROBABILITY``."""
+    agrees = threshold**width
+    return 1 if agrees == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-agrees))
 
 
 def _identify(members: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.constants import names, numbers
 from claimloom.functions.numbers import ratio
 from claimloom.functions.text import sorted_list
-from claimloom.operators.item_sets import co_occurrence, item_counts
-from claimloom.operators.similarity import similar_sets
+from claimloom.operators.item_sets import co_occurrence, holders
+from claimloom.operators.joins import lookup_join
+from claimloom.operators.similarity import BAND_WIDTH, similar_sets
 from claimloom.plans.model import ClaimsModel
 from claimloom.plans.risk import category_sets
 from claimloom.session import shuffle_partitions
@@ -26,20 +26,18 @@ def hcc_comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     A lift of 2 means that twice as many have both as if the two were independent.
     """
     sets = _category_sets(spark, data_dir)
-    counts = item_counts(sets, "categories")
-    together = co_occurrence(sets, "categories", list(counts)).toDF("hcc_a", "hcc_b", "both")
-    holders = F.map_from_arrays(names(counts), numbers(list(counts.values())))
-    return (
-        together.where("hcc_a < hcc_b")
-        .withColumns({"a": holders[F.col("hcc_a")], "b": holders[F.col("hcc_b")]})
-        .selectExpr(
-            "hcc_a",
-            "hcc_b",
-            "both AS beneficiaries_both",
-            "bigint(a) AS beneficiaries_a",
-            "bigint(b) AS beneficiaries_b",
-            f"double(both) * {sets.count()} / (a * b) AS lift",
-        )
+    counts = materialize(holders(sets, "categories"))
+    pairs = co_occurrence(sets, "categories").toDF("hcc_a", "hcc_b", "both")
+    for side, other in ("ab", "ba"):
+        own = counts.toDF(f"hcc_{side}", f"beneficiaries_{side}")
+        pairs = lookup_join(pairs, own, [f"hcc_{side}"], spread_by=[f"hcc_{other}"])
+    return pairs.selectExpr(
+        "hcc_a",
+        "hcc_b",
+        "both AS beneficiaries_both",
+        "beneficiaries_a",
+        "beneficiaries_b",
+        f"double(both) * {sets.count()} / (double(beneficiaries_a) * beneficiaries_b) AS lift",
     )
 
 
@@ -66,19 +64,25 @@ def frequent_hcc_sets(
 
 
 def similar_beneficiaries(
-    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.8, min_codes: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_similarity: float = 0.8,
+    min_codes: int = 10,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """Pairs of ids with nearly the same diagnosis codes, such as one person enrolled twice.
 
     Similarity is the exact share of the two ids' codes that both have. Ids with fewer than
     ``min_codes`` codes match by chance and are left out. Identical sets are always found; see
-    :func:`~claimloom.operators.similarity.similar_sets` for the small chance of missing others.
+    :func:`~claimloom.operators.similarity.similar_sets` for the small chance of missing others, and
+    for ``band_width``.
     """
     diagnoses = ClaimsModel.open(spark, data_dir).claim_diagnoses
     codes = diagnoses.select("beneficiary_id", "icd9_code").where(
         "beneficiary_id IS NOT NULL AND icd9_code != ''"
     )
-    pairs = similar_sets(codes, min_similarity, min_codes)
+    pairs = similar_sets(codes, min_similarity, min_codes, band_width)
     return pairs.toDF("beneficiary_a", "beneficiary_b", "shared_codes", "similarity")
 
 

@@ -124,6 +124,24 @@ def test_later_claims_and_deaths_leave_the_probabilities_alone(spark, dirty_dir,
     assert sorted(first.collect()) == sorted(second.collect())
 
 
+def test_later_claims_that_share_a_key_leave_the_probabilities_alone(spark, sample_dir, tmp_path):
+    dearest = """
+        SELECT * FROM staged_inpatient_claims WHERE year(claim_thru_date) = 2009
+            AND claim_id NOT IN (SELECT clm_id FROM claims_outpatient WHERE clm_id IS NOT NULL)
+        ORDER BY claim_payment_amount DESC LIMIT 40"""
+    tables = read_tables(sample_dir)
+    tables["claims_outpatient"] += [
+        claim(stay["desynpuf_id"], stay["clm_id"], "20100601", *["1"] * 10, segment=stay["segment"])
+        for stay in sql(sample_dir, dearest)
+    ]
+    first, second = (
+        by_key(high_cost.predict_high_cost_beneficiaries(spark, folder), "beneficiary_id")
+        for folder in (sample_dir, write_tables(tmp_path, tables))
+    )
+    assert any(row["cost_2009"] != second[person]["cost_2009"] for person, row in first.items())
+    assert all(row["probability"] == second[person]["probability"] for person, row in first.items())
+
+
 def test_suggestions_are_the_best_companions_that_a_beneficiary_lacks(spark, data_dir):
     known = category_sets(data_dir, "year(claim_thru_date) <= 2009")
     both = Counter((a, b) for own in known.values() for a in own for b in own)

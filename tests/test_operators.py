@@ -9,7 +9,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from claimloom.operators import item_sets
 from claimloom.operators.components import component_roots
 from claimloom.operators.dedupe import greatest_per_key, least_per_key
 from claimloom.operators.joins import (
@@ -17,6 +16,7 @@ from claimloom.operators.joins import (
     having_keys,
     lacking_keys,
     lookup_each,
+    narrowed_to,
     salted_join,
 )
 from claimloom.operators.ordering import (
@@ -26,7 +26,7 @@ from claimloom.operators.ordering import (
     percentile_entry,
     value_ladder,
 )
-from claimloom.operators.similarity import band_shape, similar_sets
+from claimloom.operators.similarity import bands_needed, similar_sets
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import literal_rows
 from tests.support.compare import assert_same_rows, by_key
@@ -166,13 +166,13 @@ def test_similar_sets_are_those_that_brute_force_finds(table):
     assert sorted(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(("threshold", "sets"), list(product([0.3, 0.8, 1], [0, 10**3, 10**10])))
-def test_bands_rarely_miss_a_pair_at_the_threshold(threshold, sets):
-    width, bands = band_shape(threshold, sets)
-    assert (1 - threshold**width) ** bands <= 0.002
+@pytest.mark.parametrize(("threshold", "width"), list(product([0.3, 0.8, 1], [1, 6, 12])))
+def test_bands_rarely_miss_a_pair_at_the_threshold(threshold, width):
+    assert (1 - threshold**width) ** bands_needed(threshold, width) <= 0.002
 
 
-def test_too_large_a_vocabulary_is_refused_instead_of_cut(table, monkeypatch):
-    monkeypatch.setattr(item_sets, "MAX_ITEMS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        item_sets.item_counts(table([(["a", "b", "c"],)], "items array<string>"), "items")
+@pytest.mark.usefixtures("either_size")
+def test_narrowing_gives_the_same_rows_at_any_size(table):
+    rows = table([("hot", 1)] * 90 + [(None, 2), ("", 3), ("other", 4)], "id string, value int")
+    found = narrowed_to(rows, table([("hot",), (None,)], "id string"))
+    assert Counter(found.collect()) == {("hot", 1): 90, (None, 2): 1}
