@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ ID_BYTES = 4
 
 # A task remembers the ids of this many words, and asks the tokenizer for this many at a time.
 _KNOWN_WORDS = 2**19
-_WORDS_AT_ONCE = 2**10
+_WORDS_AT_ONCE = 2**8
 
 
 @dataclass(frozen=True)
@@ -87,17 +89,26 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
     words = split_words(texts)
     coded = words.flat.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    unknown = [word for word in distinct if word not in known]
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
+    unknown = np.flatnonzero(np.equal(ids, None))
     for first in range(0, len(unknown), _WORDS_AT_ONCE):
         some = unknown[first : first + _WORDS_AT_ONCE]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES).tolist()
-        known.update((word, ids[start:stop]) for word, start, stop in zip(some, ends, ends[1:]))
+        ids[some] = _encode_words(tokenizer, distinct[some].tolist())
+    if len(known) > _KNOWN_WORDS:
+        known.clear()
+    known.update(zip(distinct[unknown], ids[unknown]))
 
-    spelled = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
+    spelled = pa.array(ids, pa.binary()).take(coded.indices)
     offsets = offsets_of(np.bincount(words.owners, minlength=len(texts)))
     return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Each word's ids. One text of all the words is encoded faster than each by itself."""
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    ids = np.array(encoding.ids, "<u4").tobytes()
+    token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+    word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+    ends = (np.searchsorted(token_starts, word_starts) * ID_BYTES).tolist()
+    return [ids[start:stop] for start, stop in pairwise(ends)]
