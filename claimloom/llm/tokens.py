@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -14,16 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from claimloom.llm.corpus import identified_texts
 from claimloom.llm.words import offsets_of, split_words, text_chunks
 
 ID_BYTES = 4
 
-# A task remembers the ids of this many words, and asks the tokenizer for this many at a time.
-_KNOWN_WORDS = 2**19
+# A worker remembers this many bytes of words and ids, and encodes this many new words at a time.
+_MEMORY_BYTES = 2**26
 _WORDS_AT_ONCE = 2**8
+# Each run of texts goes once through all the remembered words, so the runs are longer than usual.
+_CHUNK_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -56,21 +58,20 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
         For each piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
         ``doc_tokens``, and ``ids`` as little-endian unsigned 32-bit numbers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.read())
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
     end, step = vocabulary.end_id.to_bytes(ID_BYTES, "little"), max_length * ID_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for chunk in text_chunks(batches):
-            if vocabulary.drops_white_space:
-                encoded = _encode_by_word(tokenizer, chunk["text"], known)
-            else:
-                encoded = _encode_whole(tokenizer, chunk["text"])
+        # A worker keeps its copy of a broadcast from task to task, and so what it has learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        encode = encoder.by_word if vocabulary.drops_white_space else encoder.whole
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            encoded = (ids + end for ids in encode(chunk["text"]))
             pieces = [
                 (doc_id, start // ID_BYTES, len(ids) // ID_BYTES, ids[start : start + step])
-                for doc_id, ids in zip(chunk["doc_id"].to_pylist(), (ids + end for ids in encoded))
+                for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded)
                 for start in range(0, len(ids), step)
             ]
             yield pa.record_batch(list(zip(*pieces)), ["doc_id", "start", "doc_tokens", "ids"])
@@ -81,34 +82,51 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     return pieces.select("doc_id", "start", length, "doc_tokens", "ids")
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    words = split_words(texts)
-    coded = words.flat.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
-    unknown = np.flatnonzero(np.equal(ids, None))
-    for first in range(0, len(unknown), _WORDS_AT_ONCE):
-        some = unknown[first : first + _WORDS_AT_ONCE]
-        ids[some] = _encode_words(tokenizer, distinct[some].tolist())
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    known.update(zip(distinct[unknown], ids[unknown]))
-
-    spelled = pa.array(ids, pa.binary()).take(coded.indices)
-    offsets = offsets_of(np.bincount(words.owners, minlength=len(texts)))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids. One text of all the words is encoded faster than each by itself."""
-    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ids = np.array(encoding.ids, "<u4").tobytes()
-    token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-    word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
-    ends = (np.searchsorted(token_starts, word_starts) * ID_BYTES).tolist()
-    return [ids[start:stop] for start, stop in pairwise(ends)]
+class _Encoder:
+    """Gives the ids of each of some texts as bytes."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        """Encode each text as it is."""
+        return [np.array(self._encode(text).ids, "<u4").tobytes() for text in texts.to_pylist()]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        """Put each text together from the ids of its words."""
+        words = split_words(texts)
+        coded = words.flat.dictionary_encode()
+        spelled = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
+        offsets = offsets_of(np.bincount(words.owners, minlength=len(texts)))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps its older half, with the common ones."""
+        words, ids = self._known
+        while words.nbytes + ids.nbytes > _MEMORY_BYTES:
+            words, ids = words[: len(words) // 2], ids[: len(ids) // 2]
+        asked_at = pc.index_in(words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid())
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(words) + np.arange(len(new))
+        ids = pa.concat_arrays([ids, pa.array(self._encode_words(new), ids.type)])
+        self._known = pa.concat_arrays([words, new]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
+        """Each word's ids. One text of many words is encoded faster than each by itself."""
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            encoding = self._encode(" ".join(some))
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            word_starts = offsets_of(np.fromiter(map(len, some), np.int64) + 1)
+            ends = (np.searchsorted(token_starts, word_starts) * ID_BYTES).tolist()
+            yield from (ids[start:stop] for start, stop in pairwise(ends))
+
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)

@@ -23,21 +23,23 @@ class Words(NamedTuple):
     owners: np.ndarray
 
 
-def chunk_bounds(texts: pa.Array) -> Iterator[slice]:
+def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut an array into short runs of whole texts. A very long text is a run of its own."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
         yield slice(start, stop)
         start = stop
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text`` column, in the runs of :func:`chunk_bounds`."""
     for batch in batches:
-        for bounds in chunk_bounds(batch["text"]):
+        for bounds in chunk_bounds(batch["text"], max_bytes):
             yield batch[bounds]
 
 

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from claimloom.llm import recipe, reports
+from claimloom.llm import recipe, reports, tokens
 from claimloom.llm.cutting_stock import cutting_plan, solve_relaxation
 from claimloom.llm.packing import assemble_sequences, pack_pieces
 from claimloom.llm.tokens import Vocabulary, token_pieces
@@ -105,3 +108,16 @@ def test_the_solver_stays_stable_when_many_widths_have_one_or_two_items(items):
     patterns, uses = solve_relaxation(widths, demand, 512)
     assert uses @ patterns == pytest.approx(demand, abs=0.1)
     assert uses.sum() == pytest.approx(lengths.sum() / 512, rel=0.005)
+
+
+def test_encoding_by_word_equals_encoding_whole_even_with_a_tiny_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 500)
+    encoder = tokens._Encoder(recipe.VOCABULARY.read())
+    letters = st.sampled_from("aB's1 \n.\u0301\u0323\u1100\u1161") | st.characters(codec="utf-8")
+
+    @settings(database=None, deadline=None, max_examples=300)
+    @given(st.lists(st.text(letters), min_size=1))
+    def compare(texts):
+        assert encoder.by_word(pa.array(texts)) == encoder.whole(pa.array(texts))
+
+    compare()
