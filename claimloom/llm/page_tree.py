@@ -9,7 +9,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 # Kinds of HTML elements.
@@ -49,9 +49,15 @@ _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# A list or box is a menu if it has this many links, and they hold this share of its text.
+_MENU_TAGS = {"div", "ol", "ul"}
+_MENU_LINKS = 3
+_MENU_LINK_SHARE = 0.8
+
 # A path names at most this many of the innermost containers.
 _PATH_STEPS = 12
 # A container passes this share of its score to the one around it, and some tags multiply it.
+# Chapters, and containers that stand in for paragraphs, pass on all of it.
 _INHERITED_SHARE = 0.5
 _TAG_FACTORS = {"article": 4.0, "main": 1.5}
 # A sibling with the same path continues the main text if it scores this share of the best.
@@ -60,7 +66,10 @@ _SIBLING_SHARE = 0.3
 
 @dataclass(eq=False)
 class _Element:
-    """An element, the nearest block and container that it is or lies in, and its runs of text."""
+    """An element, the nearest block and container that it is or lies in, and its runs of text.
+
+    A list's items don't count as its inner blocks; what they hold does.
+    """
 
     tag: str
     parent: _Element | None = None
@@ -69,6 +78,7 @@ class _Element:
     steps: tuple[str, ...] = ("body",)
     in_link: bool = False
     in_code: bool = False
+    has_inner_blocks: bool = False
     is_boilerplate: bool = False
     first_run: int = 0
     end_run: int = 0
@@ -158,6 +168,8 @@ class Page:
         element.is_boilerplate = is_aside or (is_marked and not parent.in_code)
         if tag in _BLOCKS:
             element.block = element
+            holder = parent.block.parent.block if parent.block.tag == "li" else parent.block
+            holder.has_inner_blocks |= tag != "li"
         if tag in _CONTAINERS and not in_article:
             element.container = element
             element.steps = (*parent.container.steps, ".".join([tag, *names]))[-_PATH_STEPS:]
@@ -180,14 +192,19 @@ class Page:
         return ended.tag
 
     def _mark_boilerplate(self) -> None:
-        """Clear the marks of what wraps the main text, and pass the others down.
+        """Mark menus, clear the marks of what wraps the main text, and pass the others down.
 
         An element wraps it if it holds ``main``, or an article's headline, or any headline together
         with most of the page's text.
         """
-        sizes = [0]
-        for _, element, text in self._runs:
-            sizes.append(sizes[-1] + (0 if element.in_link else len(text)))
+        lengths = [(len(text.strip()), element.in_link) for _, element, text in self._runs]
+        sizes = [0, *accumulate(length * (not in_link) for length, in_link in lengths)]
+        for element in self._elements:
+            if element.tag in _MENU_TAGS and not element.has_inner_blocks:
+                own = lengths[element.first_run : element.end_run]
+                links = [length for length, in_link in own if in_link and length]
+                is_linked = sum(links) >= _MENU_LINK_SHARE * sum(length for length, _ in own)
+                element.is_boilerplate |= is_linked and len(links) >= _MENU_LINKS
         around_main, around_headline = set(), set()
         for element in reversed(self._elements):
             is_headline = element.tag == "h1"
@@ -210,14 +227,25 @@ class Page:
                 element.container.score += len(text.strip())
         containers = (each for each in self._elements if each.container is each)
         kept = [container for container in containers if not container.is_boilerplate]
+        paragraphs = Counter((each.parent, each.steps) for each in kept if self._is_paragraph(each))
         for container in reversed(kept[1:]):
-            container.parent.container.score += _INHERITED_SHARE * container.score
+            outer = container.parent.container
+            is_chapter = container.steps[-1] == "section" and outer.parent
+            in_series = paragraphs[container.parent, container.steps] > 1
+            is_part = is_chapter or (in_series and self._is_paragraph(container))
+            outer.score += container.score * (1 if is_part else _INHERITED_SHARE)
             container.score *= _TAG_FACTORS.get(container.tag, 1.0)
         by_path = {}
         for container in kept:
             by_path.setdefault("/".join(container.steps), []).append(container)
         return by_path
 
+    def _is_paragraph(self, container: _Element) -> bool:
+        """Whether a container is a ``div`` around a single block of text."""
+        if container.tag != "div" or container.has_inner_blocks:
+            return False
+        return len({run[0] for run in self._runs[container.first_run : container.end_run]}) == 1
+
     def _headline_before(self, container: _Element) -> list[_Element]:
         """The headline that stands just outside a container which has none of its own."""
         if container.parent is None or container.tag == "article":

@@ -46,6 +46,22 @@ CASES = {
         f"<div class=part>{STORY}</div></div><div>Imprint</div>",
         f"Head\n{STORY_TEXT}\n{STORY_TEXT}",
     ),
+    "an unnamed menu": (
+        f"<div class=a><ul>{'<li><a>Link</a></li>' * 3}</ul>{STORY}<p>{'<a>link</a> ' * 3}</div>",
+        f"{STORY_TEXT}\nlink link link",
+    ),
+    "paragraphs as boxes": (
+        f"<div class=a><div>{'Long. ' * 30}</div><div>Short.</div></div><div class=b>Imprint</div>",
+        "Long. " * 29 + "Long.\nShort.",
+    ),
+    "chapters": (
+        f"<div class=a><section>{STORY}</section><section><p>End.</section></div><p>Imprint",
+        f"{STORY_TEXT}\nEnd.",
+    ),
+    "a table as layout": (
+        f"<table><tr><td><a>Home</a><td>{STORY}<td>Offers</tr><tr><td>Imprint</table>",
+        STORY_TEXT,
+    ),
     "code": ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     "deep nesting": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     "very long": ("<p>word &#" + "1" * 5000 + "; " + "<a" * 200_000, "word �"),
