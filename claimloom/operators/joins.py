@@ -13,6 +13,8 @@ from claimloom.operators.sizing import fits_in
 
 # A lookup is broadcast only if the Parquet files behind it are no larger than this together.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# Arrays of repeating texts take some twenty times more room in memory than in Parquet.
+MAX_BROADCAST_ARRAY_BYTES = 4 * 2**20
 
 # Salting gives a key one shard per this many rows, up to a limit.
 ROWS_PER_SHARD = 10_000

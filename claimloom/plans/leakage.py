@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import LIST_SEPARATOR
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import MAX_BROADCAST_ARRAY_BYTES, lookup_join
 from claimloom.plans.diagnoses import look_up_diagnoses
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, split_by_sharing
 from claimloom.sources.scratch import materialize
@@ -82,7 +82,8 @@ def compare_with_history(claims: DataFrame, known: DataFrame) -> DataFrame:
     """Add what each claim lacks of the ``known`` pairs of ``beneficiary_id``, ``hcc_category``."""
     history = F.expr("sort_array(collect_set(hcc_category)) AS history")
     histories = materialize(known.groupBy("beneficiary_id").agg(history))
-    joined = lookup_join(claims, histories, ["beneficiary_id"], spread_by=CLAIM_KEY)
+    key, limit = ["beneficiary_id"], MAX_BROADCAST_ARRAY_BYTES
+    joined = lookup_join(claims, histories, key, spread_by=CLAIM_KEY, max_bytes=limit)
     return with_missing_categories(joined)
 
 

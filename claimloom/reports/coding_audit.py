@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import service_year
 from claimloom.functions.numbers import rate, ratio, total
 from claimloom.functions.text import hashed_key, is_filled
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import MAX_BROADCAST_ARRAY_BYTES, lookup_join
 from claimloom.operators.ordering import first_per_group
 from claimloom.plans.leakage import (
     CLAIM_DATES,
@@ -44,6 +44,7 @@ def leakage_against_prior_history(
         materialize(_sightings(claims, lookback_days)),
         ["beneficiary_id", "period"],
         spread_by=CLAIM_KEY,
+        max_bytes=MAX_BROADCAST_ARRAY_BYTES,
     )
 
     def in_lookback(seen: Column) -> Column:
