@@ -134,10 +134,11 @@ def claim_by_claim(
     """Apply a step that compares the diagnosis facts within each ``claim_pk``.
 
     The step gets facts, and columns that stand for their key. The facts already lie partitioned by
-    those columns, so a window over them needs no further shuffle.
+    those columns, so windows over them need no shuffle. Claims that come straight from staging lie
+    that way anyhow; stored ones are shuffled once, before they become rows.
     """
     return union_all(
-        step(classify(diagnosis_rows(part, SHARE_COLUMNS), lookup), key)
+        step(classify(diagnosis_rows(part.repartition(*key), SHARE_COLUMNS), lookup), key)
         for part, key in _shared_out(claims)
     )
 
@@ -159,13 +160,15 @@ def marked_facts(claims: DataFrame, lookup: DataFrame, **marks: Iterable[Column]
     return claim_by_claim(claims, lookup, mark)
 
 
-def core_facts(claims: DataFrame, lookup: DataFrame) -> DataFrame:
-    """What a warehouse stores of each diagnosis, so that no later dataset unpacks a claim again."""
+def core_facts(claims: DataFrame, lookup: DataFrame, only_mark: str | None = None) -> DataFrame:
+    """What a warehouse stores of each diagnosis: codes, categories, cost and all marks, or one."""
     marks = {
         "opens_condition": [condition_code()],
         "opens_category": [clinical_category()],
         "opens_claim": [F.col("beneficiary_id")],
     }
+    if only_mark:
+        marks = {only_mark: marks[only_mark]}
     columns = dict.fromkeys((*ROW_COLUMNS, *COST_COLUMNS, *MATCH_FLAGS, *marks))
     return marked_facts(claims, lookup, **marks).selectExpr(*columns)
 

@@ -183,6 +183,11 @@ class ClaimsModel:
         tables = dict(zip(claim_types, side_by_side(self.spark, reads)))
         return staging.stage_claims(staging.combine_claims(tables, extras=True))
 
+    def _facts_marked(self, mark: str) -> DataFrame:
+        if "core_facts" in self._stored:
+            return self.core_facts
+        return diagnoses.core_facts(self.staged_claims, self.code_lookup, mark)
+
     def _claims_of_type(self, claim_type: str) -> DataFrame:
         is_stored = "staged_claims" in self._stored
         claims = self.staged_claims if is_stored else self._staged_in_full([claim_type])
@@ -299,7 +304,7 @@ class ClaimsModel:
 
     @cached_property
     def beneficiary_conditions(self) -> DataFrame:
-        return diagnoses.condition_profiles(self.core_facts)
+        return diagnoses.condition_profiles(self._facts_marked("opens_claim"))
 
     @cached_property
     def mapping_coverage_by_claim_type(self) -> DataFrame:
@@ -315,11 +320,12 @@ class ClaimsModel:
 
     @cached_property
     def high_cost_conditions(self) -> DataFrame:
-        return cost.rank_conditions(self.core_facts, self.parameters.high_cost_percentile)
+        facts = self._facts_marked("opens_condition")
+        return cost.rank_conditions(facts, self.parameters.high_cost_percentile)
 
     @cached_property
     def diagnosis_category_summary(self) -> DataFrame:
-        return cost.summarise_categories(self.core_facts)
+        return cost.summarise_categories(self._facts_marked("opens_category"))
 
     @cached_property
     def risk_tier_cohorts(self) -> DataFrame:
