@@ -7,7 +7,8 @@ no text is sorted, and a source that holds most of the corpus costs no more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +45,7 @@ def plan_mix(
 
     Null is a source like any other. A source of size 0, or without a positive and finite weight,
     gets nothing. If the caps leave no room for the whole mix, every other source stops at its cap.
+    Documents are taken whole, so a source of very few of them may miss its target by part of one.
 
     Args:
         sizes: rows of ``doc_id``, ``source`` and ``size``, such as :func:`word_sizes`.
@@ -145,20 +147,23 @@ def _offers(lots: DataFrame, quotas: DataFrame) -> DataFrame:
 def _draw(offers: pa.Table) -> pa.Table:
     """The ``borders`` at which the runs of a source's drawn lots begin and end.
 
-    In their random order, all offers are taken that still fit the quota. So is the smallest one
-    that doesn't, if that ends nearer the quota.
+    In their random order, all offers are taken that still fit the quota. The smallest one left is
+    added, or taken ahead of the others, if that ends nearer the quota.
     """
-    quota = left = offers["quota"][0].as_py()
-    taken, too_large = [], []
-    for offer in offers.sort_by("lot").to_pylist() if quota > 0 else ():
-        if offer["size"] <= left:
-            taken.append(offer)
-            left -= offer["size"]
-        else:
-            too_large.append(offer)
-    smallest = min(too_large, key=lambda offer: offer["size"], default=None)
-    if smallest and smallest["size"] < 2 * left:
-        taken.append(smallest)
+    quota = offers["quota"][0].as_py()
+    in_order = offers.sort_by("lot").to_pylist() if quota > 0 else []
+
+    def fill(candidates: list[dict], room: float) -> Iterator[dict]:
+        for offer in candidates:
+            if offer["size"] <= room:
+                room -= offer["size"]
+                yield offer
+
+    taken = list(fill(in_order, quota))
+    if left := {offer["lot"] for offer in in_order} - {offer["lot"] for offer in taken}:
+        extra = min((offer for offer in in_order if offer["lot"] in left), key=itemgetter("size"))
+        choices = taken, [*taken, extra], [extra, *fill(taken, quota - extra["size"])]
+        taken = min(choices, key=lambda some: abs(quota - sum(offer["size"] for offer in some)))
     borders = {each["lot"] for each in taken} ^ {each["lot"] + each["width"] for each in taken}
     listed = pa.array([sorted(borders)], pa.list_(pa.int32()))
     return pa.table({"key": offers["key"][:1], "borders": listed})
