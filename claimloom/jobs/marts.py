@@ -1,4 +1,4 @@
-"""Building one mart from the raw tables.
+"""Building one mart, from the output folder's lower layers if current and else from the raw tables.
 
 Each job replaces ``marts/<name>``, keeps the mart's test report in ``tests/<name>``, publishes the
 two together, and returns the stored mart. Parameters and coefficients that are left out stay as the
@@ -93,6 +93,8 @@ def _publish(
 ) -> DataFrame:
     store = TableStore(spark, output_dir)
     warehouse = Warehouse(store, TableStore(spark, data_dir), parameters, coefficients)
+    warehouse.reuse_layer("staging")
+    warehouse.reuse_layer("intermediate")
     stored = [warehouse.build(mart) for mart in marts]
     record_tests(store, marts[-1], warehouse.model, marts)
     store.commit()

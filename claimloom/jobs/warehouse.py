@@ -142,6 +142,12 @@ class Warehouse:
         """Take a dataset from the store as it is there now."""
         return self.model.use(dataset, self.store.read(TABLES[dataset]))
 
+    def reuse_layer(self, layer: str) -> None:
+        """Take a layer's datasets from the store, as far as they are current."""
+        for dataset, table in TABLES.items():
+            if table.startswith(f"{layer}/") and self.is_current(dataset):
+                self.reuse(dataset)
+
     def is_current(self, dataset: str) -> bool:
         """Whether the store has a dataset as this run would build it."""
         return built_from(self.store, TABLES[dataset]) == self.origin
@@ -168,7 +174,7 @@ class Warehouse:
 
         for layer in LAYERS:
             if layer not in layers:
-                self._reuse_layer(layer)
+                self.reuse_layer(layer)
                 continue
             side_by_side(self.store.spark, [partial(self._build_layer, layer), *pending])
             pending = [partial(test, layer)]
@@ -192,8 +198,3 @@ class Warehouse:
     def _build_layer(self, layer: str) -> None:
         for wave in STORED[layer]:
             side_by_side(self.store.spark, [partial(self.build, dataset) for dataset in wave])
-
-    def _reuse_layer(self, layer: str) -> None:
-        for dataset, table in TABLES.items():
-            if table.startswith(f"{layer}/") and self.is_current(dataset):
-                self.reuse(dataset)

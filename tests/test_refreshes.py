@@ -138,7 +138,9 @@ def test_updates_keep_the_recorded_scale_and_refuse_another(spark, twins_dir, tm
         for other in ({"weight": 0.4}, {"parameters": Parameters(high_cost_percentile=0.5)}):
             with pytest.raises(ValueError, match="is scored with"):
                 scores(job, **other)
-    assert scores(marts.patient_risk_scores, 0.4) == scores(stream_risk_scores) == [0.4, 0.4, 0]
+    assert scores(marts.patient_risk_scores, 0.4) == [0.4, 0.4, 0.4]
+    assert scores(refreshes.refresh_risk_scores) == [0.4, 0.4, 0.4]
+    assert scores(stream_risk_scores) == [0.4, 0.4, 0]
 
 
 def test_a_merge_outdates_the_marts_and_a_later_refresh_catches_up(spark, twins_dir, tmp_path):
