@@ -21,6 +21,7 @@ from claimloom.llm.words import offsets_of, text_chunks
 from claimloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
+_OFFSET_BYTES = 8
 
 # Gives the counts of keys in a table.
 Reader = Callable[[Segments, np.ndarray], np.ndarray]
@@ -50,7 +51,8 @@ def map_with_counts(
     texts: DataFrame, tables: CountTables, ask: Ask, schema: str, max_broadcast_bytes: int
 ) -> DataFrame:
     """Turn runs of rows with a ``text`` into rows of a schema, given the counts they ask for."""
-    size = tables.rows.agg(F.sum("size")).first()[0] or 0
+    payloads = tables.rows.agg(F.sum("size")).first()[0] or 0
+    size = payloads + _OFFSET_BYTES * len(tables.readers) * tables.segments
     method = _with_broadcast if size <= max_broadcast_bytes else _with_shuffle
     return method(texts, tables, ask, schema)
 

@@ -54,6 +54,8 @@ def find_exact_copies(
     """Tell for each row which document stays of those that have the same text.
 
     A repeated row counts as a copy each time, and gets the same result each time.
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
 
     Args:
         docs: the documents.

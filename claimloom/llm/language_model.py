@@ -96,6 +96,8 @@ def score_texts(
     """Score every row by itself. An empty text is its end token alone.
 
     A model that has seen no text gives every token the probability 1.
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
 
     Args:
         docs: the documents.

@@ -23,6 +23,9 @@ def drop_common_lines(
     ASCII white space at its ends, with A-Z in lower case. Rows that share an id count as one
     document, and each gets the result for its own text.
 
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
+
     Args:
         docs: the documents.
         min_documents: in how many documents a key must occur to be dropped.

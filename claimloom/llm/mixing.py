@@ -26,7 +26,11 @@ _BUNDLE = 2**8
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """A stored table of each row's ``doc_id``, ``source`` and ``size`` in words."""
+    """A stored table of each row's ``doc_id``, ``source`` and ``size`` in words.
+
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
+    """
     named = docs.where(F.col("doc_id").isNotNull())
     return materialize(named.select("doc_id", "source", word_count(text_or_empty()).alias("size")))
 

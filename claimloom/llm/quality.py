@@ -43,7 +43,11 @@ def classify_quality(
     """Score every row, empty texts too, after learning from labelled documents.
 
     Labels that are null, disagree or name no document are ignored. Unless both labels occur, all
-    texts tie: they fail if there are labels and all are 0, and pass otherwise.
+    texts tie: they fail if there are labels and all are 0, and pass otherwise. Equal texts tie too,
+    and a repeated row is scored each time.
+
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
 
     Args:
         docs: the documents.

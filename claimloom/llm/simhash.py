@@ -46,6 +46,9 @@ def simhash_components(
     Documents are linked if their :func:`simhash_fingerprints` differ in at most ``max_distance``
     bits, and every link is found. Equal fingerprints are merged before the search, so copies add
     nothing to it. All texts without words are in one component.
+
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
     """
     fingerprints = materialize(simhash_fingerprints(docs, shingle_words))
     equal = fingerprints.groupBy("fingerprint")

@@ -53,6 +53,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
     """Encode each row by itself, and cut only what is longer than ``max_length`` ids.
 
     An empty text is its end id alone. Bytes that aren't UTF-8 are read as replacement characters.
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
 
     Returns:
         For each piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,

@@ -54,7 +54,8 @@ def top_inner_products(
     """Each query's ``k`` candidates with the highest inner product; all, if there are fewer.
 
     Ties go to the smaller id. A shorter vector counts as padded with zeros. Scores are exact, and
-    one beyond the range of a long becomes plus or minus the largest long.
+    one beyond the range of a long becomes plus or minus the largest long. Other columns have no
+    effect, and if either table has no rows, the result has none.
 
     Args:
         queries: rows of a unique ``vec_id`` and a ``vector`` of longs, as from :func:`quantise`.

@@ -109,7 +109,12 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``: how likely its text, empty or not, is to be toxic."""
+    """Each row's ``doc_id`` and ``score``: how likely its text, empty or not, is to be toxic.
+
+    A repeated row is scored each time, and equal texts score alike.
+    Rows without an id are left out, a null text is empty, and long texts are read whole. Other
+    columns have no effect, and a table without rows gives none.
+    """
     return identified_texts(docs).select("doc_id", _score(docs, model).alias("score"))
 
 

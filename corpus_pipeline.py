@@ -3,6 +3,11 @@
 Toxic documents go first, then exact and near copies. What is left is mixed to the target weights of
 its sources and packed. Each stage gets all that the stage before it kept, and all but the last
 return documents with the columns that they came with.
+
+In every stage, a row without an id is left out, a null text counts as empty, null is a source like
+any other, and texts are read whole. Other columns have no effect, whatever their names, and a table
+without rows gives none. Rows that share an id are one document from the second stage on, until the
+mix repeats it.
 """
 
 from __future__ import annotations

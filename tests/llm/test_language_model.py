@@ -97,7 +97,7 @@ def test_scores_equal_those_of_a_plain_model_by_broadcast_and_by_shuffle(spark,
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), expected)
 
 
-@pytest.mark.parametrize("limit", [0, -1])
+@pytest.mark.parametrize("limit", [2**20, 0])
 def test_a_model_of_nothing_gives_everything_the_probability_one(spark, limit):
     model = train_language_model(frame(spark, []))
     scores = score_texts(frame(spark, [(1, "some words")] * 2), model, max_broadcast_bytes=limit)
