@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -19,14 +19,18 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each row that has an id; neither is null.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a small size for Arrow batches, unless it names one.
 
-    Unless the session names a size for Arrow batches, it gets a small one. Spark's default would
-    have each task hold 64 MB of text several times over, outside the heap and in Python.
+    Spark's default has each task hold 64 MB of text several times, outside the heap and in Python.
     """
-    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text``, never null, of each row with an id, for small Arrow batches."""
+    limit_arrow_batches(docs.sparkSession)
     named = docs.where(F.col("doc_id").isNotNull())
     return named.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 

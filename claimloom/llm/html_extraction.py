@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.corpus import text_or_empty
+from claimloom.llm.corpus import limit_arrow_batches, text_or_empty
 from claimloom.llm.page_tree import Page
 from claimloom.llm.words import text_chunks
 from claimloom.operators.joins import lookup_join
@@ -44,6 +44,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Character references are decoded, white space within a block becomes one space, and each block
     is a line. A page is read at the first of its host's paths that it has. If it has none, or no
     host, it is read at its own best. Null html is empty. Rows with null or repeated ids are kept.
+    Long pages are read whole, other columns have no effect, and a table without rows gives none.
 
     Args:
         pages: rows of ``page_id``, ``url`` and ``html``.
@@ -59,6 +60,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
+    limit_arrow_batches(pages.sparkSession)
     url = F.col("url").cast("string")
     return pages.select(
         F.col("page_id").cast("long").alias("page_id"),
