@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimloom.llm.count_segments import Segments, split_by_segment
-from claimloom.llm.words import offsets_of, text_chunks
+from claimloom.llm.words import offsets_of, release_idle_memory, text_chunks
 from claimloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
@@ -61,12 +61,14 @@ def _with_broadcast(texts: DataFrame, tables: CountTables, ask: Ask, schema: str
     shared, readers = texts.sparkSession.sparkContext.broadcast(_load(tables)), tables.readers
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_idle_memory()
+        loaded = [Segments(*table) for table in shared.value]
         for chunk in text_chunks(batches):
             wanted, finish = ask(chunk)
             counts = []
-            for read, table, keys in zip(readers, shared.value, wanted):
+            for read, table, keys in zip(readers, loaded, wanted):
                 distinct, places = np.unique(keys, return_inverse=True)
-                counts.append(read(Segments(*table), distinct)[places])
+                counts.append(read(table, distinct)[places])
             yield finish(counts)
 
     return texts.mapInArrow(look_up, schema)

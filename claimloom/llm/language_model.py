@@ -33,7 +33,14 @@ from claimloom.llm.count_segments import (
     split_by_segment,
 )
 from claimloom.llm.count_tables import MAX_BROADCAST_BYTES, CountTables, Finish, map_with_counts
-from claimloom.llm.words import hash_pairs, hash_words, offsets_of, split_words, text_chunks
+from claimloom.llm.words import (
+    hash_pairs,
+    hash_words,
+    offsets_of,
+    release_idle_memory,
+    split_words,
+    text_chunks,
+)
 from claimloom.sources.scratch import materialize
 
 # Each table gets a segment per this much training text, which bounds the task that builds it.
@@ -167,6 +174,7 @@ def _tally_rows(table: int, tally: np.ndarray, segments: int) -> pa.RecordBatch:
 def _tally_texts(
     order: int, segments: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    release_idle_memory()
     pending = {_WORDS: [], _NGRAMS: []}
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"], order)
