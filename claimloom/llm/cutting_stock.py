@@ -8,8 +8,9 @@ on the capacity only, not on the number of items.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
+import math
+from collections import Counter, deque
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -49,6 +50,38 @@ def cutting_plan(
     return [*rounded_plan, *_fill_greedily(widths, left, capacity)]
 
 
+def relieving_splits(
+    demand: Mapping[int, int], capacity: int, max_waste: float
+) -> dict[int, list[int]]:
+    """The parts into which some widths must be split, so that bins waste at most a given share.
+
+    Until the plan is that good, the widest item of a wasteful pattern is split at a power of two.
+    """
+    parts = {width: [width] for width in demand}
+    needed = sum(width * count for width, count in demand.items()) / capacity
+    while True:
+        counts = Counter()
+        for width, own in parts.items():
+            for part in own:
+                counts[part] += demand[width]
+        widths, amounts = as_arrays(counts)
+        plan = cutting_plan(widths, amounts, capacity)
+        wasteful = (pattern for pattern, _ in plan if pattern @ widths < capacity * (1 - max_waste))
+        awkward = {int(widths[pattern > 0].max()) for pattern in wasteful} - {1}
+        if not awkward or sum(bins for _, bins in plan) <= math.ceil(needed / (1 - max_waste)):
+            return {width: own for width, own in parts.items() if len(own) > 1}
+        heads = {part: 1 << (part - 1).bit_length() - 1 for part in awkward}
+        halves = {part: [head, part - head] for part, head in heads.items()}
+        for own in parts.values():
+            own[:] = [half for part in own for half in halves.get(part, [part])]
+
+
+def as_arrays(demand: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The widths of a histogram in ascending order, and the demand for each."""
+    widths = sorted(demand)
+    return np.array(widths, np.int64), np.array([demand[width] for width in widths], np.int64)
+
+
 def solve_relaxation(
     widths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -59,11 +92,11 @@ def solve_relaxation(
     """
     nudged = demand + _NUDGE * np.random.default_rng(0).random(len(widths))
     patterns = _first_basis(widths, nudged, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    inverse = _invert(patterns.T)
     fewest, earlier = widths @ nudged / capacity, deque([np.inf], _PATIENCE)
     while len(widths):
         if np.abs(patterns @ inverse.sum(axis=0) - 1).max() > _EPSILON / 100:
-            inverse = np.linalg.inv(patterns.T)
+            inverse = _invert(patterns.T)
         uses, prices = inverse @ nudged, inverse.sum(axis=0)
         offers = _dearest_patterns(widths, prices, capacity)
         fewest = max(fewest, uses.sum() / (offers @ prices).max())
@@ -78,7 +111,7 @@ def solve_relaxation(
             leaving = _pivot(inverse, uses, entering)
             patterns[leaving] = entering
             prices -= gains.max() * inverse[leaving]
-    return patterns, np.linalg.solve(patterns.T, demand).clip(0, demand.sum())
+    return patterns, (inverse @ demand).clip(0, demand.sum())
 
 
 def _first_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
@@ -108,15 +141,33 @@ def _dearest_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) ->
 
     One unbounded knapsack gives the best filling of every room, and so of the room beside an item.
     """
-    worth = np.zeros(capacity + 1)
-    fillings = np.zeros((capacity + 1, len(widths)))
+    worth, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for room, fitting in enumerate(np.searchsorted(widths, np.arange(capacity + 1), "right")):
         options = prices[:fitting] + worth[room - widths[:fitting]]
         if fitting and options[best := options.argmax()] > 0:
-            worth[room] = options[best]
-            fillings[room] = fillings[room - widths[best]]
-            fillings[room, best] += 1
-    return fillings[capacity - widths] + np.eye(len(widths))
+            worth[room], last_item[room] = options[best], best
+    patterns, rooms = np.eye(len(widths)), capacity - widths
+    while len(unfilled := np.flatnonzero(last_item[rooms] >= 0)):
+        added = last_item[rooms[unfilled]]
+        patterns[unfilled, added] += 1
+        rooms[unfilled] -= widths[added]
+    return patterns
+
+
+def _invert(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which is quick on a sparse basis.
+
+    NumPy's own, threaded inversion can hang in a process that has forked, as one with Spark has.
+    """
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for column in range(len(matrix)):
+        largest = column + np.abs(both[column:, column]).argmax()
+        row = both[largest] / both[largest, column]
+        both[largest] = both[column]
+        touched = np.flatnonzero(both[:, column])
+        both[touched] -= both[touched, column, None] * row
+        both[column] = row
+    return both[:, len(matrix) :].copy()
 
 
 def _pivot(inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> int:

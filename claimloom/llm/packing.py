@@ -7,53 +7,55 @@ range of pieces, and the packing doesn't depend on how the input is partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.cutting_stock import cutting_plan
+from claimloom.llm.cutting_stock import as_arrays, cutting_plan, relieving_splits
 from claimloom.llm.tokens import ID_BYTES
 from claimloom.operators.ordering import numbered
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import literal_rows
 
-# The program tells this many lengths apart. In a longer sequence, lengths are rounded up to a grid.
-LENGTH_CLASSES = 512
+# The program knows a piece by its width: its length rounded up to this many significant bits. That
+# adds under 1% to any piece, and leaves 640 widths for sequences of 2,048 ids.
+WIDTH_BITS = 8
 
 _SLOTS = "width long, first_rank long, end_rank long, first_sequence long, sequences long"
 
 
 def pack_pieces(
-    pieces: DataFrame, sequence_length: int, length_classes: int = LENGTH_CLASSES
+    pieces: DataFrame,
+    sequence_length: int,
+    *,
+    max_padding: float | None = None,
+    slim: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there; both are gapless from 0.
 
-    A repeated piece is placed each time, in different sequences where the patterns allow.
+    Pieces of one width are ranked by a hash. A repeated piece is placed each time, in different
+    sequences where the patterns allow. A table without rows gives none.
 
     Args:
         pieces: rows with ``doc_id``, ``start`` and ``length``, as from ``tokens.token_pieces``.
             Their other columns are kept, except any named like the two new ones.
         sequence_length: how many ids a sequence holds at most.
-        length_classes: the bound on the linear program's rows.
+        max_padding: if whole pieces would leave more than this share of the sequences empty, those
+            of the awkward lengths are cut further. That needs their ``ids``, and computes the
+            pieces a second time.
+        slim: what to do to the finished pieces before they are stored and shuffled, such as putting
+            a checksum in place of their ids.
 
     Raises:
         ValueError: if a length isn't from 1 to ``sequence_length``.
     """
-    grid = -(-sequence_length // length_classes)
-    capacity = sequence_length // grid
-    # A piece that reaches into the last, incomplete step of the grid has a sequence to itself.
-    width = F.least(F.ceil(F.col("length") / grid), F.lit(capacity))
-    stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.monotonically_increasing_id().alias("number"),
-            F.when(F.col("length").between(1, sequence_length), width).alias("width"),
-            F.struct("*").alias("piece"),
-        )
-    )
-    histogram = dict(stored.groupBy("width").count().collect())
-    if None in histogram:
-        raise ValueError(f"the length of every piece must be from 1 to {sequence_length}")
-    slots = literal_rows(pieces.sparkSession, _slots(histogram, capacity), _SLOTS)
+    stored, histogram = _stock(slim(pieces), sequence_length)
+    if max_padding and (splits := relieving_splits(histogram, sequence_length, max_padding)):
+        stored, histogram = _stock(slim(_split(pieces, splits, sequence_length)), sequence_length)
+    slots = literal_rows(pieces.sparkSession, _slots(histogram, sequence_length), _SLOTS)
 
     draw = F.xxhash64("piece.doc_id", "piece.start").alias("draw")
     order = ["width", "draw", "length", "number"]
@@ -92,13 +94,54 @@ def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
+def _width(length: Column, sequence_length: int) -> Column:
+    """Null for a length that fits no sequence."""
+    spare_bits = F.greatest(F.length(F.bin(length)) - WIDTH_BITS, F.lit(0))
+    step = F.pow(2, spare_bits).cast("long")
+    width = F.least(F.ceil(length / step) * step, F.lit(sequence_length))
+    return F.when(length.between(1, sequence_length), width).alias("width")
+
+
+def _stock(pieces: DataFrame, sequence_length: int) -> tuple[DataFrame, dict[int, int]]:
+    """A stored table of each ``piece`` with a ``number`` and its ``width``, and their histogram."""
+    stored = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("number"),
+            _width(F.col("length"), sequence_length),
+            F.struct("*").alias("piece"),
+        )
+    )
+    histogram = dict(stored.groupBy("width").count().collect())
+    if None in histogram:
+        raise ValueError(f"the length of every piece must be from 1 to {sequence_length}")
+    return stored, histogram
+
+
+def _split(pieces: DataFrame, splits: dict[int, list[int]], sequence_length: int) -> DataFrame:
+    cuts = [
+        (width, skipped, part)
+        for width, parts in splits.items()
+        for skipped, part in zip(accumulate(parts, initial=0), parts)
+    ]
+    # The number of widths and the length of a sequence bound this table.
+    table = F.broadcast(literal_rows(pieces.sparkSession, cuts, "width long, skip int, part int"))
+    wrapped = pieces.select(_width(F.col("length"), sequence_length), F.struct("*").alias("piece"))
+    parts = wrapped.join(table, "width", "left").fillna({"skip": 0, "part": sequence_length})
+    piece = (
+        F.col("piece")
+        .withField("start", F.expr("piece.start + skip"))
+        .withField("length", F.expr("least(part, piece.length - skip)"))
+        .withField("ids", F.expr(f"substr(piece.ids, skip * {ID_BYTES} + 1, part * {ID_BYTES})"))
+    )
+    return parts.where("skip < piece.length").select(piece.alias("piece")).select("piece.*")
+
+
 def _slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
     """For each pattern and each of its widths, the ranks that are dealt to its sequences.
 
     There are about as many patterns as widths, and none has more widths than a bin has room for.
     """
-    widths = np.array(sorted(histogram), np.int64)
-    demand = np.array([histogram[width] for width in widths], np.int64)
+    widths, demand = as_arrays(histogram)
     next_ranks, next_sequence, slots = np.cumsum(demand) - demand, 0, []
     for pattern, sequences in cutting_plan(widths, demand, capacity):
         for index in np.flatnonzero(pattern):

@@ -58,7 +58,10 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
 
 def packing_list(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with the CRC-32 of its ids in place of the ids."""
-    pieces = token_pieces(docs, VOCABULARY, SEQUENCE_LENGTH)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(listed, SEQUENCE_LENGTH)
+    listed = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pack_pieces(
+        token_pieces(docs, VOCABULARY, SEQUENCE_LENGTH),
+        SEQUENCE_LENGTH,
+        max_padding=0.02,
+        slim=lambda pieces: pieces.select(listed),
+    )

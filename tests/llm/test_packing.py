@@ -1,7 +1,7 @@
 """The cutting-stock solver against known optima, and packing as an exact round trip."""
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -51,12 +51,12 @@ def test_a_plan_holds_exactly_the_demand(most):
 
 @pytest.mark.parametrize("vocabulary", [recipe.VOCABULARY, Vocabulary("byte_bpe_50k.json", 50256)])
 def test_sequences_give_back_every_id_of_every_row(spark, vocabulary):
-    random, limit, pad = Random(10), 251, 2**32 - 1
+    random, limit, pad = Random(10), 601, 2**32 - 1
     tricky = "IT'S 's e ́ é ΟΔΟΣ 12,5   <|endoftext|>x \x85"
     texts = [*ODD_TEXTS, tricky, *(prose(random, random.randrange(150)) for _ in range(60))]
     rows = [*enumerate(texts), (20, texts[20])]
     pieces = token_pieces(frame(spark, [*rows, (None, "no id")]), vocabulary, limit)
-    sequences = assemble_sequences(pack_pieces(pieces, limit, 64), limit, pad).collect()
+    sequences = assemble_sequences(pack_pieces(pieces, limit), limit, pad).collect()
 
     found = Counter()
     for sequence in sequences:
@@ -87,12 +87,23 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
         pack_pieces(frame(spark, [(1, 0, length)], PIECES), 64)
 
 
-def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir):
-    docs = sample_rows(sample_dir, "documents")
+@pytest.mark.parametrize(
+    "texts",
+    [None, ["one two three " * 367] * 400, ["", "a", "a b"] * 3072],
+    ids=["the sample", "one awkward length", "tiny texts"],
+)
+def test_a_corpus_is_packed_whole_with_little_padding(spark, sample_dir, tmp_path, texts):
+    if texts:
+        frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = str(tmp_path) if texts else sample_dir
+    docs = sample_rows(folder, "documents")
     encoded = plain_ids(recipe.VOCABULARY, (row["text"] for row in docs))
     ids = {row["doc_id"]: np.array(each, "<u4") for row, each in zip(docs, encoded)}
-    filled = defaultdict(int)
-    for piece in sorted(reports.packed_pieces(spark, sample_dir).collect(), key=lambda p: p.offset):
+    pieces, filled, covered = reports.packed_pieces(spark, folder).collect(), Counter(), Counter()
+    for piece in sorted(pieces):
+        assert piece.start == covered[piece.doc_id]
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
         own = ids[piece.doc_id]
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
         assert (piece.doc_tokens, piece.offset) == (len(own), filled[piece.sequence_id])
