@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -47,6 +47,7 @@ from claimloom.sources.scratch import materialize
 TEXT_BYTES_PER_SEGMENT = 2**22
 # A task adds up its partial counts whenever it has gathered this many more.
 TALLY_ENTRIES = 2**20
+_BATCHES_PER_TALLY = 32
 
 _WORDS, _NGRAMS, _FOLLOWERS = range(3)
 _END = 0
@@ -149,26 +150,33 @@ def _tokens(texts: pa.Array, order: int) -> _Tokens:
 def _tally(keys: np.ndarray, histories: np.ndarray | None = None) -> np.ndarray:
     """Three rows: the distinct keys in ascending order, the history of each, and its count."""
     histories = np.zeros_like(keys) if histories is None else histories
-    return _add_up([np.stack([keys, histories, np.ones_like(keys)])])
+    return _add_up([np.stack([keys, histories, np.ones_like(keys)])]).copy()
 
 
-def _add_up(tallies: Sequence[np.ndarray]) -> np.ndarray:
-    keys, histories, counts = np.concatenate(tallies, axis=1)
-    order = np.argsort(keys)
-    keys = keys[order]
+def _add_up(tallies: list[np.ndarray]) -> np.ndarray:
+    """One tally of several. The list is emptied, so that its memory is free for the result."""
+    entries = np.concatenate(tallies, axis=1)
+    tallies.clear()
+    order = np.argsort(entries[0])
+    for row in entries:
+        row[:] = row[order]
+    keys, _, counts = entries
     firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    sums = np.add.reduceat(counts[order], firsts)
-    return np.stack([keys[firsts], histories[order[firsts]], sums])
+    counts[firsts] = np.add.reduceat(counts, firsts)
+    for row in entries:
+        row[: len(firsts)] = row[firsts]
+    return entries[:, : len(firsts)]
 
 
-def _tally_rows(table: int, tally: np.ndarray, segments: int) -> pa.RecordBatch:
-    """A table's tally, cut into one row for each segment."""
+def _tally_rows(table: int, tally: np.ndarray, segments: int) -> Iterator[pa.RecordBatch]:
+    """A table's tally, cut into one row for each segment, in several small batches."""
     found, offsets = split_by_segment(tally[0], segments)
-    rows = [
+    rows = (
         {"shard": table * segments + segment, "tally": tally[:, start:stop].tobytes()}
         for segment, start, stop in zip(found, offsets, offsets[1:])
-    ]
-    return pa.RecordBatch.from_pylist(rows, _SHARD_SCHEMA)
+    )
+    for some in batched(rows, len(found) // _BATCHES_PER_TALLY + 1):
+        yield pa.RecordBatch.from_pylist(some, _SHARD_SCHEMA)
 
 
 def _tally_texts(
@@ -184,11 +192,10 @@ def _tally_texts(
             pending[_NGRAMS].append(_tally(tokens.ngrams[length - 1][whole], histories[whole]))
         for table, tallies in pending.items():
             if sum(tally.shape[1] for tally in tallies) >= TALLY_ENTRIES:
-                yield _tally_rows(table, _add_up(tallies), segments)
-                tallies.clear()
+                yield from _tally_rows(table, _add_up(tallies), segments)
     for table, tallies in pending.items():
         if tallies:
-            yield _tally_rows(table, _add_up(tallies), segments)
+            yield from _tally_rows(table, _add_up(tallies), segments)
 
 
 def _build_shards(segments: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +213,7 @@ def _build_shards(segments: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         built = {"shard": shard, "payload": payload, "size": len(payload), "n_keys": len(keys)}
         yield pa.RecordBatch.from_pylist([built | {"total": int(counts.sum())}], _SHARD_SCHEMA)
         if shard // segments == _NGRAMS:
-            yield _tally_rows(_FOLLOWERS, _tally(histories), segments)
+            yield from _tally_rows(_FOLLOWERS, _tally(histories), segments)
 
 
 def _ask(
