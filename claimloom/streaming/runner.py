@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.staging import combine_claims
+from claimloom.session import session_settings
 from claimloom.sources.schemas import CLAIM_TABLES, CLAIM_TYPES
 from claimloom.sources.scratch import short_lived_scratch
 from claimloom.sources.store import TableStore
@@ -90,17 +91,6 @@ def run_stream(
         query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the streams that start meanwhile keep their state in RocksDB instead of on the heap."""
-    before = {key: spark.conf.get(key, None) for key in _ROCKSDB_STATE}
-    for key, value in _ROCKSDB_STATE.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return session_settings(spark, _ROCKSDB_STATE)
