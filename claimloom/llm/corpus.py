@@ -7,11 +7,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimloom.session import session_settings
+from claimloom.sources.scratch import materialize
+
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -28,6 +32,15 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def store_and_free(rows: DataFrame) -> DataFrame:
+    """Materialize the rows, and have Spark free the shuffle files behind them at once.
+
+    Otherwise those take up the executors' disks until a garbage collection happens to find them.
+    """
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text``, never null, of each row with an id, for small Arrow batches."""
     limit_arrow_batches(docs.sparkSession)

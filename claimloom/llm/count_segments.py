@@ -8,10 +8,13 @@ levels in turn until one is absent. Its level is never read too low, and rarely
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from claimloom.llm.words import hash_pairs
 
@@ -49,6 +52,30 @@ def split_by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.nd
     return found, np.append(starts, len(keys))
 
 
+def as_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The values between each two offsets as one binary cell, which Spark moves without parsing."""
+    ends = ((offsets - offsets[0]) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values[offsets[0] : offsets[-1]])]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_cells(cells: pa.Array, dtype: type = np.uint64) -> np.ndarray:
+    """The values of cells from :func:`as_cells`, end to end."""
+    listed = pa.ListArray.from_arrays([0, len(cells)], cells)
+    return np.frombuffer(pc.binary_join(listed, pa.scalar(b"", cells.type))[0].as_buffer(), dtype)
+
+
+def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each ``shard`` of batches that are sorted by it, with the slices that hold its rows."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
+            yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    return groupby(slices(), lambda rows: rows["shard"][0].as_py())
+
+
 def pack_exact(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A segment that lists distinct, ascending keys with their counts."""
     return np.rec.fromarrays([keys, counts], dtype=_EXACT_ENTRY).tobytes()

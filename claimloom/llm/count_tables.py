@@ -2,7 +2,8 @@
 
 Tables of a checked size are broadcast, and the texts are read once where they lie. Larger tables
 stay where they are: each run of texts sends its distinct keys to their segments and gets the counts
-back. Both ways give the same counts.
+back. The runs ask in a few waves, so that only one wave's messages are on disk at a time. Both ways
+give the same counts.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimloom.llm.count_segments import Segments, split_by_segment
+from claimloom.llm.corpus import store_and_free
+from claimloom.llm.count_segments import Segments, as_cells, by_shard, from_cells, split_by_segment
 from claimloom.llm.words import offsets_of, release_idle_memory, text_chunks
+from claimloom.operators.joins import union_all
 from claimloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
 _OFFSET_BYTES = 8
+# Each wave reads the tables once more. Their number is fixed, so the work stays linear.
+WAVES = 4
 
 # Gives the counts of keys in a table.
 Reader = Callable[[Segments, np.ndarray], np.ndarray]
@@ -103,27 +109,24 @@ def _with_shuffle(texts: DataFrame, tables: CountTables, ask: Ask, schema: str)
                 for table, keys in enumerate(ask_for(packed)[0]):
                     distinct, _ = np.unique(keys, return_counts=True)
                     found, offsets = split_by_segment(distinct, segments)
-                    lists = pa.ListArray.from_arrays(offsets, distinct.view(np.int64))
-                    columns = [table * segments + found, pa.repeat(run, len(found)), lists]
+                    cells = as_cells(distinct, offsets)
+                    columns = [table * segments + found, pa.repeat(run, len(found)), cells]
                     yield pa.record_batch(columns, ["shard", "run", "keys"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = segment = None
-        for batch in batches:
-            shards, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
-            for shard, start, stop in zip(shards, starts, [*starts[1:], len(batch)]):
-                rows, read = batch[start:stop], readers[shard // segments]
-                if shard != current:
-                    current, segment = shard, Segments.single(rows["payload"][0].as_py() or b"")
-                rows = rows.filter(rows["run"].is_valid())
-                keys = rows["keys"].flatten().to_numpy().view(np.uint64)
-                offsets = offsets_of(rows["keys"].value_lengths().to_numpy())
-                counts = pa.ListArray.from_arrays(offsets, read(segment, keys))
-                yield rows.select(["shard", "run"]).append_column("counts", counts)
+        for shard, slices in by_shard(batches):
+            read, segment = readers[shard // segments], None
+            for rows in slices:
+                segment = segment or Segments.single(rows["payload"][0].as_py() or b"")
+                asking = rows.filter(rows["run"].is_valid())
+                keys = from_cells(asking["keys"])
+                offsets = offsets_of(pc.binary_length(asking["keys"]).to_numpy()) // keys.itemsize
+                counts = as_cells(read(segment, keys), offsets)
+                yield asking.select(["shard", "run"]).append_column("counts", counts)
 
     def resume(run: pa.Table, answers: pa.Table) -> pa.Table:
         wanted, finish = ask_for(run["texts"][0])
-        unread = answers.sort_by("shard")["counts"].combine_chunks().flatten().to_numpy()
+        unread = from_cells(answers.sort_by("shard")["counts"].combine_chunks(), np.float64)
         counts = []
         for keys in wanted:
             distinct, places = np.unique(keys, return_inverse=True)
@@ -131,13 +134,18 @@ def _with_shuffle(texts: DataFrame, tables: CountTables, ask: Ask, schema: str)
             unread = unread[len(distinct) :]
         return pa.Table.from_batches([finish(counts)])
 
+    def serve(wave: DataFrame) -> DataFrame:
+        answers = (
+            wave.mapInArrow(request, "shard long, run long, keys binary")
+            .unionByName(tables.rows.select("shard", "payload"), allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("run"))
+            .mapInArrow(answer, "shard long, run long, counts binary")
+        )
+        answered = wave.groupBy("run").cogroup(answers.groupBy("run"))
+        return store_and_free(answered.applyInArrow(resume, schema))
+
     packed = texts.mapInArrow(pack, "texts binary")
     runs = materialize(packed.withColumn("run", F.monotonically_increasing_id()))
-    requests = runs.mapInArrow(request, "shard long, run long, keys array<long>")
-    answers = (
-        requests.unionByName(tables.rows.select("shard", "payload"), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("run"))
-        .mapInArrow(answer, "shard long, run long, counts array<double>")
-    )
-    return runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(resume, schema)
+    turn = F.pmod(F.xxhash64("run"), F.lit(WAVES))
+    return union_all(serve(runs.where(turn == wave)) for wave in range(WAVES))

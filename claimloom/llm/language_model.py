@@ -14,8 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimloom.llm.corpus import identified_texts
+from claimloom.llm.corpus import identified_texts, store_and_free
 from claimloom.llm.count_segments import (
+    as_cells,
+    by_shard,
+    from_cells,
     pack_exact,
     pack_filter,
     read_exact,
@@ -41,7 +43,6 @@ from claimloom.llm.words import (
     split_words,
     text_chunks,
 )
-from claimloom.sources.scratch import materialize
 
 # Each table gets a segment per this much training text, which bounds the task that builds it.
 TEXT_BYTES_PER_SEGMENT = 2**22
@@ -52,12 +53,13 @@ _BATCHES_PER_TALLY = 32
 _WORDS, _NGRAMS, _FOLLOWERS = range(3)
 _END = 0
 
-# A row is either a shard's ``tally`` of partial counts or its finished ``payload``.
-_SHARD_ROWS = "shard long, tally binary, payload binary, size long, n_keys long, total long"
+# A row is either a shard's tally of partial counts or its finished ``payload``.
+_TALLY = ("keys", "histories", "counts")
 _SHARD_SCHEMA = pa.schema(
-    {"shard": pa.int64(), "tally": pa.binary(), "payload": pa.binary()}
-    | dict.fromkeys(["size", "n_keys", "total"], pa.int64())
+    dict.fromkeys(["shard", "size", "n_keys", "total"], pa.int64())
+    | dict.fromkeys([*_TALLY, "payload"], pa.binary())
 )
+_SHARD_ROWS = from_arrow_schema(_SHARD_SCHEMA)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -84,12 +86,12 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     segments = text_bytes // TEXT_BYTES_PER_SEGMENT + 1
 
     def build(tallies: DataFrame) -> DataFrame:
-        shards = tallies.select("shard", "tally").repartition("shard").sortWithinPartitions("shard")
-        return materialize(shards.mapInArrow(partial(_build_shards, segments), _SHARD_ROWS))
+        shards = tallies.select("shard", *_TALLY).repartition("shard").sortWithinPartitions("shard")
+        return store_and_free(shards.mapInArrow(partial(_build_shards, segments), _SHARD_ROWS))
 
     counted = build(texts.mapInArrow(partial(_tally_texts, order, segments), _SHARD_ROWS))
     followers = build(counted.where("size IS NULL"))
-    rows = counted.where("size IS NOT NULL").unionByName(followers).drop("tally")
+    rows = counted.where("size IS NOT NULL").unionByName(followers).drop(*_TALLY)
     tokens, words = rows.where(F.col("shard") < segments).groupBy().sum("total", "n_keys").first()
     tables = CountTables(rows, segments, [read_exact, read_filter, read_filter])
     return LanguageModel(order, tables, tokens or 0, words or 0)
@@ -168,15 +170,20 @@ def _add_up(tallies: list[np.ndarray]) -> np.ndarray:
     return entries[:, : len(firsts)]
 
 
+def _shard_rows(**columns: Sequence) -> pa.RecordBatch:
+    """A batch of ``_SHARD_SCHEMA`` in which the other columns are null."""
+    nulls = {field.name: pa.nulls(len(columns["shard"]), field.type) for field in _SHARD_SCHEMA}
+    return pa.record_batch(nulls | columns, schema=_SHARD_SCHEMA)
+
+
 def _tally_rows(table: int, tally: np.ndarray, segments: int) -> Iterator[pa.RecordBatch]:
     """A table's tally, cut into one row for each segment, in several small batches."""
     found, offsets = split_by_segment(tally[0], segments)
-    rows = (
-        {"shard": table * segments + segment, "tally": tally[:, start:stop].tobytes()}
-        for segment, start, stop in zip(found, offsets, offsets[1:])
-    )
-    for some in batched(rows, len(found) // _BATCHES_PER_TALLY + 1):
-        yield pa.RecordBatch.from_pylist(some, _SHARD_SCHEMA)
+    step = len(found) // _BATCHES_PER_TALLY + 1
+    for start in range(0, len(found), step):
+        bounds = offsets[start : start + step + 1]
+        cells = {name: as_cells(values, bounds) for name, values in zip(_TALLY, tally)}
+        yield _shard_rows(shard=table * segments + found[start : start + step], **cells)
 
 
 def _tally_texts(
@@ -200,18 +207,17 @@ def _tally_texts(
 
 def _build_shards(segments: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard's payload, from tallies sorted by shard. N-grams also tally their histories."""
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["tally"]))
-    for shard, own in groupby(rows, itemgetter(0)):
+    for shard, slices in by_shard(batches):
         tallies, gathered = [], 0
-        for _, packed in own:
-            tallies.append(np.frombuffer(packed.as_py(), np.uint64).reshape(3, -1))
+        for rows in slices:
+            tallies.append(np.stack([from_cells(rows[name]) for name in _TALLY]))
             gathered += tallies[-1].shape[1]
             if gathered >= TALLY_ENTRIES:
                 tallies, gathered = [_add_up(tallies)], 0
         keys, histories, counts = _add_up(tallies)
         payload = (pack_exact if shard // segments == _WORDS else pack_filter)(keys, counts)
-        built = {"shard": shard, "payload": payload, "size": len(payload), "n_keys": len(keys)}
-        yield pa.RecordBatch.from_pylist([built | {"total": int(counts.sum())}], _SHARD_SCHEMA)
+        totals = {"size": [len(payload)], "n_keys": [len(keys)], "total": [int(counts.sum())]}
+        yield _shard_rows(shard=[shard], payload=[payload], **totals)
         if shard // segments == _NGRAMS:
             yield from _tally_rows(_FOLLOWERS, _tally(histories), segments)
 
