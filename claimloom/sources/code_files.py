@@ -131,7 +131,8 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each CSV record that spans several, under the first one's number.
 
     A line is inside such a record if an odd number of earlier lines toggled quoting. That count is
-    a running total, so the file is never read in sequence.
+    a running total, so the file is never read in sequence. A quote that is never closed spoils only
+    its own line.
     """
     toggles = toggles_quoting(F.col("line"))
     if lines.where(toggles).isEmpty():
@@ -143,7 +144,8 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
         block=F.floor(F.col("line_no") / _LINES_PER_BLOCK),
     )
     earlier = F.expr("running_toggles - toggles")
-    stands_alone = ~toggles & (earlier % 2 == 0)
+    never_closed = F.expr("running_toggles = overall_toggles AND overall_toggles % 2 = 1")
+    stands_alone = (~toggles & (earlier % 2 == 0)) | never_closed
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return materialize(
         counted.groupBy(F.floor(earlier / 2), F.when(stands_alone, F.col("line_no")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.csv import BYTE_ORDER_MARK, header_name
+from claimloom.functions.csv import BYTE_ORDER_MARK, header_name, toggles_quoting
 from claimloom.sources.tables import literal_rows
 
 # Spark's defaults escape with a backslash and trim values on writing.
@@ -22,19 +22,22 @@ def read_csv_files(
 ) -> DataFrame:
     """CSV files as text columns under lower-cased, normalised header names; no value is null.
 
-    A file whose header differs from the others' fails the read.
+    Large files are read in splits. A file whose header differs from the others' fails the read.
 
     Args:
         spark: the session.
         path: a file, folder or pattern.
-        multi_line: whether quoted fields may hold line breaks. Each file is then read by one task,
-            so switch this off to split very large files that have none.
+        multi_line: whether quoted fields may hold line breaks. The files are then searched for such
+            fields first, and only those that have one are read unsplit.
         line_ending: what ends a record. If left out it is detected per file, and line breaks
             inside fields may be changed to line feeds.
     """
-    rows = spark.read.options(**_RFC_4180).csv(
-        path, multiLine=multi_line, lineSep=line_ending, enforceSchema=False
-    )
+    options = _RFC_4180 | {"lineSep": line_ending, "enforceSchema": False}
+    rows = spark.read.csv(path, multiLine=multi_line, **options)
+    if multi_line:
+        is_unsplit = F.col("_metadata.file_path").isin(_multi_line_files(spark, path, line_ending))
+        in_splits = spark.read.csv(path, rows.schema, **options)
+        rows = rows.where(is_unsplit).union(in_splits.where(~is_unsplit))
     cells = literal_rows(spark, [(cell,) for cell in rows.columns], "cell string")
     names = [row[0] for row in cells.select(F.lower(header_name(F.col("cell")))).collect()]
     return rows.toDF(*names).fillna("")
@@ -47,3 +50,9 @@ def write_csv_files(rows: DataFrame, path: str, *, rows_per_file: int = 1_000_00
     writer.options(**_RFC_4180, maxRecordsPerFile=rows_per_file).csv(
         path, lineSep="\n", emptyValue=""
     )
+
+
+def _multi_line_files(spark: SparkSession, path: str, line_ending: str | None) -> list[str]:
+    """The files in which some line ends inside a quoted field."""
+    open_lines = spark.read.text(path, lineSep=line_ending).where(toggles_quoting(F.col("value")))
+    return [file for (file,) in open_lines.select("_metadata.file_path").distinct().collect()]

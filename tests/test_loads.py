@@ -11,8 +11,9 @@ from claimloom.jobs import builds, loads
 from claimloom.jobs.raw_tables import LOADED_TABLES
 from claimloom.plans import datasets
 from claimloom.quality.raw_input import file_header_drift
+from claimloom.session import session_settings
 from claimloom.sources import code_files
-from claimloom.sources.csv_files import write_csv_files
+from claimloom.sources.csv_files import read_csv_files, write_csv_files
 from claimloom.sources.schemas import (
     CLAIM_COLUMNS,
     CLAIM_TABLES,
@@ -115,6 +116,32 @@ def test_bulk_csv_keeps_every_value(spark, tmp_path):
     assert Counter(loaded.collect()) == Counter((a or "", b or "") for a, b in rows)
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_only_csv_files_with_line_breaks_in_fields_are_read_unsplit(spark, tmp_path, line_ending):
+    plain = [f'{number},"a, ""b"""' for number in range(3000)]
+    for name, records in {"plain file.csv": plain, "wrapped é.csv": ['x,"a\nb"'] * 3000}.items():
+        (tmp_path / name).write_text(line_ending.join([f"{BOM}ID,NOTE", *records]), "utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv_files(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task")
+        found = rows.collect()
+    assert Counter(row.note for row in found) == {'a, "b"': 3000, "a\nb": 3000}
+    assert {row.id for row in found} == {"x", *map(str, range(3000))}
+    assert max(Counter(row.task for row in found if row.id != "x").values()) < 1000
+
+
+def test_an_unclosed_quote_in_a_code_file_spoils_only_its_own_line(spark):
+    # A made-up file whose record 'b' is cut short.
+    lines = ["CODE,NOTE", 'a,"two', 'lines"', 'b,"cut', "c,plain", 'd,"quoted"']
+    table = literal_rows(spark, enumerate(lines, start=1), "line_no long, line string")
+    records = code_files.parse_csv(table, ["code", "note"]).orderBy("line_no")
+    assert records.select("reject_reason", "note").collect() == [
+        (None, "two\nlines"),
+        ("broken_quoting", ""),
+        (None, "plain"),
+        (None, "quoted"),
+    ]
+
+
 def test_undeclared_columns_of_deliveries_are_kept_and_break_the_last_ties(spark, tmp_path):
     files = [
         ("claims_carrier", ["DESYNPUF_ID,CLM_ID,Zeta,2nd note,zeta,", "P,1,z,a,-", "P,2", "P,4,x"]),
