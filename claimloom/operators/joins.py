@@ -70,6 +70,7 @@ def lookup_join(
     spread_by: Sequence[Column | str],
     how: str = "left",
     max_bytes: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to a lookup: by broadcast if it is provably small, otherwise salted.
 
@@ -84,7 +85,7 @@ def lookup_join(
         dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), F.lit(STREAM_SHARDS)))
         copied = lookup.withColumn("_shard", F.expr(f"explode(sequence(0L, {STREAM_SHARDS - 1}))"))
         return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
-    return salted_join(facts, lookup, keys, spread_by=spread_by, how=how)
+    return salted_join(facts, lookup, keys, spread_by=spread_by, how=how, counts=counts)
 
 
 def lookup_each(
@@ -124,11 +125,12 @@ def salted_join(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     rows_per_shard: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no task gets all the facts of a common key.
 
     A common key's facts are dealt into shards, and its rows in ``others`` are copied to each
-    shard. All other keys join as usual. The facts' key columns are read twice.
+    shard. All other keys join as usual.
 
     Args:
         facts: the side in which a key may be very common.
@@ -138,14 +140,20 @@ def salted_join(
             task deals its rows the same way.
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         rows_per_shard: how many facts make a shard, if not ``ROWS_PER_SHARD``.
+        counts: each key once, with about the ``count`` of its facts. If left out, the facts' key
+            columns are read once more to count them.
     """
     keys = list(keys)
-    shards = F.least(F.ceil(F.count("*") / (rows_per_shard or ROWS_PER_SHARD)), F.lit(MAX_SHARDS))
     key_hash = F.xxhash64(*keys)
+    if counts is None:
+        counts = facts.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        counts = counts.select(key_hash.alias("_key_hash"), "count")
+    rows_per_shard = rows_per_shard or ROWS_PER_SHARD
     heavy = F.broadcast(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(shards.alias("_shards"))
-        .where("_shards > 1")
+        counts.where(F.col("count") > rows_per_shard)
+        .groupBy("_key_hash")
+        .agg(F.least(F.ceil(F.sum("count") / rows_per_shard), F.lit(MAX_SHARDS)).alias("_shards"))
         .orderBy(F.desc("_shards"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
     )

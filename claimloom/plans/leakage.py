@@ -78,12 +78,30 @@ def with_missing_categories(claims: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_history(claims: DataFrame, known: DataFrame) -> DataFrame:
-    """Add what each claim lacks of the ``known`` pairs of ``beneficiary_id``, ``hcc_category``."""
+def category_histories(known: DataFrame) -> DataFrame:
+    """A stored table of each ``beneficiary_id``, their sorted ``history`` and ``count`` of rows.
+
+    The known rows have an ``hcc_category`` for the history, or null if they are only to be counted.
+    """
     history = F.expr("sort_array(collect_set(hcc_category)) AS history")
-    histories = materialize(known.groupBy("beneficiary_id").agg(history))
-    key, limit = ["beneficiary_id"], MAX_BROADCAST_ARRAY_BYTES
-    joined = lookup_join(claims, histories, key, spread_by=CLAIM_KEY, max_bytes=limit)
+    return materialize(known.groupBy("beneficiary_id").agg(history, F.count("*").alias("count")))
+
+
+def compare_with_history(
+    claims: DataFrame, histories: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add what each claim lacks of the :func:`category_histories`.
+
+    ``counts`` may tell about how many claims each beneficiary has, to spare the join counting them.
+    """
+    joined = lookup_join(
+        claims,
+        histories.where("size(history) > 0").drop("count"),
+        ["beneficiary_id"],
+        spread_by=CLAIM_KEY,
+        max_bytes=MAX_BROADCAST_ARRAY_BYTES,
+        counts=counts,
+    )
     return with_missing_categories(joined)
 
 
@@ -93,9 +111,10 @@ def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ())
     ``carry`` names the claim's columns to keep besides its keys.
     """
     coded = materialize(claim_coding(claims, risk_outcomes(lookup), [*POOLING_COLUMNS, *carry]))
-    known = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category")
+    known = coded.selectExpr("beneficiary_id", "explode_outer(categories) AS hcc_category")
+    histories = category_histories(known)
     untranslated, captured, leaking, unclear = LEAKAGE_REASONS
-    return compare_with_history(pool_categories(coded), known).selectExpr(
+    return compare_with_history(pool_categories(coded), histories, counts=histories).selectExpr(
         "claim_pk",
         *reversed(CLAIM_KEY),
         *carry,

@@ -26,6 +26,7 @@ from claimloom.parameters import Parameters
 from claimloom.plans.diagnoses import diagnosis_facts, diagnosis_rows
 from claimloom.plans.leakage import (
     POOLING_COLUMNS,
+    category_histories,
     claim_coding,
     compare_with_history,
     could_leak,
@@ -168,8 +169,8 @@ def stream_leakage_flags(
         gained_or_lost = changed.where("diagnosis_rows = 0 OR previous_rows = 0")
         revisited = rows_sharing_key(candidates, gained_or_lost, CLAIM_KEY)
         due = fresh.unionByName(lacking_keys(revisited, revised, CLAIM_KEY))
-        known = rows_sharing_key(counts, coded, ["hcc_category"])
-        flagged = compare_with_history(due, known).where("is_potential_revenue_leakage")
+        histories = category_histories(rows_sharing_key(counts, coded, ["hcc_category"]))
+        flagged = compare_with_history(due, histories).where("is_potential_revenue_leakage")
         stale = revised.unionByName(revisited.select(*CLAIM_KEY))
         listed = materialize(flagged.select(listed_columns))
         side_by_side(

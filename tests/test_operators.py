@@ -69,6 +69,17 @@ def test_a_salted_join_spreads_a_common_key_over_the_tasks(spark, table, content
     assert max(tasks.values()) < 2000 / 3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_given_counts_spread_a_salted_join_and_wrong_ones_change_no_row(table):
+    facts = table(enumerate(["hot"] * 900 + ["uncounted"] * 50 + [None]), "id int, key string")
+    others = table([("hot", 1), ("uncounted", 2)], "key string, value int")
+    counts = table([("hot", 2000), (None, 500), ("absent", 70)], "key string, count long")
+    joined = salted_join(facts, others, ["key"], spread_by=["id"], how="left", counts=counts)
+    assert_same_rows(joined, facts.join(others, "key", "left"))
+    tasks = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 900 / 3
+
+
 def test_key_filters_match_null_with_null(table):
     rows, others = table([(None,), ("",), ("a",)], "id string"), table([(None,)] * 2, "id string")
     assert having_keys(rows, others, ["id"]).collect() == [(None,)]
