@@ -4,7 +4,10 @@ Fingerprints whose population counts differ by more than the radius can't be wit
 holds fingerprints of one population count and meets only tiles whose count is near enough. The same
 argument holds for each of a fingerprint's eight bytes. Tiles are therefore cut in the order of the
 bytes' population counts, and the ranges of those counts rule out more pairs: of tiles in Spark, and
-of the blocks of two tiles within a task. No skipped pair holds a link.
+of the blocks of two tiles within a task.
+
+That alone leaves a fixed share of all pairs, too many for millions of fingerprints. Those are first
+dealt into sections, and tiles meet only within one. No skipped pair ever holds a link.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from claimloom.session import shuffle_partitions
 from claimloom.sources.scratch import materialize
 
 TILE_SIZE = 2**16
+# Sections hold at least about this many fingerprints, and are made if they save this factor.
+SECTION_SIZE = 2**14
+_LEAST_SAVING = 4
 
 # A task compares a block with this many partners at a time, so its arrays stay in the CPU's cache.
 _BLOCK = 64
@@ -40,11 +46,11 @@ def hamming_links(points: DataFrame, radius: int, tile_size: int = TILE_SIZE) ->
     yields about one pair for each, not one for each two.
 
     Args:
-        points: rows of ``id`` and ``fingerprint``, both long, unique and never null.
+        points: a stored table of ``id`` and ``fingerprint``, both long, unique and never null.
         radius: in how many bits two linked fingerprints may differ.
         tile_size: how many fingerprints a tile holds at most.
     """
-    tiles = materialize(_tiles(points, tile_size))
+    tiles = materialize(_tiles(_in_sections(points, radius), tile_size))
     firsts = tiles.select("tile", "points")
     seconds = firsts.toDF("other_tile", "other_points")
     # A pair costs far more time than its bytes suggest, so Spark mustn't merge these tasks.
@@ -54,12 +60,29 @@ def hamming_links(points: DataFrame, radius: int, tile_size: int = TILE_SIZE) ->
     return filled.mapInArrow(partial(_link_tiles, radius), "id long, other_id long")
 
 
+def _in_sections(points: DataFrame, radius: int) -> DataFrame:
+    """The points with a ``section``, such that any two within the radius have one in common.
+
+    Of ``radius + 1`` separate runs of bits, two such points agree on at least one. So a point goes
+    to one section for each run, by its bits there. More points get longer runs, as far as they fit.
+    """
+    runs = radius + 1
+    width = min((points.count() // SECTION_SIZE).bit_length() - 1, 64 // runs)
+    if 2**width < _LEAST_SAVING * runs:
+        runs, width = 1, 0
+    sections = (
+        F.shiftrightunsigned("fingerprint", run * width).bitwiseAND(2**width - 1) * runs + run
+        for run in range(runs)
+    )
+    return points.withColumn("section", F.explode(F.array(*sections)))
+
+
 def _tiles(points: DataFrame, tile_size: int) -> DataFrame:
     """Each ``tile`` with its ``points``, and the ``low`` and ``high`` count of ones per byte."""
     counts = [F.expr(f"bit_count((fingerprint >>> {8 * at}) & 255)") for at in _BYTES]
     ones = F.bit_count("fingerprint")
-    placed = numbered(points, [ones, *counts, "fingerprint"], "place")
-    tile = F.struct(ones.alias("ones"), F.expr(f"place div {tile_size}").alias("number"))
+    placed = numbered(points, ["section", ones, *counts, "fingerprint"], "place")
+    tile = F.struct("section", ones.alias("ones"), F.expr(f"place div {tile_size} AS number"))
     return placed.groupBy(tile.alias("tile")).agg(
         F.array(*map(F.min, counts)).alias("low"),
         F.array(*map(F.max, counts)).alias("high"),
@@ -69,13 +92,13 @@ def _tiles(points: DataFrame, tile_size: int) -> DataFrame:
 
 def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     """Each ``tile`` with itself and with every later ``other_tile`` that may hold a link to it."""
-    ranges = tiles.select("tile", "low", "high")
+    ranges = tiles.select("tile.section", "tile", "low", "high")
     near = F.explode(F.sequence("tile.ones", F.col("tile.ones") + radius))
-    others = ranges.toDF("other_tile", "other_low", "other_high")
+    others = ranges.toDF("section", "other_tile", "other_low", "other_high")
     pairs = salted_join(
         ranges.withColumn("ones", near),
         others.withColumn("ones", F.col("other_tile.ones")),
-        ["ones"],
+        ["section", "ones"],
         spread_by=["tile"],
         rows_per_shard=_TILES_PER_TASK,
     )

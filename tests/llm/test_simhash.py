@@ -41,8 +41,10 @@ def plain_components(bits, radius):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("section", [2, 10_000])
 @pytest.mark.parametrize(("radius", "tile_size"), [(4, 7), (4, 10_000), (7, 40), (0, 40)])
-def test_tiles_connect_what_brute_force_connects(spark, monkeypatch, radius, tile_size):
+def test_tiles_connect_what_brute_force_connects(spark, monkeypatch, radius, tile_size, section):
+    monkeypatch.setattr(hamming_tiles, "SECTION_SIZE", section)
     monkeypatch.setattr(hamming_tiles, "_BLOCK", 3)
     monkeypatch.setattr(hamming_tiles, "_PARTNERS", 16)
     monkeypatch.setattr(hamming_tiles, "_TILES_PER_TASK", 5)
@@ -59,6 +61,15 @@ def test_tiles_connect_what_brute_force_connects(spark, monkeypatch, radius, til
     assert least_reachable(points, links) == plain_components(points, radius)
 
 
+def test_more_fingerprints_make_more_sections_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(hamming_tiles, "SECTION_SIZE", 100)
+    for count in (3200, 3200 * 16):
+        points = spark.range(count).selectExpr("id", "xxhash64(id) AS fingerprint")
+        sizes = dict(hamming_tiles._in_sections(points, 4).groupBy("section").count().collect())
+        assert sum(sizes.values()) == 5 * count
+        assert max(sizes.values()) < 150
+
+
 def test_a_crowd_of_near_fingerprints_yields_few_pairs(spark):
     crowd = [signed(1 << first | 1 << second) for first, second in combinations(range(64), 2)]
     table = literal_rows(spark, enumerate(crowd), "id long, fingerprint long")
