@@ -22,6 +22,7 @@ from claimloom.llm.corpus import store_and_free
 from claimloom.llm.count_segments import Segments, as_cells, by_shard, from_cells, split_by_segment
 from claimloom.llm.words import offsets_of, release_idle_memory, text_chunks
 from claimloom.operators.joins import union_all
+from claimloom.session import shuffle_partitions
 from claimloom.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 192 * 2**20
@@ -53,6 +54,12 @@ class CountTables:
     readers: Sequence[Reader]
 
 
+def deal_shards(rows: DataFrame) -> DataFrame:
+    """Give each ``shard`` to the next task in turn. A hash would heap several on some tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+
+
 def map_with_counts(
     texts: DataFrame, tables: CountTables, ask: Ask, schema: str, max_broadcast_bytes: int
 ) -> DataFrame:
@@ -135,10 +142,10 @@ def _with_shuffle(texts: DataFrame, tables: CountTables, ask: Ask, schema: str)
         return pa.Table.from_batches([finish(counts)])
 
     def serve(wave: DataFrame) -> DataFrame:
+        requests = wave.mapInArrow(request, "shard long, run long, keys binary")
+        payloads = tables.rows.select("shard", "payload")
         answers = (
-            wave.mapInArrow(request, "shard long, run long, keys binary")
-            .unionByName(tables.rows.select("shard", "payload"), allowMissingColumns=True)
-            .repartition("shard")
+            deal_shards(requests.unionByName(payloads, allowMissingColumns=True))
             .sortWithinPartitions("shard", F.asc_nulls_first("run"))
             .mapInArrow(answer, "shard long, run long, counts binary")
         )

@@ -34,7 +34,13 @@ from claimloom.llm.count_segments import (
     read_filter,
     split_by_segment,
 )
-from claimloom.llm.count_tables import MAX_BROADCAST_BYTES, CountTables, Finish, map_with_counts
+from claimloom.llm.count_tables import (
+    MAX_BROADCAST_BYTES,
+    CountTables,
+    Finish,
+    deal_shards,
+    map_with_counts,
+)
 from claimloom.llm.words import (
     hash_pairs,
     hash_words,
@@ -86,7 +92,7 @@ def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     segments = text_bytes // TEXT_BYTES_PER_SEGMENT + 1
 
     def build(tallies: DataFrame) -> DataFrame:
-        shards = tallies.select("shard", *_TALLY).repartition("shard").sortWithinPartitions("shard")
+        shards = deal_shards(tallies.select("shard", *_TALLY)).sortWithinPartitions("shard")
         return store_and_free(shards.mapInArrow(partial(_build_shards, segments), _SHARD_ROWS))
 
     counted = build(texts.mapInArrow(partial(_tally_texts, order, segments), _SHARD_ROWS))
