@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from claimloom.llm import report_sql, reports
+from claimloom.llm.__main__ import main
 from claimloom.session import side_by_side
 from tests.support.compare import assert_same_rows
 
@@ -49,3 +50,8 @@ def test_tables_without_rows_give_results_without_rows(spark, sample_dir, tmp_pa
     steps = [lambda job=job: job(spark, str(tmp_path)).toArrow() for job in COLUMNS]
     for result, columns in zip(side_by_side(spark, steps), COLUMNS.values()):
         assert (len(result), result.column_names) == (0, columns.split())
+
+
+def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, f"{tmp_path}/texts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/texts"), reports.page_texts(spark, sample_dir))
