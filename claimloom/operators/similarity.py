@@ -1,6 +1,10 @@
 """A self-join of sets on Jaccard similarity: MinHash bands find candidates, counting confirms them.
 
 A set is only ever held as one row per item, so it may be of any size.
+
+Sets that meet in a band by chance grow in number with the square of the input. Each set therefore
+carries a sketch in which every item flips one bit. Two sets differ in at least as many items as
+their sketches do in bits, which rules out chance pairs where they meet, and never a similar one.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact, ratio
 from claimloom.operators.joins import lookup_join, salted_join
+from claimloom.operators.sieve import sift
 from claimloom.sources.scratch import materialize
 
 # The chance of missing a pair right at the threshold. It falls quickly for more similar pairs.
@@ -22,6 +27,10 @@ BAND_WIDTH = 6
 # Pairs grow with the square of a bucket, so buckets are split among tasks early.
 _SETS_PER_SHARD = 200
 
+# Every set carries its sketch folded to two words. A large one, which would fill them, has all too.
+_SKETCH_WORDS = 32
+_LARGE_SET = 100
+
 
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, band_width: int = BAND_WIDTH
@@ -48,7 +57,7 @@ def similar_sets(
     contents = sets.groupBy("content", "size").agg(F.min("id").alias("id"))
 
     bands = bands_needed(threshold, band_width)
-    buckets = materialize(_band_buckets(members, contents, band_width, bands))
+    buckets = materialize(_band_buckets(members, contents, band_width, bands), dense=True)
     confirmed = _confirm(materialize(_candidates(buckets, threshold)), members, threshold)
     return _pair_up_copies(sets, confirmed)
 
@@ -66,36 +75,53 @@ def _identify(members: DataFrame) -> DataFrame:
 
 
 def _band_buckets(members: DataFrame, contents: DataFrame, width: int, bands: int) -> DataFrame:
-    """One row per distinct set and band, with a hash of the band's MinHash values as ``bucket``."""
+    """Per distinct set and band: its sketches, and the band's hashed minima as ``bucket``."""
     minima = [f"min(xxhash64(item_hash + {seed}))" for seed in range(width * bands)]
     keys = (f"xxhash64({band}, {', '.join(minima[band::bands])})" for band in range(bands))
+    flipped_word = f"pmod(shiftright(item_hash, 6), {_SKETCH_WORDS})"
+    words = (
+        f"bit_xor(if({flipped_word} = {word}, shiftleft(1L, int(item_hash & 63)), 0L))"
+        for word in range(_SKETCH_WORDS)
+    )
+    folded = (
+        f"{' ^ '.join(f'sketch[{word}]' for word in range(half, _SKETCH_WORDS, 2))} AS fold{half}"
+        for half in range(2)
+    )
     signatures = (
         members.select("id", F.shiftright(F.xxhash64("item"), 1).alias("item_hash"))
         .groupBy("id")
-        .agg(F.expr(f"array({', '.join(keys)})").alias("buckets"))
+        .agg(
+            F.expr(f"array({', '.join(keys)}) AS buckets"),
+            F.expr(f"array({', '.join(words)}) AS sketch"),
+        )
+    )
+    whole = f"if(size >= {_LARGE_SET}, sketch, NULL) AS sketch"
+    return contents.join(signatures, "id").selectExpr(
+        "id", "size", *folded, whole, "explode(buckets) AS bucket"
     )
-    return contents.join(signatures, "id").selectExpr("id", "size", "explode(buckets) AS bucket")
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """The distinct sets that share a bucket and are close enough in size."""
-    met = salted_join(
-        buckets.toDF("id_a", "size_a", "bucket"),
-        buckets.toDF("id_b", "size_b", "bucket"),
-        ["bucket"],
-        spread_by=["id_a"],
-        rows_per_shard=_SETS_PER_SHARD,
-    )
+    """The distinct sets that share a bucket and are close enough in size and sketch."""
+    own = buckets.drop("bucket").columns
+    sides = (buckets.withColumnsRenamed({name: f"{name}_{side}" for name in own}) for side in "ab")
+    met = salted_join(*sides, ["bucket"], spread_by=["id_a"], rows_per_shard=_SETS_PER_SHARD)
+    # The most items that only one of two similar sets can have, with a margin for rounding.
+    allowed = (F.col("size_a") + F.col("size_b")) * float((1 - threshold) / (1 + threshold)) + 0.001
+    folded = F.expr("bit_count(fold0_a ^ fold0_b) + bit_count(fold1_a ^ fold1_b)")
+    words = (f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS))
+    whole = F.expr(f"if(sketch_a IS NULL OR sketch_b IS NULL, 0, {' + '.join(words)})")
     sizes_fit = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * exact(threshold)
-    return met.where((F.col("id_a") < F.col("id_b")) & sizes_fit).drop("bucket").distinct()
+    is_close = (folded <= allowed) & (F.col("id_a") < F.col("id_b")) & (whole <= allowed)
+    return met.where(is_close & sizes_fit).select("id_a", "size_a", "id_b", "size_b").distinct()
 
 
 def _confirm(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """The candidates that reach the threshold, by counting their common items."""
-    items_a = lookup_join(
-        members.toDF("id_a", "item"), candidates, ["id_a"], spread_by=["item"], how="inner"
-    )
-    common = items_a.join(members.toDF("id_b", "item"), ["id_b", "item"])
+    of_a, _ = sift(members.toDF("id_a", "item"), candidates, ["id_a"])
+    of_b, _ = sift(members.toDF("id_b", "item"), candidates, ["id_b"])
+    items_a = lookup_join(of_a, candidates, ["id_a"], spread_by=["item"], how="inner")
+    common = items_a.join(of_b, ["id_b", "item"])
     counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return counted.where(F.col("shared") >= either * exact(threshold)).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes
-from claimloom.operators import sieve
+from claimloom.operators import sieve, similarity
 from claimloom.sources.tables import literal_rows
 from tests.support.folders import write_tables
 from tests.support.made_up import claim, code_tables, delivery
@@ -78,3 +78,21 @@ def test_monthly_facts_reach_and_keep_their_folders_unshuffled(spark, corrected_
     first, rewrite = writes_of("monthly_cost_facts")
     assert set(exchanges_above(first, "Generate posexplode")) == {0}
     assert 0 in exchanges_above(rewrite, "FileScan")
+
+
+@pytest.mark.parametrize("size", [20, 600])
+def test_sets_that_meet_by_chance_are_not_compared_item_by_item(spark, monkeypatch, size):
+    common = size * 7 // 10
+    sets = {n: [*range(common), *range(n * size + common, (n + 1) * size)] for n in range(30)}
+    sets[30] = sets[0][: size * 4 // 5]
+    members = [(name, item) for name, items in sets.items() for item in items]
+    compared, confirm = [], similarity._confirm
+
+    def record(candidates, *others):
+        compared.extend(candidates.where("id_b != 30").collect())
+        return confirm(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_confirm", record)
+    found = similarity.similar_sets(literal_rows(spark, members, "id int, item int"), 0.8)
+    assert found.collect() == [(0, 30, size * 4 // 5, 0.8)]
+    assert not compared
