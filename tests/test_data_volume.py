@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes
-from claimloom.operators import sieve, similarity
+from claimloom.operators import dedupe, sieve, similarity
 from claimloom.sources.tables import literal_rows
 from tests.support.folders import write_tables
 from tests.support.made_up import claim, code_tables, delivery
@@ -96,3 +96,15 @@ def test_sets_that_meet_by_chance_are_not_compared_item_by_item(spark, monkeypat
     found = similarity.similar_sets(literal_rows(spark, members, "id int, item int"), 0.8)
     assert found.collect() == [(0, 30, size * 4 // 5, 0.8)]
     assert not compared
+
+
+def test_claims_reach_their_buckets_in_one_shuffle(spark, corrected_dir, writes_of):
+    report = refreshes.merge_claim_deliveries(spark, corrected_dir)
+    assert dict(report.groupBy("change").count().collect()) == {"unchanged": 39, "updated": 1}
+    assert set(exchanges_above(writes_of("staged_claims")[0], "FileScan")) == {1}
+
+
+def test_a_very_common_key_is_cut_down_to_its_greatest_row(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 4, string(id % 2), NULL) AS key", "id")
+    thinned = dedupe.thin_out_common_keys(rows, ["key"], ["id"])
+    assert sorted(row.id for row in thinned.collect()) == [0, 1, 2, 3, 99_999]
