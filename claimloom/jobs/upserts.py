@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import or_empty
-from claimloom.operators.joins import lacking_keys, lookup_join
+from claimloom.operators.joins import is_broadcast, lacking_keys, lookup_join
+from claimloom.operators.sieve import sift
 from claimloom.plans.staging import (
     CLAIM_KEY,
     claim_family,
@@ -113,8 +114,11 @@ def rows_sharing_key(table: BucketedTable, named: DataFrame, ids: Sequence[str])
 
 
 def _within(rows: DataFrame, key: Column, named: DataFrame, ids: Sequence[str]) -> DataFrame:
-    keys = named.select(key.alias("_scope")).distinct()
+    scopes = named.select(key.alias("_scope"))
+    keys = scopes.distinct()
     labelled = rows.withColumn("_scope", key)
+    if not is_broadcast(keys):
+        labelled, _ = sift(labelled, scopes, ["_scope"])
     return lookup_join(labelled, keys, ["_scope"], spread_by=ids, how="left_semi").drop("_scope")
 
 

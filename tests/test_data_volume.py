@@ -7,8 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import packed_key
-from claimloom.jobs import refreshes
+from claimloom.jobs import refreshes, upserts
 from claimloom.operators import dedupe, sieve, similarity
+from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
 from tests.support.folders import write_tables
 from tests.support.made_up import claim, code_tables, delivery
@@ -108,3 +109,13 @@ def test_a_very_common_key_is_cut_down_to_its_greatest_row(spark):
     rows = spark.range(100_000).selectExpr("if(id < 4, string(id % 2), NULL) AS key", "id")
     thinned = dedupe.thin_out_common_keys(rows, ["key"], ["id"])
     assert sorted(row.id for row in thinned.collect()) == [0, 1, 2, 3, 99_999]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_stored_rows_are_sifted_before_they_are_joined_to_many_keys(spark):
+    table = upserts.by_beneficiary(TableStore(spark), "a/people")
+    people = table.replace(spark.range(100).selectExpr("string(id) AS beneficiary_id", "id"))
+    found = upserts.rows_sharing_key(table, people.where("id < 3"), ["id"])
+    sieves = exchanges_above(plan_of(found), "BroadcastHashJoin [_word")
+    assert sieves and min(sieves) > 0
+    assert sorted(found.collect()) == [("0", 0), ("1", 1), ("2", 2)]
