@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.operators.joins import lacking_keys, union_all
+from claimloom.operators.sieve import sift
 from claimloom.session import shuffle_partitions
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -76,10 +77,13 @@ class BucketedTable:
         """The rows of the buckets in which a frame's keys lie."""
         return self.read(self.buckets_of(keys))
 
-    def rewrite(self, buckets: Sequence[Row], rows: DataFrame) -> None:
-        """Make the rows the whole content of these buckets."""
+    def rewrite(
+        self, buckets: Sequence[Row], rows: DataFrame, kept: DataFrame | None = None
+    ) -> None:
+        """Make the rows, with those ``kept`` from :meth:`read`, the content of these buckets."""
         if buckets:
-            self.store.replace_partitions(self.name, self._with_bucket(rows), buckets)
+            kept = None if kept is None else self._with_bucket(kept)
+            self.store.replace_partitions(self.name, self._with_bucket(rows), buckets, kept)
 
     def upsert(self, rows: DataFrame, ids: Sequence[str], stale: DataFrame | None = None) -> None:
         """Add rows in place of those with the same ids, and take out those with the ``stale`` ids.
@@ -91,7 +95,8 @@ class BucketedTable:
             return
         gone = union_all(each.select(*ids) for each in (rows, stale) if each is not None)
         buckets = self.buckets_of(gone)
-        self.rewrite(buckets, lacking_keys(self.read(buckets), gone, ids).unionByName(rows))
+        doubtful, kept = sift(self.read(buckets), gone, ids)
+        self.rewrite(buckets, lacking_keys(doubtful, gone, ids).unionByName(rows), kept)
 
     def _count(self) -> int:
         return self.store.notes(self.name).get("buckets") or shuffle_partitions(self.store.spark)

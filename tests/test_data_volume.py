@@ -119,3 +119,15 @@ def test_stored_rows_are_sifted_before_they_are_joined_to_many_keys(spark):
     sieves = exchanges_above(plan_of(found), "BroadcastHashJoin [_word")
     assert sieves and min(sieves) > 0
     assert sorted(found.collect()) == [("0", 0), ("1", 1), ("2", 2)]
+
+
+def test_upserts_leave_other_rows_unshuffled_until_files_pile_up(spark, writes_of, monkeypatch):
+    monkeypatch.setattr("claimloom.sources.store.MAX_REWRITES_IN_PLACE", 2)
+    table = upserts.by_beneficiary(TableStore(spark), "a/visits")
+    for number in range(4):
+        visit = literal_rows(spark, [("P", number)], "beneficiary_id string, id int")
+        table.upsert(visit, visit.columns)
+    in_place = [0 in exchanges_above(plan, "FileScan") for plan in writes_of("visits")[1:]]
+    assert in_place == [True, True, False]
+    assert len(table.read().inputFiles()) == 1
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
