@@ -24,11 +24,13 @@ def bare_code(code: Column | str) -> Column:
     return F.regexp_replace(F.upper(or_empty(code)), "[^A-Z0-9]", "")
 
 
-def clinical_category() -> Column:
+def clinical_category(first: Column | str = "ccsr_category_1") -> Column:
     """The category that a diagnosis is reported under: its first one, or ``UNMAPPED``."""
-    return F.coalesce("ccsr_category_1", F.lit(UNMAPPED))
+    return F.coalesce(first, F.lit(UNMAPPED))
 
 
-def condition_code() -> Column:
+def condition_code(
+    mapped: Column | str = "mapped_icd10_code", billed: Column | str = "diagnosis_code"
+) -> Column:
     """The code that a diagnosis is reported under: its translation, or the code as billed."""
-    return F.coalesce("mapped_icd10_code", "diagnosis_code")
+    return F.coalesce(mapped, billed)

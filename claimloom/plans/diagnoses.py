@@ -13,6 +13,7 @@ from claimloom.functions.text import sorted_list
 from claimloom.operators.joins import lookup_each, lookup_join, union_all
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, claim_hash, split_by_sharing
 from claimloom.sources.schemas import DIAGNOSIS_COLUMNS
+from claimloom.sources.scratch import materialize
 
 _FROM_CLAIM = (
     "claim_pk",
@@ -182,6 +183,30 @@ def core_facts(claims: DataFrame, lookup: DataFrame, only_mark: str | None = Non
     return marked_facts(claims, lookup, **marks).selectExpr(*columns)
 
 
+def core_facts_in_place(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The :func:`core_facts` of stored claims, shuffling only those that may share a key.
+
+    Any other claim lists the groups of its diagnoses before they become rows. A row then tells from
+    those lists whether it is the first of its group.
+    """
+    sharing, _ = split_by_sharing(claims)
+    pooled = core_facts(sharing, lookup)
+    _, (alone, _) = _shared_out(claims)
+    carry = (*SHARE_COLUMNS, "positions", "conditions", "categories")
+    facts = classify(diagnosis_rows(_with_groups(alone, lookup), carry), lookup)
+
+    def opens(groups: str, group: Column) -> Column:
+        first = F.array_position(groups, group).cast("int")
+        return F.get("positions", first - 1) == F.col("diagnosis_position")
+
+    marks = {
+        "opens_condition": opens("conditions", condition_code()),
+        "opens_category": opens("categories", clinical_category()),
+        "opens_claim": F.get("positions", 0) == F.col("diagnosis_position"),
+    }
+    return facts.withColumns(marks).select(pooled.columns).union(pooled)
+
+
 def summarise(facts: DataFrame, groups: Mapping[str, Column], mark: str, **flags: str) -> DataFrame:
     """Per group of facts: rows, distinct beneficiaries and claims, cost, and rows per flag.
 
@@ -252,6 +277,36 @@ def condition_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
+def _with_groups(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add three arrays over a claim's diagnoses: ``positions``, ``conditions``, ``categories``."""
+    entry = "struct(icd9_code, mapped_icd10_code, ccsr_category_1) AS entry"
+    entries = materialize(lookup.selectExpr("icd9_code", entry))
+    cells = (f"struct('{name.upper()}' AS position, {name} AS cell)" for name in DIAGNOSIS_COLUMNS)
+    filled = f"filter(array({', '.join(cells)}), each -> trim(each.cell) != '') AS filled"
+    billed = (
+        claims.selectExpr(*_FROM_CLAIM, *SHARE_COLUMNS, *DIAGNOSIS_COLUMNS, filled)
+        .withColumn("codes", F.transform("filled.cell", bare_code))
+        .withColumn("found", F.col("codes"))
+    )
+    width = len(DIAGNOSIS_COLUMNS)
+    found = lookup_each(billed, "found", entries, max_length=width, row_key=CLAIM_KEY)
+    own = "transform(codes, code -> get(found, int(array_position(found.icd9_code, code)) - 1))"
+
+    def condition(match: Column, cell: Column) -> Column:
+        return condition_code(match["mapped_icd10_code"], clean_code(cell))
+
+    def category(match: Column) -> Column:
+        return clinical_category(match["ccsr_category_1"])
+
+    return found.withColumn("matches", F.expr(own)).withColumns(
+        {
+            "positions": F.col("filled.position"),
+            "conditions": F.zip_with("matches", "filled.cell", condition),
+            "categories": F.transform("matches", category),
+        }
+    )
+
+
 def _shared_out(claims: DataFrame) -> list[tuple[DataFrame, Sequence[str]]]:
     """The claims with ``SHARE_COLUMNS`` in two parts, each with the columns that are its key."""
     count, share = SHARE_COLUMNS

@@ -274,6 +274,9 @@ class ClaimsModel:
 
     @cached_property
     def core_facts(self) -> DataFrame:
+        if "staged_claims" in self._stored:
+            claims = staging.settle_sharing(self.staged_claims)
+            return diagnoses.core_facts_in_place(claims, self.code_lookup)
         return diagnoses.core_facts(self.staged_claims, self.code_lookup)
 
     @cached_property

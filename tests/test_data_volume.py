@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from claimloom.functions.codes import clinical_category, condition_code
 from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes, upserts
 from claimloom.operators import dedupe, sieve, similarity
+from claimloom.plans.model import ClaimsModel
+from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
+from tests.support.compare import assert_same_rows
 from tests.support.folders import write_tables
 from tests.support.made_up import claim, code_tables, delivery
 
@@ -131,3 +135,33 @@ def test_upserts_leave_other_rows_unshuffled_until_files_pile_up(spark, writes_o
     assert in_place == [True, True, False]
     assert len(table.read().inputFiles()) == 1
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+
+
+@pytest.fixture(scope="module")
+def stored_model(spark, dirty_dir):
+    """A model with stored claims and facts."""
+    model = ClaimsModel.read(spark, dirty_dir)
+    return model.keep("staged_claims", "code_lookup").keep("core_facts")
+
+
+def test_stored_claims_become_facts_without_a_shuffle(spark, corrected_dir):
+    model = ClaimsModel.read(spark, corrected_dir).keep("staged_claims", "code_lookup")
+    assert 0 in exchanges_above(plan_of(model.core_facts), "FileScan")
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_facts_made_in_place_mark_each_group_once(request, spark, dirty_dir, is_large):
+    marks = {
+        "opens_condition": condition_code(),
+        "opens_category": clinical_category(),
+        "opens_claim": F.col("beneficiary_id"),
+    }
+    expected = materialize(ClaimsModel.read(spark, dirty_dir).core_facts.drop(*marks))
+    model = ClaimsModel.read(spark, dirty_dir).keep("staged_claims", "code_lookup")
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    facts = materialize(model.core_facts)
+    assert_same_rows(facts.drop(*marks), expected)
+    for mark, group in marks.items():
+        counts = facts.groupBy("claim_pk", group).agg(F.count_if(mark).alias("marked"))
+        assert {row.marked for row in counts.collect()} == {1}
