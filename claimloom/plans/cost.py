@@ -19,14 +19,14 @@ from claimloom.sources.scratch import materialize
 _COST = "total_allocated_cost"
 
 
-def rank_conditions(facts: DataFrame, percentile: float) -> DataFrame:
+def rank_conditions(facts: DataFrame, percentile: float, *, is_stored: bool = False) -> DataFrame:
     """Rank the core facts' diagnoses by cost and flag those at or above a percentile of it.
 
     Untranslated diagnoses keep the text that was billed, so no code list bounds their number and
     the ranking is distributed.
     """
     groups = {"diagnosis_code": condition_code()}
-    conditions = materialize(summarise(facts, groups, "opens_condition"))
+    conditions = materialize(summarise(facts, groups, "opens_condition", is_stored=is_stored))
     ladder = value_ladder(conditions, _COST)
     return with_standing(conditions, ladder, _COST, ["diagnosis_code"]).select(
         *conditions.columns,
@@ -37,12 +37,13 @@ def rank_conditions(facts: DataFrame, percentile: float) -> DataFrame:
     )
 
 
-def summarise_categories(facts: DataFrame) -> DataFrame:
+def summarise_categories(facts: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """Diagnoses, patients, claims, cost and match counts per first clinical category."""
     categories = summarise(
         facts,
         {"ccsr_category": clinical_category()},
         "opens_category",
+        is_stored=is_stored,
         ccsr_mapped_rows="has_ccsr_match",
         hcc_mapped_rows="has_hcc_match",
     )

@@ -207,23 +207,35 @@ def core_facts_in_place(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     return facts.withColumns(marks).select(pooled.columns).union(pooled)
 
 
-def summarise(facts: DataFrame, groups: Mapping[str, Column], mark: str, **flags: str) -> DataFrame:
+def summarise(
+    facts: DataFrame,
+    groups: Mapping[str, Column],
+    mark: str,
+    *,
+    is_stored: bool = False,
+    **flags: str,
+) -> DataFrame:
     """Per group of facts: rows, distinct beneficiaries and claims, cost, and rows per flag.
 
     ``mark`` is the groups' flag from :func:`marked_facts`. Only one row per group and beneficiary
-    is shuffled, and all counts are exact.
+    is shuffled, and all counts are exact. Stored facts are cheap to read twice: once for the sums,
+    and once for each beneficiary's set of groups, which crosses the shuffle as one row.
     """
     counted = {"claims": mark, **flags}
-    per_beneficiary = (
-        facts.withColumns(groups)
-        .groupBy(*groups, "beneficiary_id")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("sum(allocated_claim_cost) AS cost"),
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
-        )
-    )
-    return per_beneficiary.groupBy(*groups).agg(
+    sums = [
+        F.expr("count(*) AS rows"),
+        F.expr("sum(allocated_claim_cost) AS cost"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
+    ]
+    grouped = facts.withColumns(groups)
+    if is_stored:
+        known = grouped.where("beneficiary_id IS NOT NULL")
+        sets = known.groupBy("beneficiary_id").agg(F.collect_set(F.struct(*groups)).alias("own"))
+        members = sets.select("beneficiary_id", F.inline("own"))
+        parts = grouped.groupBy(*groups).agg(*sums).unionByName(members, allowMissingColumns=True)
+    else:
+        parts = grouped.groupBy(*groups, "beneficiary_id").agg(*sums)
+    return parts.groupBy(*groups).agg(
         F.expr("sum(rows) AS diagnosis_rows"),
         F.expr("count(beneficiary_id) AS beneficiaries"),
         F.expr("sum(claims) AS claims"),

@@ -138,11 +138,14 @@ class ClaimsModel:
         """A dataset laid out for writing.
 
         The staged claims keep their undeclared columns. Those that may share a key get files of
-        their own, so that a scan for one kind skips the other by the files' statistics.
+        their own, so that a scan for one kind skips the other by the files' statistics. In each
+        kind a beneficiary's claims lie together, so sums per beneficiary are done before a shuffle.
         """
         if dataset != "staged_claims":
             return getattr(self, dataset)
-        return union_all(staging.split_by_sharing(self._staged_in_full(self.claim_types)))
+        claims = self.claims_in_full(self.claim_types)
+        staged = staging.stage_claims_laid_out(claims, staging.in_beneficiary_order)
+        return union_all(staging.split_by_sharing(staged))
 
     def use(self, dataset: str, stored: DataFrame) -> DataFrame:
         """Build on a stored copy of a dataset from now on, and return that copy."""
@@ -328,11 +331,13 @@ class ClaimsModel:
     @cached_property
     def high_cost_conditions(self) -> DataFrame:
         facts = self._facts_marked("opens_condition")
-        return cost.rank_conditions(facts, self.parameters.high_cost_percentile)
+        percentile = self.parameters.high_cost_percentile
+        return cost.rank_conditions(facts, percentile, is_stored="core_facts" in self._stored)
 
     @cached_property
     def diagnosis_category_summary(self) -> DataFrame:
-        return cost.summarise_categories(self._facts_marked("opens_category"))
+        facts = self._facts_marked("opens_category")
+        return cost.summarise_categories(facts, is_stored="core_facts" in self._stored)
 
     @cached_property
     def risk_tier_cohorts(self) -> DataFrame:

@@ -133,6 +133,11 @@ def stage_claims_laid_out(
     return type_claims(kept.drop(*derived))
 
 
+def in_beneficiary_order(claims: DataFrame) -> DataFrame:
+    """Combined claims with those of a beneficiary together; a very long history is split."""
+    return claims.repartitionByRange(*_RAW_CLAIM_KEY)
+
+
 def claim_version() -> Column:
     """A combined claim's content, as a struct whose greatest value staging keeps."""
     order = dict.fromkeys(("clm_thru_dt", "clm_from_dt", *CLAIM_COLUMNS))

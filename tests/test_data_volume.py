@@ -15,7 +15,7 @@ from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
 from tests.support.compare import assert_same_rows
-from tests.support.folders import write_tables
+from tests.support.folders import sql, write_tables
 from tests.support.made_up import claim, code_tables, delivery
 
 
@@ -165,3 +165,15 @@ def test_facts_made_in_place_mark_each_group_once(request, spark, dirty_dir, is_
     for mark, group in marks.items():
         counts = facts.groupBy("claim_pk", group).agg(F.count_if(mark).alias("marked"))
         assert {row.marked for row in counts.collect()} == {1}
+
+
+def test_stored_facts_are_summed_up_without_a_row_per_group_and_person(stored_model, dirty_dir):
+    summary = stored_model.diagnosis_category_summary
+    assert not re.search(r"hashpartitioning\(ccsr_category#\d+, beneficiary_id", plan_of(summary))
+    assert_same_rows(summary, sql(dirty_dir, "SELECT * FROM diagnosis_category_summary"))
+
+
+def test_stored_claims_lie_in_the_order_of_their_beneficiaries(spark, stored_model):
+    for file in stored_model.staged_claims.inputFiles():
+        ids = [row.beneficiary_id or "" for row in spark.read.parquet(file).collect()]
+        assert ids == sorted(ids)
