@@ -38,6 +38,13 @@ def with_possible_match(
     )
 
 
+def with_possible_repeat(rows: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add a flag that is false only if no other row has the value. Short hashes are shuffled."""
+    hashed = rows.withColumn("_short", F.shiftrightunsigned(F.xxhash64(column), 24))
+    repeated = hashed.groupBy("_short").count().where("count > 1")
+    return with_possible_match(hashed, repeated, ["_short"], flag).drop("_short")
+
+
 def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may occur in ``others``, and those whose keys certainly don't."""
     flagged = with_possible_match(rows, others, keys, "_passes")

@@ -168,6 +168,12 @@ class ClaimsModel:
         steps = {name: partial(getattr, self, name) for name in names}
         return dict(zip(steps, side_by_side(self.spark, steps.values())))
 
+    def stored_claim_datasets(self) -> set[str]:
+        """The published datasets with a row per claim that are plain scans of stored tables."""
+        staged = CLAIM_TYPES if "staged_claims" in self._stored else ()
+        marts = self._stored & {"revenue_leakage_flags"}
+        return {f"staged_{claim_type}_claims" for claim_type in staged} | marts
+
     def staged_claims_of(self, beneficiary_ids: DataFrame) -> DataFrame:
         """The staged claims of the ids in a stored table; null is an id too."""
         ids = beneficiary_ids.toDF("desynpuf_id")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.numbers import exact, ratio, total
+from claimloom.functions.text import packed_key
+from claimloom.operators.sieve import with_possible_repeat
 from claimloom.plans.diagnoses import diagnosis_rows
 from claimloom.plans.model import ClaimsModel
 from claimloom.sources.schemas import FACILITY_TYPES
@@ -46,13 +48,20 @@ def compare_claim_counts(model: ClaimsModel) -> DataFrame:
     """One row: the distinct claim keys among the diagnoses against those in staging."""
     staged = model.staged_claims.select("claim_pk", F.lit(True).alias("staged"))
     diagnosed = model.claim_diagnoses.select("claim_pk", F.lit(False).alias("staged"))
+    if "staged_carrier_claims" in model.stored_claim_datasets():
+        staged = with_possible_repeat(staged, "claim_pk", "may_repeat")
+    else:
+        staged = staged.withColumn("may_repeat", F.lit(True))
+    # A key that can't repeat is counted where it lies; only the others are shuffled.
+    key = F.when(F.col("may_repeat"), packed_key(F.col("claim_pk")))
     keys = (
-        staged.unionByName(diagnosed)
-        .groupBy("claim_pk")
-        .agg(F.bool_or("staged").alias("staged"), F.bool_or(~F.col("staged")).alias("diagnosed"))
+        staged.unionByName(diagnosed.withColumn("may_repeat", F.lit(True)))
+        .groupBy(key, "may_repeat")
+        .agg(F.count_if("staged").alias("staged"), F.bool_or(~F.col("staged")).alias("diagnosed"))
     )
+    in_staging = F.expr("coalesce(sum(if(may_repeat, least(staged, 1), staged)), 0)")
     return keys.agg(
         F.count_if("diagnosed").alias("intermediate_claim_count"),
-        F.count_if("staged").alias("staging_claim_count"),
-        (F.count_if("diagnosed") <= F.count_if("staged")).alias("passed"),
+        in_staging.alias("staging_claim_count"),
+        (F.count_if("diagnosed") <= in_staging).alias("passed"),
     )

@@ -11,6 +11,7 @@ from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes, upserts
 from claimloom.operators import dedupe, sieve, similarity
 from claimloom.plans.model import ClaimsModel
+from claimloom.quality.reconciliation import compare_claim_counts
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -177,3 +178,9 @@ def test_stored_claims_lie_in_the_order_of_their_beneficiaries(spark, stored_mod
     for file in stored_model.staged_claims.inputFiles():
         ids = [row.beneficiary_id or "" for row in spark.read.parquet(file).collect()]
         assert ids == sorted(ids)
+
+
+def test_claims_are_counted_by_packed_keys(stored_model, dirty_dir):
+    counts = compare_claim_counts(stored_model)
+    assert "hashpartitioning(claim_pk" not in plan_of(counts)
+    assert_same_rows(counts, sql(dirty_dir, "SELECT * FROM check_claim_count_growth"))
