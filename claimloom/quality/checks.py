@@ -102,7 +102,7 @@ def _expectations(test: str) -> dict[str, list[Expectation]]:
 
 def _check(model: ClaimsModel, test: str, *details: str) -> DataFrame:
     expectations = _expectations(test)
-    report = measure(model.datasets(expectations), expectations)
+    report = measure(model.datasets(expectations), expectations, model.stored_claim_datasets())
     return report.select("dataset", "column_name", "rows_checked", "failures", *details)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.codes import ICD9_PATTERN, ICD10_PATTERN
-from claimloom.functions.text import sorted_list
+from claimloom.functions.text import packed_key, sorted_list
 from claimloom.operators.joins import union_all
+from claimloom.operators.sieve import with_possible_repeat
 from claimloom.plans.leakage import LEAKAGE_REASONS
 from claimloom.plans.risk import RISK_TIERS
 from claimloom.sources.tables import literal_rows
@@ -106,13 +107,16 @@ EXPECTATIONS: dict[str, list[Expectation]] = {
 
 
 def measure(
-    datasets: Mapping[str, DataFrame], expectations: Mapping[str, Sequence[Expectation]]
+    datasets: Mapping[str, DataFrame],
+    expectations: Mapping[str, Sequence[Expectation]],
+    large_stored: Collection[str] = (),
 ) -> DataFrame:
     """Run the tests of any number of datasets in one aggregation.
 
     A dataset is read once per 'unique' or 'accepted_values' test, or once if it has none. Its rows
     are cut down to the value that this test groups by and a flag for each other test, so that all
-    datasets have the same shape.
+    datasets have the same shape. Those named in ``large_stored`` are read once more for 'unique',
+    so that only values which may repeat are shuffled in full.
 
     Returns:
         One row per test: ``dataset``, ``column_name``, ``test``, ``rows_checked``, ``failures``,
@@ -122,9 +126,11 @@ def measure(
     scans = [(name, tests) for name in datasets for tests in _scans(expectations[name])]
     slots = range(max(len(tests) for _, tests in scans))
     findings = union_all(
-        _findings(datasets[name], number, tests, len(slots))
+        _findings(datasets[name], number, tests, len(slots), name in large_stored)
         for number, (name, tests) in enumerate(scans)
     )
+    packed = F.when(F.col("is_listed"), F.col("value").cast("binary"))
+    findings = findings.withColumn("value", packed.otherwise(packed_key(F.col("value"))))
     values = findings.groupBy("value", "scan_no", "is_listed").agg(
         F.expr("count(*) AS copies"),
         F.expr("min(bounded) AS lowest"),
@@ -136,7 +142,7 @@ def measure(
         F.expr("count_if(value IS NOT NULL AND copies > 1) AS repeated_values"),
         F.expr("count_if(fails_0 > 0) AS failing_values"),
         F.expr(f"array({', '.join(f'sum(fails_{slot})' for slot in slots)}) AS failing_rows"),
-        sorted_list(F.expr("collect_list(value) FILTER (WHERE is_listed)")).alias("listed"),
+        sorted_list(F.expr("collect_list(string(value)) FILTER (WHERE is_listed)")).alias("listed"),
     )
     report = literal_rows(
         findings.sparkSession,
@@ -173,15 +179,22 @@ def _scans(tests: Collection[Expectation]) -> list[list[Expectation]]:
     return scans
 
 
-def _findings(rows: DataFrame, number: int, tests: Sequence[Expectation], slots: int) -> DataFrame:
+def _findings(
+    rows: DataFrame, number: int, tests: Sequence[Expectation], slots: int, read_twice: bool
+) -> DataFrame:
     def column_of(*kinds: str) -> str:
         return next((each.column for each in tests if each.test in kinds), "NULL")
 
     conditions = [each.failure() for each in tests] + ["false"] * (slots - len(tests))
-    return rows.selectExpr(
+    findings = rows.selectExpr(
         f"{number} AS scan_no",
         f"{tests[0].test == 'accepted_values'} AS is_listed",
         f"string({column_of(*_GROUPING_TESTS)}) AS value",
         f"double({column_of('lower_bound')}) AS bounded",
         *(f"{condition} AS fails_{slot}" for slot, condition in enumerate(conditions)),
     )
+    if not (read_twice and tests[0].test == "unique"):
+        return findings
+    # Null never counts as a repeat, so a lone value can go as null.
+    flagged = with_possible_repeat(findings, "value", "may_repeat")
+    return flagged.withColumn("value", F.expr("if(may_repeat, value, NULL)")).drop("may_repeat")

@@ -42,7 +42,8 @@ def run_tests(model: ClaimsModel, datasets: Sequence[str]) -> DataFrame:
         Tests that span datasets have an empty ``column_name`` and no ``rows_checked``.
     """
     columns = ("dataset", "column_name", "test", "rows_checked", "failures")
-    results = [measure(model.datasets(datasets), EXPECTATIONS).select(*columns)]
+    measured = measure(model.datasets(datasets), EXPECTATIONS, model.stored_claim_datasets())
+    results = [measured.select(*columns)]
     for dataset, (test, compare, is_failure) in _COMPARISONS.items():
         if dataset in datasets:
             values = (f"'{dataset}'", "''", f"'{test}'", "NULL", f"count_if({is_failure})")

@@ -11,6 +11,7 @@ from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes, upserts
 from claimloom.operators import dedupe, sieve, similarity
 from claimloom.plans.model import ClaimsModel
+from claimloom.quality.expectations import Expectation, measure
 from claimloom.quality.reconciliation import compare_claim_counts
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -184,3 +185,13 @@ def test_claims_are_counted_by_packed_keys(stored_model, dirty_dir):
     counts = compare_claim_counts(stored_model)
     assert "hashpartitioning(claim_pk" not in plan_of(counts)
     assert_same_rows(counts, sql(dirty_dir, "SELECT * FROM check_claim_count_growth"))
+
+
+@pytest.mark.parametrize("large_stored", [[], ["rows"]])
+def test_repeated_keys_are_found_exactly_in_their_packed_form(spark, large_stored):
+    keys = [(key,) for key in ("ab", "ab", "AB", "61", "a", "0a", "", "", None, None)]
+    rows = materialize(literal_rows(spark, keys, "key string"))
+    report = measure({"rows": rows}, {"rows": [Expectation("unique", "key")]}, large_stored)
+    assert ("xxhash64" in plan_of(report)) == bool(large_stored)
+    assert "unhex" in plan_of(report)
+    assert report.select("rows_checked", "failures").collect() == [(10, 2)]
