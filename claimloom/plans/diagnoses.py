@@ -269,21 +269,17 @@ def mapping_coverage(diagnoses: DataFrame) -> DataFrame:
 def condition_profiles(facts: DataFrame) -> DataFrame:
     """Per beneficiary in the :func:`core_facts`: claims, diagnoses, match rates and categories.
 
-    The last step gets a row per beneficiary and pair of categories, however many claims they have.
+    A task shuffles one row per beneficiary, whose sets of categories the code tables bound.
     """
-    per_category = facts.groupBy("beneficiary_id", "ccsr_category_1", CURRENT_MODEL).agg(
-        F.expr("count_if(opens_claim) AS claims"),
-        F.expr("count(*) AS rows"),
-        F.expr("count_if(has_ccsr_match) AS ccsr_rows"),
-        F.expr("count_if(has_hcc_match) AS hcc_rows"),
-    )
-    return per_category.groupBy("beneficiary_id").agg(
-        F.sum("claims").alias("total_claims"),
-        F.sum("rows").alias("total_diagnosis_rows"),
-        F.sum("ccsr_rows").alias("matched_ccsr_rows"),
-        F.sum("hcc_rows").alias("matched_hcc_rows"),
-        rate(F.sum("ccsr_rows"), F.sum("rows"), 6).alias("ccsr_match_rate"),
-        rate(F.sum("hcc_rows"), F.sum("rows"), 6).alias("hcc_match_rate"),
+    rows = F.count("*")
+    ccsr_rows, hcc_rows = F.count_if("has_ccsr_match"), F.count_if("has_hcc_match")
+    return facts.groupBy("beneficiary_id").agg(
+        F.count_if("opens_claim").alias("total_claims"),
+        rows.alias("total_diagnosis_rows"),
+        ccsr_rows.alias("matched_ccsr_rows"),
+        hcc_rows.alias("matched_hcc_rows"),
+        rate(ccsr_rows, rows, 6).alias("ccsr_match_rate"),
+        rate(hcc_rows, rows, 6).alias("hcc_match_rate"),
         sorted_list(F.collect_set("ccsr_category_1")).alias("ccsr_categories"),
         sorted_list(F.collect_set(CURRENT_MODEL)).alias("hcc_categories"),
     )

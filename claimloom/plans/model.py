@@ -157,7 +157,7 @@ class ClaimsModel:
         """Compute independent datasets once, into scratch tables, unless they are stored."""
 
         def store(dataset: str) -> None:
-            self.use(dataset, materialize(self.to_store(dataset)))
+            self.use(dataset, materialize(self.to_store(dataset), dense=True))
 
         pending = (name for name in datasets if name not in self._stored)
         side_by_side(self.spark, [partial(store, name) for name in pending])

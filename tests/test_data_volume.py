@@ -195,3 +195,10 @@ def test_repeated_keys_are_found_exactly_in_their_packed_form(spark, large_store
     assert ("xxhash64" in plan_of(report)) == bool(large_stored)
     assert "unhex" in plan_of(report)
     assert report.select("rows_checked", "failures").collect() == [(10, 2)]
+
+
+def test_profiles_take_one_shuffle_of_densely_stored_facts(stored_model, dirty_dir):
+    profiles = stored_model.beneficiary_conditions
+    assert exchanges_above(plan_of(profiles), "FileScan") == [1]
+    assert all(file.endswith(".zstd.parquet") for file in profiles.inputFiles())
+    assert_same_rows(profiles, sql(dirty_dir, "SELECT * FROM beneficiary_conditions"))
