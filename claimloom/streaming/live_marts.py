@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import clinical_category
 from claimloom.functions.dates import service_month
 from claimloom.functions.numbers import MONEY, total
+from claimloom.functions.text import hashed_key
 from claimloom.jobs.upserts import (
     by_beneficiary,
     counts_table,
@@ -155,16 +156,24 @@ def stream_leakage_flags(
     candidates = by_beneficiary(store, "leakage_flags/candidates").create(f"{claim}, {coding}")
     worklist = by_beneficiary(store, WORKLIST).create(f"{claim}, {lacking}")
     candidate_columns, listed_columns = candidates.read().columns, worklist.read().columns
+    # A key that follows from the two ids doesn't compress, so it is left out until it is listed.
+    needed_key = F.when(~F.col("has_own_key"), F.col("claim_pk"))
+    restored_key = F.coalesce("claim_pk", hashed_key("beneficiary_id", "claim_id"))
 
     def update(batch: DataFrame) -> None:
         revision = upsert_claims(store, "leakage_flags/claims", batch)
         revised = revision.before.select(*CLAIM_KEY)
-        coded = materialize(claim_coding(revision.after, outcomes, POOLING_COLUMNS))
+        coded = claim_coding(revision.after, outcomes, POOLING_COLUMNS)
+        coded = materialize(coded.withColumn("claim_pk", needed_key), dense=True)
         added = coded.selectExpr("beneficiary_id", "explode(categories) AS hcc_category").dropna()
         withdrawn = risk_diagnoses(diagnosis_rows(revision.before), lookup)
         leaky = pool_categories(coded).where(could_leak()).select(candidate_columns)
         fresh, changed = side_by_side(
-            spark, [lambda: materialize(leaky), lambda: update_counts(counts, added, withdrawn)]
+            spark,
+            [
+                lambda: materialize(leaky, dense=True),
+                lambda: update_counts(counts, added, withdrawn),
+            ],
         )
         gained_or_lost = changed.where("diagnosis_rows = 0 OR previous_rows = 0")
         revisited = rows_sharing_key(candidates, gained_or_lost, CLAIM_KEY)
@@ -172,7 +181,8 @@ def stream_leakage_flags(
         histories = category_histories(rows_sharing_key(counts, coded, ["hcc_category"]))
         flagged = compare_with_history(due, histories).where("is_potential_revenue_leakage")
         stale = revised.unionByName(revisited.select(*CLAIM_KEY))
-        listed = materialize(flagged.select(listed_columns))
+        listed = materialize(flagged.select(listed_columns), dense=True)
+        listed = listed.withColumn("claim_pk", restored_key)
         side_by_side(
             spark,
             [

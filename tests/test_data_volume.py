@@ -16,6 +16,7 @@ from claimloom.quality.reconciliation import compare_claim_counts
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
+from claimloom.streaming.live_marts import stream_leakage_flags
 from tests.support.compare import assert_same_rows
 from tests.support.folders import sql, write_tables
 from tests.support.made_up import claim, code_tables, delivery
@@ -202,3 +203,11 @@ def test_profiles_take_one_shuffle_of_densely_stored_facts(stored_model, dirty_d
     assert exchanges_above(plan_of(profiles), "FileScan") == [1]
     assert all(file.endswith(".zstd.parquet") for file in profiles.inputFiles())
     assert_same_rows(profiles, sql(dirty_dir, "SELECT * FROM beneficiary_conditions"))
+
+
+def test_candidates_wait_without_the_keys_that_their_ids_give(spark, dirty_dir, tmp_path):
+    worklist = stream_leakage_flags(spark, dirty_dir, str(tmp_path))
+    assert_same_rows(worklist, sql(dirty_dir, "SELECT * FROM stream_leakage_flags"))
+    candidates = TableStore(spark, tmp_path).read("leakage_flags/candidates")
+    keyless = candidates.where("claim_pk IS NULL")
+    assert {row.claim_type for row in keyless.collect()} == {"carrier"}
