@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import LIST_SEPARATOR
 from claimloom.operators.joins import MAX_BROADCAST_ARRAY_BYTES, lookup_join
 from claimloom.plans.diagnoses import look_up_diagnoses
-from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, split_by_sharing
+from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, claim_hash, split_by_sharing
 from claimloom.sources.scratch import materialize
 
 LEAKAGE_REASONS = ("no_icd10_mapping", "hcc_captured", "missing_hcc_vs_history", "review_needed")
@@ -110,11 +110,14 @@ def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ())
 
     ``carry`` names the claim's columns to keep besides its keys.
     """
-    coded = materialize(claim_coding(claims, risk_outcomes(lookup), [*POOLING_COLUMNS, *carry]))
+    needed = list(dict.fromkeys(("segment", "has_own_key", *carry)))
+    coded = materialize(claim_coding(claims, risk_outcomes(lookup), needed), dense=True)
     known = coded.selectExpr("beneficiary_id", "explode_outer(categories) AS hcc_category")
     histories = category_histories(known)
     untranslated, captured, leaking, unclear = LEAKAGE_REASONS
-    return compare_with_history(pool_categories(coded), histories, counts=histories).selectExpr(
+    pooled = pool_categories(coded.withColumn("claim_pk", claim_hash())).drop("claim_pk")
+    compared = compare_with_history(pooled, histories, counts=histories)
+    return compared.withColumn("claim_pk", claim_hash()).selectExpr(
         "claim_pk",
         *reversed(CLAIM_KEY),
         *carry,

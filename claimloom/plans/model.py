@@ -351,4 +351,7 @@ class ClaimsModel:
 
     @cached_property
     def revenue_leakage_flags(self) -> DataFrame:
-        return leakage.flag_claims(self.staged_claims, self.code_lookup, leakage.CLAIM_DATES)
+        claims = self.staged_claims
+        if "staged_claims" in self._stored:
+            claims = staging.settle_sharing(claims)
+        return leakage.flag_claims(claims, self.code_lookup, leakage.CLAIM_DATES)

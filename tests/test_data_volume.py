@@ -211,3 +211,10 @@ def test_candidates_wait_without_the_keys_that_their_ids_give(spark, dirty_dir,
     candidates = TableStore(spark, tmp_path).read("leakage_flags/candidates")
     keyless = candidates.where("claim_pk IS NULL")
     assert {row.claim_type for row in keyless.collect()} == {"carrier"}
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_leakage_flags_get_their_hashed_key_after_the_last_shuffle(spark, corrected_dir):
+    flags = ClaimsModel.read(spark, corrected_dir).revenue_leakage_flags
+    assert 0 in exchanges_above(plan_of(flags), "md5(")
+    assert_same_rows(flags, sql(corrected_dir, "SELECT * FROM revenue_leakage_flags"))
