@@ -140,6 +140,22 @@ def test_upserts_leave_other_rows_unshuffled_until_files_pile_up(spark, writes_o
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
 
 
+def test_adopting_coefficients_counts_the_stored_diagnoses_once(spark, tmp_path, writes_of):
+    # Made-up claims, with a repeated row, null ids and an empty row.
+    claims = [claim(person, "1", "20090101", "100", "200") for person in ("P", "P", None)]
+    weight = {"payment_year": "2010", "hcc_category": "7", "hcc_coefficient": "0.25"}
+    tables = code_tables({"100": "7", "200": "8"}) | {
+        "beneficiary_summary": [{"desynpuf_id": person} for person in ("P", "P", "Q", None)],
+        "claims_carrier": [*claims, {}],
+        "hcc_coefficients": [weight],
+    }
+    scores = refreshes.adopt_published_coefficients(spark, write_tables(tmp_path, tables))
+    components = scores.select("beneficiary_id", "hcc_component_score").collect()
+    assert sorted(components, key=str) == [("P", 1.25), ("Q", 0), (None, 0)]
+    plans = writes_of("category_counts") + writes_of("patient_risk_scores")
+    assert ["Generate posexplode" in plan for plan in plans] == [True, False, False]
+
+
 @pytest.fixture(scope="module")
 def stored_model(spark, dirty_dir):
     """A model with stored claims and facts."""
