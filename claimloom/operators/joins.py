resume_warehouse_build: size sorting tasks by their data

Symptom: Tasks hold more as the claims grow, until their sorts spill to disk.
Evidence: Staging sorted two million physician claims in a fixed 12 tasks, up to 75 MB each on 0.08 GB. The join to large histories has the same fixed count, and collecting sets per beneficiary sorts a whole split.
Fix: Give staging, now one range shuffle in place of two, and the history join a task per 4 MB of Parquet. Collect sets and count shared keys from short splits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2668 -> 2669 s, shuffle 5.28 -> 5.39 GB, spill 0.20 -> 0.00 GB, read 7.17 -> 5.94 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 13232 -> 12155 s, shuffle 31.69 -> 32.09 GB, spill 2.23 -> 0.00 GB, read 43.26 -> 34.92 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 2917 -> 2678 s, shuffle 5.18 -> 5.29 GB, spill 0.33 -> 0.00 GB, read 7.04 -> 5.86 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.sizing import fits_in
+from claimloom.session import shuffle_partitions
 
 # A lookup is broadcast only if the Parquet files behind it are no larger than this together.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -76,6 +77,7 @@ def lookup_join(
     how: str = "left",
     max_bytes: int | None = None,
     counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join many facts to a lookup: by broadcast if it is provably small, otherwise salted.
 
@@ -90,7 +92,9 @@ def lookup_join(
         dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), F.lit(STREAM_SHARDS)))
         copied = lookup.withColumn("_shard", F.expr(f"explode(sequence(0L, {STREAM_SHARDS - 1}))"))
         return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
-    return salted_join(facts, lookup, keys, spread_by=spread_by, how=how, counts=counts)
+    return salted_join(
+        facts, lookup, keys, spread_by=spread_by, how=how, counts=counts, partitions=partitions
+    )
 
 
 def lookup_each(
@@ -131,6 +135,7 @@ def salted_join(
     how: str = "inner",
     rows_per_shard: int | None = None,
     counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A shuffle join in which no task gets all the facts of a common key.
 
@@ -147,6 +152,7 @@ def salted_join(
         rows_per_shard: how many facts make a shard, if not ``ROWS_PER_SHARD``.
         counts: each key once, with about the ``count`` of its facts. If left out, the facts' key
             columns are read once more to count them.
+        partitions: how many tasks the join needs. It never gets fewer than the session's number.
     """
     keys = list(keys)
     key_hash = F.xxhash64(*keys)
@@ -170,6 +176,9 @@ def salted_join(
     count = F.coalesce("_shards", F.lit(1))
     dealt = with_shard(facts, F.pmod(F.xxhash64(*spread_by), count))
     copied = with_shard(others, F.explode(F.sequence(F.lit(0), count - 1)))
+    if partitions:
+        tasks = max(partitions, shuffle_partitions(facts.sparkSession))
+        dealt, copied = (side.repartition(tasks, *keys, "_shard") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 

@@ -7,14 +7,33 @@ large table first, so that its true size is known.
 from __future__ import annotations
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from claimloom.sources.filesystem import file_size
 
+# How much Parquet one task gets to sort. Claims take over ten times that room in memory.
+SORTED_BYTES_PER_TASK = 4 * 2**20
+# A task takes up to so many times as much while that keeps the shuffle unbuffered.
+_MAX_STRETCH = 4
+
 
 def fits_in(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the rows come from files that are together no larger than this."""
     files = rows.inputFiles()
     sizes = (file_size(rows.sparkSession.sparkContext, file) for file in files)
     return bool(files) and all(so_far <= max_bytes for so_far in accumulate(sizes))
+
+
+def sort_partitions(rows: DataFrame) -> int:
+    """How many tasks it takes to sort the rows in memory; at least one for each core.
+
+    Beyond Spark's bypass threshold, the tasks that write a shuffle buffer their whole split. So the
+    count passes it only when the sorting tasks would otherwise grow about as large.
+    """
+    context = rows.sparkSession.sparkContext
+    size = sum(file_size(context, file) for file in rows.inputFiles())
+    wanted = ceil(size / SORTED_BYTES_PER_TASK)
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(context.defaultParallelism, min(wanted, unbuffered), ceil(wanted / _MAX_STRETCH))

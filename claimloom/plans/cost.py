@@ -14,6 +14,7 @@ from claimloom.operators.ordering import (
     with_standing,
 )
 from claimloom.plans.diagnoses import summarise
+from claimloom.sources.parquet import short_splits
 from claimloom.sources.scratch import materialize
 
 _COST = "total_allocated_cost"
@@ -26,7 +27,9 @@ def rank_conditions(facts: DataFrame, percentile: float, *, is_stored: bool = Fa
     the ranking is distributed.
     """
     groups = {"diagnosis_code": condition_code()}
-    conditions = materialize(summarise(facts, groups, "opens_condition", is_stored=is_stored))
+    # Collecting sets sorts all that a task reads.
+    with short_splits(facts.sparkSession):
+        conditions = materialize(summarise(facts, groups, "opens_condition", is_stored=is_stored))
     ladder = value_ladder(conditions, _COST)
     return with_standing(conditions, ladder, _COST, ["diagnosis_code"]).select(
         *conditions.columns,

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import LIST_SEPARATOR
 from claimloom.operators.joins import MAX_BROADCAST_ARRAY_BYTES, lookup_join
+from claimloom.operators.sizing import sort_partitions
 from claimloom.plans.diagnoses import look_up_diagnoses
 from claimloom.plans.staging import CLAIM_KEY, CURRENT_MODEL, claim_hash, split_by_sharing
+from claimloom.sources.parquet import short_splits
 from claimloom.sources.scratch import materialize
 
 LEAKAGE_REASONS = ("no_icd10_mapping", "hcc_captured", "missing_hcc_vs_history", "review_needed")
@@ -88,11 +90,15 @@ def category_histories(known: DataFrame) -> DataFrame:
 
 
 def compare_with_history(
-    claims: DataFrame, histories: DataFrame, counts: DataFrame | None = None
+    claims: DataFrame,
+    histories: DataFrame,
+    counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add what each claim lacks of the :func:`category_histories`.
 
     ``counts`` may tell about how many claims each beneficiary has, to spare the join counting them.
+    ``partitions`` is how many tasks the join needs if the histories are too large to broadcast.
     """
     joined = lookup_join(
         claims,
@@ -101,6 +107,7 @@ def compare_with_history(
         spread_by=CLAIM_KEY,
         max_bytes=MAX_BROADCAST_ARRAY_BYTES,
         counts=counts,
+        partitions=partitions,
     )
     return with_missing_categories(joined)
 
@@ -113,10 +120,14 @@ def flag_claims(claims: DataFrame, lookup: DataFrame, carry: Sequence[str] = ())
     needed = list(dict.fromkeys(("segment", "has_own_key", *carry)))
     coded = materialize(claim_coding(claims, risk_outcomes(lookup), needed), dense=True)
     known = coded.selectExpr("beneficiary_id", "explode_outer(categories) AS hcc_category")
-    histories = category_histories(known)
+    # Collecting sets sorts all that a task reads.
+    with short_splits(claims.sparkSession):
+        histories = category_histories(known)
     untranslated, captured, leaking, unclear = LEAKAGE_REASONS
     pooled = pool_categories(coded.withColumn("claim_pk", claim_hash())).drop("claim_pk")
-    compared = compare_with_history(pooled, histories, counts=histories)
+    compared = compare_with_history(
+        pooled, histories, counts=histories, partitions=sort_partitions(coded)
+    )
     return compared.withColumn("claim_pk", claim_hash()).selectExpr(
         "claim_pk",
         *reversed(CLAIM_KEY),

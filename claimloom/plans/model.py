@@ -8,7 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import narrowed_to, union_all
+from claimloom.operators.joins import narrowed_to
 from claimloom.parameters import DEFAULTS, Parameters
 from claimloom.plans import cost, diagnoses, leakage, risk, staging, translation
 from claimloom.plans.freshness import built_from, raw_fingerprint
@@ -137,15 +137,14 @@ class ClaimsModel:
     def to_store(self, dataset: str) -> DataFrame:
         """A dataset laid out for writing.
 
-        The staged claims keep their undeclared columns. Those that may share a key get files of
-        their own, so that a scan for one kind skips the other by the files' statistics. In each
+        The staged claims keep their undeclared columns. Those that may share a key fill the first
+        files, so that a scan for one kind skips the other by the files' statistics. In each
         kind a beneficiary's claims lie together, so sums per beneficiary are done before a shuffle.
         """
         if dataset != "staged_claims":
             return getattr(self, dataset)
         claims = self.claims_in_full(self.claim_types)
-        staged = staging.stage_claims_laid_out(claims, staging.in_beneficiary_order)
-        return union_all(staging.split_by_sharing(staged))
+        return staging.stage_claims_laid_out(claims, staging.in_beneficiary_order)
 
     def use(self, dataset: str, stored: DataFrame) -> DataFrame:
         """Build on a stored copy of a dataset from now on, and return that copy."""

@@ -19,6 +19,8 @@ from claimloom.functions.text import hashed_key, is_filled, key_text, matches, q
 from claimloom.operators.dedupe import greatest_per_key, least_per_key, thin_out_common_keys
 from claimloom.operators.joins import union_all
 from claimloom.operators.sieve import with_possible_match
+from claimloom.operators.sizing import sort_partitions
+from claimloom.sources.parquet import short_splits
 from claimloom.sources.schemas import CLAIM_COLUMNS, CLAIM_TABLES, RAW_COLUMNS
 from claimloom.sources.scratch import materialize
 
@@ -129,13 +131,18 @@ def stage_claims_laid_out(
     """
     placed = lay_out(thin_out_common_keys(claims, _RAW_CLAIM_KEY, _CLAIM_ORDER))
     derived = [name for name in placed.columns if name not in claims.columns]
-    kept = greatest_per_key(placed, [*derived, *_RAW_CLAIM_KEY], _CLAIM_ORDER)
+    kept = greatest_per_key(placed, [*_RAW_CLAIM_KEY, *derived], _CLAIM_ORDER)
     return type_claims(kept.drop(*derived))
 
 
 def in_beneficiary_order(claims: DataFrame) -> DataFrame:
-    """Combined claims with those of a beneficiary together; a very long history is split."""
-    return claims.repartitionByRange(*_RAW_CLAIM_KEY)
+    """Combined claims with those of a beneficiary together; a very long history is split.
+
+    Claims that may share a key come before all others. The ranges grow in number, not in size. That
+    also bounds their files, and so what later tasks hold, as a split can't cut a row group.
+    """
+    labelled = claims.withColumn("has_own_key", _has_own_key())
+    return labelled.repartitionByRange(sort_partitions(claims), "has_own_key", *_RAW_CLAIM_KEY)
 
 
 def claim_version() -> Column:
@@ -156,12 +163,10 @@ def type_claims(claims: DataFrame) -> DataFrame:
     The key ignores the claim type and reads null as empty, so a few claims share one, and then
     share their cost and categories. A physician claim with two plain ids never does.
     """
-    is_carrier = "claim_type = 'carrier'"
-    plain_ids = "desynpuf_id != '' AND clm_id != '' AND NOT contains(desynpuf_id || clm_id, '|')"
     return claims.withColumns(
         {
             "claim_pk": claim_hash("desynpuf_id", "clm_id"),
-            "has_own_key": F.expr(f"({is_carrier} AND {plain_ids}) IS TRUE"),
+            "has_own_key": _has_own_key(),
             "beneficiary_id": F.col("desynpuf_id"),
             "claim_id": F.col("clm_id"),
             "claim_from_date": read_date("clm_from_dt"),
@@ -187,7 +192,9 @@ def settle_sharing(claims: DataFrame) -> DataFrame:
     """
     hashed = claims.withColumns({"_key": F.xxhash64("claim_pk"), "is_settled": F.lit(True)})
     counts = hashed.where("NOT has_own_key").groupBy("_key").count()
-    flagged = with_possible_match(hashed, materialize(counts.where("count > 1")), ["_key"], "_met")
+    with short_splits(claims.sparkSession):
+        repeated = materialize(counts.where("count > 1"))
+    flagged = with_possible_match(hashed, repeated, ["_key"], "_met")
     return flagged.withColumn("has_own_key", F.expr("has_own_key OR NOT _met")).drop("_key", "_met")
 
 
@@ -259,3 +266,8 @@ def placeholder_coefficients(hcc_mappings: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("hcc_coefficient", F.lit(None).cast("double"))
     )
+
+
+def _has_own_key() -> Column:
+    plain_ids = "desynpuf_id != '' AND clm_id != '' AND NOT contains(desynpuf_id || clm_id, '|')"
+    return F.expr(f"(claim_type = 'carrier' AND {plain_ids}) IS TRUE")

@@ -22,12 +22,12 @@ def write_dense(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write Parquet with Zstandard, which halves the hex keys and ids that Snappy leaves whole."""
     # Higher levels find chance matches in hex digits, and give larger files.
     writer = rows.write.option("parquet.compression.codec.zstd.level", 1)
-    with _short_splits(rows.sparkSession):
+    with short_splits(rows.sparkSession):
         writer.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
 
 
 @contextmanager
-def _short_splits(spark: SparkSession) -> Iterator[None]:
+def short_splits(spark: SparkSession) -> Iterator[None]:
     """Read files in short splits while any write runs, unless the session names its own size."""
     with _lock:
         takes_part = spark in _running_writes or spark.conf.get(SPLIT_SETTING, None) is None

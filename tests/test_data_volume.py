@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from claimloom.functions.codes import clinical_category, condition_code
 from claimloom.functions.text import packed_key
 from claimloom.jobs import refreshes, upserts
-from claimloom.operators import dedupe, sieve, similarity
+from claimloom.operators import dedupe, sieve, similarity, sizing
 from claimloom.plans.model import ClaimsModel
 from claimloom.quality.expectations import Expectation, measure
 from claimloom.quality.reconciliation import compare_claim_counts
+from claimloom.session import shuffle_partitions
+from claimloom.sources.parquet import SPLIT_SETTING, SPLIT_SIZE
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
 from claimloom.sources.tables import literal_rows
@@ -234,3 +236,41 @@ def test_leakage_flags_get_their_hashed_key_after_the_last_shuffle(spark, correc
     flags = ClaimsModel.read(spark, corrected_dir).revenue_leakage_flags
     assert 0 in exchanges_above(plan_of(flags), "md5(")
     assert_same_rows(flags, sql(corrected_dir, "SELECT * FROM revenue_leakage_flags"))
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(600, 150), (2000, 200), (32_000, 2000)])
+def test_only_large_sorts_get_a_buffered_shuffle(spark, monkeypatch, megabytes, tasks):
+    monkeypatch.setattr(sizing, "file_size", lambda *_: megabytes * 2**20)
+    assert sizing.sort_partitions(materialize(spark.range(1, numPartitions=1))) == tasks
+
+
+def test_claims_are_staged_in_as_many_ranges_as_their_size_needs(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SORTED_BYTES_PER_TASK", 1024, raising=False)
+    model = ClaimsModel.read(spark, dirty_dir)
+    staged = model.to_store("staged_claims")
+    (ranges,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", plan_of(staged))
+    assert int(ranges) == sizing.sort_partitions(model.raw_claims) > shuffle_partitions(spark)
+    assert_same_rows(staged, model.staged_claims)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_claims_meet_their_histories_in_as_many_tasks_as_they_need(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SORTED_BYTES_PER_TASK", 1024, raising=False)
+    flags = ClaimsModel.read(spark, dirty_dir).revenue_leakage_flags
+    shuffle = r"hashpartitioning\(beneficiary_id#\d+, _shard#\d+L, (\d+)\)"
+    for_claims, for_histories = map(int, re.findall(shuffle, plan_of(flags)))
+    assert for_claims == for_histories > shuffle_partitions(spark)
+    assert_same_rows(flags, sql(dirty_dir, "SELECT * FROM revenue_leakage_flags"))
+
+
+def test_sets_per_beneficiary_are_collected_from_short_splits(spark, stored_model, monkeypatch):
+    splits, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "collect_set" in plan_of(writer._df):
+            splits.append(spark.conf.get(SPLIT_SETTING))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert stored_model.high_cost_conditions.columns and stored_model.revenue_leakage_flags.columns
+    assert splits == [SPLIT_SIZE] * 2
