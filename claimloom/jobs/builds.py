@@ -94,11 +94,11 @@ def finish_marts(warehouse: Warehouse) -> list[str]:
     """Build the marts that aren't up to date, and return the names of the datasets built.
 
     Every dataset is published on its own, together with what it was made from, so a stop loses one
-    at most. The tables that all marts need are kept in the same way. What a stopped run left of a
+    at most. The tables that the marts share are kept in the same way. What a stopped run left of a
     dataset is taken out of its folder before it is written again.
     """
     built = []
-    for dataset in ("code_lookup", "staged_claims", "core_facts", *LAYERS["marts"]):
+    for dataset in ("code_lookup", "staged_claims", "core_facts", "code_totals", *LAYERS["marts"]):
         if warehouse.is_current(dataset):
             warehouse.reuse(dataset)
         else:

@@ -19,6 +19,13 @@ from claimloom.quality.suite import record_tests
 from claimloom.session import side_by_side
 from claimloom.sources.store import TableStore
 
+# The diagnosis facts, and in two more waves what is summed up from them.
+_FACT_WAVES = (
+    ("core_facts",),
+    ("code_totals", "beneficiary_totals"),
+    ("beneficiary_conditions", "mapping_coverage_by_claim_type"),
+)
+
 # What each layer stores, in waves that need only earlier ones. Its other datasets are views:
 # the three claim types of ``staged_claims``, and those with a row per diagnosis of ``core_facts``.
 STORED = {
@@ -32,11 +39,7 @@ STORED = {
             "staged_hcc_coefficients",
         ),
     ),
-    "intermediate": (
-        ("icd9_to_icd10_map", "code_lookup"),
-        ("core_facts",),
-        ("beneficiary_conditions", "mapping_coverage_by_claim_type"),
-    ),
+    "intermediate": (("icd9_to_icd10_map",), ("code_lookup",), *_FACT_WAVES),
     "marts": (
         (
             "revenue_leakage_flags",
@@ -69,7 +72,7 @@ MONTHLY_COST_FACTS = "intermediate/monthly_cost_facts"
 # The tables that derive from each of the two staged datasets which deliveries change.
 _DERIVED = {
     "staged_claims": [
-        *(TABLES[name] for name in ("core_facts", *STORED["intermediate"][-1], *LAYERS["marts"])),
+        *(TABLES[name] for wave in (*_FACT_WAVES, LAYERS["marts"]) for name in wave),
         CATEGORY_COUNTS,
         MONTHLY_COST_FACTS,
     ],

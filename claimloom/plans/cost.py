@@ -20,16 +20,18 @@ from claimloom.sources.scratch import materialize
 _COST = "total_allocated_cost"
 
 
-def rank_conditions(facts: DataFrame, percentile: float, *, is_stored: bool = False) -> DataFrame:
+def rank_conditions(
+    facts: DataFrame, percentile: float, *, totals: DataFrame | None = None
+) -> DataFrame:
     """Rank the core facts' diagnoses by cost and flag those at or above a percentile of it.
 
     Untranslated diagnoses keep the text that was billed, so no code list bounds their number and
-    the ranking is distributed.
+    the ranking is distributed. :func:`summarise` explains ``totals``.
     """
     groups = {"diagnosis_code": condition_code()}
     # Collecting sets sorts all that a task reads.
     with short_splits(facts.sparkSession):
-        conditions = materialize(summarise(facts, groups, "opens_condition", is_stored=is_stored))
+        conditions = materialize(summarise(facts, groups, "opens_condition", totals=totals))
     ladder = value_ladder(conditions, _COST)
     return with_standing(conditions, ladder, _COST, ["diagnosis_code"]).select(
         *conditions.columns,
@@ -40,13 +42,19 @@ def rank_conditions(facts: DataFrame, percentile: float, *, is_stored: bool = Fa
     )
 
 
-def summarise_categories(facts: DataFrame, *, is_stored: bool = False) -> DataFrame:
-    """Diagnoses, patients, claims, cost and match counts per first clinical category."""
+def summarise_categories(
+    facts: DataFrame, *, totals: DataFrame | None = None, members: DataFrame | None = None
+) -> DataFrame:
+    """Diagnoses, patients, claims, cost and match counts per first clinical category.
+
+    :func:`summarise` explains ``totals`` and ``members``.
+    """
     categories = summarise(
         facts,
         {"ccsr_category": clinical_category()},
         "opens_category",
-        is_stored=is_stored,
+        totals=totals,
+        members=members,
         ccsr_mapped_rows="has_ccsr_match",
         hcc_mapped_rows="has_hcc_match",
     )

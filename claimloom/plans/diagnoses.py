@@ -7,7 +7,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.codes import bare_code, clean_code, clinical_category, condition_code
+from claimloom.functions.codes import (
+    UNMAPPED,
+    bare_code,
+    clean_code,
+    clinical_category,
+    condition_code,
+)
 from claimloom.functions.numbers import MONEY, equal_share, rate, total
 from claimloom.functions.text import sorted_list
 from claimloom.operators.joins import lookup_each, lookup_join, union_all
@@ -207,34 +213,66 @@ def core_facts_in_place(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     return facts.withColumns(marks).select(pooled.columns).union(pooled)
 
 
+def code_totals(facts: DataFrame) -> DataFrame:
+    """The :func:`core_facts` summed up per claim type, reported code and clinical category.
+
+    Beside ``rows`` and ``cost``, each mark and match flag becomes the count of rows that have it.
+    """
+    groups = {"diagnosis_code": condition_code(), "ccsr_category": clinical_category()}
+    counted = {flag: flag for flag in ("opens_condition", "opens_category", *MATCH_FLAGS)}
+    return facts.withColumns(groups).groupBy("claim_type", *groups).agg(*_sums(counted))
+
+
+def beneficiary_totals(facts: DataFrame) -> DataFrame:
+    """The :func:`core_facts` summed up per beneficiary: counts, and arrays of categories.
+
+    A task shuffles one row per beneficiary, whose sets of categories the code tables bound.
+    """
+    return facts.groupBy("beneficiary_id").agg(
+        F.count_if("opens_claim").alias("total_claims"),
+        F.count("*").alias("total_diagnosis_rows"),
+        F.count_if("has_ccsr_match").alias("matched_ccsr_rows"),
+        F.count_if("has_hcc_match").alias("matched_hcc_rows"),
+        F.collect_set("ccsr_category_1").alias("ccsr_categories"),
+        F.collect_set(CURRENT_MODEL).alias("hcc_categories"),
+        F.bool_or(F.isnull("ccsr_category_1")).alias("has_unmapped"),
+    )
+
+
+def category_members(totals: DataFrame) -> DataFrame:
+    """Each id in the :func:`beneficiary_totals`, once per ``ccsr_category`` that it counts in."""
+    with_unmapped = F.array_union("ccsr_categories", F.array(F.lit(UNMAPPED)))
+    reported = F.when(F.col("has_unmapped"), with_unmapped).otherwise(F.col("ccsr_categories"))
+    return totals.select("beneficiary_id", F.explode(reported).alias("ccsr_category"))
+
+
 def summarise(
     facts: DataFrame,
     groups: Mapping[str, Column],
     mark: str,
     *,
-    is_stored: bool = False,
+    totals: DataFrame | None = None,
+    members: DataFrame | None = None,
     **flags: str,
 ) -> DataFrame:
     """Per group of facts: rows, distinct beneficiaries and claims, cost, and rows per flag.
 
     ``mark`` is the groups' flag from :func:`marked_facts`. Only one row per group and beneficiary
-    is shuffled, and all counts are exact. Stored facts are cheap to read twice: once for the sums,
-    and once for each beneficiary's set of groups, which crosses the shuffle as one row.
+    is shuffled, and all counts are exact.
+
+    Given the :func:`code_totals` of stored facts, the sums come from those ``totals``. The facts
+    are then read only for each beneficiary's set of groups, which crosses the shuffle as one row,
+    or not at all if ``members`` has the distinct pairs of beneficiary and group.
     """
     counted = {"claims": mark, **flags}
-    sums = [
-        F.expr("count(*) AS rows"),
-        F.expr("sum(allocated_claim_cost) AS cost"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
-    ]
     grouped = facts.withColumns(groups)
-    if is_stored:
-        known = grouped.where("beneficiary_id IS NOT NULL")
-        sets = known.groupBy("beneficiary_id").agg(F.collect_set(F.struct(*groups)).alias("own"))
-        members = sets.select("beneficiary_id", F.inline("own"))
-        parts = grouped.groupBy(*groups).agg(*sums).unionByName(members, allowMissingColumns=True)
+    if totals is None:
+        parts = grouped.groupBy(*groups, "beneficiary_id").agg(*_sums(counted))
     else:
-        parts = grouped.groupBy(*groups, "beneficiary_id").agg(*sums)
+        counts = (f"{flag} AS {name}" for name, flag in counted.items())
+        sums = totals.selectExpr(*groups, "rows", "cost", *counts)
+        members = _members(grouped, list(groups)) if members is None else members
+        parts = sums.unionByName(members, allowMissingColumns=True)
     return parts.groupBy(*groups).agg(
         F.expr("sum(rows) AS diagnosis_rows"),
         F.expr("count(beneficiary_id) AS beneficiaries"),
@@ -244,21 +282,27 @@ def summarise(
     )
 
 
-def match_counts(diagnoses: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per group: how many classified diagnoses reach an ICD-10 code and each kind of category."""
+def match_counts(
+    diagnoses: DataFrame, keys: Sequence[Column | str], *, is_summed: bool = False
+) -> DataFrame:
+    """Per group: how many classified diagnoses reach an ICD-10 code and each kind of category.
+
+    ``is_summed`` says that the diagnoses come as their :func:`code_totals`.
+    """
+    rows, matched = (F.sum("rows"), F.sum) if is_summed else (F.count("*"), F.count_if)
     counts = diagnoses.groupBy(*keys).agg(
-        F.count("*").alias("diagnosis_rows"),
-        F.count_if("has_icd9_to_icd10_map").alias("mapped_to_icd10_rows"),
-        F.count_if("has_ccsr_match").alias("ccsr_matched_rows"),
-        F.count_if("has_hcc_match").alias("hcc_matched_rows"),
+        rows.alias("diagnosis_rows"),
+        matched("has_icd9_to_icd10_map").alias("mapped_to_icd10_rows"),
+        matched("has_ccsr_match").alias("ccsr_matched_rows"),
+        matched("has_hcc_match").alias("hcc_matched_rows"),
     )
     map_rate = rate("mapped_to_icd10_rows", "diagnosis_rows", 6)
     return counts.withColumn("icd9_to_icd10_map_rate", map_rate)
 
 
-def mapping_coverage(diagnoses: DataFrame) -> DataFrame:
-    """Match counts and rates per claim type."""
-    return match_counts(diagnoses, ["claim_type"]).withColumns(
+def mapping_coverage(diagnoses: DataFrame, *, is_summed: bool = False) -> DataFrame:
+    """The :func:`match_counts` and rates per claim type."""
+    return match_counts(diagnoses, ["claim_type"], is_summed=is_summed).withColumns(
         {
             "ccsr_match_rate": rate("ccsr_matched_rows", "diagnosis_rows", 6),
             "hcc_match_rate": rate("hcc_matched_rows", "diagnosis_rows", 6),
@@ -266,25 +310,37 @@ def mapping_coverage(diagnoses: DataFrame) -> DataFrame:
     )
 
 
-def condition_profiles(facts: DataFrame) -> DataFrame:
-    """Per beneficiary in the :func:`core_facts`: claims, diagnoses, match rates and categories.
-
-    A task shuffles one row per beneficiary, whose sets of categories the code tables bound.
-    """
-    rows = F.count("*")
-    ccsr_rows, hcc_rows = F.count_if("has_ccsr_match"), F.count_if("has_hcc_match")
-    return facts.groupBy("beneficiary_id").agg(
-        F.count_if("opens_claim").alias("total_claims"),
-        rows.alias("total_diagnosis_rows"),
-        ccsr_rows.alias("matched_ccsr_rows"),
-        hcc_rows.alias("matched_hcc_rows"),
-        rate(ccsr_rows, rows, 6).alias("ccsr_match_rate"),
-        rate(hcc_rows, rows, 6).alias("hcc_match_rate"),
-        sorted_list(F.collect_set("ccsr_category_1")).alias("ccsr_categories"),
-        sorted_list(F.collect_set(CURRENT_MODEL)).alias("hcc_categories"),
+def condition_profiles(totals: DataFrame) -> DataFrame:
+    """Per row of the :func:`beneficiary_totals`: claims, diagnoses, match rates and categories."""
+    return totals.select(
+        "beneficiary_id",
+        "total_claims",
+        "total_diagnosis_rows",
+        "matched_ccsr_rows",
+        "matched_hcc_rows",
+        rate("matched_ccsr_rows", "total_diagnosis_rows", 6).alias("ccsr_match_rate"),
+        rate("matched_hcc_rows", "total_diagnosis_rows", 6).alias("hcc_match_rate"),
+        sorted_list("ccsr_categories").alias("ccsr_categories"),
+        sorted_list("hcc_categories").alias("hcc_categories"),
     )
 
 
+def _sums(counted: Mapping[str, str]) -> list[Column]:
+    """Aggregates over facts: ``rows``, ``cost``, and the rows that meet each named condition."""
+    return [
+        F.expr("count(*) AS rows"),
+        F.expr("sum(allocated_claim_cost) AS cost"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
+    ]
+
+
+def _members(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The distinct pairs of known beneficiary and group."""
+    known = facts.where("beneficiary_id IS NOT NULL")
+    sets = known.groupBy("beneficiary_id").agg(F.collect_set(F.struct(*groups)).alias("own"))
+    return sets.select("beneficiary_id", F.inline("own"))
+
+
 def _with_groups(claims: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add three arrays over a claim's diagnoses: ``positions``, ``conditions``, ``categories``."""
     entry = "struct(icd9_code, mapped_icd10_code, ccsr_category_1) AS entry"

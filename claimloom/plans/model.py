@@ -173,6 +173,18 @@ class ClaimsModel:
         marts = self._stored & {"revenue_leakage_flags"}
         return {f"staged_{claim_type}_claims" for claim_type in staged} | marts
 
+    def table_behind(self, rows: DataFrame) -> DataFrame:
+        """The stored facts if the rows are nothing but some of their columns, or else the rows."""
+        if "core_facts" not in self._stored or set(rows.columns) - set(self.core_facts.columns):
+            return rows
+        return self.core_facts if rows.sameSemantics(self.core_facts.select(rows.columns)) else rows
+
+    def billed_beneficiaries(self) -> DataFrame:
+        """Distinct ids on staged claims, among them all that have a diagnosis."""
+        is_summed = "beneficiary_totals" in self._stored
+        billed = self.beneficiary_totals if is_summed else self.staged_claims
+        return billed.select("beneficiary_id").distinct()
+
     def staged_claims_of(self, beneficiary_ids: DataFrame) -> DataFrame:
         """The staged claims of the ids in a stored table; null is an id too."""
         ids = beneficiary_ids.toDF("desynpuf_id")
@@ -280,13 +292,24 @@ class ClaimsModel:
     def code_lookup(self) -> DataFrame:
         return translation.with_risk_categories(self.clinical_lookup, self.staged_hcc_mappings)
 
+    @cached_property
+    def _settled_claims(self) -> DataFrame:
+        return staging.settle_sharing(self.staged_claims)
+
     @cached_property
     def core_facts(self) -> DataFrame:
         if "staged_claims" in self._stored:
-            claims = staging.settle_sharing(self.staged_claims)
-            return diagnoses.core_facts_in_place(claims, self.code_lookup)
+            return diagnoses.core_facts_in_place(self._settled_claims, self.code_lookup)
         return diagnoses.core_facts(self.staged_claims, self.code_lookup)
 
+    @cached_property
+    def code_totals(self) -> DataFrame:
+        return diagnoses.code_totals(self.core_facts)
+
+    @cached_property
+    def beneficiary_totals(self) -> DataFrame:
+        return diagnoses.beneficiary_totals(self._facts_marked("opens_claim"))
+
     @cached_property
     def claim_diagnoses(self) -> DataFrame:
         if "core_facts" in self._stored:
@@ -323,12 +346,13 @@ class ClaimsModel:
 
     @cached_property
     def beneficiary_conditions(self) -> DataFrame:
-        return diagnoses.condition_profiles(self._facts_marked("opens_claim"))
+        return diagnoses.condition_profiles(self.beneficiary_totals)
 
     @cached_property
     def mapping_coverage_by_claim_type(self) -> DataFrame:
-        facts = self.core_facts if "core_facts" in self._stored else self.diagnoses_with_hcc
-        return diagnoses.mapping_coverage(facts)
+        if "core_facts" in self._stored:
+            return diagnoses.mapping_coverage(self.code_totals, is_summed=True)
+        return diagnoses.mapping_coverage(self.diagnoses_with_hcc)
 
     # Marts
 
@@ -340,13 +364,16 @@ class ClaimsModel:
     @cached_property
     def high_cost_conditions(self) -> DataFrame:
         facts = self._facts_marked("opens_condition")
-        percentile = self.parameters.high_cost_percentile
-        return cost.rank_conditions(facts, percentile, is_stored="core_facts" in self._stored)
+        totals = self.code_totals if "core_facts" in self._stored else None
+        return cost.rank_conditions(facts, self.parameters.high_cost_percentile, totals=totals)
 
     @cached_property
     def diagnosis_category_summary(self) -> DataFrame:
         facts = self._facts_marked("opens_category")
-        return cost.summarise_categories(facts, is_stored="core_facts" in self._stored)
+        totals = self.code_totals if "core_facts" in self._stored else None
+        is_summed = "beneficiary_totals" in self._stored
+        members = diagnoses.category_members(self.beneficiary_totals) if is_summed else None
+        return cost.summarise_categories(facts, totals=totals, members=members)
 
     @cached_property
     def risk_tier_cohorts(self) -> DataFrame:
@@ -354,7 +381,5 @@ class ClaimsModel:
 
     @cached_property
     def revenue_leakage_flags(self) -> DataFrame:
-        claims = self.staged_claims
-        if "staged_claims" in self._stored:
-            claims = staging.settle_sharing(claims)
+        claims = self._settled_claims if "staged_claims" in self._stored else self.staged_claims
         return leakage.flag_claims(claims, self.code_lookup, leakage.CLAIM_DATES)

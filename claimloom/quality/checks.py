@@ -108,4 +108,4 @@ def _check(model: ClaimsModel, test: str, *details: str) -> DataFrame:
 
 def _staged_once(model: ClaimsModel) -> ClaimsModel:
     """The model, prepared for testing the many datasets that build on the staged claims."""
-    return model.keep("staged_claims", "code_lookup").keep("core_facts")
+    return model.keep("staged_claims", "code_lookup").keep("core_facts").keep("code_totals")

@@ -116,18 +116,23 @@ def measure(
     A dataset is read once per 'unique' or 'accepted_values' test, or once if it has none. Its rows
     are cut down to the value that this test groups by and a flag for each other test, so that all
     datasets have the same shape. Those named in ``large_stored`` are read once more for 'unique',
-    so that only values which may repeat are shuffled in full.
+    so that only values which may repeat are shuffled in full. Datasets that are given as the very
+    same frame are read together.
 
     Returns:
         One row per test: ``dataset``, ``column_name``, ``test``, ``rows_checked``, ``failures``,
         ``values_found`` (for 'accepted_values') and ``lowest_value`` (for 'lower_bound').
         Failures are distinct values for 'unique' and 'accepted_values', otherwise rows.
     """
-    scans = [(name, tests) for name in datasets for tests in _scans(expectations[name])]
+    wanted: dict[DataFrame, list[Expectation]] = {rows: [] for rows in datasets.values()}
+    for name, rows in datasets.items():
+        wanted[rows] += [each for each in expectations[name] if each not in wanted[rows]]
+    large = {rows for name, rows in datasets.items() if name in large_stored}
+    scans = [(rows, tests) for rows in wanted for tests in _scans(wanted[rows])]
     slots = range(max(len(tests) for _, tests in scans))
     findings = union_all(
-        _findings(datasets[name], number, tests, len(slots), name in large_stored)
-        for number, (name, tests) in enumerate(scans)
+        _findings(rows, number, tests, len(slots), rows in large)
+        for number, (rows, tests) in enumerate(scans)
     )
     packed = F.when(F.col("is_listed"), F.col("value").cast("binary"))
     findings = findings.withColumn("value", packed.otherwise(packed_key(F.col("value"))))
@@ -148,8 +153,10 @@ def measure(
         findings.sparkSession,
         [
             (number, slot, name, each.column, each.test)
-            for number, (name, tests) in enumerate(scans)
+            for number, (rows, tests) in enumerate(scans)
+            for name in datasets
             for slot, each in enumerate(tests)
+            if datasets[name] is rows and each in expectations[name]
         ],
         "scan_no int, slot int, dataset string, column_name string, test string",
     )

@@ -39,7 +39,7 @@ def orphan_beneficiaries(model: ClaimsModel) -> DataFrame:
 
     The unenrolled ids are found first, from that one column, and only their claims are staged.
     """
-    billed = model.staged_claims.select("beneficiary_id").distinct()
+    billed = model.billed_beneficiaries()
     unenrolled = materialize(billed.join(model.members, "beneficiary_id", "left_anti"))
     return diagnosis_rows(model.staged_claims_of(unenrolled)).select("beneficiary_id").distinct()
 

@@ -42,7 +42,8 @@ def run_tests(model: ClaimsModel, datasets: Sequence[str]) -> DataFrame:
         Tests that span datasets have an empty ``column_name`` and no ``rows_checked``.
     """
     columns = ("dataset", "column_name", "test", "rows_checked", "failures")
-    measured = measure(model.datasets(datasets), EXPECTATIONS, model.stored_claim_datasets())
+    tables = {name: model.table_behind(rows) for name, rows in model.datasets(datasets).items()}
+    measured = measure(tables, EXPECTATIONS, model.stored_claim_datasets())
     results = [measured.select(*columns)]
     for dataset, (test, compare, is_failure) in _COMPARISONS.items():
         if dataset in datasets:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.codes import clinical_category, condition_code
 from claimloom.functions.text import packed_key
-from claimloom.jobs import refreshes, upserts
+from claimloom.jobs import builds, refreshes, upserts
 from claimloom.operators import dedupe, sieve, similarity, sizing
+from claimloom.plans import diagnoses
 from claimloom.plans.model import ClaimsModel
 from claimloom.quality.expectations import Expectation, measure
 from claimloom.quality.reconciliation import compare_claim_counts
-from claimloom.session import shuffle_partitions
+from claimloom.session import session_settings, shuffle_partitions
 from claimloom.sources.parquet import SPLIT_SETTING, SPLIT_SIZE
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import TableStore
@@ -274,3 +275,37 @@ def test_sets_per_beneficiary_are_collected_from_short_splits(spark, stored_mode
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     assert stored_model.high_cost_conditions.columns and stored_model.revenue_leakage_flags.columns
     assert splits == [SPLIT_SIZE] * 2
+
+
+def test_a_build_shares_its_scans_and_sums_of_the_facts(spark, dirty_dir, tmp_path, writes_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        report = builds.build_warehouse(spark, dirty_dir, str(tmp_path))
+    # Stored and scratch tables all lie under this folder.
+    plans = "".join(writes_of(tmp_path.parent.name))
+    assert len(re.findall("FileScan .*/core_facts/", plans)) == 9
+    assert len(re.findall("FileScan .*/icd9_to_icd10_gem", plans)) == 1
+    assert_same_rows(report, sql(dirty_dir, "SELECT * FROM build_warehouse"))
+
+    refreshes.merge_claim_deliveries(spark, dirty_dir, str(tmp_path))
+    for sums in ("code_totals", "beneficiary_totals"):
+        assert TableStore(spark, tmp_path).notes(f"intermediate/{sums}")["built_from"] is None
+
+
+def test_a_beneficiary_counts_once_in_each_reported_category(spark):
+    # Made-up facts, with a repeat, nulls, and a category that is spelled like the fallback.
+    pairs = [("P", "A"), ("P", "A"), ("P", None), ("P", "UNMAPPED"), ("Q", ""), (None, None)]
+    facts = literal_rows(spark, pairs, "beneficiary_id string, ccsr_category_1 string").selectExpr(
+        "*",
+        "'7' AS cms_hcc_v28",
+        *(f"true AS {flag}" for flag in ("opens_claim", *diagnoses.MATCH_FLAGS)),
+    )
+    members = diagnoses.category_members(diagnoses.beneficiary_totals(facts))
+    expected = [("P", "A"), ("P", "UNMAPPED"), ("Q", ""), (None, "UNMAPPED")]
+    assert sorted(members.collect(), key=str) == expected
+
+
+def test_only_plain_columns_of_the_facts_are_tested_on_the_facts(stored_model):
+    plain = stored_model.claim_diagnoses
+    assert stored_model.table_behind(plain) is stored_model.core_facts
+    for changed in (plain.where("claim_id = '1'"), plain.withColumn("claim_pk", F.lit(None))):
+        assert stored_model.table_behind(changed) is changed
